@@ -1,18 +1,24 @@
 """Raw log records into events. No payload can fail a job: a bad one gets a reason instead."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.core.events import EVENT_FIELDS, REQUIRED_FIELDS, is_half, is_valid
-from spokeflow.functions.json_text import is_vacant, string_or_null
+from spokeflow.functions.json_text import is_object_of_strings, is_vacant, string_or_null
 from spokeflow.functions.times import event_instant
 from spokeflow.operators.columns import computed_once
 
-# The declared fields, read with their JSON types so that 0 and "0" stay apart.
-_DECLARED_SCHEMA = "struct<" + ", ".join(f"`{field}`: variant" for field in EVENT_FIELDS) + ">"
+QUARANTINE_COLUMNS = ("seq", "reason", "field_name", "payload")
+
+
+def _declared_schema(value_type: str) -> str:
+    return "struct<" + ", ".join(f"`{field}`: {value_type}" for field in EVENT_FIELDS) + ">"
 
 
-def parse_payloads(log: DataFrame) -> DataFrame:
+def parse_payloads(log: DataFrame, where: Column | bool = True) -> DataFrame:
     """Add the variant ``document``, which is null unless the payload is exactly one JSON value.
 
     Spark's parser ignores whatever follows the first value. So the payload is parsed inside an
@@ -24,7 +30,8 @@ def parse_payloads(log: DataFrame) -> DataFrame:
     sealed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(","), seal, F.lit("]")))
     is_whole = F.try_variant_get("sealed", "$[1]", "string") == seal
     document = F.when(is_whole, F.try_variant_get("sealed", "$[0]", "variant"))
-    return computed_once(log, {"sealed": sealed}).withColumn("document", document).drop("sealed")
+    parsed = computed_once(log, {"sealed": F.when(F.lit(where), sealed)})
+    return parsed.withColumn("document", document).drop("sealed")
 
 
 def _fault(reason: str, field: str | None = None) -> Column:
@@ -36,11 +43,21 @@ def decode_log(log: DataFrame) -> DataFrame:
 
     Records that are no valid event also get the first ``reason`` that applies: 'not_json',
     'not_object', 'missing_field' or 'wrong_type', the last two with their ``field_name``.
+
+    ``from_json`` is fast but reads 0 as "0", so it gets the payloads that hold only strings. The
+    few others, and those that turn out faulty, are read as variants, which keep the JSON types.
     """
-    fields = F.col("fields")
-    declared = {"fields": F.try_variant_get("document", "$", _DECLARED_SCHEMA)}
-    strings = {column: string_or_null(fields[field]) for field, column in EVENT_FIELDS.items()}
-    records = computed_once(computed_once(parse_payloads(log), declared), strings)
+    payload, plain, fields = F.col("payload"), F.col("plain"), F.col("fields")
+    as_strings = F.from_json(payload, _declared_schema("string"))
+    records = computed_once(log, {"plain": F.when(is_object_of_strings(payload), as_strings)})
+    is_complete = reduce(and_, (plain[field] != "" for field in REQUIRED_FIELDS))
+    records = parse_payloads(records, where=~is_complete.eqNullSafe(True))
+    as_variants = F.try_variant_get("document", "$", _declared_schema("variant"))
+    strings = {
+        column: F.coalesce(plain[field], string_or_null(fields[field]))
+        for field, column in EVENT_FIELDS.items()
+    }
+    records = computed_once(computed_once(records, {"fields": as_variants}), strings)
 
     fault = (
         F.when(is_valid(), F.lit(None))
@@ -54,13 +71,21 @@ def decode_log(log: DataFrame) -> DataFrame:
     return computed_once(records, {"fault": fault}).select(*log.columns, *strings, "fault.*")
 
 
-def faulty_records(decoded: DataFrame) -> DataFrame:
-    """The records that the views skip, and as 'bad_time' the halves that cannot be paired."""
-    is_undated = is_half() & event_instant(F.col("event_time")).isNull()
-    is_skipped = F.col("reason").isNotNull()
-    return decoded.where(is_skipped | is_undated).select(
-        "seq",
-        F.coalesce("reason", F.lit("bad_time")).alias("reason"),
-        F.when(is_skipped, F.col("field_name")).otherwise("timestamp").alias("field_name"),
-        "payload",
-    )
+def check_records(decoded: DataFrame) -> DataFrame:
+    """Give the halves that cannot be paired the reason 'bad_time'. They still count as events.
+
+    Only records with a reason keep their payload.
+    """
+    is_undated = F.isnull("reason") & is_half() & event_instant(F.col("event_time")).isNull()
+    faults = {
+        "reason": F.when(F.col("is_undated"), "bad_time").otherwise(F.col("reason")),
+        "field_name": F.when(F.col("is_undated"), "timestamp").otherwise(F.col("field_name")),
+    }
+    checked = computed_once(decoded, {"is_undated": is_undated}).withColumns(faults)
+    payload = F.when(F.isnotnull("reason"), F.col("payload"))
+    return checked.withColumn("payload", payload).drop("is_undated")
+
+
+def faulty_records(checked: DataFrame) -> DataFrame:
+    """The checked records that the views skip or that cannot be paired."""
+    return checked.dropna(subset="reason").select(*QUARANTINE_COLUMNS)

@@ -1,14 +1,31 @@
 """Where stations are. The source has no station list, so positions come from the trips."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.core.trips import side_position, trip_events
-from spokeflow.functions.geo import position
+from spokeflow.core.trips import of_side, trip_events
+from spokeflow.functions.geo import plain_decimal, position, usable_position
+from spokeflow.functions.text import trimmed
 from spokeflow.operators.columns import computed_once
 from spokeflow.operators.quantiles import exact_percentiles
 
 
+def with_position(
+    rows: DataFrame, name: str, latitude_cell: Column | str, longitude_cell: Column | str
+) -> DataFrame:
+    """Add the position in two raw cells; null unless both are plain decimals within range."""
+    cells = {"latitude": trimmed(latitude_cell), "longitude": trimmed(longitude_cell)}
+    degrees = {axis: plain_decimal(F.col(axis)) for axis in cells}
+    place = usable_position(F.col("latitude"), F.col("longitude"))
+    return computed_once(rows.withColumns(cells).withColumns(degrees), {name: place}).drop(*cells)
+
+
+def with_side_position(sides: DataFrame) -> DataFrame:
+    """Add its own ``position`` to each start and each end of a trip row."""
+    cells = of_side("start_lat", "end_lat"), of_side("start_lng", "end_lng")
+    return with_position(sides, "position", *cells)
+
+
 def median_positions(sightings: DataFrame) -> DataFrame:
     """Per station_id, the ``position`` at the median latitude and longitude of its sightings.
 
@@ -28,4 +45,4 @@ def median_positions(sightings: DataFrame) -> DataFrame:
 
 def station_positions(trips: DataFrame) -> DataFrame:
     """The median position of every station that has a usable one in these trips."""
-    return median_positions(computed_once(trip_events(trips), {"position": side_position()}))
+    return median_positions(with_side_position(trip_events(trips)))

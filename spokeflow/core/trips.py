@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.core.events import EVENT_FIELDS, half_type
-from spokeflow.functions.geo import read_position
-from spokeflow.functions.json_text import json_object
+from spokeflow.functions.json_text import ascii_escaped, json_object
 from spokeflow.functions.text import non_empty, trimmed
 from spokeflow.functions.times import event_time_text, seconds_between, trip_instant
 from spokeflow.operators.columns import computed_once
@@ -76,11 +75,6 @@ def of_side(start_column: str, end_column: str) -> Column:
     return F.when(F.col("is_end"), F.col(end_column)).otherwise(F.col(start_column))
 
 
-def side_position() -> Column:
-    """On a row of :func:`both_sides`, that side's position; null if it is not usable."""
-    return read_position(of_side("start_lat", "end_lat"), of_side("start_lng", "end_lng"))
-
-
 def trip_events(trips: DataFrame) -> DataFrame:
     """Two events per trip: its start at the origin and its end at the destination."""
     instant = of_side("started_at", "ended_at")
@@ -97,4 +91,10 @@ def trip_events(trips: DataFrame) -> DataFrame:
 
 def event_payload() -> Column:
     """On a row of :func:`trip_events`, the JSON text that is published for it."""
-    return json_object({field: F.col(column) for field, column in EVENT_FIELDS.items()})
+    generated = ("event_type", "event_time")
+    return json_object(
+        {
+            field: F.col(column) if column in generated else ascii_escaped(F.col(column))
+            for field, column in EVENT_FIELDS.items()
+        }
+    )

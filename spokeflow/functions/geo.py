@@ -3,10 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spokeflow.functions.text import trimmed
-
 EARTH_RADIUS_M = 6_371_000.0
 
+# Below this many metres, rounding decides which of two things is nearer.
+PRECISION_M = 1e-6
+
 PLAIN_DECIMAL = r"\A[+-]?\d+(?:\.\d+)?\z"
 
 
@@ -15,16 +16,15 @@ def position(latitude: Column, longitude: Column) -> Column:
     return F.struct(latitude.alias("latitude"), longitude.alias("longitude"))
 
 
-def _degrees(cell: Column | str) -> Column:
-    text = trimmed(cell)
+def plain_decimal(text: Column) -> Column:
+    """The number in a text of digits with an optional sign and fraction; null for any other."""
     return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
 
 
-def read_position(latitude_cell: Column | str, longitude_cell: Column | str) -> Column:
-    """The position in two text cells; null unless both are plain decimals within range."""
-    latitude, longitude = _degrees(latitude_cell), _degrees(longitude_cell)
-    usable = (F.abs(latitude) <= 90) & (F.abs(longitude) <= 180)
-    return F.when(usable, position(latitude, longitude))
+def usable_position(latitude: Column, longitude: Column) -> Column:
+    """The position with these coordinates; null unless both are within range."""
+    is_usable = (F.abs(latitude) <= 90) & (F.abs(longitude) <= 180)
+    return F.when(is_usable, position(latitude, longitude))
 
 
 def distance_m(here: Column, there: Column) -> Column:

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Printable ASCII without the quote and the backslash: the characters that need no escape.
 _PLAIN = r"[ !#-\[\]-~]"
 
+# A string by JSON's grammar.
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+
 # JSON's two-character escapes. The slash stays plain.
 _SHORT_ESCAPES = {
     '"': r"\"",
@@ -34,20 +37,26 @@ def _escape_piece(piece: Column) -> Column:
 
 def ascii_escaped(text: Column) -> Column:
     """The text as it stands between the quotes of an ASCII-only JSON string."""
-    pieces = F.regexp_extract_all(text, F.lit(rf"(?s){_PLAIN}++|."), 0)
+    pieces = F.regexp_extract_all(text, F.lit(rf"(?s){_PLAIN}++|\P{{ASCII}}++|."), 0)
     escaped = F.array_join(F.transform(pieces, _escape_piece), "")
     return F.when(_is_plain(text), text).otherwise(escaped)
 
 
-def json_object(fields: Mapping[str, Column]) -> Column:
-    """An object of non-null strings, with one space after each separating comma and colon."""
+def json_object(escaped: Mapping[str, Column]) -> Column:
+    """An object of escaped strings, with one space after each separating comma and colon."""
     parts = []
-    for name, value in fields.items():
+    for name, value in escaped.items():
         opening = '", ' if parts else "{"
-        parts += [F.lit(f'{opening}"{name}": "'), ascii_escaped(value)]
+        parts += [F.lit(f'{opening}"{name}": "'), value]
     return F.concat(*parts, F.lit('"}'))
 
 
+def is_object_of_strings(text: Column) -> Column:
+    """Whether the text is one JSON object, spaced by blanks only, whose values are all strings."""
+    member = f" *+{_STRING} *+: *+{_STRING} *+"
+    return text.rlike(rf"\A\{{{member}(?:,{member})*+\}}\z")
+
+
 def json_type(value: Column) -> Column:
     """The JSON name for the type of a variant, or 'absent' for a SQL null."""
     sql_type = F.substring_index(F.schema_of_variant(value), "<", 1)
@@ -66,9 +75,5 @@ def string_or_null(value: Column) -> Column:
 
 def is_vacant(value: Column) -> Column:
     """Whether a variant is absent, null, '', zero, false, [] or {}."""
-    kind = json_type(value)
-    return (
-        F.when(kind == "absent", True)
-        .when(kind == "number", value.try_cast("double") == 0)
-        .otherwise(F.to_json(value).isin("null", '""', "false", "[]", "{}"))
-    )
+    spellings = ("null", '""', "0", "0.0", "-0.0", "false", "[]", "{}")
+    return value.isNull() | F.to_json(value).isin(*spellings)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from spokeflow.core.decoding import decode_log, faulty_records
+from spokeflow.core.decoding import check_records, decode_log, faulty_records
 from spokeflow.core.events import EVENT_FIELDS, valid_events
 from spokeflow.functions.times import event_instant
 from spokeflow.jobs.reporting import note_left_out
@@ -30,7 +30,7 @@ def write_events(log: DataFrame, location: str) -> Store:
 
 def write_quarantine(log: DataFrame, location: str) -> DataFrame:
     """Replace ``quarantined`` by the records that the views skip or that cannot be paired."""
-    return save_table(faulty_records(decode_log(log)), location, QUARANTINED)
+    return save_table(faulty_records(check_records(decode_log(log))), location, QUARANTINED)
 
 
 def event_log_decode(spark: SparkSession, data_dir: str) -> DataFrame:

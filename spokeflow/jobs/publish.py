@@ -17,7 +17,7 @@ from spokeflow.core.trips import NEEDED_COLUMNS, event_payload, read_trips, trip
 from spokeflow.jobs.reporting import keep_left_out
 from spokeflow.operators.joins import lookup_join
 from spokeflow.operators.ordered import in_order, running_count
-from spokeflow.runtime.workspace import cached, new_location
+from spokeflow.runtime.workspace import cached, materialize, new_location
 from spokeflow.sources.logs import EVENT_LOG
 from spokeflow.sources.store import Commit, Store, save_table
 from spokeflow.sources.tables import read_table
@@ -27,21 +27,28 @@ DEFAULT_LOG_PARTITIONS = 3
 REJECTED = "rejected"
 FILES = "files"
 
+LINE_ORIGIN = ("file_name", "line_no")
+
 # How many records the log holds, which is also the seq of its last one.
 LOG_LENGTH = "log_length"
 
 
+def log_order(origin: Sequence[str]) -> list[str]:
+    """Events are published by time, then by where their trip came from, then start before end."""
+    return ["event_instant", *origin, "is_end"]
+
+
 def append_events(
     commit: Commit, trips: DataFrame, origin: Sequence[str], log_partitions: int
 ) -> None:
-    """Append the trips' events to the log, by time, then ``origin``, then start before end.
+    """Append the trips' events to the log. The columns ``origin`` tell the trips apart.
 
     A station's records all get the same ``log_partition``, and ``seq`` is their order. Files hold
     consecutive ranges of ``seq``, so a busy station or partition is still written by many tasks.
     """
     length = commit.notes.get(LOG_LENGTH, 0)
     events = trip_events(trips.select(*origin, *NEEDED_COLUMNS))
-    numbered = in_order(events, [], ["event_instant", *origin, "is_end"], number=running_count())
+    numbered = in_order(events, [], log_order(origin), number=running_count())
     records = numbered.select(
         (F.col("number") + length).alias("seq"),
         F.pmod(F.hash("station_id"), F.lit(log_partitions)).alias("log_partition"),
@@ -63,7 +70,7 @@ def add_files(
     with cached(check_lines(lines)) as checked:
         commit.append(FILES, file_accounts(checked))
         keep_left_out(commit, REJECTED, rejected_records(checked))
-        append_events(commit, accepted_records(checked), ["file_name", "line_no"], log_partitions)
+        append_events(commit, accepted_records(checked), LINE_ORIGIN, log_partitions)
 
 
 def publish_lines(
@@ -76,11 +83,15 @@ def publish_lines(
     return store
 
 
-def dry_run(trips: DataFrame, text_location: str) -> DataFrame:
-    """Write each event's ``json_line`` to text files in a new folder, and publish nothing."""
-    events = trip_events(trips).withColumn("json_line", event_payload())
-    events.select("json_line").write.text(text_location)
-    return events
+def dry_run(trips: DataFrame, origin: Sequence[str], text_location: str) -> DataFrame:
+    """Write each event's JSON line to text files in a new folder, in the order of the log.
+
+    Nothing is published. Returns the ``origin`` columns, ``event_type`` and ``json_line``.
+    """
+    order, line = log_order(origin), event_payload().alias("json_line")
+    lines = materialize(trip_events(trips).select(*order, "event_type", line))
+    lines.orderBy(*order).select("json_line").write.text(text_location)
+    return lines.select(*origin, "event_type", "json_line")
 
 
 def events_by_key(log: DataFrame) -> DataFrame:
@@ -103,5 +114,4 @@ def trip_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_events_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact line that would be published for each event, to compare with other producers."""
-    events = dry_run(read_trips(spark, data_dir), new_location(spark, "json-lines"))
-    return events.select("row_id", "event_type", "json_line")
+    return dry_run(read_trips(spark, data_dir), ["row_id"], new_location(spark, "json-lines"))

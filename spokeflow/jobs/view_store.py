@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.core import views
-from spokeflow.core.decoding import decode_log, faulty_records
-from spokeflow.core.events import valid_events
+from spokeflow.core.decoding import QUARANTINE_COLUMNS, check_records, decode_log, faulty_records
+from spokeflow.core.events import REQUIRED_COLUMNS, valid_events
 from spokeflow.core.pairing import (
     MAX_WAIT,
     completed_trips,
@@ -63,10 +63,12 @@ def add_stretch(commit: Commit, rows: DataFrame) -> None:
         commit.upsert(VIEWS, views.add_views(stored, later), ["station_id"])
 
 
-def add_records(commit: Commit, decoded: DataFrame) -> None:
-    """Add the next decoded records of the raw log, and quarantine the faulty ones."""
-    keep_left_out(commit, QUARANTINED, faulty_records(decoded))
-    add_stretch(commit, decoded)
+def add_records(commit: Commit, log: DataFrame) -> None:
+    """Add the next records of the raw log, and quarantine the faulty ones."""
+    checked = check_records(decode_log(log))
+    with cached(checked.select(*QUARANTINE_COLUMNS, "arrived_at", *REQUIRED_COLUMNS)) as records:
+        keep_left_out(commit, QUARANTINED, faulty_records(records))
+        add_stretch(commit, records)
 
 
 def seed_views(saved: DataFrame, location: str) -> Store:
@@ -95,9 +97,9 @@ def rebuild_views(
 ) -> Store:
     """Replace everything in the store by what the whole raw log gives."""
     store = Store(log.sparkSession, location)
-    with store.commit(afresh=True) as commit, cached(decode_log(log)) as decoded:
-        advance(commit, decoded, clock_slack)
-        add_records(commit, decoded)
+    with store.commit(afresh=True) as commit:
+        advance(commit, log, clock_slack)
+        add_records(commit, log)
     return store
 
 

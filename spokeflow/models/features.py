@@ -1,14 +1,18 @@
 """What the models have in common: the split in time, and how a trip is described to them."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.core.places import station_positions
-from spokeflow.functions.geo import distance_m, read_position
+from spokeflow.core.places import station_positions, with_position
+from spokeflow.functions.geo import distance_m
 from spokeflow.functions.times import instant_literal, rhythm_cell
-from spokeflow.operators.columns import computed_once
 from spokeflow.operators.joins import lookup_join
 from spokeflow.runtime.workspace import materialize
 
@@ -39,13 +43,27 @@ def flag(condition: Column) -> Column:
 
 def bike_flags() -> list[Column]:
     """One flag for each type of bike other than the classic one."""
-    return [flag(F.lower("rideable_type") == name) for name in ("electric_bike", "docked_bike")]
+    return [flag(F.col("rideable_type") == name) for name in ("electric_bike", "docked_bike")]
 
 
-def start_time_flags() -> Column:
-    """An array with one flag per rhythm cell, set for that of the trip's start."""
-    zeros = F.array_repeat(F.lit(0.0), RHYTHM_CELLS - 1)
-    return F.array_insert(zeros, rhythm_cell("started_at") + 1, F.lit(1.0))
+@dataclass(frozen=True)
+class TripFeatures:
+    """How a linear model sees a trip: numeric terms, and one flag per rhythm cell of its start."""
+
+    terms: Sequence[Column]
+
+    def vector(self) -> Column:
+        """The features as a vector to fit a model on."""
+        zeros = F.array_repeat(F.lit(0.0), RHYTHM_CELLS - 1)
+        flags = F.array_insert(zeros, rhythm_cell("started_at") + 1, F.lit(1.0))
+        return array_to_vector(F.concat(F.array(*self.terms), flags))
+
+    def score(self, model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+        """The fitted model's weighted sum as a plain expression, which needs no vectors."""
+        weights = model.coefficients.toArray().tolist()
+        of_cell = F.get(F.lit(weights[len(self.terms) :]), rhythm_cell("started_at"))
+        products = (weight * term for weight, term in zip(weights, self.terms))
+        return sum(products, model.intercept + of_cell)
 
 
 def with_distance(trips: DataFrame, cutoff: datetime) -> DataFrame:
@@ -55,11 +73,10 @@ def with_distance(trips: DataFrame, cutoff: datetime) -> DataFrame:
     none, the position in the trip's own row stands in.
     """
     known = materialize(station_positions(trips.where(starts_before(cutoff))))
-    ends = {}
     for side in ("start", "end"):
         station, usual = f"{side}_station_id", f"{side}_position"
+        own_cells = (F.when(F.isnull(usual), F.col(f"{side}_{axis}")) for axis in ("lat", "lng"))
         trips = lookup_join(trips, known.toDF(station, usual), [station])
-        ends[usual] = F.coalesce(usual, read_position(f"{side}_lat", f"{side}_lng"))
+        trips = with_position(trips, "own", *own_cells).withColumn(usual, F.coalesce(usual, "own"))
     distance = distance_m(F.col("start_position"), F.col("end_position"))
-    plausible = F.when(distance <= MAX_PLAUSIBLE_M, distance)
-    return computed_once(trips, ends).withColumn("distance_m", plausible)
+    return trips.withColumn("distance_m", F.when(distance <= MAX_PLAUSIBLE_M, distance))

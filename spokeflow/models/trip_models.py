@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,16 +11,16 @@ from spokeflow.core.trips import ROUTE, read_trips
 from spokeflow.functions.numbers import or_zero
 from spokeflow.models.features import (
     DEFAULT_CUTOFF,
+    TripFeatures,
     bike_flags,
     flag,
     is_round_trip,
-    start_time_flags,
     starts_before,
     with_distance,
 )
 from spokeflow.operators.joins import lookup_join
 from spokeflow.operators.ordered import top_per_key
-from spokeflow.runtime.workspace import materialize
+from spokeflow.runtime.workspace import materialize, measure
 
 # Shorter trips are false starts, and longer ones are bikes that were not returned properly.
 SHORTEST_RIDE_SECONDS = 60
@@ -42,64 +41,69 @@ DESTINATION_GUESSES = 5
 RETURN_TRIP_WEIGHT = 0.5
 
 
-def _duration_features() -> Column:
+def _is_ordinary_ride() -> Column:
+    return F.col("duration_seconds").between(SHORTEST_RIDE_SECONDS, LONGEST_RIDE_SECONDS)
+
+
+def _distance_terms(distance: Column) -> list[Column]:
+    """Log distance beyond each knot, which is 0 for a shorter or an unknown one."""
+    return [F.log(F.greatest(distance / knot, F.lit(1.0))) for knot in DISTANCE_KNOTS_M]
+
+
+def _duration_features() -> TripFeatures:
     distance = F.when(~is_round_trip(), F.col("distance_m"))
-    bends = [F.log(F.greatest(distance / knot, F.lit(1.0))) for knot in DISTANCE_KNOTS_M]
-    kinds = [is_round_trip(), distance.isNull(), F.lower("member_casual") == "casual"]
-    return F.concat(F.array(*bends, *map(flag, kinds), *bike_flags()), start_time_flags())
+    kinds = [is_round_trip(), distance.isNull(), F.col("member_casual") == "casual"]
+    return TripFeatures([*_distance_terms(distance), *map(flag, kinds), *bike_flags()])
 
 
 def predict_durations(trips: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """True and predicted seconds of the ordinary rides that start at the cutoff or later.
 
-    Log duration is fitted to distance, bike, rider and start time, which predicts a typical ride and
-    not one drawn out by the long ones. Each route then corrects that by its own record.
+    Log duration is fitted to distance, bike, rider and start time, which predicts a typical ride
+    and not one drawn out by the long ones. Each route then corrects that by its own record.
     """
-    rides = trips.where(F.col("duration_seconds").between(SHORTEST_RIDE_SECONDS, LONGEST_RIDE_SECONDS))
     needed = ["row_id", *ROUTE, "rideable_type", "member_casual", "started_at", "duration_seconds"]
-    rides = materialize(with_distance(rides, cutoff).select(*needed, "distance_m")).withColumns(
-        {"features": array_to_vector(_duration_features()), "label": F.log("duration_seconds")}
-    )
-    training, later = rides.where(starts_before(cutoff)), rides.where(~starts_before(cutoff))
+    rides = with_distance(trips.where(_is_ordinary_ride()), cutoff)
+    rides = materialize(rides.select(*needed, "distance_m"))
+    training = rides.where(starts_before(cutoff)).withColumn("label", F.log("duration_seconds"))
+    later = rides.where(~starts_before(cutoff))
     if training.isEmpty():
         seconds = F.lit(UNINFORMED_SECONDS)
     else:
-        model = LinearRegression(regParam=1e-4, solver="normal").fit(training)
-        correction = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + PRIOR_TRIPS)
-        routes = model.transform(training).groupBy(*ROUTE).agg(correction.alias("correction"))
-        later = lookup_join(model.transform(later), routes, ROUTE)
-        seconds = F.exp(F.col("prediction") + or_zero("correction"))
-    seconds = F.least(F.greatest(seconds, F.lit(SHORTEST_RIDE_SECONDS)), F.lit(LONGEST_RIDE_SECONDS))
+        features, regression = _duration_features(), LinearRegression(regParam=1e-4)
+        fitted = features.score(regression.fit(training.withColumn("features", features.vector())))
+        correction = F.sum(F.col("label") - fitted) / (F.count("*") + PRIOR_TRIPS)
+        routes = training.groupBy(*ROUTE).agg(correction.alias("correction"))
+        later = lookup_join(later, routes, ROUTE)
+        seconds = F.exp(fitted + or_zero("correction"))
+    seconds = F.greatest(seconds, F.lit(SHORTEST_RIDE_SECONDS))
+    seconds = F.least(seconds, F.lit(LONGEST_RIDE_SECONDS))
     return later.select("row_id", "duration_seconds", seconds.alias("predicted_seconds"))
 
 
-def _rider_features(station_share: Column) -> Column:
-    is_ordinary = F.col("duration_seconds").between(SHORTEST_RIDE_SECONDS, LONGEST_RIDE_SECONDS)
-    has_pace = is_ordinary & ~is_round_trip() & F.col("distance_m").isNotNull()
-    pace = [F.log("duration_seconds")]
-    pace += [F.log(F.greatest(F.col("distance_m") / knot, F.lit(1.0))) for knot in DISTANCE_KNOTS_M]
-    pace = [F.when(has_pace, term).otherwise(0.0) for term in pace]
-    others = [flag(has_pace), flag(is_round_trip()), station_share, *bike_flags()]
-    return F.concat(F.array(*pace, *others), start_time_flags())
+def _rider_features(station_share: Column) -> TripFeatures:
+    has_pace = _is_ordinary_ride() & ~is_round_trip() & F.col("distance_m").isNotNull()
+    pace = [F.log("duration_seconds"), *_distance_terms(F.col("distance_m"))]
+    terms = [F.when(has_pace, term).otherwise(0.0) for term in pace]
+    terms += [flag(has_pace), flag(is_round_trip()), station_share, *bike_flags()]
+    return TripFeatures(terms)
 
 
 def predict_rider_types(trips: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """The probability of a casual rider, for trips that are unlabelled or start from the cutoff on.
+    """How likely the rider is casual, for trips that are unlabelled or start from the cutoff on.
 
     A logistic regression on pace, bike, start time and how casual the start station's riders are.
     """
     rider = F.col("member_casual")
     is_casual = F.when(rider.isin("member", "casual"), rider == "casual")
     needed = ["row_id", *ROUTE, "rideable_type", "started_at", "duration_seconds", "distance_m"]
-    trips = materialize(
-        with_distance(trips, cutoff).select(
-            *needed,
-            is_casual.alias("is_casual"),
-            F.when(starts_before(cutoff), is_casual.cast("double")).alias("label"),
-        )
+    trips = with_distance(trips, cutoff).select(
+        *needed,
+        is_casual.alias("is_casual"),
+        F.when(starts_before(cutoff), is_casual.cast("double")).alias("label"),
     )
     label = F.col("label")
-    known, casual = trips.agg(F.count(label), F.count_if(label == 1)).first()
+    trips, (known, casual) = measure(trips, F.count(label), F.count_if(label == 1))
     overall_share = (casual + 1) / (known + 2)
     if casual in (0, known):
         scored, probability = trips.where(label.isNull()), F.lit(overall_share)
@@ -110,13 +114,11 @@ def predict_rider_types(trips: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) ->
         # A training trip is taken out of its own station's share, so that it cannot see its label.
         others = F.col("known") - flag(label.isNotNull()) + PRIOR_TRIPS
         share = (F.col("casual") - or_zero(label) + PRIOR_TRIPS * overall_share) / others
-        described = lookup_join(trips, stations, ["start_station_id"]).withColumn(
-            "features", array_to_vector(_rider_features(share))
-        )
-        regression = LogisticRegression(regParam=1e-4, maxIter=50, tol=1e-5)
-        model = regression.fit(described.where(label.isNotNull()))
-        scored = model.transform(described.where(label.isNull()))
-        probability = vector_to_array(F.col("probability"))[1]
+        features = _rider_features(share)
+        trips = lookup_join(trips, stations, ["start_station_id"])
+        training = trips.where(label.isNotNull()).withColumn("features", features.vector())
+        model = LogisticRegression(regParam=1e-4, maxIter=50, tol=1e-5).fit(training)
+        scored, probability = trips.where(label.isNull()), 1 / (1 + F.exp(-features.score(model)))
     return scored.select("row_id", "is_casual", probability.alias("casual_probability"))
 
 
@@ -133,11 +135,10 @@ def predict_destinations(trips: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) ->
     A destination scores by the earlier trips from the origin to it and back, plus a prior for how
     popular it is overall. An origin without any history gets the most popular destinations.
     """
-    routes = materialize(trips.where(starts_before(cutoff)).groupBy(*ROUTE).count())
-    total = routes.agg(F.sum("count")).first()[0] or 1
-    popularity = materialize(
-        routes.groupBy("end_station_id").agg((PRIOR_TRIPS * F.sum("count") / total).alias("score"))
-    )
+    routes = trips.where(starts_before(cutoff)).groupBy(*ROUTE).count()
+    routes, (total,) = measure(routes, F.sum("count"))
+    prior = PRIOR_TRIPS * F.sum("count") / (total or 1)
+    popularity = materialize(routes.groupBy("end_station_id").agg(prior.alias("score")))
     favorites = materialize(_best_guesses(popularity, [])).scalar()
 
     returns = routes.select(*reversed(ROUTE), F.col("count") * RETURN_TRIP_WEIGHT)

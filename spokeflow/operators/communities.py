@@ -5,9 +5,10 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeflow.functions.numbers import or_zero
 from spokeflow.operators.graph import Edges, end_points, placed_edges, self_edges
-from spokeflow.operators.joins import lookup_join
-from spokeflow.runtime.workspace import materialize
+from spokeflow.operators.joins import lookup_join, weigh
+from spokeflow.runtime.workspace import Keeper, materialize, measure, step_tables
 
 # A gain in modularity below this does not count as progress.
 MIN_GAIN = 1e-3
@@ -20,22 +21,21 @@ def find_communities(edges: DataFrame) -> DataFrame:
     each community becomes one node and the same is done again, until merging stops helping too.
     """
     edges = edges.select("src", "dst", "weight")
-    nodes = end_points(edges)
-    members = nodes.withColumn("label", F.col("node"))
     both_ways = edges.union(edges.select("dst", "src", "weight"))
-    graph = _summed(both_ways.union(self_edges(nodes, weight=0)))
-    total_weight = graph.agg(F.sum("weight")).first()[0]
-    while total_weight:
-        labels, gain = _move_nodes(graph, float(total_weight))
-        members = materialize(_relabelled(members, "label", labels))
-        if gain < MIN_GAIN:
-            break
-        graph = _summed(_relabelled(_relabelled(graph, "src", labels), "dst", labels))
-    return members
+    members = None
+    with step_tables(edges.sparkSession) as keep:
+        graph = _summed(both_ways.union(self_edges(end_points(edges), weight=0)))
+        graph, (total_weight,) = measure(graph, F.sum("weight"), keep=keep)
+        while True:
+            labels, gain = _move_nodes(graph, float(total_weight or 1), keep)
+            members = labels if members is None else keep(_relabelled(members, "label", labels))
+            if gain < MIN_GAIN:
+                return materialize(members)
+            graph = keep(_summed(_relabelled(_relabelled(graph, "src", labels), "dst", labels)))
 
 
 def _summed(edges: DataFrame) -> DataFrame:
-    return materialize(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+    return edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
 def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -43,16 +43,16 @@ def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return lookup_join(rows, renaming, [column]).drop(column).withColumnRenamed("renamed", column)
 
 
-def _move_nodes(graph: DataFrame, total_weight: float) -> tuple[DataFrame, float]:
+def _move_nodes(graph: DataFrame, total_weight: float, keep: Keeper) -> tuple[DataFrame, float]:
     """The best labels found from one community per node, and the modularity that they gain."""
     degrees = graph.groupBy("dst").agg(F.sum("weight").cast("double").alias("dst_degree"))
-    labels = degrees.selectExpr("dst AS node", "dst AS label", "dst_degree AS degree")
-    weighted = materialize(lookup_join(graph, degrees, ["dst"]))
+    labels, size = weigh(degrees.selectExpr("dst AS node", "dst AS label", "dst_degree AS degree"))
+    progress = [or_zero(F.sum("score")), F.count_if(F.col("wish") != F.col("label"))]
     best_labels, best_scores = labels, []
-    with placed_edges(weighted, labels.withColumn("volume", F.col("degree"))) as edges:
+    with placed_edges(lookup_join(graph, degrees, ["dst"]), size) as edges:
         for sweep in count():
-            wishes = materialize(_wishes(edges, labels, total_weight))
-            score, restless = wishes.agg(F.sum("score"), F.count_if(F.expr("wish != label"))).first()
+            wishes = _wishes(edges, labels, total_weight)
+            wishes, (score, restless) = measure(wishes, *progress, keep=keep)
             if not best_scores or score > best_scores[-1]:
                 best_labels = wishes
             best_scores.append(max([score, *best_scores[-1:]]))
@@ -61,15 +61,19 @@ def _move_nodes(graph: DataFrame, total_weight: float) -> tuple[DataFrame, float
             # Moves go down in one sweep and up in the next, so that no two nodes swap places.
             move = F.greatest if sweep % 2 else F.least
             labels = wishes.select("node", move("label", "wish").alias("label"), "degree")
-    return best_labels, best_scores[-1] - best_scores[0]
+    return best_labels.select("node", "label"), best_scores[-1] - best_scores[0]
 
 
 def _wishes(edges: Edges, labels: DataFrame, total_weight: float) -> DataFrame:
     """Per node: its label, the label that it would ``wish`` for, and its part of the modularity."""
     volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
+    if edges.nodes_fit_broadcast:
+        labels = labels.join(F.broadcast(volumes), "label")
+    else:
+        labels = lookup_join(labels, volumes, ["label"])
     is_self = F.col("src") == F.col("dst")
     offers = (
-        edges.carrying(lookup_join(labels, volumes, ["label"]))
+        edges.carrying(labels)
         .groupBy(F.col("dst").alias("node"), "label")
         .agg(
             F.sum("weight").alias("weight"),

@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.runtime.workspace import materialize
+from spokeflow.runtime.workspace import measure
 
 # Lets executors run the functions below without having this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,11 +28,12 @@ def frequent_keys(rows: DataFrame, keys: Sequence[str], share: float, error: flo
     summaries = ones.mapInArrow(
         lambda batches: _summarize(batches, keys, counters), ones.schema.toNullable()
     )
-    merged = materialize(summaries.groupBy(*keys).agg(F.sum("estimate").alias("estimate")))
     is_forgotten = F.col(keys[0]).isNull()
-    total, forgotten = merged.agg(
-        F.sum("estimate"), F.sum(F.when(is_forgotten, F.col("estimate")))
-    ).first()
+    merged, (total, forgotten) = measure(
+        summaries.groupBy(*keys).agg(F.sum("estimate").alias("estimate")),
+        F.sum("estimate"),
+        F.sum(F.when(is_forgotten, F.col("estimate"))),
+    )
     # Whenever a key loses a count, at least `counters` other keys lose one too.
     greatest_loss = (forgotten or 0) // (counters + 1)
     threshold = math.ceil(round((total or 0) * share, 6)) - greatest_loss

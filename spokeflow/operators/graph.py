@@ -1,5 +1,6 @@
 """Graph algorithms as repeated joins. Each runs until it converges, without a cap on steps."""
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -7,13 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokeflow.functions.numbers import or_zero
 from spokeflow.operators.hot_keys import find_hot_keys
-from spokeflow.operators.joins import fits_broadcast, lookup_join
-from spokeflow.runtime.settings import shuffle_partitions
-from spokeflow.runtime.workspace import cached, materialize
+from spokeflow.operators.joins import lookup_join, weigh
+from spokeflow.runtime.settings import BROADCAST_BYTES, shuffle_partitions
+from spokeflow.runtime.workspace import cached, materialize, measure, step_tables
 
 # Steps chained into one plan before the lineage is cut and convergence is tested.
-RANK_STEPS_PER_CHECK = 7
+RANK_STEPS_PER_CHECK = 8
 PATH_STEPS_PER_CHECK = 4
 
 
@@ -24,23 +26,27 @@ class Edges:
     placed: DataFrame
     lanes: Column | None
 
+    @property
+    def nodes_fit_broadcast(self) -> bool:
+        return self.lanes is None
+
     def carrying(self, values: DataFrame) -> DataFrame:
         """The edges whose source has a row in ``values`` (node, ...), with that row's columns."""
         values = values.withColumnRenamed("node", "src")
-        if self.lanes is None:
+        if self.nodes_fit_broadcast:
             return self.placed.join(F.broadcast(values), "src")
         values = values.withColumn("lane", F.explode(self.lanes))
         return self.placed.join(values.hint("merge"), ["src", "lane"])
 
 
 @contextmanager
-def placed_edges(edges: DataFrame, values: DataFrame) -> Iterator[Edges]:
-    """Cache edges for joins with node values that are no larger than ``values``.
+def placed_edges(edges: DataFrame, value_bytes: int) -> Iterator[Edges]:
+    """Cache edges for joins with node values of this measured size.
 
-    If those are measured to fit a broadcast, edges lie by destination and a step needs no shuffle.
-    Otherwise they lie by source, and a hub's edges are spread over lanes that each get its value.
+    If those fit a broadcast, edges lie by destination and a step needs no shuffle. Otherwise they
+    lie by source, and a hub's edges are spread over lanes that each get its value.
     """
-    if fits_broadcast(values):
+    if value_bytes <= BROADCAST_BYTES.of(edges.sparkSession):
         layout, lanes = edges.repartition("dst"), None
     else:
         hubs = find_hot_keys(edges, ["src"])
@@ -72,26 +78,40 @@ def page_rank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
 
     The walk follows an edge with probability ``damping``, and otherwise, or at a dead end, jumps to
     any node. Both jumps land alike, so the ranks are proportional to the solution of
-    ``x = 1 - damping + damping * inflow(x)``. Once a step changes no x by more than
-    ``e * (1 - damping)``, every x is within a relative ``e`` of that solution. This proves each rank
-    to be within the relative ``tolerance``.
+    ``x = 1 - damping + damping * inflow(x)``. Once the two sides differ nowhere by more than
+    ``e * (1 - damping)``, every x is within a relative ``e`` of that solution. This proves each
+    rank to be within the relative ``tolerance``, however x was reached.
     """
-    ranks = materialize(end_points(edges).withColumn("rank", F.lit(1.0)))
+    ranks, size = weigh(end_points(edges).withColumn("rank", F.lit(1.0)))
     outflows = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
-    shares = lookup_join(edges, outflows, ["src"]).selectExpr("src", "dst", "weight/outflow AS share")
-    step = [
-        (1 - damping + damping * F.sum(F.col("rank") * F.col("share"))).alias("rank"),
-        F.max(F.when(F.col("src") == F.col("dst"), F.col("rank"))).alias("before"),
+    shares = lookup_join(edges, outflows, ["src"]).selectExpr("src", "dst", "weight / outflow")
+    rank, before, target = F.col("rank"), F.col("before"), F.col("target")
+    sides = [
+        F.max(F.when(F.col("src") == F.col("dst"), rank)).alias("before"),
+        (1 - damping + damping * F.sum(rank * F.col("share"))).alias("target"),
     ]
-    progress = [F.max(F.abs(F.col("rank") - F.col("before"))), F.sum("rank")]
-    with placed_edges(materialize(shares.union(self_edges(ranks, share=0.0))), ranks) as walk:
+    progress = [or_zero(F.max(F.abs(target - before))), F.sum(target)]
+    strides, gap_before = _chebyshev_strides(damping), math.inf
+    with (
+        placed_edges(materialize(self_edges(ranks, share=0.0).union(shares)), size) as walk,
+        step_tables(edges.sparkSession) as keep,
+    ):
         while True:
-            for _ in range(RANK_STEPS_PER_CHECK):
-                ranks = walk.carrying(ranks).groupBy(F.col("dst").alias("node")).agg(*step)
-            ranks = materialize(ranks)
-            change, total = ranks.agg(*progress).first()
-            if (change or 0.0) <= (1 - damping) * tolerance / (2 + tolerance):
-                return ranks.select("node", (F.col("rank") / (total or 1.0)).alias("rank"))
+            for stride in strides:
+                ranks = walk.carrying(ranks).groupBy(F.col("dst").alias("node")).agg(*sides)
+                ranks = ranks.withColumn("rank", before + stride * (target - before))
+            ranks, (gap, total) = measure(ranks, *progress, keep=keep)
+            if gap <= (1 - damping) * tolerance / (2 + tolerance):
+                return materialize(ranks.select("node", (target / (total or 1.0)).alias("rank")))
+            if gap > gap_before * damping ** len(strides):
+                strides = [1.0] * len(strides)
+            gap_before = gap
+
+
+def _chebyshev_strides(damping: float) -> list[float]:
+    """Step lengths that halve the number of steps, unless the graph has one-way rings."""
+    count = RANK_STEPS_PER_CHECK
+    return [1 / (1 - damping * math.cos(math.pi * (step + 0.5) / count)) for step in range(count)]
 
 
 def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -100,9 +120,9 @@ def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
     Edges are (src, dst, length), with positive whole lengths.
     """
     start = F.lit(0).cast("long")
-    nodes = end_points(edges).union(sources.select("node")).distinct()
-    steps = materialize(edges.select("src", "dst", "length").union(self_edges(nodes, length=0)))
     initial = ["node", start.alias("cost"), start.alias("hops"), F.lit(True).alias("improved")]
+    nodes, size = weigh(end_points(edges).union(sources.select("node")).distinct().select(*initial))
+    steps = materialize(edges.select("src", "dst", "length").union(self_edges(nodes, length=0)))
     moves = F.col("length") > 0
     offer = F.struct(
         (F.col("cost") + F.col("length")).alias("cost"),
@@ -110,7 +130,7 @@ def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
         moves.alias("improved"),
     )
     paths = sources.select(*initial)
-    with placed_edges(steps, nodes.select(*initial)) as network:
+    with placed_edges(steps, size) as network, step_tables(edges.sparkSession) as keep:
         while True:
             for _ in range(PATH_STEPS_PER_CHECK):
                 paths = (
@@ -120,9 +140,9 @@ def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
                     .agg(F.min(offer).alias("best"))
                     .select("node", "best.*")
                 )
-            paths = materialize(paths)
-            if paths.where("improved").isEmpty():
-                return paths.drop("improved")
+            paths, (improved,) = measure(paths, F.count_if("improved"), keep=keep)
+            if not improved:
+                return materialize(paths.drop("improved"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -135,16 +155,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("other")
     )
     node, other, hub = F.col("node"), F.col("other"), F.col("hub")
-    while True:
-        larger = _with_hubs(_both_ways(pairs)).where(other > node)
-        pairs = larger.select(other.alias("node"), hub.alias("other"))
-        spoke = F.when(other == hub, node).otherwise(other)
-        pairs = _with_hubs(pairs).select(spoke.alias("node"), hub.alias("other"))
-        pairs = materialize(pairs.distinct())
-        is_unsettled = (F.count("*") > 1) & F.bool_or(other < node)
-        unsettled = _both_ways(pairs).groupBy("node").agg(is_unsettled.alias("is_unsettled"))
-        if unsettled.where("is_unsettled").isEmpty():
-            return pairs.withColumnRenamed("other", "component")
+    spoke = F.when(other == hub, node).otherwise(other)
+    is_unsettled = (F.count("*") > 1) & F.bool_or(other < node)
+    with step_tables(edges.sparkSession) as keep:
+        while True:
+            larger = _with_hubs(_both_ways(pairs)).where(other > node)
+            pairs = larger.select(other.alias("node"), hub.alias("other"))
+            pairs = _with_hubs(pairs).select(spoke.alias("node"), hub.alias("other"))
+            pairs = keep(pairs.distinct())
+            unsettled = _both_ways(pairs).groupBy("node").agg(is_unsettled.alias("is_unsettled"))
+            if unsettled.where("is_unsettled").isEmpty():
+                return materialize(pairs.withColumnRenamed("other", "component"))
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:

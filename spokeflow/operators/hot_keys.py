@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from spokeflow.functions.numbers import unit_hash
+from spokeflow.operators.columns import computed_once
 from spokeflow.runtime.settings import SLICE_ROWS, shuffle_partitions
 
 # Slices are hashed to tasks, so they have to be smaller than a task's share to even out.
@@ -16,6 +17,9 @@ SLICES_PER_TASK = 8
 # How many probe rows per slice are used to place the cuts.
 PROBES_PER_SLICE = 64
 
+_PLACE = "_place"
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -25,14 +29,6 @@ class HotKeys:
     row_limit: int
 
 
-@dataclass(frozen=True)
-class Slices:
-    """``number`` rises with a hot key's order and stays below ``count``; other keys have null."""
-
-    number: Column
-    count: int
-
-
 def _hash_sql(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(['0', *(f'`{key}`' for key in keys)])})"
 
@@ -42,6 +38,11 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.expr(_hash_sql(keys))
 
 
+def has_key_hash(keys: Sequence[str], hashes: Sequence[int]) -> Column:
+    """Whether a row's :func:`key_hash` is among these. As SQL, a long list is one JVM call."""
+    return F.expr(f"{_hash_sql(keys)} IN ({', '.join(f'{value}L' for value in hashes)})")
+
+
 def find_hot_keys(
     rows: DataFrame, keys: Sequence[str], min_rows: int | None = None, shares: int | None = None
 ) -> HotKeys | None:
@@ -58,28 +59,33 @@ def find_hot_keys(
     hot = counts.where(F.col("count") > F.col("row_limit")).collect()
     if not hot:
         return None
-    hashes = ", ".join(f"{key.hash}L" for key in hot)
-    return HotKeys(F.expr(f"{_hash_sql(keys)} IN ({hashes})"), hot[0].row_limit)
+    return HotKeys(has_key_hash(keys, [key.hash for key in hot]), hot[0].row_limit)
 
 
-def slice_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys) -> Slices:
+def slice_keys(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys, name: str
+) -> tuple[DataFrame, int]:
     """Cut each hot key along ``order`` into slices of about ``hot.row_limit`` rows.
 
+    Returns the rows with their slice's number in the column ``name``, and how many numbers there
+    are. Numbers rise with a hot key's order, and are null for other keys.
+
     As in Spark's range partitioning, probe rows place the cuts, about one per share of the table.
     Unlike there, the cuts become a literal, so a row has the same slice in every scan and retry.
     """
-    place = F.struct(key_hash(keys).alias("key_hash"), *order)
+    place, number = F.col(_PLACE), F.col(name)
+    placed = rows.withColumn(_PLACE, F.struct(key_hash(keys).alias("key_hash"), *order))
     probes_per_slice = min(PROBES_PER_SLICE, hot.row_limit)
-    probes = rows.where(hot.matches).select(place.alias("place"))
-    probes = probes.where(unit_hash("place") < probes_per_slice / hot.row_limit)
-    rank = F.row_number().over(Window.partitionBy("place.key_hash").orderBy("place"))
-    cut_rows = probes.withColumn("rank", rank).where(F.col("rank") % probes_per_slice == 0)
-    texts = [text for (text,) in cut_rows.select(F.to_json("place")).collect()]
-    cut_type = ArrayType(probes.schema["place"].dataType)
-    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(texts)}]"), cut_type))
-
-    def bisect(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= place, passed + step).otherwise(passed)
-
-    steps = [1 << power for power in range(len(texts).bit_length(), -1, -1)]
-    return Slices(F.when(hot.matches, F.aggregate(F.lit(steps), F.lit(0), bisect)), len(texts) + 1)
+    probes = placed.where(hot.matches & (unit_hash(place) < probes_per_slice / hot.row_limit))
+    rank = F.row_number().over(Window.partitionBy(place["key_hash"]).orderBy(place))
+    cut_rows = probes.select(place, rank.alias("rank")).where(F.col("rank") % probes_per_slice == 0)
+    texts = [text for (text,) in cut_rows.select(F.to_json(place, _EXACT_JSON)).collect()]
+    cut_type = ArrayType(placed.schema[_PLACE].dataType)
+    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(texts)}]"), cut_type, _EXACT_JSON))
+
+    # A binary search with one projection per step. Unlike a lambda, that is compiled.
+    placed = placed.withColumn(name, F.when(hot.matches, 0))
+    for power in reversed(range(len(texts).bit_length())):
+        is_passed = F.get(cuts, number + ((1 << power) - 1)) <= place
+        placed = placed.withColumn(name, number + F.when(is_passed, 1 << power).otherwise(0))
+    return computed_once(placed.drop(_PLACE), {name: number}), len(texts) + 1

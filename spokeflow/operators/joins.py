@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 
 from spokeflow.operators.hot_keys import find_hot_keys, key_hash
 from spokeflow.runtime.settings import BROADCAST_BYTES
-from spokeflow.runtime.workspace import materialize
+from spokeflow.runtime.workspace import measure
 
 # What a broadcast hash table spends beyond the values themselves.
 BYTES_PER_ROW = 32
 BYTES_PER_COLUMN = 16
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure the rows and compare them with the broadcast limit."""
+def weigh(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows, materialized, and the bytes that they would take up in a broadcast."""
     overhead = BYTES_PER_ROW + BYTES_PER_COLUMN * len(rows.columns)
-    size = rows.agg(F.sum(F.octet_length(F.struct("*").cast("string")) + overhead)).first()[0]
-    return (size or 0) <= BROADCAST_BYTES.of(rows.sparkSession)
+    rows, (size,) = measure(rows, F.sum(F.octet_length(F.struct("*").cast("string")) + overhead))
+    return rows, size or 0
 
 
 def lookup_join(
@@ -30,8 +30,8 @@ def lookup_join(
     hot keys are, which are few by construction, and the remaining facts take a shuffle join.
     """
     keys = list(keys)
-    table = materialize(table)
-    if fits_broadcast(table):
+    table, size = weigh(table)
+    if size <= BROADCAST_BYTES.of(table.sparkSession):
         return facts.join(F.broadcast(table), keys, how)
     hot = find_hot_keys(facts, keys)
     if hot is None:

@@ -5,7 +5,7 @@ from itertools import pairwise, product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeflow.functions.geo import distance_m, earth_centered
+from spokeflow.functions.geo import PRECISION_M, distance_m, earth_centered
 from spokeflow.operators.joins import lookup_join
 from spokeflow.operators.ordered import top_per_key
 from spokeflow.runtime.workspace import materialize
@@ -13,9 +13,6 @@ from spokeflow.runtime.workspace import materialize
 # Cells are divided, by four along each axis, until none holds more sites than this.
 SITES_PER_CELL = 64
 
-# Below this many metres, rounding decides which of two things is nearer.
-PRECISION_M = 1e-6
-
 _AXES = ("x", "y", "z")
 
 

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.numbers import or_zero
 from spokeflow.operators.columns import named
-from spokeflow.operators.hot_keys import Slices, find_hot_keys, slice_keys
-from spokeflow.runtime.settings import FOLD_ROWS, shuffle_partitions
+from spokeflow.operators.hot_keys import HotKeys, find_hot_keys, slice_keys
+from spokeflow.runtime.settings import SLICE_ROWS, shuffle_partitions
+
+# An order over a whole table is cut into slices from this many rows on.
+UNSLICED_TABLE_ROWS = 1_000
 
 _SLICE = "_slice"
 _SLICE_KEY = "_slice_key"
@@ -102,13 +105,12 @@ def key_total(value: Column | str) -> Measure:
     )
 
 
-def _slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices | None:
-    spark = rows.sparkSession
+def _keys_to_slice(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     if keys:
-        hot = find_hot_keys(rows, keys)
-    else:
-        hot = find_hot_keys(rows, keys, FOLD_ROWS.of(spark), max(2, shuffle_partitions(spark)))
-    return slice_keys(rows, keys, order, hot) if hot else None
+        return find_hot_keys(rows, keys)
+    spark = rows.sparkSession
+    min_rows = min(UNSLICED_TABLE_ROWS, SLICE_ROWS.of(spark))
+    return find_hot_keys(rows, keys, min_rows, shares=max(2, shuffle_partitions(spark)))
 
 
 def in_order(
@@ -123,12 +125,12 @@ def in_order(
 
     Without keys the order runs over the whole table, and the result comes out sorted by it.
     """
-    slices = _slices(rows, keys, order)
-    if slices is None:
+    hot = _keys_to_slice(rows, keys)
+    if hot is None:
         return _windowed(rows, keys, order, measures)
 
-    sliced = rows.withColumn(_SLICE, slices.number)
-    placed = sliced if keys else sliced.repartitionById(slices.count, _SLICE)
+    sliced, slice_count = slice_keys(rows, keys, order, hot, _SLICE)
+    placed = sliced if keys else sliced.repartitionById(slice_count, _SLICE)
     windowed = _windowed(placed, [*keys, _SLICE], order, measures)
     # One row per slice: their number follows the shuffle partitions, not the data.
     carried = F.broadcast(_carried(sliced, keys, order, measures))

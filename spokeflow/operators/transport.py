@@ -1,9 +1,9 @@
 """Moving surplus to deficit over short distances.
 
 A first plan pairs surplus with deficit along a space-filling curve. Its moves are then dealt into
-tiles of bounded size, and each tile is solved exactly, in parallel, for the same amounts. That keeps
-the plan feasible and can only shorten it. Tiles alternate between thin samples of a wide area, which
-mend long-range detours, and whole neighborhoods. A plan that fits one tile is the shortest possible.
+tiles of bounded size, and each tile is solved exactly, in parallel, for the same amounts. That
+keeps the plan feasible and can only shorten it. Tiles alternate between thin samples of a wide
+area, which mend long-range detours, and whole neighborhoods.
 """
 
 import math
@@ -15,14 +15,15 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.geo import EARTH_RADIUS_M, distance_m
-from spokeflow.functions.numbers import truncating_div
+from spokeflow.functions.geo import EARTH_RADIUS_M, PRECISION_M, distance_m
+from spokeflow.functions.numbers import or_zero, truncating_div
 from spokeflow.operators.ordered import in_order, running_count, running_max, running_sum
-from spokeflow.runtime.workspace import materialize
+from spokeflow.runtime.workspace import materialize, measure, step_tables
 
 # Lets executors run the functions below without having this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A tile's distances are held in memory, up to this many squared.
 MOVES_PER_TILE = 400
 
 # Tiles are dealt again while a pass over all their widths saves this share of the distance.
@@ -35,35 +36,31 @@ def plan_transport(sites: DataFrame, moves_per_tile: int = MOVES_PER_TILE) -> Da
     Sites with a positive balance give and those with a negative one receive, none more than its
     balance, until either all surplus or all deficit is used up.
     """
-    moves = materialize(_first_plan(sites))
-    count, length = _measure(moves)
-    deal = 0
-    while count:
-        length_before = length
-        for spread in _spreads(math.ceil(count / moves_per_tile)):
-            deal += 1
-            moves = materialize(_shorten(moves, moves_per_tile, spread, deal))
-        was_one_tile = count <= moves_per_tile
-        count, length = _measure(moves)
-        if was_one_tile or length >= length_before * (1 - MIN_SAVING):
-            break
-    return moves.select(
-        F.col("giver.site_id").alias("from_id"),
-        F.col("taker.site_id").alias("to_id"),
-        "amount",
-        _distance().alias("distance_m"),
-    ).dropna(subset=["from_id", "to_id"])
+    totals = F.count("*"), or_zero(F.sum(F.col("amount") * _distance()))
+    with step_tables(sites.sparkSession) as keep:
+        moves, (count, length) = measure(_first_plan(sites), *totals, keep=keep)
+        deal = 0
+        while count:
+            tiles, length_before = math.ceil(count / moves_per_tile), length
+            for spread in _spreads(tiles):
+                deal += 1
+                shorter = _shorten(moves, moves_per_tile, spread, deal)
+                moves, (count, length) = measure(shorter, *totals, keep=keep)
+            if tiles == 1 or length >= length_before * (1 - MIN_SAVING):
+                break
+        plan = moves.select(
+            F.col("giver.site_id").alias("from_id"),
+            F.col("taker.site_id").alias("to_id"),
+            "amount",
+            _distance().alias("distance_m"),
+        )
+        return materialize(plan.dropna(subset=["from_id", "to_id"]))
 
 
 def _distance() -> Column:
     return distance_m(F.col("giver.position"), F.col("taker.position"))
 
 
-def _measure(moves: DataFrame) -> tuple[int, float]:
-    count, length = moves.agg(F.count("*"), F.sum(F.col("amount") * _distance())).first()
-    return count, length or 0.0
-
-
 def _spreads(tiles: int) -> list[int]:
     """How many tiles share one stretch of the curve in each deal of a pass, widest first."""
     spreads = [tiles]
@@ -109,11 +106,12 @@ def _first_plan(sites: DataFrame) -> DataFrame:
         giving=running_max(F.when(~F.col("takes"), span)),
         taking=running_max(F.when(F.col("takes"), span)),
     )
-    return overlaps.where(F.col("taking").isNotNull()).select(
+    moves = overlaps.dropna(subset="taking").select(
         F.col("giving.site").alias("giver"),
         F.col("taking.site").alias("taker"),
         (F.least("giving.until", "taking.until") - F.col("since")).alias("amount"),
-    ).where("amount > 0")
+    )
+    return moves.where("amount > 0")
 
 
 def _shorten(moves: DataFrame, moves_per_tile: int, spread: int, deal: int) -> DataFrame:
@@ -161,52 +159,88 @@ def _solve_tile(tile: pa.Table) -> pa.Table:
 
 
 def cheapest_flow(cost: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> np.ndarray:
-    """The least costly way to meet ``demand`` from an equal ``supply``, by shortest paths."""
+    """The least costly way to meet ``demand`` from an equal ``supply``, by the network simplex."""
+    givers = len(supply)
+    # Scaled and nudged like this, no amounts ever tie, so every exchange is a real saving.
+    scale = 2 * givers + 1
+    amounts = [amount * scale + 1 for amount in supply.tolist()]
+    amounts += [amount * scale for amount in demand.tolist()]
+    amounts[-1] += givers
+
+    tree = _FlowTree(cost, amounts)
+    prices = tree.prices
+    while True:
+        savings = prices[givers:] - prices[:givers, None] - cost
+        hopeful = np.flatnonzero(savings.max(axis=1) > PRECISION_M)
+        if not len(hopeful):
+            break
+        for giver, taker in zip(hopeful.tolist(), savings[hopeful].argmax(axis=1).tolist()):
+            saving = prices[givers + taker] - prices[giver] - cost[giver, taker]
+            if saving > PRECISION_M:
+                tree.exchange(giver, givers + taker, saving)
+
     flow = np.zeros(cost.shape, np.int64)
-    unmet, prices = demand.copy(), np.zeros(len(demand))
-    for giver, left in enumerate(supply.tolist()):
-        while left:
-            raised, lowered = _cheapest_detour(cost, flow, unmet, prices, giver)
-            taker = raised[0][1]
-            amount = min(left, unmet[taker], *(flow[pair] for pair in lowered))
-            for pair in raised:
-                flow[pair] += amount
-            for pair in lowered:
-                flow[pair] -= amount
-            unmet[taker] -= amount
-            left -= amount
+    for node, parent in tree.parents.items():
+        flow[min(node, parent), max(node, parent) - givers] = (tree.flows[node] + givers) // scale
     return flow
 
 
-def _cheapest_detour(
-    cost: np.ndarray, flow: np.ndarray, unmet: np.ndarray, prices: np.ndarray, start: int
-) -> tuple[list, list]:
-    """The pairs whose flow must rise and fall to get one more unit from ``start`` to unmet demand.
+class _FlowTree:
+    """Flows on a spanning tree of givers, numbered first, and takers. Node 0 is the root.
 
-    Dijkstra's search over takers. ``prices`` keep its steps non-negative and are updated in place.
+    A node holds the flow to or from its parent. Along every edge, prices rise by its cost.
     """
-    reach = cost[start] - prices
-    served_by = np.full(len(reach), start)
-    unsettled = np.ones(len(reach), bool)
-    displaced_at = {start: None}
-    while True:
-        taker = int(np.where(unsettled, reach, np.inf).argmin())
-        if unmet[taker]:
-            break
-        unsettled[taker] = False
-        for giver in np.flatnonzero(flow[:, taker]).tolist():
-            if giver not in displaced_at:
-                displaced_at[giver] = taker
-                onward = cost[giver] - prices
-                onward += reach[taker] - onward[taker]
-                shorter = unsettled & (onward < reach)
-                reach[shorter], served_by[shorter] = onward[shorter], giver
-    prices[~unsettled] += reach[~unsettled] - reach[taker]
-
-    raised, lowered = [], []
-    while taker is not None:
-        giver = int(served_by[taker])
-        raised.append((giver, taker))
-        if (taker := displaced_at[giver]) is not None:
-            lowered.append((giver, taker))
-    return raised, lowered
+
+    def __init__(self, cost: np.ndarray, amounts: list[int]):
+        self.parents: dict[int, int] = {}
+        self.children: list[set[int]] = [set() for _ in amounts]
+        self.flows = [0] * len(amounts)
+        self.prices = np.zeros(len(amounts))
+        left, giver, taker = list(amounts), 0, len(cost) - 1
+        for _ in range(len(amounts) - 1):
+            if left[giver]:
+                taker += 1
+                node, parent, sign = taker, giver, 1
+            else:
+                giver += 1
+                node, parent, sign = giver, taker, -1
+            self._attach(node, parent, min(left[giver], left[taker]))
+            self.prices[node] = self.prices[parent] + sign * cost[giver, taker - len(cost)]
+            left[giver] -= self.flows[node]
+            left[taker] -= self.flows[node]
+
+    def exchange(self, giver: int, taker: int, saving: float) -> None:
+        """Send as much as possible over a new edge, and drop the edge of its cycle that runs dry."""
+        paths = [self._path_to_root(giver), self._path_to_root(taker)]
+        while all(paths) and paths[0][-1] == paths[1][-1]:
+            del paths[0][-1], paths[1][-1]
+        dry = min(paths[0][::2] + paths[1][::2], key=self.flows.__getitem__)
+        flow = self.flows[dry]
+        for path in paths:
+            for place, node in enumerate(path):
+                self.flows[node] += flow if place % 2 else -flow
+
+        # The branch that is cut off now hangs from the new edge, upside down.
+        path, parent, shift = (paths[0], taker, saving)
+        if dry not in path:
+            path, parent, shift = (paths[1], giver, -saving)
+        for node in path[: path.index(dry) + 1]:
+            self.children[self.parents[node]].remove(node)
+            flow_above = self.flows[node]
+            self._attach(node, parent, flow)
+            parent, flow = node, flow_above
+        branch = path[:1]
+        for node in branch:
+            branch.extend(self.children[node])
+        self.prices[branch] += shift
+
+    def _attach(self, node: int, parent: int, flow: int) -> None:
+        self.parents[node], self.flows[node] = parent, flow
+        self.children[parent].add(node)
+
+    def _path_to_root(self, node: int) -> list[int]:
+        path = []
+        while node:
+            path.append(node)
+            node = self.parents[node]
+        return path

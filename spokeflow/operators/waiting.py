@@ -7,27 +7,30 @@ Each key has one place to wait in, and each row is on one of two sides. In ``seq
 * is *ignored* if the holder is on its own side, and otherwise
 * *completes* a pair with the holder, which frees the place.
 
-Nearly all keys have a few rows, which one JVM expression folds. Keys with more, such as a
-placeholder id or a record that a stuck producer keeps sending, go to
+Nearly all keys have a few rows, which one window expression folds in the JVM. Crowded keys, such
+as a placeholder id or a record that a stuck producer keeps sending, go to
 :mod:`spokeflow.operators.waiting_slices`. Both ways give the same rows.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeflow.operators.hot_keys import find_hot_keys, key_hash
-from spokeflow.operators.joins import fits_broadcast
+from spokeflow.functions.numbers import unit_hash
+from spokeflow.operators.hot_keys import has_key_hash, key_hash
 from spokeflow.operators.waiting_slices import meet_in_slices
-from spokeflow.runtime.settings import FOLD_ROWS
-from spokeflow.runtime.workspace import materialize
+from spokeflow.runtime.settings import FOLD_ROWS, LISTED_KEYS
 
 WAITS = "waits"
 REPLACES = "replaces"
 IGNORED = "ignored"
 COMPLETES = "completes"
 
+# Key sizes are judged from probe rows, this many for a key at the limit. A key ten times as large
+# then passes for a small one with a probability below 1e-23.
+PROBES_AT_LIMIT = 8
+
 
 def apply_waiting_rule(
     rows: DataFrame, keys: Sequence[str], side: Column, patience: int
@@ -40,10 +43,13 @@ def apply_waiting_rule(
     """
     others = [name for name in rows.columns if name not in {*keys, "seq", "arrived_at"}]
     own = F.struct("seq", "arrived_at", side.alias("side"), *others)
-    ordinary, crowded = _split_by_size(rows.select(*keys, own.alias("own")), keys)
-    steps = _meet_in_arrays(ordinary, keys, patience)
-    if crowded is not None:
-        steps = steps.unionByName(meet_in_slices(crowded, keys, patience))
+    rows = rows.select(*keys, "seq", own.alias("own"))
+    is_crowded = _crowded_keys(rows, keys)
+    if is_crowded is None:
+        steps = _meet_in_windows(rows, keys, patience)
+    else:
+        steps = _meet_in_windows(rows.where(~is_crowded), keys, patience)
+        steps = steps.unionByName(meet_in_slices(rows.where(is_crowded), keys, patience))
     return steps.select(
         *keys,
         F.col("own").dropFields("side").alias("own"),
@@ -55,9 +61,7 @@ def apply_waiting_rule(
 
 def left_waiting() -> Column:
     """On the last step of a key, the row that is still waiting; otherwise null."""
-    outcome = F.col("outcome")
-    after = F.when(outcome == IGNORED, F.col("holder")).when(outcome != COMPLETES, F.col("own"))
-    return F.when(F.col("is_last"), after)
+    return F.when(F.col("is_last"), _next_holder(F.col("own"), F.col("holder"), F.col("outcome")))
 
 
 def _outcome(own: Column, holder: Column, patience: int) -> Column:
@@ -70,46 +74,32 @@ def _outcome(own: Column, holder: Column, patience: int) -> Column:
     )
 
 
-def _split_by_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the keys that are counted to fit in an array, and those of any others."""
-    counts = rows.groupBy(key_hash(keys).alias("crowded_hash")).count()
-    crowded = materialize(counts.where(F.col("count") > FOLD_ROWS.of(rows.sparkSession)))
-    if crowded.isEmpty():
-        return rows, None
-    is_listed = key_hash(keys) == F.col("crowded_hash")
-    if fits_broadcast(crowded):
-        listed = F.broadcast(crowded)
-        return rows.join(listed, is_listed, "left_anti"), rows.join(listed, is_listed, "left_semi")
-    # Hot keys would overload one task of a shuffle join, and they are known to be crowded anyway.
-    hot = find_hot_keys(rows, keys)
-    is_hot = hot.matches if hot else F.lit(False)
-    others, listed = rows.where(~is_hot), crowded.hint("merge")
-    return (
-        others.join(listed, is_listed, "left_anti"),
-        others.join(listed, is_listed, "left_semi").unionByName(rows.where(is_hot)),
-    )
+def _next_holder(own: Column, holder: Column, outcome: Column) -> Column:
+    return F.when(outcome == IGNORED, holder).when(outcome != COMPLETES, own)
 
 
-def _meet_in_arrays(rows: DataFrame, keys: Sequence[str], patience: int) -> DataFrame:
-    queue = F.col("queue")
+def _crowded_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A filter for the keys with too many rows to fold. If they are too many to list, for all."""
+    row_limit, most_keys = FOLD_ROWS.of(rows.sparkSession), LISTED_KEYS.of(rows.sparkSession)
+    probe_limit = min(PROBES_AT_LIMIT, row_limit)
+    probes = rows.where(unit_hash("seq") < probe_limit / row_limit)
+    counts = probes.groupBy(key_hash(keys).alias("hash")).count()
+    crowded = counts.where(F.col("count") > probe_limit).take(most_keys + 1)
+    if len(crowded) > most_keys:
+        return F.lit(True)
+    return has_key_hash(keys, [key.hash for key in crowded]) if crowded else None
 
-    def extend(holders: Column, own: Column) -> Column:
-        holder = F.element_at(holders, -1)
-        outcome = _outcome(own, F.get(queue, holder), patience)
-        following = F.when(outcome == IGNORED, holder).when(outcome == COMPLETES, -1)
-        return F.concat(holders, F.array(following.otherwise(F.size(holders) - 1)))
 
-    def step(own: Column, index: Column) -> Column:
-        return F.struct(
-            own.alias("own"),
-            F.get(queue, F.get("holders", index)).alias("holder"),
-            (index == F.size(queue) - 1).alias("is_last"),
-        )
+def _meet_in_windows(rows: DataFrame, keys: Sequence[str], patience: int) -> DataFrame:
+    def fold(holder: Column, own: Column) -> Column:
+        return _next_holder(own, holder, _outcome(own, holder, patience))
 
-    # holders[i] is the index of the row that waits when row i arrives, or -1.
-    return (
-        rows.groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("own")).alias("queue"))
-        .withColumn("holders", F.aggregate(queue, F.array(F.lit(-1)), extend))
-        .select(*keys, F.inline(F.transform(queue, step)))
-    )
+    queue, earlier = Window.partitionBy(*keys).orderBy("seq"), F.col("earlier")
+    nobody = F.lit(None).cast(rows.schema["own"].dataType)
+    holder = F.when(F.size(earlier) > 1, F.aggregate(earlier, nobody, fold))
+    return rows.withColumns(
+        {
+            "earlier": F.collect_list("own").over(queue.rowsBetween(Window.unboundedPreceding, -1)),
+            "is_last": F.lead("seq").over(queue).isNull(),
+        }
+    ).select(*keys, "own", holder.otherwise(F.get(earlier, 0)).alias("holder"), "is_last")

@@ -21,8 +21,9 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -81,7 +82,7 @@ def meet_in_slices(rows: DataFrame, keys: Sequence[str], patience: int) -> DataF
     if hot is None:
         steps = _sweep_slices(rows.withColumn("slice", F.lit(0)), patience)
     else:
-        sliced = rows.withColumn("slice", slice_keys(rows, ["key"], ["seq"], hot).number)
+        sliced, _ = slice_keys(rows, ["key"], ["seq"], hot, "slice")
         # One row per slice: their number follows the shuffle partitions, not the data.
         handovers = F.broadcast(_handovers(sliced.where(hot.matches), patience))
         heirs = handovers.select(*_SLICE, F.col("holder_seq").alias("seq"))
@@ -123,7 +124,11 @@ def _handovers(sliced: DataFrame, patience: int) -> DataFrame:
 def _sweep_slices(sliced: DataFrame, patience: int) -> DataFrame:
     schema = StructType([*sliced.select(*_SLICE, "own").schema])
     schema.add("holder", schema["own"].dataType).add("is_last", "boolean")
-    return sliced.groupBy(*_SLICE).applyInArrow(lambda rows: _sweep(rows, patience), schema)
+    queue = Window.partitionBy(*_SLICE).orderBy("seq")
+    ends = {"is_first": F.lag("seq"), "is_last": F.lead("seq")}
+    queued = sliced.withColumns({name: seq.over(queue).isNull() for name, seq in ends.items()})
+    queued = queued.sortWithinPartitions(*_SLICE, "seq")
+    return queued.mapInArrow(lambda batches: _sweep(batches, patience), schema)
 
 
 def _labelled(result: pa.Table, group: pa.Table, columns: Sequence[str]) -> pa.Table:
@@ -132,23 +137,30 @@ def _labelled(result: pa.Table, group: pa.Table, columns: Sequence[str]) -> pa.T
     return pa.table([*labels.columns, *result.columns], [*columns, *result.column_names])
 
 
-def _sweep(rows: pa.Table, patience: int) -> pa.Table:
-    """Run through one slice. An inherited holder sorts first and is left out of the result."""
-    rows = rows.sort_by("seq")
-    times, sides = rows["time"].to_numpy().tolist(), rows["side"].to_numpy().tolist()
-    holders, holder = [], None
-    for index, time in enumerate(times):
-        holders.append(holder)
-        if holder is None or time - times[holder] >= patience:
-            holder = index
-        elif sides[index] != sides[holder]:
-            holder = None
-    steps = (
-        rows.select([*_SLICE, "own"])
-        .append_column("holder", rows["own"].take(pa.array(holders, pa.int64())))
-        .append_column("is_last", pa.array([False] * (len(times) - 1) + [True]))
-    )
-    return steps.take(pa.array(range(rows["inherited"][0].as_py(), len(times)), pa.int64()))
+def _sweep(batches: Iterator[pa.RecordBatch], patience: int) -> Iterator[pa.RecordBatch]:
+    """Run through a task's slices. An inherited holder comes first and is left out of the result."""
+    held, deadline, held_side = None, _EARLIEST, False
+    for rows in batches:
+        # Index 0 stands for the holder that the batch before has left, if any.
+        candidates = pa.concat_arrays([held or pa.nulls(1, rows["own"].type), rows["own"]])
+        holders, holder = [], 0
+        arrivals = zip(*_lists(rows, "is_first", "time", "side"))
+        for index, (is_first, time, side) in enumerate(arrivals, 1):
+            if is_first:
+                holder = None
+            holders.append(holder)
+            if holder is None or time >= deadline:
+                holder, deadline, held_side = index, time + patience, side
+            elif side != held_side:
+                holder, deadline = None, _EARLIEST
+        found = candidates.take(pa.array([*holders, holder], pa.int64()))
+        steps = rows.select([*_SLICE, "own"]).append_column("holder", found[:-1])
+        yield steps.append_column("is_last", rows["is_last"]).filter(pc.invert(rows["inherited"]))
+        held = found[-1:]
+
+
+def _lists(rows: pa.Table | pa.RecordBatch, *columns: str) -> list[list]:
+    return [rows[name].to_numpy(zero_copy_only=False).tolist() for name in columns]
 
 
 def _final_holders(times: list[int], sides: list[bool], patience: int) -> list[int]:
@@ -188,7 +200,7 @@ def _fates(times: list[int], sides: list[bool], final: list[int], side: bool) ->
 
 def _slice_cases(rows: pa.Table, patience: int) -> pa.Table:
     rows = rows.sort_by("seq")
-    seqs, times, sides = (rows[name].to_numpy().tolist() for name in ("seq", "time", "side"))
+    seqs, times, sides = _lists(rows, "seq", "time", "side")
     final = _final_holders(times, sides, patience)
     cases = []
     for side in (False, True):

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.core.events import read_events
-from spokeflow.core.places import median_positions, station_positions
-from spokeflow.core.trips import ROUTE, both_sides, of_side, read_trips, side_position, trip_events
+from spokeflow.core.places import median_positions, station_positions, with_side_position
+from spokeflow.core.trips import ROUTE, both_sides, of_side, read_trips, trip_events
 from spokeflow.functions.text import non_empty, trimmed
-from spokeflow.operators.columns import computed_once
 from spokeflow.operators.joins import lookup_join
 from spokeflow.operators.nearest import nearest_sites
 from spokeflow.operators.ordered import in_order, key_total, previous, running_count, top_per_key
@@ -74,10 +73,8 @@ def name_versions(events: DataFrame) -> DataFrame:
 def match_dockless(rows: DataFrame, radius_m: float = DOCKLESS_RADIUS_M) -> DataFrame:
     """For each side of a raw row with a position but no station, the nearest station in range."""
     sides = both_sides(rows).withColumn("station_id", trimmed(of_side(*ROUTE)))
-    docked, dockless = (
-        computed_once(sides.where(condition), {"position": side_position()})
-        for condition in (non_empty("station_id"), ~non_empty("station_id"))
-    )
+    docked = with_side_position(sides.where(non_empty("station_id")))
+    dockless = with_side_position(sides.where(~non_empty("station_id")))
     side = F.when(F.col("is_end"), "end").otherwise("start").alias("side")
     dockless = materialize(dockless.dropna(subset="position").select("row_id", side, "position"))
     stations = median_positions(docked).withColumnRenamed("station_id", "site_id")

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spokeflow.core.places import with_position
 from spokeflow.core.trips import ROUTE, both_sides, of_side, read_trips, trip_events
 from spokeflow.core.views import trip_roles
-from spokeflow.functions.geo import distance_m, read_position
+from spokeflow.functions.geo import distance_m
 from spokeflow.functions.times import hour_of_day, hour_start, month_start, utc_date
-from spokeflow.operators.columns import computed_once
 from spokeflow.operators.frequent import frequent_keys
 from spokeflow.operators.joins import lookup_join
 from spokeflow.operators.ordered import in_order, running_count, running_sum
@@ -132,13 +132,13 @@ def hourly_peaks(trips: DataFrame) -> DataFrame:
 
 def distances_and_speeds(trips: DataFrame) -> DataFrame:
     """Straight-line kilometres and speed by bike, rider and hour, of trips that went somewhere."""
-    ends = {side: read_position(f"{side}_lat", f"{side}_lng") for side in ("start", "end")}
     moving = trips.where("start_station_id != end_station_id AND duration_seconds > 0")
+    for side in ("start", "end"):
+        moving = with_position(moving, side, f"{side}_lat", f"{side}_lng").dropna(subset=side)
     kilometres = F.sum(distance_m(F.col("start"), F.col("end"))) / 1000
     return (
-        computed_once(moving, ends)
-        .dropna(subset=list(ends))
-        .groupBy("rideable_type", "member_casual", hour_of_day("started_at").alias("hour_of_day"))
+        moving.withColumn("hour_of_day", hour_of_day("started_at"))
+        .groupBy("rideable_type", "member_casual", "hour_of_day")
         .agg(
             F.count("*").alias("trips"),
             kilometres.alias("total_km"),

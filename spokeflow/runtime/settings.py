@@ -19,8 +19,11 @@ class Limit:
 # A key with at most this many rows is never split over several tasks.
 SLICE_ROWS = Limit("spark.spokeflow.sliceRows", 20_000)
 
-# The most rows of one key that may be gathered into an array.
-FOLD_ROWS = Limit("spark.spokeflow.foldRows", 1_000)
+# About the most rows of one key that may be gathered into an array.
+FOLD_ROWS = Limit("spark.spokeflow.foldRows", 200)
+
+# The most crowded keys that may be listed in a filter.
+LISTED_KEYS = Limit("spark.spokeflow.listedKeys", 10_000)
 
 # The largest measured size of a table that may be broadcast.
 BROADCAST_BYTES = Limit("spark.spokeflow.broadcastBytes", 64 << 20)

@@ -2,15 +2,19 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from spokeflow.runtime.files import Files
+from spokeflow.runtime.session import configured
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Computes rows into the shared folder and returns them as read from there.
+Keeper = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -47,10 +51,41 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measure(
+    rows: DataFrame, *aggregates: Column, keep: Keeper = materialize
+) -> tuple[DataFrame, list]:
+    """Materialize the rows and, in the same pass, compute aggregates over all of them."""
+    seen = Observation()
+    columns = {f"value_{place}": aggregate for place, aggregate in enumerate(aggregates)}
+    kept = keep(rows.observe(seen, *(column.alias(name) for name, column in columns.items())))
+    values = seen.get
+    return kept, [values[name] for name in columns]
+
+
+@contextmanager
+def step_tables(spark: SparkSession) -> Iterator[Keeper]:
+    """A stand-in for :func:`materialize` inside a loop, whose tables are removed after the block.
+
+    A checkpoint passes on its size estimate. Joins multiply estimates, so in a loop their digits
+    double with every step until planning stalls. A written table starts again from its real size.
+    """
+    with scratch_folder(spark) as folder:
+
+        def keep(rows: DataFrame) -> DataFrame:
+            location = f"{folder}/{uuid.uuid4().hex}"
+            rows.write.parquet(location)
+            return spark.read.schema(rows.schema).parquet(location)
+
+        yield keep
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that several actions in the block read. Lost blocks are computed again."""
-    rows.persist()
+    # Lets Spark merge small partitions, each of which would otherwise become a file.
+    merging = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True}
+    with configured(rows.sparkSession, merging):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -13,23 +13,16 @@ from spokeflow.sources.tables import SCHEMAS
 
 EVENT_LOG = "event_log"
 
-
-def _parquet_files(spark: SparkSession, location: str, table: str) -> str:
-    """A pattern for the files of a table that a job appends to a store, or of plain Parquet."""
-    store = Store(spark, location)
-    if store.has_commit(1):
-        return store.table_folder("*", table)
-    if Files(spark).is_file(location):
-        # A stream accepts a folder or a pattern, but not the name of one file.
-        folder, slash, name = location.rpartition("/")
-        return f"{folder}{slash}{{{name}}}"
-    return location
+# Copied files often keep an old modification time, for which Spark would skip them.
+WATCH_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
 
 def read_log(spark: SparkSession, location: str, table: str = EVENT_LOG) -> DataFrame:
-    """All rows at a location that has the columns of the named input table."""
-    reader = spark.read.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
-    return reader.parquet(_parquet_files(spark, location, table))
+    """The named input table, from a store that a job wrote it to or from plain Parquet files."""
+    store = Store(spark, location)
+    if store.has_commit(1):
+        return store.read(table)
+    return spark.read.schema(SCHEMAS[table]).parquet(location, recursiveFileLookup=True)
 
 
 def stream_log(spark: SparkSession, location: str, table: str = EVENT_LOG) -> DataFrame:
@@ -38,8 +31,17 @@ def stream_log(spark: SparkSession, location: str, table: str = EVENT_LOG) -> Da
     Each micro-batch takes all new files, so that it never sees only a part of one commit. Files
     that are added later must hold higher ``seq`` values than those before them.
     """
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
-    return reader.parquet(_parquet_files(spark, location, table))
+    reader = spark.readStream.schema(SCHEMAS[table]).options(**WATCH_OPTIONS)
+    store = Store(spark, location)
+    if store.has_commit(1):
+        commit = F.regexp_extract("_metadata.file_path", r"/commit=(\d+)/table=", 1).cast("long")
+        rows = reader.parquet(store.table_folder("*", table))
+        return rows.where(commit >= store.head().first_commit(table))
+    if Files(spark).is_file(location):
+        # A stream accepts a folder or a pattern, but not the name of one file.
+        folder, slash, name = location.rpartition("/")
+        location = f"{folder}{slash}{{{name}}}"
+    return reader.parquet(location)
 
 
 def stretch_cuts(log: DataFrame) -> list[int]:

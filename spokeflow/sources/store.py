@@ -42,17 +42,20 @@ class Snapshot:
     tables: dict[str, dict]
     notes: dict
 
+    def first_commit(self, name: str) -> int:
+        """The commit that last wrote the table as a whole."""
+        if name not in self.tables:
+            raise LookupError(f"{self.store.root} holds no table {name!r}")
+        return self.tables[name]["first"]
+
     def read(self, name: str, *, since: int = 1, needed_by: DataFrame | None = None) -> DataFrame:
         """The current rows of a table.
 
         ``since`` skips the rows of earlier commits. ``needed_by`` allows an upserted table to leave
         out the keys that do not occur there, before it shuffles anything.
         """
-        if name not in self.tables:
-            raise LookupError(f"{self.store.root} holds no table {name!r}")
-        table = self.tables[name]
-        schema, keys = StructType.fromJson(table["schema"]), table["keys"]
-        commits = range(max(table["first"], since), self.number + 1)
+        commits = range(max(self.first_commit(name), since), self.number + 1)
+        schema, keys = StructType.fromJson(self.tables[name]["schema"]), self.tables[name]["keys"]
         reader = self.store.spark.read.schema(schema).option("basePath", self.store.root)
         rows = reader.parquet(*(self.store.table_folder(number, name) for number in commits))
         if needed_by is not None:
@@ -69,7 +72,7 @@ class Snapshot:
 
 
 class Commit:
-    """The changes of one commit on top of ``base``. ``notes`` carry over unless they are changed."""
+    """The changes of one commit on top of ``base``. Unchanged ``notes`` carry over."""
 
     def __init__(self, base: Snapshot, folder: str):
         self.base = base

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spokeflow.operators.joins import lookup_join
 from spokeflow.runtime.files import Files
 from spokeflow.runtime.workspace import materialize
+from spokeflow.sources.logs import WATCH_OPTIONS
 
 
 def _located(text: DataFrame, location: str) -> DataFrame:
@@ -46,7 +47,5 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
 
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """A stream of the lines of files that appear whole in a folder, for :func:`number_lines`."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    # Copied files often keep an old modification time, for which Spark would skip them.
-    reader = reader.option("maxFileAge", "36500d")
-    return _located(reader.text(folder, recursiveFileLookup=True), folder)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **WATCH_OPTIONS)
+    return _located(reader.text(folder), folder)

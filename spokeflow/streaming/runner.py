@@ -1,8 +1,8 @@
 """Starting stream jobs so that every micro-batch takes effect exactly once.
 
-Jobs whose rules depend on arrival order keep their state in tables of their output store, and not in
-a per-key state function. A micro-batch can then use the batch operators, which split a hot station
-or ride over many tasks and stay in the JVM. State, output and batch number share one commit.
+Jobs whose rules depend on arrival order keep their state in tables of their output store, and not
+in a per-key state function. A micro-batch can then use the batch operators, which split a hot
+station or ride over many tasks and stay in the JVM. State, output and batch number share a commit.
 """
 
 import logging
@@ -15,7 +15,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spokeflow.jobs.progress import DEFAULT_CLOCK_SLACK, Progress, advance
 from spokeflow.runtime.session import configured
-from spokeflow.runtime.workspace import cached
 from spokeflow.sources.store import Commit, Store
 
 logger = logging.getLogger(__name__)
@@ -29,6 +28,7 @@ STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
@@ -56,16 +56,16 @@ def start_query(
     else:
         writer = writer.trigger(processingTime=options.interval)
     # A checkpoint fixes the number of state partitions for good, so it should fit the cluster.
-    partitions = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-    defaults = STATE_DEFAULTS | partitions
+    defaults = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    # A run that is about to stop leaves it to the next one to clear out closed windows.
+    defaults["spark.sql.streaming.noDataMicroBatches.enabled"] = options.interval is not None
+    defaults |= STATE_DEFAULTS
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     with configured(spark, unset):
         return writer.option("checkpointLocation", options.checkpoint).start()
 
 
-def commit_batch(
-    store: Store, step: Step, batch: DataFrame, stream_id: str, batch_id: int
-) -> None:
+def commit_batch(store: Store, step: Step, batch: DataFrame, stream_id: str, batch_id: int) -> None:
     """Apply one micro-batch to the store, unless the store already has it."""
     applied = store.head().notes.get("stream", {})
     if applied.get("id") == stream_id and applied["batch"] >= batch_id:
@@ -119,11 +119,14 @@ def start_job(
     return _start(stream, output, options, checked_step, output_mode)
 
 
-def start_log_job(log: DataFrame, output: str, options: StreamOptions, step: Step) -> StreamingQuery:
+def start_log_job(
+    log: DataFrame, output: str, options: StreamOptions, step: Step
+) -> StreamingQuery:
     """Run ``step`` on each new stretch of a log that arrives in ``seq`` order.
 
     The step finds the log's clock in :class:`Progress`. If the store is ahead of the checkpoint, as
     after a rebuild or when the checkpoint was lost, the records that it already has are skipped.
+    A stretch is not cached: scanning a few of its Parquet columns again costs less.
     """
 
     def log_step(commit: Commit, batch: DataFrame) -> None:
@@ -131,8 +134,8 @@ def start_log_job(log: DataFrame, output: str, options: StreamOptions, step: Ste
             if commit.notes["stream"]["batch"] > 0 and "progress" not in commit.notes:
                 raise _mismatch(commit, options)
             commit.notes["resumed_after"] = Progress.of(commit).last_seq
-        with cached(Progress(commit.notes["resumed_after"]).unseen(batch)) as stretch:
-            advance(commit, stretch, options.clock_slack)
-            step(commit, stretch)
+        stretch = Progress(commit.notes["resumed_after"]).unseen(batch)
+        advance(commit, stretch, options.clock_slack)
+        step(commit, stretch)
 
     return _start(log, output, options, log_step, "append")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokeflow.core import views
-from spokeflow.core.decoding import decode_log
 from spokeflow.core.events import read_arrivals
 from spokeflow.functions.times import instant_literal
 from spokeflow.jobs.reporting import keep_left_out
@@ -26,8 +25,7 @@ DRILL_STOP = datetime(2025, 6, 2, 8, tzinfo=UTC)
 
 def start_log_views(log: DataFrame, output: str, options: StreamOptions) -> StreamingQuery:
     """The main job: keep the views current from raw records, and quarantine the faulty ones."""
-    decoded = decode_log(log.select("seq", "arrived_at", "payload"))
-    return start_log_job(decoded, output, options, add_records)
+    return start_log_job(log, output, options, add_records)
 
 
 def start_event_views(events: DataFrame, output: str, options: StreamOptions) -> StreamingQuery:

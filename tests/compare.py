@@ -16,7 +16,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:
             database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def sql_rows(data_dir: str, statement: str) -> list[tuple]:
