@@ -1,6 +1,8 @@
 -- Every line of the trip files with its trip columns, and the reason why it yields no events.
 WITH split AS (
-    SELECT *, regexp_extract(line_text || ',', '^(("([^"]|"")*"([^",][^,]*)?|[^",][^,]*|),)*') AS whole,
+    SELECT *,
+           regexp_extract(line_text || ',', '^(("([^"]|"")*"([^",][^,]*)?|[^",][^,]*|),)*')
+               AS whole,
            [if(cell LIKE '"%',
                replace(regexp_extract(cell, '^"(([^"]|"")*)"', 1), '""', '"')
                    || regexp_replace(cell, '^"([^"]|"")*"', ''),

@@ -18,9 +18,11 @@ def _layouts(lines: DataFrame) -> DataFrame:
         return F.when(from_end > 0, F.size(names) - from_end).cast("int")
 
     headers = lines.where(F.col("line_no") == 1)
-    headers = computed_once(headers, {"names": F.transform(raw_cells(F.col("line_text")), unquoted)})
+    cells = raw_cells(F.col("line_text"))
+    headers = computed_once(headers, {"names": F.transform(cells, unquoted)})
     layout = F.transform(F.lit(list(NEEDED_COLUMNS)), last_cell_named)
-    return headers.select("file_name", layout.alias("layout")).where(F.forall("layout", F.isnotnull))
+    layouts = headers.select("file_name", layout.alias("layout"))
+    return layouts.where(F.forall("layout", F.isnotnull))
 
 
 def check_lines(lines: DataFrame) -> DataFrame:

@@ -79,7 +79,7 @@ def station_views(events: DataFrame, trips: DataFrame) -> DataFrame:
 
 def with_score(views: DataFrame) -> DataFrame:
     """Views whose ranking score is the event count."""
-    return views.select("station_id", *STATE_FIELDS, *TRIP_TOTALS, F.col("event_count").alias(SCORE))
+    return views.withColumn(SCORE, F.col("event_count")).select("station_id", *VIEW_FIELDS)
 
 
 def with_zero_totals(views: DataFrame) -> DataFrame:

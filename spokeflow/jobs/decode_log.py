@@ -8,7 +8,7 @@ from spokeflow.core.events import EVENT_FIELDS, valid_events
 from spokeflow.functions.times import event_instant
 from spokeflow.jobs.reporting import note_left_out
 from spokeflow.runtime.workspace import new_location
-from spokeflow.sources.store import Store, save_table
+from spokeflow.sources.store import Commit, Store, save_table
 from spokeflow.sources.tables import read_table
 
 RIDE_EVENTS = "ride_events"
@@ -16,15 +16,21 @@ QUARANTINED = "quarantined"
 DROPPED = "dropped"
 
 
-def write_events(log: DataFrame, location: str) -> Store:
-    """Replace ``ride_events`` by the log's valid events, and note how many records are dropped."""
-    store, seen = Store(log.sparkSession, location), Observation()
+def add_events(commit: Commit, log: DataFrame) -> None:
+    """Append the log's valid events to ``ride_events``, and note how many records are dropped."""
+    seen = Observation()
     decoded = decode_log(log).observe(seen, F.count("reason").alias(DROPPED))
     instant = event_instant(F.col("event_time")).alias("event_instant")
     events = valid_events(decoded).select("seq", "arrived_at", *EVENT_FIELDS.values(), instant)
+    commit.append(RIDE_EVENTS, events)
+    note_left_out(commit, DROPPED, seen.get[DROPPED])
+
+
+def write_events(log: DataFrame, location: str) -> Store:
+    """Replace the store's ``ride_events`` by those of the whole log."""
+    store = Store(log.sparkSession, location)
     with store.commit(afresh=True) as commit:
-        commit.replace(RIDE_EVENTS, events)
-        note_left_out(commit, DROPPED, seen.get[DROPPED])
+        add_events(commit, log)
     return store
 
 

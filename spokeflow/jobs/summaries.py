@@ -23,16 +23,17 @@ _DAILY_COUNTS = ("departures", "arrivals", "other_events")
 
 
 def revised_days(stored: DataFrame, added: DataFrame) -> DataFrame:
-    """The rows that new daily counts change: their own dates, and the closing balance after them."""
+    """The rows that new daily counts change: their own dates, and all later closing balances."""
     # A station has one row per date, so its window is bounded by the calendar.
     history = Window.partitionBy("station_id").orderBy("event_date")
     net_change = F.col("arrivals") - F.col("departures")
+    sums = [F.sum(name).alias(name) for name in _DAILY_COUNTS]
     return (
         added.withColumn("is_added", F.lit(True))
         .unionByName(stored.select(*added.columns, F.lit(False).alias("is_added")))
         .repartition("station_id")
         .groupBy(*_STATION_DAY)
-        .agg(*(F.sum(name).alias(name) for name in _DAILY_COUNTS), F.max("is_added").alias("is_added"))
+        .agg(*sums, F.max("is_added").alias("is_added"))
         .withColumns(
             {
                 "net_change": net_change,

@@ -17,6 +17,7 @@ from spokeflow.core.events import REQUIRED_COLUMNS, valid_events
 from spokeflow.core.pairing import (
     MAX_WAIT,
     completed_trips,
+    paired_trips,
     pairing_steps,
     ride_halves,
     waiting_halves,
@@ -26,7 +27,7 @@ from spokeflow.jobs.decode_log import QUARANTINED
 from spokeflow.jobs.progress import DEFAULT_CLOCK_SLACK, Progress, advance
 from spokeflow.jobs.reporting import keep_left_out
 from spokeflow.operators.columns import named
-from spokeflow.runtime.workspace import cached, new_location
+from spokeflow.runtime.workspace import cached, materialize, new_location
 from spokeflow.sources.store import Commit, Store, save_table
 from spokeflow.sources.tables import read_table
 
@@ -103,6 +104,24 @@ def rebuild_views(
     return store
 
 
+def audit_views(log: DataFrame, location: str) -> DataFrame:
+    """The stations whose ``stored`` view is not the one ``replayed`` from the raw log.
+
+    The log counts only as far as the store has taken it in, so the job need not be stopped.
+    """
+    head = Store(log.sparkSession, location).head()
+    stored = head.read(VIEWS)
+    taken_in = decode_log(log.where(F.col("seq") <= Progress.of(head).last_seq))
+    events = materialize(valid_events(taken_in).select("seq", "arrived_at", *REQUIRED_COLUMNS))
+    replayed = views.station_views(events, paired_trips(events))
+    fields = F.struct(*views.VIEW_FIELDS)
+    return materialize(
+        stored.select("station_id", fields.alias("stored"))
+        .join(replayed.select("station_id", fields.alias("replayed")), "station_id", "full")
+        .where(~F.col("stored").eqNullSafe(F.col("replayed")))
+    )
+
+
 def served_answers(stored: DataFrame) -> DataFrame:
     """Each station's state, with numbers and mean durations of trips in place of the totals."""
     return stored.select("station_id", *views.STATE_FIELDS, *named(views.trip_stats()))

@@ -76,7 +76,8 @@ def forecast_departures(trips: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) ->
 
     start = instant_literal(cutoff)
     cell, volume = rhythm_cell("hour_start"), F.col("departures")
-    share = (F.get("counts", cell) + PRIOR_EVENTS * F.get("network", cell)) / (volume + PRIOR_EVENTS)
+    blended = F.get("counts", cell) + PRIOR_EVENTS * F.get("network", cell)
+    share = blended / (volume + PRIOR_EVENTS)
     days_per_week = F.when(cell < 24, 5).otherwise(2)
     forecast = (
         stations.withColumn("network", network.scalar())
@@ -135,7 +136,7 @@ def expected_activity(events: DataFrame) -> DataFrame:
     until = F.coalesce(F.lead("hour").over(station.orderBy("hour")) - 1, "hour")
     hours = (
         counts.withColumn("until", until)
-        .select("station_id", "count", F.posexplode(F.sequence("hour", "until")).alias("lag", "hour"))
+        .selectExpr("station_id", "count", "posexplode(sequence(hour, until)) AS (lag, hour)")
         .selectExpr("station_id", "hour", "if(lag = 0, count, 0) AS events")
     )
     events, others = F.col("events"), F.col("network") - F.col("events")

@@ -210,7 +210,7 @@ class _FlowTree:
             left[taker] -= self.flows[node]
 
     def exchange(self, giver: int, taker: int, saving: float) -> None:
-        """Send as much as possible over a new edge, and drop the edge of its cycle that runs dry."""
+        """Send as much as possible over a new edge, and drop the edge that this runs dry."""
         paths = [self._path_to_root(giver), self._path_to_root(taker)]
         while all(paths) and paths[0][-1] == paths[1][-1]:
             del paths[0][-1], paths[1][-1]

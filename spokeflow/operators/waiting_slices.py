@@ -138,7 +138,7 @@ def _labelled(result: pa.Table, group: pa.Table, columns: Sequence[str]) -> pa.T
 
 
 def _sweep(batches: Iterator[pa.RecordBatch], patience: int) -> Iterator[pa.RecordBatch]:
-    """Run through a task's slices. An inherited holder comes first and is left out of the result."""
+    """Run through a task's slices. An inherited holder comes first and gets no step."""
     held, deadline, held_side = None, _EARLIEST, False
     for rows in batches:
         # Index 0 stands for the holder that the batch before has left, if any.
@@ -211,8 +211,8 @@ def _slice_cases(rows: pa.Table, patience: int) -> pa.Table:
             case["stays"] = left == _SAME_HOLDER
             case["is_outer"] = min(rank, len(fates) - 1 - rank) < OUTER_CASES
             if left >= 0:
-                deadline = times[left] + patience
-                case |= {"next_seq": seqs[left], "next_side": sides[left], "next_deadline": deadline}
+                case |= {"next_seq": seqs[left], "next_side": sides[left]}
+                case["next_deadline"] = times[left] + patience
             else:
                 # A free place acts like a holder that is long overdue.
                 case |= {"next_side": False, "next_deadline": _EARLIEST}

@@ -59,7 +59,8 @@ def partition_health(log: DataFrame) -> DataFrame:
     keys = ["log_partition", "hour_start"]
     lag = seconds_between(event_instant(F.col("event_time")), "arrived_at")
     is_miskeyed = ~F.col("record_key").eqNullSafe(F.col("station_id"))
-    contents = decode_log(log).groupBy(*keys).agg(
+    records = decode_log(log)
+    contents = records.groupBy(*keys).agg(
         F.count("*").alias("records"),
         (F.count("*") - F.count_if(is_valid())).alias("rejected"),
         F.count_if(is_valid() & is_miskeyed).alias("miskeyed"),
@@ -75,10 +76,10 @@ def partition_health(log: DataFrame) -> DataFrame:
 
 
 def lateness(events: DataFrame) -> DataFrame:
-    """Per station: events that arrive out of order, late or early, and whether the last is newest."""
+    """Per station: events out of order, late or early, and whether the last is the newest."""
     timed = timed_events(events).select("station_id", "seq", "arrived_at", "event_instant")
-    ordered = in_order(materialize(timed), ["station_id"], ["seq"], before=previous("event_instant"))
     instant = F.col("event_instant")
+    ordered = in_order(materialize(timed), ["station_id"], ["seq"], before=previous(instant))
     return ordered.groupBy("station_id").agg(
         F.count("*").alias("event_count"),
         F.count_if(instant < F.col("before")).alias("out_of_order"),
@@ -91,8 +92,8 @@ def lateness(events: DataFrame) -> DataFrame:
 
 def effect_of_copies(events: DataFrame) -> DataFrame:
     """Per station: event count and balance as they are, and with copies counted once."""
-    copies = F.col("count")
-    return events.groupBy(*REQUIRED_COLUMNS).count().groupBy("station_id").agg(
+    distinct, copies = events.groupBy(*REQUIRED_COLUMNS).count(), F.col("count")
+    return distinct.groupBy("station_id").agg(
         F.sum(copies).alias("event_count"),
         F.sum(copies * balance_change()).alias("balance"),
         F.count("*").alias("distinct_count"),

@@ -103,7 +103,8 @@ def districts(trips: DataFrame) -> DataFrame:
 
 def truck_moves(trips: DataFrame) -> DataFrame:
     """Short moves from the stations that gained bikes to those that lost them."""
-    balances = trip_events(trips).groupBy("station_id").agg(F.sum(balance_change()).alias("balance"))
+    balance = F.sum(balance_change()).alias("balance")
+    balances = trip_events(trips).groupBy("station_id").agg(balance)
     sites = balances.join(station_positions(trips), "station_id")
     moves = plan_transport(materialize(sites.withColumnRenamed("station_id", "site_id")))
     return moves.selectExpr(

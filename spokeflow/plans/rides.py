@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeflow.core.events import half_type, read_events, valid_events
+from spokeflow.core.events import half_type, read_events
 from spokeflow.core.pairing import (
     MAX_WAIT,
     PAIR_COLUMNS,
@@ -16,8 +16,11 @@ from spokeflow.core.pairing import (
 )
 from spokeflow.functions.numbers import unit_hash
 from spokeflow.functions.text import non_empty
-from spokeflow.functions.times import MINUTE, micros_between, seconds_between
-from spokeflow.operators.waiting import IGNORED, REPLACES, left_waiting
+from spokeflow.functions.times import MINUTE, hour_start, micros_between, seconds_between, shifted
+from spokeflow.operators.columns import named
+from spokeflow.operators.ordered import in_order, running_sum
+from spokeflow.operators.waiting import COMPLETES, IGNORED, REPLACES, left_waiting
+from spokeflow.runtime.workspace import materialize
 from spokeflow.sources.tables import read_table
 
 # The waiting limits that the report compares, from a minute to three days.
@@ -30,7 +33,8 @@ def unambiguous_trips(halves: DataFrame) -> DataFrame:
     """The trips of the rides with exactly one start and one end. Nothing expires."""
     start, end = F.col("start"), F.col("end")
     is_single = (F.col("halves") == 2) & start.isNotNull() & end.isNotNull()
-    return first_halves(halves).where(is_single).select(
+    rides = first_halves(halves).where(is_single)
+    return rides.select(
         start["seq"].alias("start_seq"),
         end["seq"].alias("end_seq"),
         "ride_id",
@@ -68,6 +72,34 @@ def halves_without_trip(steps: DataFrame, now: Column) -> DataFrame:
     )
 
 
+def backlog(steps: DataFrame, now: Column) -> DataFrame:
+    """Per hour of arrival up to ``now``: the waits that began and ended, and how many were open.
+
+    A wait ends when its trip is completed, or else a day after it began. Hours in which nothing
+    changes are left out.
+    """
+    outcome, own_time, holder_time = F.col("outcome"), "own.arrived_at", "holder.arrived_at"
+
+    def change(at: Column | str, began: int, paired: int, expired: int) -> Column:
+        counts = {"began": F.lit(began), "paired": F.lit(paired), "expired": F.lit(expired)}
+        return F.struct(F.unix_micros(at).alias("at"), *named(counts))
+
+    # Every wait books its own expiry, which the half that completes it takes back.
+    begins = F.array(change(own_time, 1, 0, 0), change(shifted(own_time, MAX_WAIT), 0, 0, 1))
+    completed_at, due_at = F.greatest(own_time, holder_time), shifted(holder_time, MAX_WAIT)
+    ends = F.array(change(completed_at, 0, 1, 0), change(due_at, 0, 0, -1))
+    hours = (
+        steps.where(outcome != IGNORED)
+        .select(F.inline(F.when(outcome == COMPLETES, ends).otherwise(begins)))
+        .where(F.col("at") <= F.unix_micros(now))
+        .groupBy(hour_start(F.timestamp_micros("at")).alias("hour_start"))
+        .agg(*(F.sum(name).alias(name) for name in ("began", "paired", "expired")))
+        .where("began + paired + expired > 0")
+    )
+    still_open = running_sum(F.expr("began - paired - expired"))
+    return in_order(materialize(hours), [], ["hour_start"], waiting=still_open)
+
+
 def compare_wait_limits(
     halves: DataFrame, limits_minutes: Sequence[int] = WAIT_LIMITS_MINUTES
 ) -> DataFrame:
@@ -91,6 +123,14 @@ def sample_rides(events: DataFrame, share: float = SAMPLE_SHARE) -> DataFrame:
     return events.where(non_empty("ride_id") & (unit_hash("ride_id") < share))
 
 
+def _read_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pairing_steps(ride_halves(read_events(spark, data_dir)))
+
+
+def _end_of_log(spark: SparkSession, data_dir: str) -> Column:
+    return read_table(spark, data_dir, "ride_events").agg(F.max("arrived_at")).scalar()
+
+
 def ride_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip that pairing finds in the log, whichever half came first."""
     trips = paired_trips(read_events(spark, data_dir))
@@ -104,14 +144,17 @@ def ride_pairs_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_halves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The halves that pairing ignores because the same half is already waiting."""
-    return ignored_halves(pairing_steps(ride_halves(read_events(spark, data_dir))))
+    return ignored_halves(_read_steps(spark, data_dir))
 
 
 def unmatched_halves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The halves that have not become a trip by the end of the log."""
-    log = read_table(spark, data_dir, "ride_events")
-    steps = pairing_steps(ride_halves(valid_events(log)))
-    return halves_without_trip(steps, log.agg(F.max("arrived_at")).scalar())
+    return halves_without_trip(_read_steps(spark, data_dir), _end_of_log(spark, data_dir))
+
+
+def pairing_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many halves were waiting at the end of each hour, which sizes the pairing state."""
+    return backlog(_read_steps(spark, data_dir), _end_of_log(spark, data_dir))
 
 
 def pairing_wait_report(spark: SparkSession, data_dir: str) -> DataFrame:

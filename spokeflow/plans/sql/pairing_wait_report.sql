@@ -1,5 +1,6 @@
 WITH waits AS (
-    SELECT abs(epoch_us(end_half.arrived_at) - epoch_us(start_half.arrived_at)) // 60000000 AS waited,
+    SELECT abs(epoch_us(end_half.arrived_at) - epoch_us(start_half.arrived_at)) // 60000000
+               AS waited,
            end_half.seq < start_half.seq AS end_first
     FROM first_halves
 )

@@ -1,5 +1,6 @@
 WITH numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY ride_id, event_type, station_id, event_time) AS copy_no
+    SELECT *,
+           row_number() OVER (PARTITION BY ride_id, event_type, station_id, event_time) AS copy_no
     FROM valid_events
 )
 SELECT station_id, count(*) AS event_count, sum(change)::BIGINT AS balance,

@@ -9,7 +9,8 @@ WITH marked AS (
 )
 SELECT station_id, name_version, station_name, min(seq) AS from_seq,
        arg_min(arrived_at, seq) AS valid_from,
-       lead(arg_min(arrived_at, seq)) OVER (PARTITION BY station_id ORDER BY name_version) AS valid_to,
+       lead(arg_min(arrived_at, seq)) OVER (PARTITION BY station_id ORDER BY name_version)
+           AS valid_to,
        count(*) AS event_count
 FROM numbered
 GROUP BY station_id, name_version, station_name

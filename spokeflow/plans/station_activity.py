@@ -1,5 +1,7 @@
 """The station views computed straight from a log of events, and their change feeds."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,14 +9,30 @@ from spokeflow.core import views
 from spokeflow.core.events import balance_change, read_events
 from spokeflow.core.pairing import paired_trips
 from spokeflow.operators.columns import named
-from spokeflow.operators.ordered import in_order, running_count, running_sum
+from spokeflow.operators.ordered import in_order, key_total, running_count, running_sum
 from spokeflow.runtime.workspace import materialize
 
 
+def event_counts(events: DataFrame) -> DataFrame:
+    """Each station's number of events of any type."""
+    return events.groupBy("station_id").agg(F.count("*").alias("event_count"))
+
+
 def busiest(events: DataFrame, count: int = 1) -> DataFrame:
     """The stations with the most events of any type. Ties go to the greatest id."""
-    counts = events.groupBy("station_id").agg(F.count("*").alias("event_count"))
-    return counts.orderBy(*views.busiest_first()).limit(count)
+    return event_counts(events).orderBy(*views.busiest_first()).limit(count)
+
+
+def with_busiest_rank(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Number the stations of each key from 1, by descending event_count and then descending id."""
+    ranked = in_order(
+        materialize(counts),
+        keys,
+        ["event_count", "station_id"],
+        from_bottom=running_count(),
+        stations=key_total(F.lit(1)),
+    )
+    return ranked.select(*counts.columns, F.expr("stations - from_bottom + 1 AS busiest_rank"))
 
 
 def mean_trip_durations(trips: DataFrame) -> DataFrame:
@@ -41,7 +59,7 @@ def trip_total_changes(trips: DataFrame) -> DataFrame:
     ``seq`` is that of the half that completed the trip. A round trip departs before it arrives.
     """
     needed = ["start_station_id", "end_station_id", "duration_seconds"]
-    roles = views.trip_roles(materialize(trips.select(F.col("completed_seq").alias("seq"), *needed)))
+    roles = views.trip_roles(materialize(trips.selectExpr("completed_seq AS seq", *needed)))
     totals = {name: running_sum(value) for name, value in views.total_increments().items()}
     return in_order(roles, ["station_id"], ["seq", "is_end"], **totals).select(
         "seq", "trip_role", "station_id", "duration_seconds", *views.TRIP_TOTALS
@@ -78,6 +96,11 @@ def busiest_station(spark: SparkSession, data_dir: str) -> DataFrame:
     return busiest(read_events(spark, data_dir))
 
 
+def station_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station's place in the ranking that the busiest station leads."""
+    return with_busiest_rank(event_counts(read_events(spark, data_dir)))
+
+
 def station_trip_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many paired trips leave and reach each station, and how long they take on average."""
     return mean_trip_durations(paired_trips(read_events(spark, data_dir)))

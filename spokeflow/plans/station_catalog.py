@@ -18,20 +18,47 @@ WALKING_RADIUS_M = 500.0
 ALTERNATIVES = 3
 
 
-def directory(trips: DataFrame) -> DataFrame:
-    """Per station: its latest non-empty name, its median position, and when it was in service."""
+def _sightings(trips: DataFrame) -> DataFrame:
     recency = F.when(non_empty("station_name"), F.struct("event_instant", "row_id", "is_end"))
-    sightings = trip_events(trips).groupBy("station_id").agg(
+    events = trip_events(trips)
+    return events.groupBy("station_id").agg(
         F.max_by("station_name", recency).alias("station_name"),
         F.count("*").alias("sightings"),
         F.min("event_instant").alias("first_seen"),
         F.max("event_instant").alias("last_seen"),
     )
-    return sightings.join(station_positions(trips), "station_id", "left").select(
+
+
+def directory(trips: DataFrame) -> DataFrame:
+    """Per station: its latest non-empty name, its median position, and when it was in service."""
+    stations = _sightings(trips).join(station_positions(trips), "station_id", "left")
+    return stations.select(
         "station_id", "station_name", "position.*", "sightings", "first_seen", "last_seen"
     )
 
 
+def id_variants(trips: DataFrame) -> DataFrame:
+    """The station ids that differ from a more common one only in case or in trailing zeros.
+
+    Spreadsheets do this to ids such as 2011.10, which splits one station's figures in two.
+    ``same_name`` tells such a slip from a station that merely has a similar id.
+    """
+    stem = F.regexp_replace(F.upper("station_id"), r"\A(\d+)(?:\.0*|(\.\d*[1-9])0*)\z", "$1$2")
+    stations = materialize(_sightings(trips).withColumn("stem", stem))
+    usual = F.max(F.struct("sightings", "station_id", "station_name")).alias("usual")
+    return (
+        lookup_join(stations, stations.groupBy("stem").agg(usual), ["stem"])
+        .where("station_id != usual.station_id")
+        .selectExpr(
+            "station_id",
+            "sightings",
+            "usual.station_id AS usual_id",
+            "usual.sightings AS usual_sightings",
+            "coalesce(station_name = usual.station_name, false) AS same_name",
+        )
+    )
+
+
 def name_versions(events: DataFrame) -> DataFrame:
     """One row per run of a station's events that give exactly the same non-empty name."""
     named_events = in_order(
@@ -111,6 +138,11 @@ def station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return directory(read_trips(spark, data_dir))
 
 
+def station_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station ids that look like a damaged spelling of another one."""
+    return id_variants(read_trips(spark, data_dir))
+
+
 def station_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every name that each station has had in the log, and from when to when."""
     return name_versions(read_events(spark, data_dir))

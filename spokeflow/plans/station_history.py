@@ -7,13 +7,8 @@ from spokeflow.core.events import balance_change, flow_counts, read_events, time
 from spokeflow.core.trips import read_trips, trip_events
 from spokeflow.core.views import busiest_first
 from spokeflow.functions.times import hour_of_day, iso_weekday, month_start, utc_date, week_start
-from spokeflow.operators.ordered import (
-    in_order,
-    key_total,
-    running_count,
-    running_sum,
-    top_per_key,
-)
+from spokeflow.operators.ordered import in_order, running_sum, top_per_key
+from spokeflow.plans.station_activity import with_busiest_rank
 from spokeflow.runtime.workspace import materialize
 
 DAILY_LEADERS = 10
@@ -28,14 +23,7 @@ def monthly_views(timed: DataFrame) -> DataFrame:
         latest["event_instant"].alias("last_event_at"),
         latest["event_type"].alias("last_event_type"),
     )
-    ranked = in_order(
-        materialize(months),
-        ["month_start"],
-        ["event_count", "station_id"],
-        from_bottom=running_count(),
-        stations=key_total(F.lit(1)),
-    )
-    return ranked.select(*months.columns, F.expr("stations - from_bottom + 1 AS busiest_rank"))
+    return with_busiest_rank(months, ["month_start"])
 
 
 def daily_leaders(timed: DataFrame, count: int = DAILY_LEADERS) -> DataFrame:

@@ -94,7 +94,8 @@ def popular_routes(
     trips: DataFrame, share: float = POPULAR_ROUTE_SHARE, error: float = POPULAR_ROUTE_ERROR
 ) -> DataFrame:
     """Every route with ``share`` of all trips or more, and none below ``share - error``."""
-    return frequent_keys(trips, ROUTE, share, error).withColumnRenamed("estimate", "estimated_trips")
+    frequent = frequent_keys(trips, ROUTE, share, error)
+    return frequent.withColumnRenamed("estimate", "estimated_trips")
 
 
 def hourly_peaks(trips: DataFrame) -> DataFrame:
@@ -103,7 +104,8 @@ def hourly_peaks(trips: DataFrame) -> DataFrame:
     A trip is in progress from its start up to, but not including, its end.
     """
     moves = both_sides(trips.where("ended_at > started_at")).select(
-        of_side("started_at", "ended_at").alias("at"), (~F.col("is_end")).cast("int").alias("starts")
+        of_side("started_at", "ended_at").alias("at"),
+        (~F.col("is_end")).cast("int").alias("starts"),
     )
     changes = materialize(
         moves.groupBy("at").agg(

@@ -29,7 +29,7 @@ def configured(spark: SparkSession, conf: Mapping[str, object]) -> Iterator[None
     try:
         yield
     finally:
-        for key, value in before.items():
+        for key, value in reversed(before.items()):
             if value is None:
                 spark.conf.unset(key)
             else:

@@ -33,6 +33,10 @@ MAX_LAYERS = 16
 KEPT_COMMITS = 120
 
 
+class MissingTable(LookupError):
+    """A store has no table of the name asked for."""
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """The tables and notes of a store as one commit left them. Number 0 is the empty store."""
@@ -45,7 +49,7 @@ class Snapshot:
     def first_commit(self, name: str) -> int:
         """The commit that last wrote the table as a whole."""
         if name not in self.tables:
-            raise LookupError(f"{self.store.root} holds no table {name!r}")
+            raise MissingTable(f"{self.store.root} holds no table {name!r}")
         return self.tables[name]["first"]
 
     def read(self, name: str, *, since: int = 1, needed_by: DataFrame | None = None) -> DataFrame:

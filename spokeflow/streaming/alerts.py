@@ -44,9 +44,8 @@ def add_balance_alerts(commit: Commit, rows: DataFrame) -> None:
     touched last. An alert is therefore a visit to a multiple other than the one before, and two
     running values find all of them without walking a station's events one by one.
     """
-    moves = valid_events(rows).where(is_half()).select(
-        "station_id", "seq", "arrived_at", balance_change().cast("long").alias("change")
-    )
+    change = balance_change().cast("long").alias("change")
+    moves = valid_events(rows).where(is_half()).select("station_id", "seq", "arrived_at", change)
     unseen = moves.selectExpr("station_id", "0L AS balance", "0L AS mark")
     stored = commit.base.read_or_empty(BALANCES, unseen, needed_by=moves)
 
@@ -69,9 +68,13 @@ def add_balance_alerts(commit: Commit, rows: DataFrame) -> None:
         closing = changes.groupBy("station_id").agg(
             F.sum("change").alias("balance"), F.count("seq").alias("moves")
         )
-        last_marks = marks.groupBy("station_id").agg(F.max_by(balance, F.struct("seq")).alias("mark"))
-        moved = closing.where("moves > 0").join(last_marks, "station_id", "left")
-        commit.upsert(BALANCES, moved.select("station_id", balance, mark.alias("mark")), ["station_id"])
+        last_mark = F.max_by(balance, F.struct("seq")).alias("mark")
+        moved = (
+            closing.where("moves > 0")
+            .join(marks.groupBy("station_id").agg(last_mark), "station_id", "left")
+            .select("station_id", balance, mark.alias("mark"))
+        )
+        commit.upsert(BALANCES, moved, ["station_id"])
 
 
 def start_balance_alerts(events: DataFrame, output: str, options: StreamOptions) -> StreamingQuery:
@@ -117,7 +120,8 @@ def add_overdue_rides(commit: Commit, rows: DataFrame) -> None:
     with cached(_without_return(all_starts, ends.unionByName(recent_ends))) as still_out:
         is_due = Progress.of(commit).age("arrived_at") > RETURN_LIMIT
         due_at = shifted("arrived_at", RETURN_LIMIT).alias("due_at")
-        commit.append(ALERTS, still_out.where(is_due).select("seq", "ride_id", "station_id", due_at))
+        overdue = still_out.where(is_due).select("seq", "ride_id", "station_id", due_at)
+        commit.append(ALERTS, overdue)
         commit.replace(OPEN_RIDES, still_out.where(~is_due))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokeflow.functions.numbers import or_zero
 from spokeflow.functions.times import utc_date
+from spokeflow.jobs.decode_log import add_events
 from spokeflow.jobs.publish import DEFAULT_LOG_PARTITIONS, LOG_LENGTH, add_files
 from spokeflow.runtime.workspace import cached, new_location
 from spokeflow.sources.kafka import messages_as_log
@@ -16,7 +17,7 @@ from spokeflow.sources.store import Commit
 from spokeflow.sources.tables import SCHEMAS, read_table
 from spokeflow.sources.trip_files import number_lines
 from spokeflow.streaming.replay import replay
-from spokeflow.streaming.runner import StreamOptions, start_job, start_query
+from spokeflow.streaming.runner import StreamOptions, start_job, start_log_job, start_query
 
 
 def _publish_files(commit: Commit, text: DataFrame, log_partitions: int) -> None:
@@ -45,10 +46,15 @@ def add_messages(commit: Commit, messages: DataFrame) -> None:
 
 
 def start_topic_intake(messages: DataFrame, output: str, options: StreamOptions) -> StreamingQuery:
-    """Land a topic in ``event_log``. That fixes one order, which every job and rebuild then sees."""
+    """Land a topic in ``event_log``. That fixes one order for every job and rebuild."""
     return start_job(messages, output, options, add_messages)
 
 
+def start_decoding(log: DataFrame, output: str, options: StreamOptions) -> StreamingQuery:
+    """Decode raw records into ``ride_events`` once, for all the jobs that read typed events."""
+    return start_log_job(log, output, options, add_events)
+
+
 def start_archive(log: DataFrame, output: str, options: StreamOptions) -> StreamingQuery:
     """Copy every raw record, unchanged and exactly once, to folders by date of arrival."""
     dated = log.withColumn("arrival_date", utc_date("arrived_at"))

@@ -48,7 +48,8 @@ def replay_stretches(
             if not files.exists(queued):
                 log.limit(0).write.parquet(queued)
             files.publish_folder(queued, f"{folder}/inbox/{number}")
-            job(stream, output, StreamOptions(checkpoint_of(output), None, slack)).awaitTermination()
+            options = StreamOptions(checkpoint_of(output), interval=None, clock_slack=slack)
+            job(stream, output, options).awaitTermination()
             yield cut
 
 

@@ -60,9 +60,8 @@ def start_ride_pairs(events: DataFrame, output: str, options: StreamOptions) ->
 
 
 def _interval_pairs(starts: DataFrame, ends: DataFrame, period: Column) -> DataFrame:
-    periods = F.sequence(
-        time_bucket("event_instant", period), time_bucket(shifted("event_instant", MAX_RIDE), period)
-    )
+    latest_end = shifted("event_instant", MAX_RIDE)
+    periods = F.sequence(time_bucket("event_instant", period), time_bucket(latest_end, period))
     half = F.struct("seq", "station_id", "event_instant")
     starts = starts.select("ride_id", F.explode(periods).alias("period"), half.alias("start"))
     ends = ends.select(

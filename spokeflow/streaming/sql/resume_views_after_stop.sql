@@ -1,5 +1,6 @@
 WITH counts AS (
-    SELECT seq, station_id, 1 AS event_count, change AS balance, 0 AS depart_count, 0 AS arrive_count
+    SELECT seq, station_id, 1 AS event_count, change AS balance,
+           0 AS depart_count, 0 AS arrive_count
     FROM valid_events
     UNION ALL
     SELECT seq, station_id, 0, 0, (trip_role = 'depart')::INT, (trip_role = 'arrive')::INT
