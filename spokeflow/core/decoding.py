@@ -1,15 +1,12 @@
 """Raw log records into events. No payload can fail a job: a bad one gets a reason instead."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.core.events import EVENT_FIELDS, REQUIRED_FIELDS, is_half, is_valid
+from spokeflow.core.events import EVENT_FIELDS, REQUIRED_FIELDS, is_half, is_valid, readable_instant
 from spokeflow.functions.json_text import is_object_of_strings, is_vacant, string_or_null
-from spokeflow.functions.times import event_instant
-from spokeflow.operators.columns import computed_once
+from spokeflow.functions.text import non_empty
+from spokeflow.operators.columns import built_once, computed_once
 
 QUARANTINE_COLUMNS = ("seq", "reason", "field_name", "payload")
 
@@ -38,27 +35,17 @@ def _fault(reason: str, field: str | None = None) -> Column:
     return F.struct(F.lit(reason).alias("reason"), F.lit(field).cast("string").alias("field_name"))
 
 
-def decode_log(log: DataFrame) -> DataFrame:
-    """Add the event columns to every record, null where a field is absent or not a string.
-
-    Records that are no valid event also get the first ``reason`` that applies: 'not_json',
-    'not_object', 'missing_field' or 'wrong_type', the last two with their ``field_name``.
-
-    ``from_json`` is fast but reads 0 as "0", so it gets the payloads that hold only strings. The
-    few others, and those that turn out faulty, are read as variants, which keep the JSON types.
-    """
-    payload, plain, fields = F.col("payload"), F.col("plain"), F.col("fields")
-    as_strings = F.from_json(payload, _declared_schema("string"))
-    records = computed_once(log, {"plain": F.when(is_object_of_strings(payload), as_strings)})
-    is_complete = reduce(and_, (plain[field] != "" for field in REQUIRED_FIELDS))
-    records = parse_payloads(records, where=~is_complete.eqNullSafe(True))
-    as_variants = F.try_variant_get("document", "$", _declared_schema("variant"))
-    strings = {
-        column: F.coalesce(plain[field], string_or_null(fields[field]))
+@built_once
+def _event_strings() -> dict[str, Column]:
+    return {
+        column: F.coalesce(F.col("plain")[field], string_or_null(F.col("fields")[field]))
         for field, column in EVENT_FIELDS.items()
     }
-    records = computed_once(computed_once(records, {"fields": as_variants}), strings)
 
+
+@built_once
+def _first_fault() -> Column:
+    fields = F.col("fields")
     fault = (
         F.when(is_valid(), F.lit(None))
         .when(F.col("document").isNull(), _fault("not_json"))
@@ -68,7 +55,26 @@ def decode_log(log: DataFrame) -> DataFrame:
         fault = fault.when(is_vacant(fields[field]), _fault("missing_field", field))
     for field in REQUIRED_FIELDS:
         fault = fault.when(F.col(EVENT_FIELDS[field]).isNull(), _fault("wrong_type", field))
-    return computed_once(records, {"fault": fault}).select(*log.columns, *strings, "fault.*")
+    return fault
+
+
+def decode_log(log: DataFrame) -> DataFrame:
+    """Add the event columns to every record, null where a field is absent or not a string.
+
+    Records that are no valid event also get the first ``reason`` that applies: 'not_json',
+    'not_object', 'missing_field' or 'wrong_type', the last two with their ``field_name``.
+
+    ``from_json`` is fast but reads 0 as "0", so it gets the payloads that hold only strings. The
+    few others, and those that turn out faulty, are read as variants, which keep the JSON types.
+    """
+    payload = F.col("payload")
+    plain = F.when(is_object_of_strings(payload), F.from_json(payload, _declared_schema("string")))
+    is_complete = non_empty(*(f"plain.{field}" for field in REQUIRED_FIELDS)).eqNullSafe(True)
+    records = parse_payloads(computed_once(log, {"plain": plain}), where=~is_complete)
+    fields = F.try_variant_get("document", "$", _declared_schema("variant"))
+    for columns in ({"fields": fields}, _event_strings(), {"fault": _first_fault()}):
+        records = computed_once(records, columns)
+    return records.select(*log.columns, *EVENT_FIELDS.values(), "fault.*")
 
 
 def check_records(decoded: DataFrame) -> DataFrame:
@@ -76,7 +82,7 @@ def check_records(decoded: DataFrame) -> DataFrame:
 
     Only records with a reason keep their payload.
     """
-    is_undated = F.isnull("reason") & is_half() & event_instant(F.col("event_time")).isNull()
+    is_undated = F.isnull("reason") & is_half() & readable_instant().isNull()
     faults = {
         "reason": F.when(F.col("is_undated"), "bad_time").otherwise(F.col("reason")),
         "field_name": F.when(F.col("is_undated"), "timestamp").otherwise(F.col("field_name")),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.text import non_empty
 from spokeflow.functions.times import HOUR, event_instant, micros_between
-from spokeflow.operators.columns import computed_once
+from spokeflow.operators.columns import built_once, computed_once
 from spokeflow.sources.tables import read_table
 
 TRIP_START = "trip_start"
@@ -30,6 +30,7 @@ REQUIRED_COLUMNS = tuple(EVENT_FIELDS[field] for field in REQUIRED_FIELDS)
 ALLOWED_DELAY = 2 * HOUR
 
 
+@built_once
 def is_valid() -> Column:
     """Whether no required value is null or empty. Nothing is trimmed, and the time is not read."""
     return non_empty(*REQUIRED_COLUMNS)
@@ -45,6 +46,7 @@ def half_type(is_end: Column) -> Column:
     return F.when(is_end, TRIP_END).otherwise(TRIP_START)
 
 
+@built_once
 def balance_change() -> Column:
     """Bikes that the station gains: one for an end, minus one for a start, else none."""
     kind = F.col("event_type")
@@ -60,6 +62,12 @@ def flow_counts() -> list[Column]:
     ]
 
 
+@built_once
+def readable_instant() -> Column:
+    """The instant of the event's time, or null if that is unreadable."""
+    return event_instant(F.col("event_time"))
+
+
 def delay() -> Column:
     """Microseconds from an event's time to its arrival; negative if its clock ran ahead."""
     return micros_between("event_instant", "arrived_at")
@@ -77,7 +85,7 @@ def valid_events(rows: DataFrame) -> DataFrame:
 
 def timed_events(events: DataFrame) -> DataFrame:
     """The events whose time is readable, with it as ``event_instant``."""
-    timed = computed_once(events, {"event_instant": event_instant(F.col("event_time"))})
+    timed = computed_once(events, {"event_instant": readable_instant()})
     return timed.where(F.col("event_instant").isNotNull())
 
 

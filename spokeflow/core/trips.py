@@ -7,7 +7,7 @@ from spokeflow.core.events import EVENT_FIELDS, half_type
 from spokeflow.functions.json_text import ascii_escaped, json_object
 from spokeflow.functions.text import non_empty, trimmed
 from spokeflow.functions.times import event_time_text, seconds_between, trip_instant
-from spokeflow.operators.columns import computed_once
+from spokeflow.operators.columns import built_once, computed_once
 from spokeflow.sources.tables import read_table
 
 # The columns of a trip file, in their usual order.
@@ -75,20 +75,24 @@ def of_side(start_column: str, end_column: str) -> Column:
     return F.when(F.col("is_end"), F.col(end_column)).otherwise(F.col(start_column))
 
 
+@built_once
+def _event_columns() -> dict[str, Column]:
+    instant = of_side("started_at", "ended_at")
+    return {
+        "event_type": half_type(F.col("is_end")),
+        "station_id": of_side("start_station_id", "end_station_id"),
+        "station_name": of_side("start_station_name", "end_station_name"),
+        "event_instant": instant,
+        "event_time": event_time_text(instant),
+    }
+
+
 def trip_events(trips: DataFrame) -> DataFrame:
     """Two events per trip: its start at the origin and its end at the destination."""
-    instant = of_side("started_at", "ended_at")
-    return both_sides(trips).withColumns(
-        {
-            "event_type": half_type(F.col("is_end")),
-            "station_id": of_side("start_station_id", "end_station_id"),
-            "station_name": of_side("start_station_name", "end_station_name"),
-            "event_instant": instant,
-            "event_time": event_time_text(instant),
-        }
-    )
+    return both_sides(trips).withColumns(_event_columns())
 
 
+@built_once
 def event_payload() -> Column:
     """On a row of :func:`trip_events`, the JSON text that is published for it."""
     generated = ("event_type", "event_time")

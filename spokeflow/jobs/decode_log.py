@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.core.decoding import check_records, decode_log, faulty_records
-from spokeflow.core.events import EVENT_FIELDS, valid_events
-from spokeflow.functions.times import event_instant
+from spokeflow.core.events import EVENT_FIELDS, readable_instant, valid_events
 from spokeflow.jobs.reporting import note_left_out
 from spokeflow.runtime.workspace import new_location
 from spokeflow.sources.store import Commit, Store, save_table
@@ -20,7 +19,7 @@ def add_events(commit: Commit, log: DataFrame) -> None:
     """Append the log's valid events to ``ride_events``, and note how many records are dropped."""
     seen = Observation()
     decoded = decode_log(log).observe(seen, F.count("reason").alias(DROPPED))
-    instant = event_instant(F.col("event_time")).alias("event_instant")
+    instant = readable_instant().alias("event_instant")
     events = valid_events(decoded).select("seq", "arrived_at", *EVENT_FIELDS.values(), instant)
     commit.append(RIDE_EVENTS, events)
     note_left_out(commit, DROPPED, seen.get[DROPPED])

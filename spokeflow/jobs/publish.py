@@ -14,7 +14,7 @@ from spokeflow.core.trip_records import (
     rejected_records,
 )
 from spokeflow.core.trips import NEEDED_COLUMNS, event_payload, read_trips, trip_events
-from spokeflow.jobs.reporting import keep_left_out
+from spokeflow.jobs.reporting import append_counted, keep_left_out
 from spokeflow.operators.joins import lookup_join
 from spokeflow.operators.ordered import in_order, running_count
 from spokeflow.runtime.workspace import cached, materialize, new_location
@@ -56,8 +56,7 @@ def append_events(
         F.col("station_id").alias("record_key"),
         event_payload().alias("payload"),
     )
-    commit.append(EVENT_LOG, records)
-    commit.notes[LOG_LENGTH] = length + 2 * trips.count()
+    commit.notes[LOG_LENGTH] = length + append_counted(commit, EVENT_LOG, records)
 
 
 def add_files(

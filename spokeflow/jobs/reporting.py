@@ -17,8 +17,13 @@ def note_left_out(commit: Commit, name: str, count: int) -> None:
         logger.warning("%s: %d rows %s", commit.base.store.root, count, name.replace("_", " "))
 
 
-def keep_left_out(commit: Commit, name: str, rows: DataFrame) -> None:
-    """Append the rows to a table of this name and count them under the same name."""
+def append_counted(commit: Commit, name: str, rows: DataFrame) -> int:
+    """Append the rows to a table, and count them in the same pass."""
     seen = Observation()
     commit.append(name, rows.observe(seen, F.count("*").alias("rows")))
-    note_left_out(commit, name, seen.get["rows"])
+    return seen.get["rows"]
+
+
+def keep_left_out(commit: Commit, name: str, rows: DataFrame) -> None:
+    """Append the rows to a table of this name and count them under the same name."""
+    note_left_out(commit, name, append_counted(commit, name, rows))

@@ -1,10 +1,24 @@
 """Helpers for shaping the columns of a DataFrame."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import lru_cache, wraps
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Columns = TypeVar("Columns")
+
+
+def built_once(build: Callable[[], Columns]) -> Callable[[], Columns]:
+    """Reuse a fixed expression while its Spark context lives.
+
+    A large one takes thousands of calls to the JVM, which a stream would repeat every micro-batch.
+    """
+    for_context = lru_cache(maxsize=1)(lambda context: build())
+    return wraps(build)(lambda: for_context(SparkContext.getOrCreate()))
+
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """The columns, each under its name."""

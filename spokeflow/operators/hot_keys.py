@@ -14,6 +14,9 @@ from spokeflow.runtime.settings import SLICE_ROWS, shuffle_partitions
 # Slices are hashed to tasks, so they have to be smaller than a task's share to even out.
 SLICES_PER_TASK = 8
 
+# Bounds the hot keys and cuts that a plan has to list, however large the cluster.
+MAX_SHARES = 100_000
+
 # How many probe rows per slice are used to place the cuts.
 PROBES_PER_SLICE = 64
 
@@ -52,7 +55,7 @@ def find_hot_keys(
     """
     spark = rows.sparkSession
     min_rows = min_rows or SLICE_ROWS.of(spark)
-    shares = shares or SLICES_PER_TASK * shuffle_partitions(spark)
+    shares = min(MAX_SHARES, shares or SLICES_PER_TASK * shuffle_partitions(spark))
     counts = rows.groupBy(key_hash(keys).alias("hash")).count()
     share = counts.agg(F.ceil(F.sum("count") / shares)).scalar()
     counts = counts.withColumn("row_limit", F.greatest(share, F.lit(min_rows)))
@@ -78,14 +81,15 @@ def slice_keys(
     probes_per_slice = min(PROBES_PER_SLICE, hot.row_limit)
     probes = placed.where(hot.matches & (unit_hash(place) < probes_per_slice / hot.row_limit))
     rank = F.row_number().over(Window.partitionBy(place["key_hash"]).orderBy(place))
-    cut_rows = probes.select(place, rank.alias("rank")).where(F.col("rank") % probes_per_slice == 0)
-    texts = [text for (text,) in cut_rows.select(F.to_json(place, _EXACT_JSON)).collect()]
+    cut_rows = probes.withColumn("rank", rank).where(F.col("rank") % probes_per_slice == 0)
+    cut_rows = cut_rows.select(place["key_hash"], "rank", F.to_json(place, _EXACT_JSON))
+    cuts = [text for _, _, text in sorted(cut_rows.collect())]
     cut_type = ArrayType(placed.schema[_PLACE].dataType)
-    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(texts)}]"), cut_type, _EXACT_JSON))
 
-    # A binary search with one projection per step. Unlike a lambda, that is compiled.
+    # A binary search with one projection per level. Unlike a lambda, that is compiled.
     placed = placed.withColumn(name, F.when(hot.matches, 0))
-    for power in reversed(range(len(texts).bit_length())):
-        is_passed = F.get(cuts, number + ((1 << power) - 1)) <= place
-        placed = placed.withColumn(name, number + F.when(is_passed, 1 << power).otherwise(0))
-    return computed_once(placed.drop(_PLACE), {name: number}), len(texts) + 1
+    for height in reversed(range(len(cuts).bit_length())):
+        level = F.lit(f"[{','.join(cuts[(1 << height) - 1 :: 2 << height])}]")
+        is_passed = F.get(F.from_json(level, cut_type, _EXACT_JSON), number) <= place
+        placed = placed.withColumn(name, 2 * number + F.when(is_passed, 1).otherwise(0))
+    return computed_once(placed.drop(_PLACE), {name: number}), len(cuts) + 1

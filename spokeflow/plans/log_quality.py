@@ -12,12 +12,13 @@ from spokeflow.core.events import (
     delay,
     is_valid,
     read_events,
+    readable_instant,
     timed_events,
 )
 from spokeflow.core.views import STATION_STATE
 from spokeflow.functions.json_text import json_type
 from spokeflow.functions.text import non_empty
-from spokeflow.functions.times import event_instant, hour_start, seconds_between, utc_date
+from spokeflow.functions.times import hour_start, seconds_between, utc_date
 from spokeflow.operators.ordered import earlier_max, in_order, previous
 from spokeflow.runtime.workspace import materialize
 from spokeflow.sources.tables import read_table
@@ -57,7 +58,7 @@ def partition_health(log: DataFrame) -> DataFrame:
     """Per log partition and hour: records, rejects, wrong keys, worst delay and longest pause."""
     log = log.withColumn("hour_start", hour_start("arrived_at"))
     keys = ["log_partition", "hour_start"]
-    lag = seconds_between(event_instant(F.col("event_time")), "arrived_at")
+    lag = seconds_between(readable_instant(), "arrived_at")
     is_miskeyed = ~F.col("record_key").eqNullSafe(F.col("station_id"))
     records = decode_log(log)
     contents = records.groupBy(*keys).agg(

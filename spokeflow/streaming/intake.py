@@ -10,6 +10,7 @@ from spokeflow.functions.numbers import or_zero
 from spokeflow.functions.times import utc_date
 from spokeflow.jobs.decode_log import add_events
 from spokeflow.jobs.publish import DEFAULT_LOG_PARTITIONS, LOG_LENGTH, add_files
+from spokeflow.jobs.reporting import append_counted
 from spokeflow.runtime.workspace import cached, new_location
 from spokeflow.sources.kafka import messages_as_log
 from spokeflow.sources.logs import EVENT_LOG
@@ -41,8 +42,8 @@ def add_messages(commit: Commit, messages: DataFrame) -> None:
     """Append Kafka messages to the raw log."""
     length = commit.notes.get(LOG_LENGTH, 0)
     with cached(messages):
-        commit.append(EVENT_LOG, messages_as_log(messages, length))
-        commit.notes[LOG_LENGTH] = length + messages.count()
+        records = messages_as_log(messages, after_seq=length)
+        commit.notes[LOG_LENGTH] = length + append_counted(commit, EVENT_LOG, records)
 
 
 def start_topic_intake(messages: DataFrame, output: str, options: StreamOptions) -> StreamingQuery:

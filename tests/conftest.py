@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from spokeflow.runtime import settings
-from spokeflow.runtime.session import configured
+from spokeflow.runtime.session import SESSION_DEFAULTS, configured
 from spokeflow.runtime.workspace import SHARED_FOLDER_SETTING
 from tests.awkward import awkward_tables
 from tests.rows import write_tables
@@ -27,11 +27,10 @@ TINY_LIMITS = {
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
-        .config("spark.ui.enabled", "false")
+        .config(map=SESSION_DEFAULTS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         # A zone with a half-hour offset and summer time, on which no result may depend.
         .config("spark.sql.session.timeZone", "America/St_Johns")
