@@ -20,6 +20,7 @@ from spokeflow.functions.times import (
 )
 from spokeflow.models.features import DEFAULT_CUTOFF, RHYTHM_CELLS, starts_before
 from spokeflow.operators.joins import lookup_join
+from spokeflow.runtime.settings import shuffle_partitions
 from spokeflow.runtime.workspace import materialize
 
 TRAINING_WEEKS = 3
@@ -135,7 +136,8 @@ def expected_activity(events: DataFrame) -> DataFrame:
     station = Window.partitionBy("station_id")
     until = F.coalesce(F.lead("hour").over(station.orderBy("hour")) - 1, "hour")
     hours = (
-        counts.withColumn("until", until)
+        counts.repartition(shuffle_partitions(events.sparkSession), "station_id")
+        .withColumn("until", until)
         .selectExpr("station_id", "count", "posexplode(sequence(hour, until)) AS (lag, hour)")
         .selectExpr("station_id", "hour", "if(lag = 0, count, 0) AS events")
     )

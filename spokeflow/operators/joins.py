@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeflow.functions.numbers import or_zero
 from spokeflow.operators.hot_keys import find_hot_keys, key_hash
 from spokeflow.runtime.settings import BROADCAST_BYTES
 from spokeflow.runtime.workspace import measure
@@ -16,9 +17,12 @@ BYTES_PER_COLUMN = 16
 
 def weigh(rows: DataFrame) -> tuple[DataFrame, int]:
     """The rows, materialized, and the bytes that they would take up in a broadcast."""
-    overhead = BYTES_PER_ROW + BYTES_PER_COLUMN * len(rows.columns)
-    rows, (size,) = measure(rows, F.sum(F.octet_length(F.struct("*").cast("string")) + overhead))
-    return rows, size or 0
+    row_bytes = F.lit(BYTES_PER_ROW + BYTES_PER_COLUMN * len(rows.columns))
+    for name, kind in rows.dtypes:
+        if kind.startswith(("string", "binary", "array", "map", "struct")):
+            row_bytes += or_zero(F.octet_length(F.col(name).cast("string")))
+    rows, (size,) = measure(rows, or_zero(F.sum(row_bytes)))
+    return rows, size
 
 
 def lookup_join(

@@ -44,11 +44,11 @@ def stream_log(spark: SparkSession, location: str, table: str = EVENT_LOG) -> Da
     return reader.parquet(location)
 
 
-def stretch_cuts(log: DataFrame) -> list[int]:
+def stretch_cuts(log: DataFrame, row_count: int) -> list[int]:
     """The ``seq`` values that cut a log into even stretches, sized for the cores at hand."""
     spark = log.sparkSession
     stretch_rows = REPLAY_ROWS_PER_CORE.of(spark) * spark.sparkContext.defaultParallelism
-    count = max(REPLAY_MIN_STRETCHES.of(spark), math.ceil(log.count() / stretch_rows))
+    count = max(REPLAY_MIN_STRETCHES.of(spark), math.ceil(row_count / stretch_rows))
     if count <= 1:
         return []
     shares = [number / count for number in range(1, count)]
@@ -59,7 +59,7 @@ def stretch_cuts(log: DataFrame) -> list[int]:
 def stretches(log: DataFrame) -> Iterator[DataFrame]:
     """The whole log as consecutive stretches, in order of arrival."""
     rest = log
-    for cut in stretch_cuts(log):
+    for cut in stretch_cuts(log, log.count()):
         yield rest.where(F.col("seq") < cut)
         rest = log.where(F.col("seq") >= cut)
     yield rest

@@ -1,6 +1,6 @@
 """Stream jobs that raise alerts: stations that drain, fill or fall silent, and missing bikes."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,8 +15,8 @@ from spokeflow.core.events import (
 from spokeflow.functions.numbers import or_zero
 from spokeflow.functions.times import HOUR, micros_between, seconds_between, shifted, time_bucket
 from spokeflow.jobs.progress import Progress, read_recent
-from spokeflow.operators.joins import lookup_join, narrow_to
-from spokeflow.operators.ordered import in_order, previous, running_sum
+from spokeflow.operators.joins import narrow_to
+from spokeflow.operators.ordered import in_order, previous, running_max, running_sum
 from spokeflow.runtime.workspace import cached
 from spokeflow.sources.store import Commit, Store
 from spokeflow.streaming.replay import replay
@@ -85,35 +85,28 @@ def start_balance_alerts(events: DataFrame, output: str, options: StreamOptions)
 def _without_return(starts: DataFrame, ends: DataFrame) -> DataFrame:
     """The starts for which no end of their ride arrived within the return limit, either way.
 
-    Time is cut into periods of twice the limit. An end then clears the tail of one period and the
-    head of the next, so two times per ride and period stand for any number of ends.
+    Each start is sorted in among its ride's ends at its deadline, where only the latest end so far
+    matters. So no start is compared with every end.
     """
-    period, never = 2 * RETURN_LIMIT, F.lit(None).cast("timestamp")
-
-    def reach(edge: Column, cleared_from: Column, cleared_until: Column) -> Column:
-        bucket = time_bucket(edge, period).alias("period")
-        return F.struct(bucket, cleared_from.alias("from"), cleared_until.alias("until"))
-
-    earliest, latest = shifted("arrived_at", -RETURN_LIMIT), shifted("arrived_at", RETURN_LIMIT)
-    reaches = F.array(reach(earliest, earliest, never), reach(latest, never, latest))
-    cleared = (
-        ends.select("ride_id", F.inline(reaches))
-        .groupBy("ride_id", "period")
-        .agg(F.min("from").alias("from"), F.max("until").alias("until"))
+    deadlines = starts.withColumns(
+        {"at": shifted("arrived_at", RETURN_LIMIT), "is_start": F.lit(True)}
     )
-    is_cleared = (F.col("arrived_at") >= F.col("from")) | (F.col("arrived_at") <= F.col("until"))
-    placed = starts.withColumn("period", time_bucket("arrived_at", period))
-    joined = lookup_join(placed, cleared, ["ride_id", "period"])
-    return joined.where(~is_cleared.eqNullSafe(True)).select(*starts.columns)
+    returns = ends.selectExpr("ride_id", "seq", "arrived_at AS at", "false AS is_start")
+    timeline = in_order(
+        deadlines.unionByName(returns, allowMissingColumns=True),
+        ["ride_id"],
+        ["at", "is_start", "seq"],
+        last_return=running_max(F.when(~F.col("is_start"), F.col("at"))),
+    )
+    is_cleared = (micros_between("last_return", "arrived_at") <= RETURN_LIMIT).eqNullSafe(True)
+    return timeline.where(F.col("is_start") & ~is_cleared).select(*starts.columns)
 
 
 def add_overdue_rides(commit: Commit, rows: DataFrame) -> None:
     """Append the starts that fall due without an end, and store those that still have time."""
-    events = valid_events(rows)
-    starts = events.where(F.col("event_type") == TRIP_START).select(
-        "seq", "ride_id", "station_id", "arrived_at"
-    )
-    ends = events.where(F.col("event_type") == TRIP_END).select("ride_id", "arrived_at")
+    events, columns = valid_events(rows), ["seq", "ride_id", "arrived_at"]
+    starts = events.where(F.col("event_type") == TRIP_START).select(*columns, "station_id")
+    ends = events.where(F.col("event_type") == TRIP_END).select(*columns)
     recent_ends = narrow_to(read_recent(commit, RETURNS, ends, RETURN_LIMIT), rows, ["ride_id"])
     all_starts = starts.unionByName(commit.base.read_or_empty(OPEN_RIDES, starts))
     commit.append(RETURNS, ends)

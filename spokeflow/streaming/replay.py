@@ -17,6 +17,9 @@ from spokeflow.streaming.runner import StreamOptions
 # Starts a job on a stream, writing to a location.
 StreamJob = Callable[[DataFrame, str, StreamOptions], StreamingQuery]
 
+# A stretch is delivered as one file per core, unless the files would be smaller than this.
+MIN_FILE_ROWS = 10_000
+
 
 def checkpoint_of(output: str) -> str:
     """Where a replay keeps the checkpoint of the job that writes to ``output``."""
@@ -32,14 +35,16 @@ def replay_stretches(
     at the end of the log. ``stop_before`` names further places to stop at.
     """
     spark = log.sparkSession
-    files = Files(spark)
-    cuts = sorted({*stretch_cuts(log), *stop_before})
+    files, row_count = Files(spark), log.count()
+    cuts = sorted({*stretch_cuts(log, row_count), *stop_before})
+    rows_per_task = row_count // ((len(cuts) + 1) * spark.sparkContext.defaultParallelism) + 1
     passed = F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut <= F.col("seq"))
     numbered = log.withColumn("stretch", F.size(passed))
     slacks = _clock_slacks(numbered, len(cuts) + 1)
 
     with scratch_folder(spark) as folder:
-        numbered.write.partitionBy("stretch").parquet(f"{folder}/queue")
+        writer = numbered.write.option("maxRecordsPerFile", max(MIN_FILE_ROWS, rows_per_task))
+        writer.partitionBy("stretch").parquet(f"{folder}/queue")
         files.make_folder(f"{folder}/inbox")
         reader = spark.readStream.schema(log.schema).option("recursiveFileLookup", True)
         stream = reader.parquet(f"{folder}/inbox")
