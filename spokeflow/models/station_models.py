@@ -1,5 +1,6 @@
 """Models of a station's rhythm: next week's demand, kinds of stations, and unusual hours."""
 
+import math
 from datetime import datetime, timedelta
 
 from pyspark.ml.clustering import KMeans
@@ -21,7 +22,7 @@ from spokeflow.functions.times import (
 from spokeflow.models.features import DEFAULT_CUTOFF, RHYTHM_CELLS, starts_before
 from spokeflow.operators.joins import lookup_join
 from spokeflow.runtime.settings import shuffle_partitions
-from spokeflow.runtime.workspace import materialize
+from spokeflow.runtime.workspace import materialize, measure
 
 TRAINING_WEEKS = 3
 HOURS_PER_WEEK = 168
@@ -36,8 +37,10 @@ CLUSTERING_STARTS = 4
 # An event time further than this from its arrival comes from a broken clock.
 MAX_CREDIBLE_DELAY = 2 * DAY
 
-# Hours are unusual from this many standard deviations; a surge must also be this many times normal.
-ANOMALY_SCORE = 4.5
+# The accepted chance that a log of ordinary hours raises any alarm, however many hours it has.
+FALSE_ALARM_CHANCE = 0.05
+
+# A surge is also at least this many times the normal activity.
 SURGE_FACTOR = 2
 
 
@@ -120,23 +123,25 @@ def cluster_stations(trips: DataFrame, kinds: int = STATION_KINDS) -> DataFrame:
     )
 
 
-def expected_activity(events: DataFrame) -> DataFrame:
+def hourly_counts(events: DataFrame) -> DataFrame:
+    """The ``count`` of events per station and ``hour``, leaving out those from broken clocks."""
+    credible = timed_events(events).where(delay().between(-HOUR, MAX_CREDIBLE_DELAY))
+    return credible.groupBy("station_id", time_bucket("event_instant", HOUR).alias("hour")).count()
+
+
+def expected_activity(counts: DataFrame) -> DataFrame:
     """Observed and expected ``events`` per station and ``hour``, from its first hour to its last.
 
     A station is expected to have its usual share, for that rhythm cell, of what all other stations
     do in the same hour. So weather and holidays, which move the whole network, raise no alarm.
     """
-    credible = timed_events(events).where(delay().between(-HOUR, MAX_CREDIBLE_DELAY))
-    counts = materialize(
-        credible.groupBy("station_id", time_bucket("event_instant", HOUR).alias("hour")).count()
-    )
     network = counts.groupBy("hour").agg(F.sum("count").alias("network"))
     # Each count also stands for the empty hours up to the station's next one. A station has one row
     # per hour, so these windows are bounded by the calendar.
     station = Window.partitionBy("station_id")
     until = F.coalesce(F.lead("hour").over(station.orderBy("hour")) - 1, "hour")
     hours = (
-        counts.repartition(shuffle_partitions(events.sparkSession), "station_id")
+        counts.repartition(shuffle_partitions(counts.sparkSession), "station_id")
         .withColumn("until", until)
         .selectExpr("station_id", "count", "posexplode(sequence(hour, until)) AS (lag, hour)")
         .selectExpr("station_id", "hour", "if(lag = 0, count, 0) AS events")
@@ -167,12 +172,14 @@ def find_anomalies(events: DataFrame) -> DataFrame:
     A 'surge' is a run of hours that each stand out. An 'outage' is a run of empty hours that stands
     out as a whole, which also catches a small station that is down for a day.
     """
+    counts, (active_hours,) = measure(hourly_counts(events), F.count("*"))
+    threshold = math.sqrt(2 * math.log((active_hours + 1) / FALSE_ALARM_CHANCE))
     events_seen, expected = F.col("events"), F.col("expected_events")
-    is_surge = (_surprise() >= ANOMALY_SCORE) & (events_seen >= SURGE_FACTOR * expected)
+    is_surge = (_surprise() >= threshold) & (events_seen >= SURGE_FACTOR * expected)
     kind = F.when(is_surge, "surge").when(events_seen == 0, "outage").otherwise("normal")
     history = Window.partitionBy("station_id").orderBy("hour")
     return (
-        expected_activity(events)
+        expected_activity(counts)
         .withColumn("kind", kind)
         .withColumn("begins", F.col("kind") != F.lag("kind").over(history))
         .withColumn("spell", F.count_if("begins").over(history))
@@ -185,7 +192,7 @@ def find_anomalies(events: DataFrame) -> DataFrame:
             F.sum(expected).alias("expected_events"),
         )
         .withColumn("score", _surprise())
-        .where(F.abs("score") >= ANOMALY_SCORE)
+        .where(F.abs("score") >= threshold)
         .drop("spell")
     )
 
