@@ -34,13 +34,10 @@ def check_lines(lines: DataFrame) -> DataFrame:
     reason keep their text.
     """
     line, cells, layout = F.col("line_text"), F.col("cells"), F.col("layout")
-    split = computed_once(
-        lookup_join(lines, _layouts(lines), ["file_name"]), {"cells": raw_cells(line)}
-    )
-    values = {
-        name: unquoted(F.get(cells, F.get(layout, index)))
-        for index, name in enumerate(NEEDED_COLUMNS)
-    }
+    split = lookup_join(lines, _layouts(lines), ["file_name"]).withColumn("cells", raw_cells(line))
+    needed = F.transform(layout, lambda number: unquoted(F.get(cells, number)))
+    split = computed_once(split, {"cells": cells, "needed": needed})
+    values = {name: F.get("needed", index) for index, name in enumerate(NEEDED_COLUMNS)}
     reason = (
         F.when(layout.isNull(), "bad_header")
         .when(leaves_quote_open(line, cells) | (F.size(cells) <= F.array_max(layout)), "malformed")

@@ -32,7 +32,11 @@ ROUTE = ("start_station_id", "end_station_id")
 
 _IDS = ("ride_id", *ROUTE)
 _TIMES = ("started_at", "ended_at")
-_LABELS = ("rideable_type", "member_casual", "start_station_name", "end_station_name")
+
+
+@built_once
+def _trimmed_cells() -> dict[str, Column]:
+    return {name: trimmed(name) for name in NEEDED_COLUMNS}
 
 
 def check_trips(rows: DataFrame) -> DataFrame:
@@ -41,12 +45,12 @@ def check_trips(rows: DataFrame) -> DataFrame:
     The reason is 'missing_id' without a ride id or either station id, else 'bad_time' if either
     time is unreadable. An end before the start is no fault.
     """
-    ids = {name: trimmed(name) for name in _IDS}
-    times = {name: trip_instant(trimmed(name)) for name in _TIMES}
-    unreadable = F.col("started_at").isNull() | F.col("ended_at").isNull()
+    ids = {name: F.col(name) for name in _IDS}
+    times = {name: trip_instant(F.col(name)) for name in _TIMES}
+    unreadable = F.isnull("started_at") | F.isnull("ended_at")
     reason = F.when(~non_empty(*_IDS), "missing_id").when(unreadable, "bad_time")
-    labels = {name: trimmed(name) for name in _LABELS}
-    return computed_once(rows, ids | times).withColumns(labels | {"reason": reason})
+    typed = computed_once(rows.withColumns(_trimmed_cells()), ids | times)
+    return typed.withColumn("reason", reason)
 
 
 def accepted_trips(checked: DataFrame) -> DataFrame:

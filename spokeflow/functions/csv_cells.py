@@ -26,6 +26,10 @@ def leaves_quote_open(line: Column, cells: Column) -> Column:
 
 def unquoted(cell: Column) -> Column:
     """The text of a raw cell. Anything after its closing quote is kept as it stands."""
+    inner = F.substr(cell, F.lit(2), F.length(cell) - 2)
     inside = F.replace(F.regexp_extract(cell, _QUOTED_CELL, 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_extract(cell, _QUOTED_CELL, 2)
-    return F.when(cell.startswith('"'), F.concat(inside, after)).otherwise(cell)
+    return (
+        F.when(~cell.startswith('"'), cell)
+        .when(~inner.contains('"'), inner)
+        .otherwise(F.concat(inside, F.regexp_extract(cell, _QUOTED_CELL, 2)))
+    )

@@ -11,8 +11,14 @@ WHITE_SPACE = (
 
 
 def trimmed(cell: Column | str) -> Column:
-    """The cell without white space at either end; null becomes the empty string."""
-    return F.coalesce(F.btrim(cell, F.lit(WHITE_SPACE)), F.lit(""))
+    """The cell without white space at either end; null becomes the empty string.
+
+    Trimming by a set of characters is slow, so cells that begin and end in visible ASCII skip it.
+    """
+    cell = F.col(cell) if isinstance(cell, str) else cell
+    last_byte = F.substring(cell.cast("binary"), -1, 1)
+    is_bare = cell.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.coalesce(F.when(is_bare, cell), F.btrim(cell, F.lit(WHITE_SPACE)), F.lit(""))
 
 
 def non_empty(first: str, *others: str) -> Column:

@@ -120,8 +120,8 @@ def in_order(
 
     Keys are counted first. If none is hot this is a plain window. Otherwise hot keys are cut into
     slices that are windowed in parallel, and one summary row per slice carries values from slice to
-    slice. Either way the rows are shuffled once. They are scanned up to four times, so cache or
-    materialize an input that is costly to compute.
+    slice. Either way the rows are shuffled once. Their keys are scanned up to four times, so cache
+    or materialize an input that is costly to compute.
 
     Without keys the order runs over the whole table, and the result comes out sorted by it.
     """

@@ -16,40 +16,47 @@ from spokeflow.core.events import (
     timed_events,
 )
 from spokeflow.core.views import STATION_STATE
-from spokeflow.functions.json_text import json_type
+from spokeflow.functions.json_text import is_object_of_strings, json_type
 from spokeflow.functions.text import non_empty
 from spokeflow.functions.times import hour_start, seconds_between, utc_date
+from spokeflow.operators.columns import computed_once
 from spokeflow.operators.ordered import earlier_max, in_order, previous
 from spokeflow.runtime.workspace import materialize
 from spokeflow.sources.tables import read_table
 
 
+def _shapes(log: DataFrame) -> DataFrame:
+    """Per arrival date, the objects with the same ``names`` and ``types`` (null if all strings)."""
+    plain_names = F.when(is_object_of_strings(F.col("payload")), F.json_object_keys("payload"))
+    parsed = parse_payloads(computed_once(log, {"names": plain_names}), where=F.isnull("names"))
+    return (
+        parsed.withColumn("fields", F.try_variant_get("document", "$", "map<string, variant>"))
+        .groupBy(
+            utc_date("arrived_at").alias("arrival_date"),
+            F.coalesce(F.array_distinct("names"), F.map_keys("fields")).alias("names"),
+            F.transform(F.map_values("fields"), json_type).alias("types"),
+        )
+        .agg(F.count("*").alias("records"), F.min("seq").alias("first_seq"))
+    )
+
+
 def field_census(log: DataFrame) -> DataFrame:
     """Per arrival date, how many objects hold each top-level field with each JSON type.
 
     A declared field that an object lacks counts as 'absent'. Only a declared string ``conforms``.
     """
-    declared = F.lit(list(EVENT_FIELDS))
-    fields = F.try_variant_get("document", "$", "map<string, variant>")
-
-    def present(field):
-        kind = json_type(field["value"])
-        return F.struct(field["key"].alias("field_name"), kind.alias("json_type"))
-
-    def absent(name):
-        return F.struct(name.alias("field_name"), F.lit("absent").alias("json_type"))
-
-    entries = F.concat(
-        F.transform(F.map_entries("fields"), present),
-        F.transform(F.array_except(declared, F.map_keys("fields")), absent),
+    absent = F.array_except(F.lit(list(EVENT_FIELDS)), "names")
+    kind = (
+        F.when(F.col("place") >= F.size("names"), "absent")
+        .when(F.isnull("types"), "string")
+        .otherwise(F.get("types", "place"))
     )
     conforms = F.col("field_name").isin(*EVENT_FIELDS) & (F.col("json_type") == "string")
     return (
-        parse_payloads(log)
-        .select("seq", utc_date("arrived_at").alias("arrival_date"), fields.alias("fields"))
-        .select("seq", "arrival_date", F.inline(entries))
-        .groupBy("arrival_date", "field_name", "json_type")
-        .agg(F.count("*").alias("records"), F.min("seq").alias("first_seq"))
+        _shapes(log)
+        .select("*", F.posexplode(F.concat("names", absent)).alias("place", "field_name"))
+        .groupBy("arrival_date", "field_name", kind.alias("json_type"))
+        .agg(F.sum("records").alias("records"), F.min("first_seq").alias("first_seq"))
         .withColumn("conforms", conforms)
     )
 

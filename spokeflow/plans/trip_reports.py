@@ -44,6 +44,7 @@ def routes(trips: DataFrame) -> DataFrame:
     )
     origins = pairs.groupBy("start_station_id").agg(F.sum("trips").alias("origin_trips"))
     count = F.col("trips")
+    # This window holds two rows at most: a route and its reverse.
     both_directions = F.sum(count).over(Window.partitionBy(F.least(*ROUTE), F.greatest(*ROUTE)))
     is_round_trip = F.col("start_station_id") == F.col("end_station_id")
     return lookup_join(pairs, origins, ["start_station_id"]).select(

@@ -26,7 +26,7 @@ def read_log(spark: SparkSession, location: str, table: str = EVENT_LOG) -> Data
 
 
 def stream_log(spark: SparkSession, location: str, table: str = EVENT_LOG) -> DataFrame:
-    """The same rows as a stream. A store must have its first commit before the stream starts.
+    """The same rows as a stream, from the earliest on.
 
     Each micro-batch takes all new files, so that it never sees only a part of one commit. Files
     that are added later must hold higher ``seq`` values than those before them.
@@ -41,7 +41,9 @@ def stream_log(spark: SparkSession, location: str, table: str = EVENT_LOG) -> Da
         # A stream accepts a folder or a pattern, but not the name of one file.
         folder, slash, name = location.rpartition("/")
         location = f"{folder}{slash}{{{name}}}"
-    return reader.parquet(location)
+    # An empty folder may yet become a store, whose other tables must not be taken for this one.
+    is_other_table = F.col("_metadata.file_path").rlike(rf"/commit=\d+/table=(?!{table}/)")
+    return reader.parquet(location).where(~is_other_table)
 
 
 def stretch_cuts(log: DataFrame, row_count: int) -> list[int]:

@@ -1,24 +1,39 @@
-"""Every query whose result SQL can state is compared with DuckDB."""
+"""Every query whose result SQL can state is compared with DuckDB, on three sets of tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from spokeflow.catalog import all_queries
+from spokeflow.runtime.session import configured
 from spokeflow.sql_text import sql_of
 from tests.compare import assert_matches_sql
+from tests.conftest import TINY_LIMITS
 
 EXACT_QUERIES = [query for query in all_queries().values() if sql_of(query)]
 
+SETTINGS_FOR_TABLES = {"sample_dir": {}, "awkward_dir": TINY_LIMITS, "empty_dir": {}}
 
-@pytest.mark.parametrize("query", EXACT_QUERIES)
-def test_on_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), sample_dir, sql_of(query))
 
+def compare(session, query, data_dir: str, settings: dict) -> None:
+    with configured(session, settings):
+        assert_matches_sql(query(session, data_dir), data_dir, sql_of(query))
 
-@pytest.mark.parametrize("query", EXACT_QUERIES)
-def test_on_awkward_tables_with_hot_keys_split(spark, awkward_dir, tiny_limits, query):
-    assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql_of(query))
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, run a few at a time since a small query leaves cores idle."""
+    pool, started = ThreadPoolExecutor(max_workers=4), {}
+    for test in request.session.items:
+        if test.module is request.module:
+            query, tables = test.callspec.params["query"], test.callspec.params["tables"]
+            arguments = (query, request.getfixturevalue(tables), SETTINGS_FOR_TABLES[tables])
+            started[query, tables] = pool.submit(compare, spark.newSession(), *arguments)
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", SETTINGS_FOR_TABLES)
 @pytest.mark.parametrize("query", EXACT_QUERIES)
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, sql_of(query))
+def test_query_matches_sql(comparisons, query, tables):
+    comparisons[query, tables].result()

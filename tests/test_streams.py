@@ -11,11 +11,23 @@ from spokeflow.jobs.view_store import VIEWS, WAITING, merge_events
 from spokeflow.runtime.session import configured
 from spokeflow.sources.logs import stream_log
 from spokeflow.sources.store import Store
-from spokeflow.sources.trip_files import read_lines
+from spokeflow.sources.trip_files import read_lines, watch_lines
 from spokeflow.streaming import alerts, intake, rides, runner, views, windows
 from spokeflow.streaming.runner import StreamOptions
 from tests.compare import assert_rows
-from tests.rows import END, START, arrow_table, at, event, frame, record, table
+from tests.rows import (
+    END,
+    HEADER,
+    START,
+    arrow_table,
+    at,
+    csv_line,
+    event,
+    frame,
+    record,
+    table,
+    trip,
+)
 
 DAY = 24 * 60
 
@@ -58,6 +70,31 @@ def deliver_and_crash(monkeypatch):
     return deliver
 
 
+def test_running_jobs_carry_each_new_file_through_to_the_views(spark, tmp_path):
+    inbox, log, stored = (str(tmp_path / name) for name in ("inbox", "log", "views"))
+    for folder in (inbox, log):
+        Path(folder).mkdir()
+
+    def options(job: str) -> StreamOptions:
+        return StreamOptions(f"{tmp_path}/{job}-checkpoint", interval="100 milliseconds")
+
+    consumer = views.start_log_views(stream_log(spark, log), stored, options("views"))
+    producer = intake.start_file_intake(watch_lines(spark, inbox), log, options("watch"))
+    try:
+        for number in (1, 2):
+            upload = tmp_path / f"{number}.csv"
+            upload.write_text(f"{HEADER}\n{csv_line(trip('A', 'B', number))}\ncut short")
+            upload.rename(Path(inbox, upload.name))
+            producer.processAllAvailable()
+            consumer.processAllAvailable()
+            balances = Store(spark, stored).read(VIEWS).select("station_id", "balance")
+            assert_rows(balances, [("A", -number), ("B", number)])
+    finally:
+        producer.stop()
+        consumer.stop()
+    assert Store(spark, stored).head().notes["quarantined"] == 0
+
+
 def test_views_count_a_redelivered_batch_once(spark, folder, deliver_and_crash):
     job = LiveJob(spark, folder, views.start_log_views, "event_log")
     deliver_and_crash(job, record(event("r", END, "B", 12)))
