@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.core.events import EVENT_FIELDS, REQUIRED_FIELDS, is_half, is_valid, readable_instant
+from spokeflow.core.events import EVENT_FIELDS, REQUIRED_FIELDS, is_half, is_valid, with_instant
 from spokeflow.functions.json_text import is_object_of_strings, is_vacant, string_or_null
 from spokeflow.functions.text import non_empty
 from spokeflow.operators.columns import built_once, computed_once
@@ -20,7 +20,8 @@ def parse_payloads(log: DataFrame, where: Column | bool = True) -> DataFrame:
 
     Spark's parser ignores whatever follows the first value. So the payload is parsed inside an
     array, followed by its own hash, which comes out as the second element only if the payload was
-    one whole value. The session is set to let the last of repeated names win.
+    one whole value. The session is set to let the last of repeated names win. Rows for which
+    ``where`` is false are not parsed.
     """
     log.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64("payload").cast("string")
@@ -82,14 +83,13 @@ def check_records(decoded: DataFrame) -> DataFrame:
 
     Only records with a reason keep their payload.
     """
-    is_undated = F.isnull("reason") & is_half() & readable_instant().isNull()
+    is_undated = F.isnull("reason") & is_half() & F.isnull("event_instant")
     faults = {
-        "reason": F.when(F.col("is_undated"), "bad_time").otherwise(F.col("reason")),
-        "field_name": F.when(F.col("is_undated"), "timestamp").otherwise(F.col("field_name")),
+        "reason": F.when(is_undated, "bad_time").otherwise(F.col("reason")),
+        "field_name": F.when(is_undated, "timestamp").otherwise(F.col("field_name")),
     }
-    checked = computed_once(decoded, {"is_undated": is_undated}).withColumns(faults)
     payload = F.when(F.isnotnull("reason"), F.col("payload"))
-    return checked.withColumn("payload", payload).drop("is_undated")
+    return with_instant(decoded).withColumns(faults).withColumn("payload", payload)
 
 
 def faulty_records(checked: DataFrame) -> DataFrame:

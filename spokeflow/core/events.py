@@ -83,10 +83,16 @@ def valid_events(rows: DataFrame) -> DataFrame:
     return rows.where(is_valid())
 
 
+def with_instant(events: DataFrame) -> DataFrame:
+    """Add ``event_instant``, null for an unreadable time, unless the events already have it."""
+    if "event_instant" in events.columns:
+        return events
+    return computed_once(events, {"event_instant": readable_instant()})
+
+
 def timed_events(events: DataFrame) -> DataFrame:
     """The events whose time is readable, with it as ``event_instant``."""
-    timed = computed_once(events, {"event_instant": readable_instant()})
-    return timed.where(F.col("event_instant").isNotNull())
+    return with_instant(events).where(F.isnotnull("event_instant"))
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:

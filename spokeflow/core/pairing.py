@@ -76,6 +76,11 @@ def waiting_halves(steps: DataFrame) -> DataFrame:
     return waiting.select("ride_id", "half.*")
 
 
+def decisive_steps(steps: DataFrame) -> DataFrame:
+    """The steps that :func:`completed_trips` and :func:`waiting_halves` read: about half."""
+    return steps.where((F.col("outcome") == COMPLETES) | F.col("is_last"))
+
+
 def first_halves(halves: DataFrame) -> DataFrame:
     """Per ride, the number of ``halves`` and its first ``start`` and ``end``; null if none."""
     half = F.struct("seq", "arrived_at", "station_id", "event_instant")

@@ -17,6 +17,7 @@ from spokeflow.core.events import REQUIRED_COLUMNS, valid_events
 from spokeflow.core.pairing import (
     MAX_WAIT,
     completed_trips,
+    decisive_steps,
     paired_trips,
     pairing_steps,
     ride_halves,
@@ -47,7 +48,7 @@ def continued_pairing(commit: Commit, events: DataFrame) -> Iterator[DataFrame]:
     """
     halves = ride_halves(events)
     earlier = commit.base.read_or_empty(WAITING, halves)
-    with cached(pairing_steps(halves.unionByName(earlier))) as steps:
+    with cached(decisive_steps(pairing_steps(halves.unionByName(earlier)))) as steps:
         can_still_pair = Progress.of(commit).age("arrived_at") < MAX_WAIT
         commit.replace(WAITING, waiting_halves(steps).where(can_still_pair))
         yield completed_trips(steps)
@@ -66,8 +67,8 @@ def add_stretch(commit: Commit, rows: DataFrame) -> None:
 
 def add_records(commit: Commit, log: DataFrame) -> None:
     """Add the next records of the raw log, and quarantine the faulty ones."""
-    checked = check_records(decode_log(log))
-    with cached(checked.select(*QUARANTINE_COLUMNS, "arrived_at", *REQUIRED_COLUMNS)) as records:
+    needed = [*QUARANTINE_COLUMNS, *REQUIRED_COLUMNS, "arrived_at", "event_instant"]
+    with cached(check_records(decode_log(log)).select(*needed)) as records:
         keep_left_out(commit, QUARANTINED, faulty_records(records))
         add_stretch(commit, records)
 

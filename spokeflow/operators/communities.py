@@ -1,7 +1,5 @@
 """Communities of high modularity, by a parallel form of the Louvain method."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,12 +11,15 @@ from spokeflow.runtime.workspace import Keeper, materialize, measure, step_table
 # A gain in modularity below this does not count as progress.
 MIN_GAIN = 1e-3
 
+# Later sweeps gain little for a pass over all edges, so the graph is made smaller first.
+SWEEPS_PER_LEVEL = 4
+
 
 def find_communities(edges: DataFrame) -> DataFrame:
     """A community ``label`` for every node on an edge (src, dst, weight), ignoring direction.
 
-    Nodes move to the neighboring community that raises modularity most. When that stops helping,
-    each community becomes one node and the same is done again, until merging stops helping too.
+    Nodes move to the neighboring community that raises modularity most. Then each community becomes
+    one node and the same is done again, until that stops helping.
     """
     edges = edges.select("src", "dst", "weight")
     both_ways = edges.union(edges.select("dst", "src", "weight"))
@@ -27,53 +28,57 @@ def find_communities(edges: DataFrame) -> DataFrame:
         graph = _summed(both_ways.union(self_edges(end_points(edges), weight=0)))
         graph, (total_weight,) = measure(graph, F.sum("weight"), keep=keep)
         while True:
-            labels, gain = _move_nodes(graph, float(total_weight or 1), keep)
-            members = labels if members is None else keep(_relabelled(members, "label", labels))
+            degrees = graph.groupBy("dst").agg(F.sum("weight").cast("double").alias("degree"))
+            alone, size = weigh(degrees.selectExpr("dst AS node", "dst AS label", "degree"))
+            weighted = lookup_join(graph, degrees.toDF("dst", "dst_degree"), ["dst"])
+            with placed_edges(weighted, size) as level:
+                labels, gain = _move_nodes(level, alone, float(total_weight or 1), keep)
+            if members is None:
+                members = labels
+            else:
+                members = keep(_relabelled(level, members, labels, "label"))
             if gain < MIN_GAIN:
                 return materialize(members)
-            graph = keep(_summed(_relabelled(_relabelled(graph, "src", labels), "dst", labels)))
+            graph = keep(_summed(_relabelled(level, graph, labels, "src", "dst")))
 
 
 def _summed(edges: DataFrame) -> DataFrame:
     return edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
-def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    renaming = labels.select(F.col("node").alias(column), F.col("label").alias("renamed"))
-    return lookup_join(rows, renaming, [column]).drop(column).withColumnRenamed("renamed", column)
+def _relabelled(level: Edges, rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
+    """The rows, with the nodes in these columns replaced by their labels."""
+    for column in columns:
+        rows = level.look_up(rows, labels.toDF(column, "renamed"), column)
+        rows = rows.drop(column).withColumnRenamed("renamed", column)
+    return rows
 
 
-def _move_nodes(graph: DataFrame, total_weight: float, keep: Keeper) -> tuple[DataFrame, float]:
-    """The best labels found from one community per node, and the modularity that they gain."""
-    degrees = graph.groupBy("dst").agg(F.sum("weight").cast("double").alias("dst_degree"))
-    labels, size = weigh(degrees.selectExpr("dst AS node", "dst AS label", "dst_degree AS degree"))
+def _move_nodes(
+    edges: Edges, labels: DataFrame, total_weight: float, keep: Keeper
+) -> tuple[DataFrame, float]:
+    """The best labels (node, label) that a few sweeps find, and the modularity that they gain."""
     progress = [or_zero(F.sum("score")), F.count_if(F.col("wish") != F.col("label"))]
-    best_labels, best_scores = labels, []
-    with placed_edges(lookup_join(graph, degrees, ["dst"]), size) as edges:
-        for sweep in count():
-            wishes = _wishes(edges, labels, total_weight)
-            wishes, (score, restless) = measure(wishes, *progress, keep=keep)
-            if not best_scores or score > best_scores[-1]:
-                best_labels = wishes
-            best_scores.append(max([score, *best_scores[-1:]]))
-            if not restless or (sweep >= 2 and best_scores[-1] - best_scores[-3] < MIN_GAIN):
-                break
-            # Moves go down in one sweep and up in the next, so that no two nodes swap places.
-            move = F.greatest if sweep % 2 else F.least
-            labels = wishes.select("node", move("label", "wish").alias("label"), "degree")
-    return best_labels.select("node", "label"), best_scores[-1] - best_scores[0]
+    attempts = []
+    for sweep in range(SWEEPS_PER_LEVEL):
+        wishes = _wishes(edges, labels, total_weight)
+        wishes, (modularity, restless) = measure(wishes, *progress, keep=keep)
+        attempts.append((modularity, wishes))
+        if not restless:
+            break
+        # Moves go down in one sweep and up in the next, so that no two nodes swap places.
+        move = F.greatest if sweep % 2 else F.least
+        labels = wishes.select("node", move("label", "wish").alias("label"), "degree")
+    modularity, best = max(attempts, key=lambda attempt: attempt[0])
+    return best.select("node", "label"), modularity - attempts[0][0]
 
 
 def _wishes(edges: Edges, labels: DataFrame, total_weight: float) -> DataFrame:
     """Per node: its label, the label that it would ``wish`` for, and its part of the modularity."""
     volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
-    if edges.nodes_fit_broadcast:
-        labels = labels.join(F.broadcast(volumes), "label")
-    else:
-        labels = lookup_join(labels, volumes, ["label"])
     is_self = F.col("src") == F.col("dst")
     offers = (
-        edges.carrying(labels)
+        edges.carrying(edges.look_up(labels, volumes, "label"))
         .groupBy(F.col("dst").alias("node"), "label")
         .agg(
             F.sum("weight").alias("weight"),

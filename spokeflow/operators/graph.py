@@ -21,23 +21,28 @@ PATH_STEPS_PER_CHECK = 4
 
 @dataclass(frozen=True)
 class Edges:
-    """Edges (src, dst, ...) that are placed once, so that each step moves node values only."""
+    """Edges (src, dst, ...) that are placed once, so that each step moves node values only.
+
+    ``lanes`` is None if the node values are measured to fit a broadcast.
+    """
 
     placed: DataFrame
     lanes: Column | None
 
-    @property
-    def nodes_fit_broadcast(self) -> bool:
-        return self.lanes is None
-
     def carrying(self, values: DataFrame) -> DataFrame:
         """The edges whose source has a row in ``values`` (node, ...), with that row's columns."""
         values = values.withColumnRenamed("node", "src")
-        if self.nodes_fit_broadcast:
+        if self.lanes is None:
             return self.placed.join(F.broadcast(values), "src")
         values = values.withColumn("lane", F.explode(self.lanes))
         return self.placed.join(values.hint("merge"), ["src", "lane"])
 
+    def look_up(self, rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+        """Join rows to a table that is no larger than the node values, without measuring again."""
+        if self.lanes is None:
+            return rows.join(F.broadcast(table), key)
+        return lookup_join(rows, table, [key], "inner")
+
 
 @contextmanager
 def placed_edges(edges: DataFrame, value_bytes: int) -> Iterator[Edges]:

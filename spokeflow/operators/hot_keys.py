@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -46,6 +46,11 @@ def has_key_hash(keys: Sequence[str], hashes: Sequence[int]) -> Column:
     return F.expr(f"{_hash_sql(keys)} IN ({', '.join(f'{value}L' for value in hashes)})")
 
 
+def usual_shares(spark: SparkSession) -> int:
+    """A key is hot if it has more than one of this many equal shares of a table."""
+    return SLICES_PER_TASK * shuffle_partitions(spark)
+
+
 def find_hot_keys(
     rows: DataFrame, keys: Sequence[str], min_rows: int | None = None, shares: int | None = None
 ) -> HotKeys | None:
@@ -55,7 +60,7 @@ def find_hot_keys(
     """
     spark = rows.sparkSession
     min_rows = min_rows or SLICE_ROWS.of(spark)
-    shares = min(MAX_SHARES, shares or SLICES_PER_TASK * shuffle_partitions(spark))
+    shares = min(MAX_SHARES, shares or usual_shares(spark))
     counts = rows.groupBy(key_hash(keys).alias("hash")).count()
     share = counts.agg(F.ceil(F.sum("count") / shares)).scalar()
     counts = counts.withColumn("row_limit", F.greatest(share, F.lit(min_rows)))

@@ -20,6 +20,7 @@ from collections.abc import Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
@@ -28,13 +29,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from spokeflow.operators.hot_keys import find_hot_keys, slice_keys
+from spokeflow.operators.hot_keys import find_hot_keys, slice_keys, usual_shares
 from spokeflow.operators.ordered import top_per_key
-from spokeflow.runtime.workspace import materialize
+from spokeflow.runtime.settings import SLICE_ROWS
+from spokeflow.runtime.workspace import materialize, measure
 
 # Lets executors run the functions below without having this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Step 1 holds a slice in memory, so there are more slices rather than larger ones than this.
+MAX_SLICE_ROWS = 1_000_000
+
 # Step 2 always sees this many cases at either end of a slice, and this many per noted deadline.
 OUTER_CASES = 3
 NEARBY_CASES = 500
@@ -68,17 +73,18 @@ _HANDOVER = pa.schema(
 
 def meet_in_slices(rows: DataFrame, keys: Sequence[str], patience: int) -> DataFrame:
     """Add ``holder`` and ``is_last`` to rows that have the keys and the struct ``own``."""
-    rows = materialize(
-        rows.select(
-            F.struct(*keys).alias("key"),
-            "own",
-            "own.seq",
-            "own.side",
-            F.unix_micros("own.arrived_at").alias("time"),
-            F.lit(False).alias("inherited"),
-        )
+    spark = rows.sparkSession
+    rows = rows.select(
+        F.struct(*keys).alias("key"),
+        "own",
+        "own.seq",
+        "own.side",
+        F.unix_micros("own.arrived_at").alias("time"),
+        F.lit(False).alias("inherited"),
     )
-    hot = find_hot_keys(rows, ["key"])
+    rows, (count,) = measure(rows, F.count("*"))
+    shares = max(usual_shares(spark), count // MAX_SLICE_ROWS)
+    hot = find_hot_keys(rows, ["key"], shares=shares) if count > SLICE_ROWS.of(spark) else None
     if hot is None:
         steps = _sweep_slices(rows.withColumn("slice", F.lit(0)), patience)
     else:
@@ -108,14 +114,13 @@ def _handovers(sliced: DataFrame, patience: int) -> DataFrame:
     )
     shown = cases.where("is_outer")
     while True:
-        handovers = materialize(
-            shown.groupBy("key").applyInArrow(
-                lambda known: _follow_cases(known, patience), _extended(sliced, ["key"], _HANDOVER)
-            )
+        handovers = shown.groupBy("key").applyInArrow(
+            lambda known: _follow_cases(known, patience), _extended(sliced, ["key"], _HANDOVER)
         )
-        unmet = handovers.select(*_SLICE, "unmet_deadline").dropna(subset="unmet_deadline")
-        if unmet.isEmpty():
+        handovers, (estimates,) = measure(handovers, F.count("unmet_deadline"))
+        if not estimates:
             return handovers
+        unmet = handovers.select(*_SLICE, "unmet_deadline").dropna(subset="unmet_deadline")
         ahead = cases.join(F.broadcast(unmet), _SLICE).where("latest >= unmet_deadline")
         nearby = top_per_key(ahead, [*_SLICE, "side"], [F.asc("latest")], NEARBY_CASES, "rank")
         shown = materialize(shown.unionByName(nearby.select(*cases.columns)))
@@ -133,7 +138,7 @@ def _sweep_slices(sliced: DataFrame, patience: int) -> DataFrame:
 
 def _labelled(result: pa.Table, group: pa.Table, columns: Sequence[str]) -> pa.Table:
     """The result, with the group's values of these columns on every row."""
-    labels = group.select(columns).take([0] * result.num_rows)
+    labels = group.select(columns).take(np.zeros(result.num_rows, int))
     return pa.table([*labels.columns, *result.columns], [*columns, *result.column_names])
 
 
@@ -185,43 +190,43 @@ def _final_holders(times: list[int], sides: list[bool], patience: int) -> list[i
     return final
 
 
-def _fates(times: list[int], sides: list[bool], final: list[int], side: bool) -> Iterator[tuple]:
-    """For an inherited holder of one side: rising deadlines, each with who is left up to there."""
-    latest = _EARLIEST
-    for index, time in enumerate(times):
-        if time > latest:
-            latest = time
-            yield time, final[index]
-        if sides[index] != side:
-            yield _LATEST, final[index + 1]
-            return
-    yield _LATEST, _SAME_HOLDER
-
-
 def _slice_cases(rows: pa.Table, patience: int) -> pa.Table:
+    """Step 1: one slice's cases, for an inherited holder of either side."""
     rows = rows.sort_by("seq")
-    seqs, times, sides = _lists(rows, "seq", "time", "side")
-    final = _final_holders(times, sides, patience)
-    cases = []
-    for side in (False, True):
-        fates = [max(run) for _, run in groupby(_fates(times, sides, final, side), itemgetter(1))]
-        earliest = _EARLIEST
-        for rank, (latest, left) in enumerate(fates):
-            case = {"side": side, "earliest": earliest, "latest": latest}
-            case["stays"] = left == _SAME_HOLDER
-            case["is_outer"] = min(rank, len(fates) - 1 - rank) < OUTER_CASES
-            if left >= 0:
-                case |= {"next_seq": seqs[left], "next_side": sides[left]}
-                case["next_deadline"] = times[left] + patience
-            else:
-                # A free place acts like a holder that is long overdue.
-                case |= {"next_side": False, "next_deadline": _EARLIEST}
-            cases.append(case)
-            earliest = latest + 1
-    return _labelled(pa.Table.from_pylist(cases, _CASE), rows, _SLICE)
+    final = np.array(_final_holders(*_lists(rows, "time", "side"), patience))
+    cases = [_cases_of_side(rows, final, side, patience) for side in (False, True)]
+    return _labelled(pa.concat_tables(cases), rows, _SLICE)
+
+
+def _cases_of_side(rows: pa.Table, final: np.ndarray, side: bool, patience: int) -> pa.Table:
+    """A holder gives way to the first row past its deadline, unless a partner comes before."""
+    seqs, times, sides = (rows[name].to_numpy() for name in ("seq", "time", "side"))
+    partners = np.flatnonzero(sides != side)
+    reach = partners[0] + 1 if len(partners) else len(times)
+    latest, first_past = np.unique(np.maximum.accumulate(times[:reach]), return_index=True)
+    latest = np.append(latest, _LATEST)
+    left = np.append(final[first_past], final[reach] if len(partners) else _SAME_HOLDER)
+
+    # Neighboring deadlines that leave the same row waiting are one case.
+    ends_case = np.append(left[1:] != left[:-1], True)
+    latest, left = latest[ends_case], left[ends_case]
+    row, rank = left.clip(min=0), np.arange(len(left))
+    cases = {
+        "side": np.full(len(left), side),
+        "earliest": np.append(_EARLIEST, latest[:-1] + 1),
+        "latest": latest,
+        "stays": left == _SAME_HOLDER,
+        "next_seq": pa.array(seqs[row], mask=left < 0),
+        "next_side": sides[row],
+        # A free place acts like a holder that is long overdue.
+        "next_deadline": np.where(left < 0, _EARLIEST, times[row] + patience),
+        "is_outer": np.minimum(rank, rank[::-1]) < OUTER_CASES,
+    }
+    return pa.table(cases, _CASE)
 
 
 def _follow_cases(known: pa.Table, patience: int) -> pa.Table:
+    """Step 2: pass one key's holder from slice to slice."""
     handovers = []
     seq, side, deadline = None, False, _EARLIEST
     by_slice = known.drop_columns("key").sort_by("slice").to_pylist()
