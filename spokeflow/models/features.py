@@ -25,6 +25,8 @@ RHYTHM_CELLS = 48
 # A longer straight line comes from a faulty position, such as 0, 0, and not from a ride.
 MAX_PLAUSIBLE_M = 50_000
 
+WEIGHT_DECIMALS = 5
+
 
 def starts_before(cutoff: datetime) -> Column:
     """Whether a trip began before the cutoff."""
@@ -59,11 +61,14 @@ class TripFeatures:
         return array_to_vector(F.concat(F.array(*self.terms), flags))
 
     def score(self, model: LinearRegressionModel | LogisticRegressionModel) -> Column:
-        """The fitted model's weighted sum as a plain expression, which needs no vectors."""
-        weights = model.coefficients.toArray().tolist()
+        """The fitted model's weighted sum as a plain expression, which needs no vectors.
+
+        Weights are rounded, since their last digits vary with the order in which tasks finish.
+        """
+        weights = model.coefficients.toArray().round(WEIGHT_DECIMALS).tolist()
         of_cell = F.get(F.lit(weights[len(self.terms) :]), rhythm_cell("started_at"))
         products = (weight * term for weight, term in zip(weights, self.terms))
-        return sum(products, model.intercept + of_cell)
+        return sum(products, round(model.intercept, WEIGHT_DECIMALS) + of_cell)
 
 
 def with_distance(trips: DataFrame, cutoff: datetime) -> DataFrame:

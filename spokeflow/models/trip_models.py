@@ -78,7 +78,7 @@ def predict_durations(trips: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> Da
         seconds = F.exp(fitted + or_zero("correction"))
     seconds = F.greatest(seconds, F.lit(SHORTEST_RIDE_SECONDS))
     seconds = F.least(seconds, F.lit(LONGEST_RIDE_SECONDS))
-    return later.select("row_id", "duration_seconds", seconds.alias("predicted_seconds"))
+    return later.select("row_id", "duration_seconds", F.round(seconds, 1).alias("predicted_seconds"))
 
 
 def _rider_features(station_share: Column) -> TripFeatures:
