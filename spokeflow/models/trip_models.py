@@ -77,8 +77,8 @@ def predict_durations(trips: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> Da
         later = lookup_join(later, routes, ROUTE)
         seconds = F.exp(fitted + or_zero("correction"))
     seconds = F.greatest(seconds, F.lit(SHORTEST_RIDE_SECONDS))
-    seconds = F.least(seconds, F.lit(LONGEST_RIDE_SECONDS))
-    return later.select("row_id", "duration_seconds", F.round(seconds, 1).alias("predicted_seconds"))
+    seconds = F.round(F.least(seconds, F.lit(LONGEST_RIDE_SECONDS)), 1)
+    return later.select("row_id", "duration_seconds", seconds.alias("predicted_seconds"))
 
 
 def _rider_features(station_share: Column) -> TripFeatures:

@@ -54,9 +54,9 @@ def placed_edges(edges: DataFrame, value_bytes: int) -> Iterator[Edges]:
     if value_bytes <= BROADCAST_BYTES.of(edges.sparkSession):
         layout, lanes = edges.repartition("dst"), None
     else:
-        hubs = find_hot_keys(edges, ["src"])
+        is_hub = find_hot_keys(edges, ["src"])
         count = shuffle_partitions(edges.sparkSession)
-        lane_count = F.when(hubs.matches, count).otherwise(1) if hubs else F.lit(1)
+        lane_count = F.lit(1) if is_hub is None else F.when(is_hub, count).otherwise(1)
         lanes = F.sequence(F.lit(0), lane_count - 1)
         layout = (
             edges.withColumn("lane", F.pmod(F.hash("dst"), lane_count))

@@ -1,6 +1,11 @@
-"""Finding the keys that are too large for one task, and cutting them into ordered slices."""
+"""Finding the keys that are too large for one task, and cutting them into ordered slices.
 
-from collections.abc import Sequence
+A key is hot if it has more than one *share* of a table's rows. Fewer keys than there are shares can
+do so, which bounds everything that is collected here, whatever the size of the table.
+"""
+
+import math
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,6 +15,7 @@ from pyspark.sql.types import ArrayType
 from spokeflow.functions.numbers import unit_hash
 from spokeflow.operators.columns import computed_once
 from spokeflow.runtime.settings import SLICE_ROWS, shuffle_partitions
+from spokeflow.runtime.workspace import measure
 
 # Slices are hashed to tasks, so they have to be smaller than a task's share to even out.
 SLICES_PER_TASK = 8
@@ -17,19 +23,26 @@ SLICES_PER_TASK = 8
 # Bounds the hot keys and cuts that a plan has to list, however large the cluster.
 MAX_SHARES = 100_000
 
-# How many probe rows per slice are used to place the cuts.
+# How many probe rows per slice place the cuts. Slices then differ in size by about an eighth.
 PROBES_PER_SLICE = 64
 
+# The column that holds the number of a row's slice.
+SLICE = "slice_number"
+
 _PLACE = "_place"
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 @dataclass(frozen=True)
-class HotKeys:
-    """The keys with more than ``row_limit`` rows. ``matches`` is true for their rows."""
+class Slices:
+    """Rows with the column ``SLICE``, which is null unless ``is_hot``.
+
+    Its numbers rise with a key's order and stay below ``count``.
+    """
 
-    matches: Column
-    row_limit: int
+    rows: DataFrame
+    is_hot: Column
+    count: int
 
 
 def _hash_sql(keys: Sequence[str]) -> str:
@@ -41,60 +54,79 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.expr(_hash_sql(keys))
 
 
-def has_key_hash(keys: Sequence[str], hashes: Sequence[int]) -> Column:
+def has_key_hash(keys: Sequence[str], hashes: Iterable[int]) -> Column:
     """Whether a row's :func:`key_hash` is among these. As SQL, a long list is one JVM call."""
     return F.expr(f"{_hash_sql(keys)} IN ({', '.join(f'{value}L' for value in hashes)})")
 
 
-def usual_shares(spark: SparkSession) -> int:
-    """A key is hot if it has more than one of this many equal shares of a table."""
-    return SLICES_PER_TASK * shuffle_partitions(spark)
-
+def _usual_shares(spark: SparkSession) -> int:
+    return min(MAX_SHARES, SLICES_PER_TASK * shuffle_partitions(spark))
 
-def find_hot_keys(
-    rows: DataFrame, keys: Sequence[str], min_rows: int | None = None, shares: int | None = None
-) -> HotKeys | None:
-    """Count rows per key, and return the keys above both ``min_rows`` and one of ``shares``.
 
-    Fewer than ``shares`` keys can exceed one share of the rows, which bounds what is collected.
-    """
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = 0) -> Column | None:
+    """A filter for the keys that are counted to be hot and above ``min_rows``; None if none is."""
     spark = rows.sparkSession
-    min_rows = min_rows or SLICE_ROWS.of(spark)
-    shares = min(MAX_SHARES, shares or usual_shares(spark))
     counts = rows.groupBy(key_hash(keys).alias("hash")).count()
-    share = counts.agg(F.ceil(F.sum("count") / shares)).scalar()
-    counts = counts.withColumn("row_limit", F.greatest(share, F.lit(min_rows)))
-    hot = counts.where(F.col("count") > F.col("row_limit")).collect()
-    if not hot:
+    share = counts.agg(F.sum("count") / _usual_shares(spark)).scalar()
+    row_limit = F.greatest(share, F.lit(min_rows or SLICE_ROWS.of(spark)))
+    hot = counts.where(F.col("count") > row_limit).collect()
+    return has_key_hash(keys, (key.hash for key in hot)) if hot else None
+
+
+def slice_hot_keys(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *,
+    shares: int = 0,
+    min_rows: int = 0,
+    max_rows: float = math.inf,
+) -> Slices | None:
+    """Cut each hot key along ``order`` into slices of about one share; None if no key is hot.
+
+    A share is kept between ``min_rows`` and ``max_rows``. As in Spark's range partitioning, probe
+    rows from one scan place the cuts. Unlike there, the cuts become a literal, so a row has the
+    same slice in every scan and retry. The order must have no ties.
+    """
+    spark, place = rows.sparkSession, F.col(_PLACE)
+    shares, min_rows = shares or _usual_shares(spark), min_rows or SLICE_ROWS.of(spark)
+    placed = rows.withColumn(_PLACE, F.struct(key_hash(keys).alias("key_hash"), *order))
+
+    # Probes for the smallest slices also tell the table's size, and are then thinned to suit it.
+    rate = min(1, PROBES_PER_SLICE / min_rows)
+    probes, (probe_count,) = measure(placed.select(place).where(_drawn(rate)), F.count("*"))
+    total = probe_count / rate
+    slice_rows = math.ceil(max(min_rows, total / MAX_SHARES, min(max_rows, total / shares)))
+    cuts = _cuts(probes, slice_rows) if total > slice_rows else []
+    if not cuts:
         return None
-    return HotKeys(has_key_hash(keys, [key.hash for key in hot]), hot[0].row_limit)
+    is_hot = has_key_hash(keys, {hashed for hashed, _ in cuts})
+    return Slices(_numbered(placed, is_hot, [text for _, text in cuts]), is_hot, len(cuts) + 1)
 
 
-def slice_keys(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys, name: str
-) -> tuple[DataFrame, int]:
-    """Cut each hot key along ``order`` into slices of about ``hot.row_limit`` rows.
+def _drawn(rate: float) -> Column:
+    return unit_hash(_PLACE) < rate
 
-    Returns the rows with their slice's number in the column ``name``, and how many numbers there
-    are. Numbers rise with a hot key's order, and are null for other keys.
 
-    As in Spark's range partitioning, probe rows place the cuts, about one per share of the table.
-    Unlike there, the cuts become a literal, so a row has the same slice in every scan and retry.
-    """
-    place, number = F.col(_PLACE), F.col(name)
-    placed = rows.withColumn(_PLACE, F.struct(key_hash(keys).alias("key_hash"), *order))
-    probes_per_slice = min(PROBES_PER_SLICE, hot.row_limit)
-    probes = placed.where(hot.matches & (unit_hash(place) < probes_per_slice / hot.row_limit))
+def _cuts(probes: DataFrame, slice_rows: int) -> list[tuple[int, str]]:
+    """The key's hash and the place, as JSON, after every full slice, in ascending order."""
+    place, spacing = F.col(_PLACE), min(PROBES_PER_SLICE, slice_rows)
     rank = F.row_number().over(Window.partitionBy(place["key_hash"]).orderBy(place))
-    cut_rows = probes.withColumn("rank", rank).where(F.col("rank") % probes_per_slice == 0)
-    cut_rows = cut_rows.select(place["key_hash"], "rank", F.to_json(place, _EXACT_JSON))
-    cuts = [text for _, _, text in sorted(cut_rows.collect())]
-    cut_type = ArrayType(placed.schema[_PLACE].dataType)
-
-    # A binary search with one projection per level. Unlike a lambda, that is compiled.
-    placed = placed.withColumn(name, F.when(hot.matches, 0))
+    cuts = (
+        probes.where(_drawn(spacing / slice_rows))
+        .withColumn("rank", rank)
+        .where(F.col("rank") % spacing == 0)
+        .select(place["key_hash"], "rank", F.to_json(place, _EXACT_JSON))
+    )
+    return [(hashed, text) for hashed, _, text in sorted(cuts.collect())]
+
+
+def _numbered(placed: DataFrame, is_hot: Column, cuts: list[str]) -> DataFrame:
+    """Find each row's slice by binary search. With one projection per level, that is compiled."""
+    cut_type, number = ArrayType(placed.schema[_PLACE].dataType), F.col(SLICE)
+    placed = placed.withColumn(SLICE, F.when(is_hot, 0))
     for height in reversed(range(len(cuts).bit_length())):
         level = F.lit(f"[{','.join(cuts[(1 << height) - 1 :: 2 << height])}]")
-        is_passed = F.get(F.from_json(level, cut_type, _EXACT_JSON), number) <= place
-        placed = placed.withColumn(name, 2 * number + F.when(is_passed, 1).otherwise(0))
-    return computed_once(placed.drop(_PLACE), {name: number}), len(cuts) + 1
+        is_passed = F.get(F.from_json(level, cut_type, _EXACT_JSON), number) <= F.col(_PLACE)
+        placed = placed.withColumn(SLICE, 2 * number + F.when(is_passed, 1).otherwise(0))
+    return computed_once(placed.drop(_PLACE), {SLICE: number})

@@ -37,11 +37,11 @@ def lookup_join(
     table, size = weigh(table)
     if size <= BROADCAST_BYTES.of(table.sparkSession):
         return facts.join(F.broadcast(table), keys, how)
-    hot = find_hot_keys(facts, keys)
-    if hot is None:
+    is_hot = find_hot_keys(facts, keys)
+    if is_hot is None:
         return facts.join(table.hint("merge"), keys, how)
-    hot_part = facts.where(hot.matches).join(F.broadcast(table.where(hot.matches)), keys, how)
-    return hot_part.unionByName(facts.where(~hot.matches).join(table.hint("merge"), keys, how))
+    hot_part = facts.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how)
+    return hot_part.unionByName(facts.where(~is_hot).join(table.hint("merge"), keys, how))
 
 
 def narrow_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

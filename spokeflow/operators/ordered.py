@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.numbers import or_zero
 from spokeflow.operators.columns import named
-from spokeflow.operators.hot_keys import HotKeys, find_hot_keys, slice_keys
+from spokeflow.operators.hot_keys import SLICE, Slices, slice_hot_keys
 from spokeflow.runtime.settings import SLICE_ROWS, shuffle_partitions
 
 # An order over a whole table is cut into slices from this many rows on.
 UNSLICED_TABLE_ROWS = 1_000
 
-_SLICE = "_slice"
 _SLICE_KEY = "_slice_key"
 _CARRIED = "_carried"
 
@@ -105,12 +104,13 @@ def key_total(value: Column | str) -> Measure:
     )
 
 
-def _keys_to_slice(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+def _slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices | None:
     if keys:
-        return find_hot_keys(rows, keys)
-    spark = rows.sparkSession
-    min_rows = min(UNSLICED_TABLE_ROWS, SLICE_ROWS.of(spark))
-    return find_hot_keys(rows, keys, min_rows, shares=max(2, shuffle_partitions(spark)))
+        return slice_hot_keys(rows, keys, order)
+    # A whole table gets one slice per task, so that the tasks' outputs follow each other in order.
+    tasks = max(2, shuffle_partitions(rows.sparkSession))
+    min_rows = min(UNSLICED_TABLE_ROWS, SLICE_ROWS.of(rows.sparkSession))
+    return slice_hot_keys(rows, keys, order, shares=tasks, min_rows=min_rows)
 
 
 def in_order(
@@ -118,30 +118,29 @@ def in_order(
 ) -> DataFrame:
     """Add the measures, taking each key's rows by ascending ``order``, which must have no ties.
 
-    Keys are counted first. If none is hot this is a plain window. Otherwise hot keys are cut into
-    slices that are windowed in parallel, and one summary row per slice carries values from slice to
-    slice. Either way the rows are shuffled once. Their keys are scanned up to four times, so cache
-    or materialize an input that is costly to compute.
+    If no key is hot this is a plain window. Otherwise hot keys are cut into slices that are
+    windowed in parallel, and one summary row per slice carries values from slice to slice. Either
+    way the rows are shuffled once. Their keys are scanned up to three times, so cache or
+    materialize an input in which those are costly to compute.
 
     Without keys the order runs over the whole table, and the result comes out sorted by it.
     """
-    hot = _keys_to_slice(rows, keys)
-    if hot is None:
+    slices = _slices(rows, keys, order)
+    if slices is None:
         return _windowed(rows, keys, order, measures)
 
-    sliced, slice_count = slice_keys(rows, keys, order, hot, _SLICE)
-    placed = sliced if keys else sliced.repartitionById(slice_count, _SLICE)
-    windowed = _windowed(placed, [*keys, _SLICE], order, measures)
+    placed = slices.rows if keys else slices.rows.repartitionById(slices.count, SLICE)
+    windowed = _windowed(placed, [*keys, SLICE], order, measures)
     # One row per slice: their number follows the shuffle partitions, not the data.
-    carried = F.broadcast(_carried(sliced, keys, order, measures))
+    carried = F.broadcast(_carried(slices.rows.where(slices.is_hot), keys, order, measures))
     combined = {
         name: measure.combine(F.col(name), F.col(_CARRIED)[name])
         for name, measure in measures.items()
     }
     return (
-        windowed.join(carried, F.struct(*keys, _SLICE) == F.col(_SLICE_KEY), "left")
+        windowed.join(carried, F.struct(*keys, SLICE) == F.col(_SLICE_KEY), "left")
         .withColumns(combined)
-        .drop(_SLICE, _SLICE_KEY, _CARRIED)
+        .drop(SLICE, _SLICE_KEY, _CARRIED)
     )
 
 
@@ -156,15 +155,11 @@ def _carried(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:
     summaries = {name: measure.summary(F.struct(*order)) for name, measure in measures.items()}
-    window = Window.partitionBy(*keys).orderBy(_SLICE)
+    window = Window.partitionBy(*keys).orderBy(SLICE)
     carried = {name: measure.across(F.col(name), window) for name, measure in measures.items()}
-    return (
-        sliced.where(F.col(_SLICE).isNotNull())
-        .groupBy(*keys, _SLICE)
-        .agg(*named(summaries))
-        .select(
-            F.struct(*keys, _SLICE).alias(_SLICE_KEY), F.struct(*named(carried)).alias(_CARRIED)
-        )
+    slices = sliced.groupBy(*keys, SLICE).agg(*named(summaries))
+    return slices.select(
+        F.struct(*keys, SLICE).alias(_SLICE_KEY), F.struct(*named(carried)).alias(_CARRIED)
     )
 
 

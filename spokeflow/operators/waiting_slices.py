@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from spokeflow.operators.hot_keys import find_hot_keys, slice_keys, usual_shares
+from spokeflow.operators.hot_keys import SLICE, slice_hot_keys
 from spokeflow.operators.ordered import top_per_key
 from spokeflow.runtime.settings import SLICE_ROWS
 from spokeflow.runtime.workspace import materialize, measure
@@ -44,7 +44,7 @@ MAX_SLICE_ROWS = 1_000_000
 OUTER_CASES = 3
 NEARBY_CASES = 500
 
-_SLICE = ["key", "slice"]
+_GROUP = ["key", SLICE]
 _EARLIEST, _LATEST = -(1 << 63), (1 << 63) - 1
 _NOBODY, _SAME_HOLDER = -1, -2
 
@@ -63,7 +63,7 @@ _CASE = pa.schema(
 )
 _HANDOVER = pa.schema(
     {
-        "slice": pa.int32(),
+        SLICE: pa.int32(),
         "holder_seq": pa.int64(),
         "unmet_deadline": pa.int64(),
         "continues": pa.bool_(),
@@ -73,7 +73,6 @@ _HANDOVER = pa.schema(
 
 def meet_in_slices(rows: DataFrame, keys: Sequence[str], patience: int) -> DataFrame:
     """Add ``holder`` and ``is_last`` to rows that have the keys and the struct ``own``."""
-    spark = rows.sparkSession
     rows = rows.select(
         F.struct(*keys).alias("key"),
         "own",
@@ -83,19 +82,18 @@ def meet_in_slices(rows: DataFrame, keys: Sequence[str], patience: int) -> DataF
         F.lit(False).alias("inherited"),
     )
     rows, (count,) = measure(rows, F.count("*"))
-    shares = max(usual_shares(spark), count // MAX_SLICE_ROWS)
-    hot = find_hot_keys(rows, ["key"], shares=shares) if count > SLICE_ROWS.of(spark) else None
-    if hot is None:
-        steps = _sweep_slices(rows.withColumn("slice", F.lit(0)), patience)
+    may_be_hot = count > SLICE_ROWS.of(rows.sparkSession)
+    slices = slice_hot_keys(rows, ["key"], ["seq"], max_rows=MAX_SLICE_ROWS) if may_be_hot else None
+    if slices is None:
+        steps = _sweep_slices(rows.withColumn(SLICE, F.lit(0)), patience)
     else:
-        sliced, _ = slice_keys(rows, ["key"], ["seq"], hot, "slice")
-        # One row per slice: their number follows the shuffle partitions, not the data.
-        handovers = F.broadcast(_handovers(sliced.where(hot.matches), patience))
-        heirs = handovers.select(*_SLICE, F.col("holder_seq").alias("seq"))
+        # One row per slice: their number is bounded, whatever the size of the data.
+        handovers = F.broadcast(_handovers(slices.rows.where(slices.is_hot), patience))
+        heirs = handovers.select(*_GROUP, F.col("holder_seq").alias("seq"))
         inherited = rows.join(heirs, ["key", "seq"]).withColumn("inherited", F.lit(True))
         steps = (
-            _sweep_slices(sliced.unionByName(inherited), patience)
-            .join(handovers, _SLICE, "left")
+            _sweep_slices(slices.rows.unionByName(inherited), patience)
+            .join(handovers, _GROUP, "left")
             .withColumn("is_last", F.col("is_last") & ~F.col("continues").eqNullSafe(True))
         )
     return steps.select("key.*", "own", "holder", "is_last")
@@ -108,9 +106,9 @@ def _extended(rows: DataFrame, columns: Sequence[str], more: pa.Schema) -> Struc
 def _handovers(sliced: DataFrame, patience: int) -> DataFrame:
     """For every slice, the ``holder_seq`` that it inherits and whether its key ``continues``."""
     cases = materialize(
-        sliced.select(*_SLICE, "seq", "side", "time")
-        .groupBy(*_SLICE)
-        .applyInArrow(lambda rows: _slice_cases(rows, patience), _extended(sliced, _SLICE, _CASE))
+        sliced.select(*_GROUP, "seq", "side", "time")
+        .groupBy(*_GROUP)
+        .applyInArrow(lambda rows: _slice_cases(rows, patience), _extended(sliced, _GROUP, _CASE))
     )
     shown = cases.where("is_outer")
     while True:
@@ -120,19 +118,19 @@ def _handovers(sliced: DataFrame, patience: int) -> DataFrame:
         handovers, (estimates,) = measure(handovers, F.count("unmet_deadline"))
         if not estimates:
             return handovers
-        unmet = handovers.select(*_SLICE, "unmet_deadline").dropna(subset="unmet_deadline")
-        ahead = cases.join(F.broadcast(unmet), _SLICE).where("latest >= unmet_deadline")
-        nearby = top_per_key(ahead, [*_SLICE, "side"], [F.asc("latest")], NEARBY_CASES, "rank")
+        unmet = handovers.select(*_GROUP, "unmet_deadline").dropna(subset="unmet_deadline")
+        ahead = cases.join(F.broadcast(unmet), _GROUP).where("latest >= unmet_deadline")
+        nearby = top_per_key(ahead, [*_GROUP, "side"], [F.asc("latest")], NEARBY_CASES, "rank")
         shown = materialize(shown.unionByName(nearby.select(*cases.columns)))
 
 
 def _sweep_slices(sliced: DataFrame, patience: int) -> DataFrame:
-    schema = StructType([*sliced.select(*_SLICE, "own").schema])
+    schema = StructType([*sliced.select(*_GROUP, "own").schema])
     schema.add("holder", schema["own"].dataType).add("is_last", "boolean")
-    queue = Window.partitionBy(*_SLICE).orderBy("seq")
+    queue = Window.partitionBy(*_GROUP).orderBy("seq")
     ends = {"is_first": F.lag("seq"), "is_last": F.lead("seq")}
     queued = sliced.withColumns({name: seq.over(queue).isNull() for name, seq in ends.items()})
-    queued = queued.sortWithinPartitions(*_SLICE, "seq")
+    queued = queued.sortWithinPartitions(*_GROUP, "seq")
     return queued.mapInArrow(lambda batches: _sweep(batches, patience), schema)
 
 
@@ -159,7 +157,7 @@ def _sweep(batches: Iterator[pa.RecordBatch], patience: int) -> Iterator[pa.Reco
             elif side != held_side:
                 holder, deadline = None, _EARLIEST
         found = candidates.take(pa.array([*holders, holder], pa.int64()))
-        steps = rows.select([*_SLICE, "own"]).append_column("holder", found[:-1])
+        steps = rows.select([*_GROUP, "own"]).append_column("holder", found[:-1])
         yield steps.append_column("is_last", rows["is_last"]).filter(pc.invert(rows["inherited"]))
         held = found[-1:]
 
@@ -195,7 +193,7 @@ def _slice_cases(rows: pa.Table, patience: int) -> pa.Table:
     rows = rows.sort_by("seq")
     final = np.array(_final_holders(*_lists(rows, "time", "side"), patience))
     cases = [_cases_of_side(rows, final, side, patience) for side in (False, True)]
-    return _labelled(pa.concat_tables(cases), rows, _SLICE)
+    return _labelled(pa.concat_tables(cases), rows, _GROUP)
 
 
 def _cases_of_side(rows: pa.Table, final: np.ndarray, side: bool, patience: int) -> pa.Table:
@@ -229,9 +227,9 @@ def _follow_cases(known: pa.Table, patience: int) -> pa.Table:
     """Step 2: pass one key's holder from slice to slice."""
     handovers = []
     seq, side, deadline = None, False, _EARLIEST
-    by_slice = known.drop_columns("key").sort_by("slice").to_pylist()
-    for number, cases in groupby(by_slice, itemgetter("slice")):
-        handovers.append({"slice": number, "holder_seq": seq, "continues": True})
+    by_slice = known.drop_columns("key").sort_by(SLICE).to_pylist()
+    for number, cases in groupby(by_slice, itemgetter(SLICE)):
+        handovers.append({SLICE: number, "holder_seq": seq, "continues": True})
         for case in cases:
             if case["side"] == side and case["earliest"] <= deadline <= case["latest"]:
                 if not case["stays"]:

@@ -21,7 +21,6 @@ from spokeflow.functions.text import non_empty
 from spokeflow.functions.times import hour_start, seconds_between, utc_date
 from spokeflow.operators.columns import computed_once
 from spokeflow.operators.ordered import earlier_max, in_order, previous
-from spokeflow.runtime.workspace import materialize
 from spokeflow.sources.tables import read_table
 
 
@@ -85,9 +84,8 @@ def partition_health(log: DataFrame) -> DataFrame:
 
 def lateness(events: DataFrame) -> DataFrame:
     """Per station: events out of order, late or early, and whether the last is the newest."""
-    timed = timed_events(events).select("station_id", "seq", "arrived_at", "event_instant")
     instant = F.col("event_instant")
-    ordered = in_order(materialize(timed), ["station_id"], ["seq"], before=previous(instant))
+    ordered = in_order(timed_events(events), ["station_id"], ["seq"], before=previous(instant))
     return ordered.groupBy("station_id").agg(
         F.count("*").alias("event_count"),
         F.count_if(instant < F.col("before")).alias("out_of_order"),

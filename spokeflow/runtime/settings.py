@@ -16,7 +16,7 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A key with at most this many rows is never split over several tasks.
+# About the fewest rows from which a key is split over several tasks.
 SLICE_ROWS = Limit("spark.spokeflow.sliceRows", 20_000)
 
 # About the most rows of one key that may be gathered into an array.

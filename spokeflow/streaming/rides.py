@@ -100,8 +100,8 @@ def add_interval_pairs(commit: Commit, rows: DataFrame) -> None:
     )
     with cached(distinct):
         commit.append(HALVES, distinct.where("is_new").drop("is_new"))
-        crowded = find_hot_keys(distinct, ["ride_id"], FOLD_ROWS.of(rows.sparkSession))
-        period = F.when(crowded.matches, CROWDED_JOIN_PERIOD).otherwise(DAY) if crowded else DAY
+        is_hot = find_hot_keys(distinct, ["ride_id"], FOLD_ROWS.of(rows.sparkSession))
+        period = DAY if is_hot is None else F.when(is_hot, CROWDED_JOIN_PERIOD).otherwise(DAY)
         starts, ends = distinct.where("NOT is_end"), distinct.where("is_end")
         new_starts = _interval_pairs(starts.where("is_new"), ends, period)
         new_ends = _interval_pairs(starts.where("NOT is_new"), ends.where("is_new"), period)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.operators import ordered
 from spokeflow.operators.frequent import frequent_keys
-from spokeflow.operators.hot_keys import find_hot_keys, slice_keys
+from spokeflow.operators.hot_keys import SLICE, find_hot_keys, slice_hot_keys
 from spokeflow.operators.joins import lookup_join, narrow_to
 from spokeflow.operators.quantiles import exact_percentiles
 from spokeflow.runtime.session import configured
@@ -57,16 +57,21 @@ def test_measures_equal_plain_window_functions(rows, either_limits, keys):
     assert_rows(found, rows_of(expected))
 
 
-def test_hot_keys_are_cut_evenly_even_along_microseconds(rows, tiny_limits):
-    hot = find_hot_keys(rows, ["key"])
-    sliced, count = slice_keys(rows, ["key"], ["at"], hot, "slice")
-    sizes = rows_of(sliced.groupBy("key", "slice").count())
+def test_hot_keys_are_found(rows, tiny_limits):
+    hot = rows.where(find_hot_keys(rows, ["key"]))
+    assert_rows(hot.select("key").distinct(), [("hot",), (None,)])
+
+
+def test_hot_keys_are_cut_evenly_even_along_microseconds(rows, values):
+    slices = slice_hot_keys(rows, ["key"], ["at"], shares=20, min_rows=100)
+    sizes = rows_of(slices.rows.groupBy("key", SLICE).count())
     assert {key for key, number, _ in sizes if number is not None} == {"hot", None}
-    assert all(size <= 2 * hot.row_limit and (number or 0) < count for _, number, size in sizes)
+    assert max(size for _, _, size in sizes) <= 2 * len(values) / 20
+    assert max(number or 0 for _, number, _ in sizes) < slices.count
 
 
 def test_small_tables_have_no_hot_keys(rows):
-    assert find_hot_keys(rows, ["key"]) is None
+    assert find_hot_keys(rows, ["key"]) is None and slice_hot_keys(rows, ["key"], ["at"]) is None
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
