@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spokeflow.catalog import all_queries
 from spokeflow.core.trip_records import accepted_records, check_lines
 from spokeflow.jobs import backfill, clean_trips, decode_log, publish, summaries, view_store
+from spokeflow.jobs.progress import Progress
 from spokeflow.plans import lookups
 from spokeflow.runtime.session import build_session
 from spokeflow.sources import kafka
@@ -52,7 +53,7 @@ STREAM_JOBS = {
 
 
 class CommandFailed(Exception):
-    """A command ran, but found nothing or found a fault."""
+    """A command has no answer, or has found a fault."""
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -102,6 +103,8 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _lookup(spark: SparkSession, args: Namespace) -> None:
     """Answer one request from the stored views, as JSON."""
+    if args.station is None and args.endpoint != lookups.BUSIEST:
+        raise CommandFailed(f"{args.endpoint} needs a station id")
     stored = Store(spark, args.views).read(view_store.VIEWS)
     answer = lookups.look_up(stored, args.endpoint, args.station).first()
     if answer is None:
@@ -127,7 +130,10 @@ def _status(spark: SparkSession, args: Namespace) -> None:
     head = Store(spark, args.store).head()
     if not head.number:
         raise CommandFailed(f"{args.store} holds no commit")
-    print(json.dumps({"commit": head.number, "tables": sorted(head.tables), **head.notes}))
+    progress = Progress.of(head)
+    status = {"commit": head.number, "tables": sorted(head.tables), **head.notes}
+    status["progress"] = {"last_seq": progress.last_seq, "last_arrival": progress.last_arrival()}
+    print(json.dumps(status, default=str))
 
 
 def _read(spark: SparkSession, args: Namespace) -> None:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from spokeflow.core.decoding import check_records, decode_log, faulty_records
 from spokeflow.core.events import EVENT_FIELDS, readable_instant, valid_events
-from spokeflow.jobs.reporting import note_left_out
+from spokeflow.jobs.progress import advance
+from spokeflow.jobs.reporting import note_rows
 from spokeflow.runtime.workspace import new_location
 from spokeflow.sources.store import Commit, Store, save_table
 from spokeflow.sources.tables import read_table
@@ -22,13 +23,14 @@ def add_events(commit: Commit, log: DataFrame) -> None:
     instant = readable_instant().alias("event_instant")
     events = valid_events(decoded).select("seq", "arrived_at", *EVENT_FIELDS.values(), instant)
     commit.append(RIDE_EVENTS, events)
-    note_left_out(commit, DROPPED, seen.get[DROPPED])
+    note_rows(commit, DROPPED, seen.get[DROPPED])
 
 
 def write_events(log: DataFrame, location: str) -> Store:
     """Replace the store's ``ride_events`` by those of the whole log."""
     store = Store(log.sparkSession, location)
     with store.commit(afresh=True) as commit:
+        advance(commit, log)
         add_events(commit, log)
     return store
 

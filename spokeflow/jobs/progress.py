@@ -1,12 +1,13 @@
 """How far a store has taken in a log, kept in the notes of the commit that holds the results."""
 
 from dataclasses import asdict, dataclass
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.times import micros
+from spokeflow.jobs.reporting import note_rows
 from spokeflow.sources.store import Commit, Snapshot
 
 # By how much the log's clock is expected to step back at most.
@@ -31,6 +32,12 @@ class Progress:
     def of(cls, version: Snapshot | Commit) -> "Progress":
         return cls(**version.notes.get("progress", {}))
 
+    def last_arrival(self) -> datetime | None:
+        """The clock as a time, which shows how far a job is behind; None if it has seen none."""
+        if self.clock == _LONG_AGO:
+            return None
+        return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=self.clock)
+
     def unseen(self, log: DataFrame) -> DataFrame:
         """The records after the last one taken in."""
         return log if self.last_seq is None else log.where(F.col("seq") > self.last_seq)
@@ -43,20 +50,28 @@ class Progress:
 def advance(
     commit: Commit, stretch: DataFrame, clock_slack: timedelta = DEFAULT_CLOCK_SLACK
 ) -> Progress:
-    """Note in the commit that it takes in these records, valid or not."""
+    """Note in the commit that it takes in these records, valid or not.
+
+    Records that break the log's order, or whose clock steps back by more than the slack, are taken
+    in too. They may miss state that is already released, so they are counted and warned of.
+    """
     before = Progress.of(commit)
-    arrival = F.unix_micros("arrived_at") if "arrived_at" in stretch.columns else F.lit(_LONG_AGO)
-    last_seq, clock = stretch.agg(
+    arrival = F.unix_micros("arrived_at") if "arrived_at" in stretch.columns else F.lit(None)
+    last_seq, clock, out_of_order, behind = stretch.agg(
         F.greatest(F.max("seq"), F.lit(before.last_seq)),
         F.greatest(F.max(arrival), F.lit(before.clock)),
+        F.count_if(F.col("seq") <= before.last_seq),
+        F.count_if(arrival < before.horizon),
     ).first()
+    note_rows(commit, "out_of_order", out_of_order)
+    note_rows(commit, "behind_the_clock", behind)
     progress = Progress(last_seq, clock, max(before.horizon, clock - micros(clock_slack)))
     commit.notes["progress"] = asdict(progress)
     return progress
 
 
 def read_recent(commit: Commit, name: str, like: DataFrame, span: int) -> DataFrame:
-    """At least those rows of an appended table that arrived within ``span`` before the horizon.
+    """The rows of an appended table that arrived at most ``span`` before the horizon.
 
     Older commits are not even listed, so the cost does not grow with the table's history.
     """
@@ -66,4 +81,5 @@ def read_recent(commit: Commit, name: str, like: DataFrame, span: int) -> DataFr
     while since < base.number and Progress.of(base.store.snapshot(since)).clock < oldest:
         since += 1
     commit.notes[note] = since
-    return base.read_or_empty(name, like, since=since)
+    rows = base.read_or_empty(name, like, since=since)
+    return rows.where(F.col("arrived_at") >= F.timestamp_micros(F.lit(oldest)))

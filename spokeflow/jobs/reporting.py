@@ -1,4 +1,4 @@
-"""Keeping and counting the rows that a job leaves out."""
+"""Keeping and counting the rows that a job leaves out or finds suspect."""
 
 import logging
 
@@ -10,7 +10,7 @@ from spokeflow.sources.store import Commit
 logger = logging.getLogger(__name__)
 
 
-def note_left_out(commit: Commit, name: str, count: int) -> None:
+def note_rows(commit: Commit, name: str, count: int) -> None:
     """Add to the running count of this name in the commit's notes, and warn if there are any."""
     commit.notes[name] = commit.notes.get(name, 0) + count
     if count:
@@ -26,4 +26,4 @@ def append_counted(commit: Commit, name: str, rows: DataFrame) -> int:
 
 def keep_left_out(commit: Commit, name: str, rows: DataFrame) -> None:
     """Append the rows to a table of this name and count them under the same name."""
-    note_left_out(commit, name, append_counted(commit, name, rows))
+    note_rows(commit, name, append_counted(commit, name, rows))

@@ -44,7 +44,7 @@ def plan_transport(sites: DataFrame, moves_per_tile: int = MOVES_PER_TILE) -> Da
             tiles, length_before = math.ceil(count / moves_per_tile), length
             for spread in _spreads(tiles):
                 deal += 1
-                shorter = _shorten(moves, moves_per_tile, spread, deal)
+                shorter = _solve_tiles(_dealt(moves, moves_per_tile, spread, deal), tiles)
                 moves, (count, length) = measure(shorter, *totals, keep=keep)
             if tiles == 1 or length >= length_before * (1 - MIN_SAVING):
                 break
@@ -114,18 +114,23 @@ def _first_plan(sites: DataFrame) -> DataFrame:
     return moves.where("amount > 0")
 
 
-def _shorten(moves: DataFrame, moves_per_tile: int, spread: int, deal: int) -> DataFrame:
+def _dealt(moves: DataFrame, moves_per_tile: int, spread: int, deal: int) -> DataFrame:
+    """Give each move a ``tile``, going along the curve and dealing to ``spread`` tiles in turn."""
     ends = ["giver.position", "taker.position"]
     anchor = F.coalesce(*(ends if deal % 2 else reversed(ends)))
     located = moves.withColumn("curve", _curve(anchor, deal))
     numbered = in_order(located, [], ["curve", "giver", "taker"], number=running_count())
     index = F.col("number") - 1
     tile = truncating_div(index, moves_per_tile * spread) * spread + index % spread
+    return numbered.select(*moves.columns, tile.cast("int").alias("tile"))
+
+
+def _solve_tiles(dealt: DataFrame, tasks: int) -> DataFrame:
+    # Tiles are few rows but much work, so Spark must not merge them into few tasks.
     return (
-        numbered.select(*moves.columns, tile.alias("tile"))
-        .repartition(moves.sparkSession.sparkContext.defaultParallelism, "tile")
+        dealt.repartitionById(tasks, "tile")
         .groupBy("tile")
-        .applyInArrow(_solve_tile, moves.schema)
+        .applyInArrow(_solve_tile, dealt.drop("tile").schema)
         .groupBy("giver", "taker")
         .agg(F.sum("amount").alias("amount"))
     )

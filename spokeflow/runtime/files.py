@@ -1,5 +1,7 @@
 """Small operations on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -61,7 +63,21 @@ class Files:
         ):
             raise FileExistsError(f"could not publish {target}: is another job writing there?")
 
-    def remove_own(self, location: str) -> None:
-        """Remove a folder that the caller itself made in this run."""
-        system, path = self._open(location)
+
+class OwnFolder:
+    """A folder that this run makes under a fresh name. Nothing else is ever removed."""
+
+    def __init__(self, files: Files, parent: str):
+        self._files = files
+        self.location = f"{parent}/{uuid.uuid4().hex}"
+        files.make_folder(self.location)
+
+    def publish_as(self, target: str) -> None:
+        """Give the finished folder its final name, which must still be free."""
+        self._files.publish_folder(self.location, target)
+        self.location = target
+
+    def remove(self, part: str = "") -> None:
+        """Remove the folder, or one folder in it."""
+        system, path = self._files._open(f"{self.location}/{part}")
         system.delete(path, True)

@@ -11,6 +11,8 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Observed counts reach a job through this queue, so a busy cluster must not overflow it.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # Together these let each micro-batch reuse the code that was compiled for the one before.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -23,6 +25,11 @@ def build_session(name: str = "spokeflow", conf: Mapping[str, str] | None = None
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def configured(spark: SparkSession, conf: Mapping[str, object]) -> Iterator[None]:
     """Apply settings inside the block, then put back what was there before."""

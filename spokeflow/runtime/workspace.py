@@ -7,8 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from spokeflow.runtime.files import Files
-from spokeflow.runtime.session import configured
+from spokeflow.runtime.files import Files, OwnFolder
+from spokeflow.runtime.session import configured, is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -21,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that executors share")
         folder = tempfile.mkdtemp(prefix="spokeflow-")
     if context.getCheckpointDir() is None:
@@ -37,12 +37,11 @@ def new_location(spark: SparkSession, purpose: str) -> str:
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A new folder in the shared one that is removed after the block."""
-    files, folder = Files(spark), new_location(spark, "scratch")
-    files.make_folder(folder)
+    folder = OwnFolder(Files(spark), shared_folder(spark))
     try:
-        yield folder
+        yield folder.location
     finally:
-        files.remove_own(folder)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

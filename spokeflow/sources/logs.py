@@ -1,7 +1,7 @@
 """Logs and other input tables at any location, read whole or as a stream from their start."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,16 +46,16 @@ def stream_log(spark: SparkSession, location: str, table: str = EVENT_LOG) -> Da
     return reader.parquet(location).where(~is_other_table)
 
 
-def stretch_cuts(log: DataFrame, row_count: int) -> list[int]:
-    """The ``seq`` values that cut a log into even stretches, sized for the cores at hand."""
+def stretch_cuts(log: DataFrame, row_count: int, given: Sequence[int] = ()) -> list[int]:
+    """The given ``seq`` values, and those that cut a log into stretches sized for the cores."""
     spark = log.sparkSession
     stretch_rows = REPLAY_ROWS_PER_CORE.of(spark) * spark.sparkContext.defaultParallelism
-    count = max(REPLAY_MIN_STRETCHES.of(spark), math.ceil(row_count / stretch_rows))
-    if count <= 1:
-        return []
-    shares = [number / count for number in range(1, count)]
-    cuts = log.agg(F.percentile_approx("seq", shares, max(1000, 20 * count))).first()[0]
-    return sorted(set(cuts or []))
+    count = max(REPLAY_MIN_STRETCHES.of(spark) - len(given), math.ceil(row_count / stretch_rows))
+    cuts = set(given)
+    if count > 1 and row_count:
+        shares = [number / count for number in range(1, count)]
+        cuts.update(log.agg(F.percentile_approx("seq", shares, max(1000, 20 * count))).first()[0])
+    return sorted(cuts)
 
 
 def stretches(log: DataFrame) -> Iterator[DataFrame]:

@@ -13,8 +13,7 @@ writer at a time. Readers are never blocked and never see half a commit.
 """
 
 import json
-import uuid
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokeflow.operators.joins import narrow_to
-from spokeflow.runtime.files import Files
+from spokeflow.runtime.files import Files, OwnFolder
 
 # An upserted table is rewritten as a whole once its rows are spread over this many commits.
 MAX_LAYERS = 16
@@ -122,8 +121,8 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = Files(spark)
-        self._own_commits: deque[Snapshot] = deque(maxlen=KEPT_COMMITS)
-        self._own_folders: dict[str, deque[int]] = {}
+        self._own_commits: deque[Commit] = deque(maxlen=KEPT_COMMITS)
+        self._own_folders: dict[str, deque[tuple[int, OwnFolder]]] = defaultdict(deque)
 
     def table_folder(self, commit: int | str, name: str) -> str:
         """Where a commit keeps its rows of a table. Commit ``*`` gives a pattern for all."""
@@ -160,25 +159,30 @@ class Store:
 
         A commit made ``afresh`` takes over no tables and no notes from those before it.
         """
-        head, staging = self.head(), f"{self.root}/_staging/{uuid.uuid4().hex}"
-        commit = Commit(Snapshot(self, head.number, {}, {}) if afresh else head, staging)
-        yield commit
+        head, folder = self.head(), OwnFolder(self._files, f"{self.root}/_staging")
+        commit = Commit(Snapshot(self, head.number, {}, {}) if afresh else head, folder.location)
+        try:
+            yield commit
+        except Exception:
+            folder.remove()
+            raise
         for name in commit.tables:
-            self._files.make_folder(f"{staging}/table={name}")
+            self._files.make_folder(f"{folder.location}/table={name}")
         record = json.dumps({"tables": commit.tables, "notes": commit.notes})
-        self._files.write_text(f"{staging}/_commit.json", record)
-        self._files.publish_folder(staging, f"{self.root}/commit={commit.number}")
-        self._retire_own_folders(Snapshot(self, commit.number, commit.tables, commit.notes))
+        self._files.write_text(f"{folder.location}/_commit.json", record)
+        folder.publish_as(f"{self.root}/commit={commit.number}")
+        self._retire_own_folders(commit, folder)
 
-    def _retire_own_folders(self, latest: Snapshot) -> None:
+    def _retire_own_folders(self, latest: Commit, folder: OwnFolder) -> None:
         """Remove table folders that this object wrote and that no kept commit reads any more."""
         self._own_commits.append(latest)
         for name in latest.tables:
-            self._own_folders.setdefault(name, deque()).append(latest.number)
+            self._own_folders[name].append((latest.number, folder))
         for name, table in self._own_commits[0].tables.items():
             written = self._own_folders[name]
-            while written[0] < table["first"]:
-                self._files.remove_own(self.table_folder(written.popleft(), name))
+            while written[0][0] < table["first"]:
+                _, superseded = written.popleft()
+                superseded.remove(f"table={name}")
 
 
 def save_table(rows: DataFrame, location: str, name: str) -> DataFrame:

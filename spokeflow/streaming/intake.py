@@ -18,7 +18,13 @@ from spokeflow.sources.store import Commit
 from spokeflow.sources.tables import SCHEMAS, read_table
 from spokeflow.sources.trip_files import number_lines
 from spokeflow.streaming.replay import replay
-from spokeflow.streaming.runner import StreamOptions, start_job, start_log_job, start_query
+from spokeflow.streaming.runner import (
+    StreamOptions,
+    start_idempotent_job,
+    start_job,
+    start_log_job,
+    start_query,
+)
 
 
 def _publish_files(commit: Commit, text: DataFrame, log_partitions: int) -> None:
@@ -35,7 +41,8 @@ def start_file_intake(
 
     Its events go to ``event_log``, its faulty records to ``rejected`` and its account to ``files``.
     """
-    return start_job(text, output, options, partial(_publish_files, log_partitions=log_partitions))
+    step = partial(_publish_files, log_partitions=log_partitions)
+    return start_idempotent_job(text, output, options, step)
 
 
 def add_messages(commit: Commit, messages: DataFrame) -> None:

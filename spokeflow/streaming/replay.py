@@ -36,7 +36,7 @@ def replay_stretches(
     """
     spark = log.sparkSession
     files, row_count = Files(spark), log.count()
-    cuts = sorted({*stretch_cuts(log, row_count), *stop_before})
+    cuts = stretch_cuts(log, row_count, stop_before)
     rows_per_task = row_count // ((len(cuts) + 1) * spark.sparkContext.defaultParallelism) + 1
     passed = F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut <= F.col("seq"))
     numbered = log.withColumn("stretch", F.size(passed))

@@ -88,7 +88,7 @@ def add_interval_pairs(commit: Commit, rows: DataFrame) -> None:
     keep_left_out(commit, SET_ASIDE, halves.where(~is_punctual()))
 
     identity = ["ride_id", "is_end", "station_id", "event_instant"]
-    arriving = halves.where(is_punctual()).select(*identity, "seq")
+    arriving = halves.where(is_punctual()).select(*identity, "seq", "arrived_at")
     # A start that ran ahead and an end that is late arrive this much further apart than they lie.
     remembered = read_recent(commit, HALVES, arriving, MAX_RIDE + 2 * ALLOWED_DELAY)
     distinct = (
@@ -96,7 +96,7 @@ def add_interval_pairs(commit: Commit, rows: DataFrame) -> None:
         .withColumn("is_new", F.lit(False))
         .unionByName(arriving.withColumn("is_new", F.lit(True)))
         .groupBy(*identity)
-        .agg(F.min("seq").alias("seq"), F.min("is_new").alias("is_new"))
+        .agg(*(F.min(name).alias(name) for name in ("seq", "arrived_at", "is_new")))
     )
     with cached(distinct):
         commit.append(HALVES, distinct.where("is_new").drop("is_new"))

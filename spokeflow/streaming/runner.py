@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spokeflow.jobs.progress import DEFAULT_CLOCK_SLACK, Progress, advance
-from spokeflow.runtime.session import configured
+from spokeflow.runtime.session import configured, is_local
+from spokeflow.runtime.settings import shuffle_partitions
 from spokeflow.sources.store import Commit, Store
 
 logger = logging.getLogger(__name__)
@@ -55,11 +56,14 @@ def start_query(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=options.interval)
-    # A checkpoint fixes the number of state partitions for good, so it should fit the cluster.
-    defaults = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-    # A run that is about to stop leaves it to the next one to clear out closed windows.
-    defaults["spark.sql.streaming.noDataMicroBatches.enabled"] = options.interval is not None
-    defaults |= STATE_DEFAULTS
+    # A checkpoint fixes the number of state partitions for good, and a cluster may still grow.
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(cores, shuffle_partitions(spark))
+    defaults = STATE_DEFAULTS | {
+        "spark.sql.shuffle.partitions": partitions,
+        # A run that is about to stop leaves it to the next one to clear out closed windows.
+        "spark.sql.streaming.noDataMicroBatches.enabled": options.interval is not None,
+    }
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     with configured(spark, unset):
         return writer.option("checkpointLocation", options.checkpoint).start()
@@ -119,6 +123,19 @@ def start_job(
     return _start(stream, output, options, checked_step, output_mode)
 
 
+def start_idempotent_job(
+    stream: DataFrame, output: str, options: StreamOptions, step: Step
+) -> StreamingQuery:
+    """Run a step that itself skips what the store already has, so the store may be ahead."""
+
+    def checked_step(commit: Commit, batch: DataFrame) -> None:
+        if commit.notes["stream"]["batch"] > 0 and not commit.base.notes:
+            raise _mismatch(commit, options)
+        step(commit, batch)
+
+    return _start(stream, output, options, checked_step, "append")
+
+
 def start_log_job(
     log: DataFrame, output: str, options: StreamOptions, step: Step
 ) -> StreamingQuery:
@@ -131,11 +148,9 @@ def start_log_job(
 
     def log_step(commit: Commit, batch: DataFrame) -> None:
         if not _follows_on(commit):
-            if commit.notes["stream"]["batch"] > 0 and "progress" not in commit.notes:
-                raise _mismatch(commit, options)
             commit.notes["resumed_after"] = Progress.of(commit).last_seq
         stretch = Progress(commit.notes["resumed_after"]).unseen(batch)
         advance(commit, stretch, options.clock_slack)
         step(commit, stretch)
 
-    return _start(log, output, options, log_step, "append")
+    return start_idempotent_job(log, output, options, log_step)

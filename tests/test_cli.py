@@ -32,8 +32,8 @@ def test_files_become_a_log_then_views_then_answers(spark, folder, run):
     run("publish @inbox @log")
     run("stream views @log @views --checkpoint @views-checkpoint --once")
     drop_file(folder, "june.csv", trip("A", "Ø", 60, 6))
-    for _ in range(2):
-        run("watch @inbox @log --checkpoint @watch-checkpoint --once")
+    for checkpoint in ("first", "first", "fresh"):
+        run(f"watch @inbox @log --checkpoint @{checkpoint}-checkpoint --once")
     run("audit @log @views")
     run("stream views @log @views --checkpoint @views-checkpoint --once")
 

@@ -1,4 +1,4 @@
-"""Decoding and encoding raw records. Damaged payloads are made up for the tests."""
+"""Decoding and encoding raw records."""
 
 import json
 
@@ -17,6 +17,7 @@ def with_field(name: str, value: str) -> str:
 
 
 def test_each_payload_gets_its_first_fault(spark):
+    # These damaged payloads are made up for the test.
     not_json = [None, "", "x", GOOD[:-1], GOOD * 2, f"{GOOD} x", f"{GOOD},", f"{GOOD},1]"]
     not_json += [GOOD.replace('"', "'"), GOOD.replace("}", ",}"), f"\u00a0{GOOD}"]
     not_json += [with_field("x", value) for value in ("NaN", "01", '"\\q"', '"\t"', '"\\u12"')]

@@ -1,11 +1,12 @@
 """Commits are all or nothing, and jobs only remove what they wrote themselves."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
-from spokeflow.runtime import workspace
-from spokeflow.runtime.session import configured
+from spokeflow.runtime.files import Files
+from spokeflow.runtime.workspace import SHARED_FOLDER_SETTING, scratch_folder, shared_folder
 from spokeflow.sources import store as stores
 from spokeflow.sources.store import MissingTable, Store
 from tests.compare import assert_rows
@@ -27,6 +28,7 @@ def test_a_failed_commit_changes_neither_tables_nor_notes(spark, folder):
         raise ZeroDivisionError
     assert_rows(store.read("log"), [("a", 1)])
     assert store.head().notes == {"position": 1}
+    assert not any(Path(folder, "_staging").iterdir())
     with pytest.raises(MissingTable):
         store.read("other")
 
@@ -62,11 +64,15 @@ def test_tables_that_a_commit_leaves_alone_stay_readable(spark, folder):
     assert_rows(store.read("first").union(store.read("second")), [("a", 1), ("a", 3)])
 
 
-def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, folder):
-    setting = {
-        "spark.sql.legacy.setCommandRejectsSparkCoreConfs": False,
-        workspace.SHARED_FOLDER_SETTING: folder,
-    }
-    with configured(spark, setting), workspace.scratch_folder(spark) as scratch:
-        assert [Path(scratch)] == list(Path(folder).iterdir())
-    assert not any(Path(folder).iterdir())
+def test_scratch_folders_lie_in_the_shared_folder_and_are_removed(spark):
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    files = Files(spark)
+    with scratch_folder(spark) as scratch:
+        assert scratch.startswith(shared) and files.exists(scratch)
+    assert files.exists(shared) and not files.exists(scratch)
+
+
+def test_a_cluster_must_name_a_shared_folder():
+    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=cluster))

@@ -120,6 +120,17 @@ def test_a_checkpoint_whose_output_is_gone_is_refused(spark, folder):
         job.deliver(event("r", END, "A", 1))
 
 
+def test_records_that_break_the_order_or_the_clock_are_counted(spark, folder):
+    job = LiveJob(spark, folder, intake.start_decoding, "event_log")
+    job.length = 10
+    job.deliver(record(event("r", START, "A", 60)))
+    job.length = 0
+    job.deliver(record(event("r", END, "A", 59)), record(event("r", END, "A", 60)))
+    notes = job.store.head().notes
+    assert (notes["out_of_order"], notes["behind_the_clock"]) == (2, 1)
+    job.assert_table("ride_events", "seq", [(1,), (2,), (11,)])
+
+
 def test_halves_are_released_after_a_day(spark, folder):
     job = LiveJob(spark, folder, rides.start_ride_pairs)
     job.deliver(event("old", START, "A", 0), event("new", START, "A", 1), event("r", END, "A", 2))
