@@ -5,7 +5,7 @@ first. Whichever comes first waits for a day. A repeat of the waiting half is ig
 that comes after its trip was completed waits anew.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.core.events import TRIP_END, is_half, timed_events
@@ -82,10 +82,16 @@ def decisive_steps(steps: DataFrame) -> DataFrame:
 
 
 def first_halves(halves: DataFrame) -> DataFrame:
-    """Per ride, the number of ``halves`` and its first ``start`` and ``end``; null if none."""
-    half = F.struct("seq", "arrived_at", "station_id", "event_instant")
+    """Per ride, the number of ``halves`` and its first ``start`` and ``end``, or null fields."""
+
+    def first(is_wanted: Column) -> Column:
+        # One aggregate per field, so that Spark can drop those that a query does not read.
+        order = F.when(is_wanted, F.col("seq"))
+        fields = ("seq", "arrived_at", "station_id", "event_instant")
+        return F.struct(*(F.min_by(name, order).alias(name) for name in fields))
+
     return halves.groupBy("ride_id").agg(
         F.count("*").alias("halves"),
-        F.min(F.when(~F.col("is_end"), half)).alias("start"),
-        F.min(F.when(F.col("is_end"), half)).alias("end"),
+        first(~F.col("is_end")).alias("start"),
+        first(F.col("is_end")).alias("end"),
     )

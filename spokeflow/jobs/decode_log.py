@@ -7,6 +7,7 @@ from spokeflow.core.decoding import check_records, decode_log, faulty_records
 from spokeflow.core.events import EVENT_FIELDS, readable_instant, valid_events
 from spokeflow.jobs.progress import advance
 from spokeflow.jobs.reporting import note_rows
+from spokeflow.operators.spread import spread
 from spokeflow.runtime.workspace import new_location
 from spokeflow.sources.store import Commit, Store, save_table
 from spokeflow.sources.tables import read_table
@@ -19,7 +20,7 @@ DROPPED = "dropped"
 def add_events(commit: Commit, log: DataFrame) -> None:
     """Append the log's valid events to ``ride_events``, and note how many records are dropped."""
     seen = Observation()
-    decoded = decode_log(log).observe(seen, F.count("reason").alias(DROPPED))
+    decoded = decode_log(spread(log, "seq")).observe(seen, F.count("reason").alias(DROPPED))
     instant = readable_instant().alias("event_instant")
     events = valid_events(decoded).select("seq", "arrived_at", *EVENT_FIELDS.values(), instant)
     commit.append(RIDE_EVENTS, events)
@@ -37,7 +38,8 @@ def write_events(log: DataFrame, location: str) -> Store:
 
 def write_quarantine(log: DataFrame, location: str) -> DataFrame:
     """Replace ``quarantined`` by the records that the views skip or that cannot be paired."""
-    return save_table(faulty_records(check_records(decode_log(log))), location, QUARANTINED)
+    checked = check_records(decode_log(spread(log, "seq")))
+    return save_table(faulty_records(checked), location, QUARANTINED)
 
 
 def event_log_decode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from spokeflow.core.trips import NEEDED_COLUMNS, event_payload, read_trips, trip
 from spokeflow.jobs.reporting import append_counted, keep_left_out
 from spokeflow.operators.joins import lookup_join
 from spokeflow.operators.ordered import in_order, running_count
+from spokeflow.operators.spread import spread
 from spokeflow.runtime.workspace import cached, materialize, new_location
 from spokeflow.sources.logs import EVENT_LOG
 from spokeflow.sources.store import Commit, Store, save_table
@@ -63,6 +64,7 @@ def add_files(
     commit: Commit, lines: DataFrame, log_partitions: int = DEFAULT_LOG_PARTITIONS
 ) -> None:
     """Add the events, rejected records and account of every file whose name is not yet known."""
+    lines = spread(lines, "line_no")
     if FILES in commit.base.tables:
         known = commit.base.read(FILES).select("file_name")
         lines = lookup_join(lines, known, ["file_name"], "left_anti")

@@ -28,6 +28,7 @@ from spokeflow.jobs.decode_log import QUARANTINED
 from spokeflow.jobs.progress import DEFAULT_CLOCK_SLACK, Progress, advance
 from spokeflow.jobs.reporting import keep_left_out
 from spokeflow.operators.columns import named
+from spokeflow.operators.spread import spread
 from spokeflow.runtime.workspace import cached, materialize, new_location
 from spokeflow.sources.store import Commit, Store, save_table
 from spokeflow.sources.tables import read_table
@@ -68,7 +69,7 @@ def add_stretch(commit: Commit, rows: DataFrame) -> None:
 def add_records(commit: Commit, log: DataFrame) -> None:
     """Add the next records of the raw log, and quarantine the faulty ones."""
     needed = [*QUARANTINE_COLUMNS, *REQUIRED_COLUMNS, "arrived_at", "event_instant"]
-    with cached(check_records(decode_log(log)).select(*needed)) as records:
+    with cached(check_records(decode_log(spread(log, "seq"))).select(*needed)) as records:
         keep_left_out(commit, QUARANTINED, faulty_records(records))
         add_stretch(commit, records)
 

@@ -32,7 +32,7 @@ SAMPLE_SHARE = 0.1
 def unambiguous_trips(halves: DataFrame) -> DataFrame:
     """The trips of the rides with exactly one start and one end. Nothing expires."""
     start, end = F.col("start"), F.col("end")
-    is_single = (F.col("halves") == 2) & start.isNotNull() & end.isNotNull()
+    is_single = (F.col("halves") == 2) & start["seq"].isNotNull() & end["seq"].isNotNull()
     rides = first_halves(halves).where(is_single)
     return rides.select(
         start["seq"].alias("start_seq"),

@@ -3,7 +3,7 @@ WITH marked AS (
     FROM valid_events
     WHERE station_name <> ''
 ), numbered AS (
-    SELECT *, 1 + count(*) FILTER (station_name <> name_before)
+    SELECT *, 1 + count(nullif(name_before, station_name))
                   OVER (PARTITION BY station_id ORDER BY seq) AS name_version
     FROM marked
 )

@@ -72,9 +72,9 @@ def reconcile(trips: DataFrame, halves: DataFrame) -> DataFrame:
     trip, start, end = F.col("trip"), F.col("start"), F.col("end")
     status = (
         F.when(trip.isNull(), "stream_only")
-        .when(start.isNull() & end.isNull(), "history_only")
-        .when(start.isNull(), "start_missing")
-        .when(end.isNull(), "end_missing")
+        .when(F.isnull("halves"), "history_only")
+        .when(start["seq"].isNull(), "start_missing")
+        .when(end["seq"].isNull(), "end_missing")
         .when(trip["start_station_id"] != start["station_id"], "station_differs")
         .when(trip["end_station_id"] != end["station_id"], "station_differs")
         .when(trip["started_at"] != start["event_instant"], "time_differs")

@@ -3,7 +3,8 @@ WITH gaps AS (
                             + INTERVAL 30 MINUTE AS begins
     FROM punctual_events
 ), sessions AS (
-    SELECT *, count(*) FILTER (begins) OVER (PARTITION BY station_id ORDER BY instant) AS session_no
+    SELECT *,
+           count(if(begins, 1, NULL)) OVER (PARTITION BY station_id ORDER BY instant) AS session_no
     FROM gaps
 )
 SELECT station_id, min(instant) AS session_start, max(instant) AS session_end,

@@ -8,6 +8,7 @@ import pytest
 from spokeflow.catalog import all_queries
 from spokeflow.core.views import with_score
 from spokeflow.operators.joins import lookup_join
+from spokeflow.operators.spread import spread
 from spokeflow.plans import lookups, rides, station_activity
 from spokeflow.sources.tables import read_table
 
@@ -47,6 +48,13 @@ def test_a_table_over_the_limit_is_not_broadcast(spark, tiny_limits, plan_of):
     assert "Broadcast" not in plan_of(lookup_join(spark.range(5), spark.range(5), ["id"]))
 
 
+def test_only_inputs_that_leave_most_cores_idle_are_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    wide, narrow = spark.range(99, numPartitions=cores), spark.range(99, numPartitions=1)
+    assert spread(wide, "id") is wide
+    assert (spread(narrow, "id").rdd.getNumPartitions() > 1) == (cores > 2)
+
+
 def test_every_query_is_documented():
     listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
     assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == set(all_queries())
