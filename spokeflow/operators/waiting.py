@@ -18,7 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeflow.functions.numbers import unit_hash
+from spokeflow.functions.times import micros_between
 from spokeflow.operators.hot_keys import has_key_hash, key_hash
+from spokeflow.operators.joins import lookup_join
 from spokeflow.operators.waiting_slices import meet_in_slices
 from spokeflow.runtime.settings import FOLD_ROWS, LISTED_KEYS
 
@@ -28,8 +30,12 @@ IGNORED = "ignored"
 COMPLETES = "completes"
 
 # Key sizes are judged from probe rows, this many for a key at the limit. A key ten times as large
-# then passes for a small one with a probability below 1e-23.
-PROBES_AT_LIMIT = 8
+# then passes for a small one with a probability below 1e-12.
+PROBES_AT_LIMIT = 4
+
+# Folding a key costs the square of its rows. Crowded keys are folded all the same, which spares a
+# scan, if together they cost no more than one key of this many times the limit.
+TOLERATED_EXCESS = 16
 
 
 def apply_waiting_rule(
@@ -43,13 +49,10 @@ def apply_waiting_rule(
     """
     others = [name for name in rows.columns if name not in {*keys, "seq", "arrived_at"}]
     own = F.struct("seq", "arrived_at", side.alias("side"), *others)
-    rows = rows.select(*keys, "seq", own.alias("own"))
-    is_crowded = _crowded_keys(rows, keys)
-    if is_crowded is None:
-        steps = _meet_in_windows(rows, keys, patience)
-    else:
-        steps = _meet_in_windows(rows.where(~is_crowded), keys, patience)
-        steps = steps.unionByName(meet_in_slices(rows.where(is_crowded), keys, patience))
+    ordinary, crowded = _split_by_size(rows.select(*keys, "seq", own.alias("own")), keys)
+    steps = _meet_in_windows(ordinary, keys, patience)
+    if crowded is not None:
+        steps = steps.unionByName(meet_in_slices(crowded, keys, patience))
     return steps.select(
         *keys,
         F.col("own").dropFields("side").alias("own"),
@@ -61,38 +64,45 @@ def apply_waiting_rule(
 
 def left_waiting() -> Column:
     """On the last step of a key, the row that is still waiting; otherwise null."""
-    return F.when(F.col("is_last"), _next_holder(F.col("own"), F.col("holder"), F.col("outcome")))
+    outcome = F.col("outcome")
+    after = F.when(outcome == IGNORED, F.col("holder")).when(outcome != COMPLETES, F.col("own"))
+    return F.when(F.col("is_last"), after)
+
+
+def _has_expired(own: Column, holder: Column, patience: int) -> Column:
+    return micros_between(holder["arrived_at"], own["arrived_at"]) >= patience
 
 
 def _outcome(own: Column, holder: Column, patience: int) -> Column:
-    waited = F.unix_micros(own["arrived_at"]) - F.unix_micros(holder["arrived_at"])
     return (
         F.when(holder.isNull(), WAITS)
-        .when(waited >= patience, REPLACES)
+        .when(_has_expired(own, holder, patience), REPLACES)
         .when(own["side"] == holder["side"], IGNORED)
         .otherwise(COMPLETES)
     )
 
 
-def _next_holder(own: Column, holder: Column, outcome: Column) -> Column:
-    return F.when(outcome == IGNORED, holder).when(outcome != COMPLETES, own)
-
-
-def _crowded_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A filter for the keys with too many rows to fold. If they are too many to list, for all."""
+def _split_by_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the keys that are small enough to fold, and those of any others."""
     row_limit, most_keys = FOLD_ROWS.of(rows.sparkSession), LISTED_KEYS.of(rows.sparkSession)
     probe_limit = min(PROBES_AT_LIMIT, row_limit)
+    rows = rows.withColumn("hash", key_hash(keys))
     probes = rows.where(unit_hash("seq") < probe_limit / row_limit)
-    counts = probes.groupBy(key_hash(keys).alias("hash")).count()
-    crowded = counts.where(F.col("count") > probe_limit).take(most_keys + 1)
-    if len(crowded) > most_keys:
-        return F.lit(True)
-    return has_key_hash(keys, [key.hash for key in crowded]) if crowded else None
+    crowded = probes.groupBy("hash").count().where(F.col("count") > probe_limit)
+    listed = crowded.take(most_keys + 1)
+    if len(listed) > most_keys:
+        rows, is_crowded = lookup_join(rows, crowded, ["hash"]), F.isnotnull("count")
+    elif sum(count**2 for _, count in listed) > (TOLERATED_EXCESS * probe_limit) ** 2:
+        is_crowded = has_key_hash(keys, (hashed for hashed, _ in listed))
+    else:
+        return rows, None
+    return rows.where(~is_crowded), rows.where(is_crowded)
 
 
 def _meet_in_windows(rows: DataFrame, keys: Sequence[str], patience: int) -> DataFrame:
     def fold(holder: Column, own: Column) -> Column:
-        return _next_holder(own, holder, _outcome(own, holder, patience))
+        takes_place = holder.isNull() | _has_expired(own, holder, patience)
+        return F.when(takes_place, own).when(own["side"] == holder["side"], holder)
 
     queue, earlier = Window.partitionBy(*keys).orderBy("seq"), F.col("earlier")
     nobody = F.lit(None).cast(rows.schema["own"].dataType)

@@ -19,11 +19,11 @@ class Limit:
 # About the fewest rows from which a key is split over several tasks.
 SLICE_ROWS = Limit("spark.spokeflow.sliceRows", 20_000)
 
-# About the most rows of one key that may be gathered into an array.
-FOLD_ROWS = Limit("spark.spokeflow.foldRows", 200)
+# A ride or a repeated event with more rows than this counts as crowded.
+FOLD_ROWS = Limit("spark.spokeflow.foldRows", 64)
 
-# The most crowded keys that may be listed in a filter.
-LISTED_KEYS = Limit("spark.spokeflow.listedKeys", 10_000)
+# The most crowded keys that are listed in a filter. More are found with a join.
+LISTED_KEYS = Limit("spark.spokeflow.listedKeys", 200)
 
 # The largest measured size of a table that may be broadcast.
 BROADCAST_BYTES = Limit("spark.spokeflow.broadcastBytes", 64 << 20)

@@ -17,7 +17,7 @@ JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 # So low that a few rows take the plans meant for hot keys and for tables too large to broadcast.
 TINY_LIMITS = {
     settings.SLICE_ROWS.key: 8,
-    settings.FOLD_ROWS.key: 4,
+    settings.FOLD_ROWS.key: 2,
     settings.BROADCAST_BYTES.key: 0,
     settings.REPLAY_MIN_STRETCHES.key: 3,
 }

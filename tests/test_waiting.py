@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spokeflow.functions.times import micros
 from spokeflow.operators.waiting import COMPLETES, IGNORED, REPLACES, WAITS, apply_waiting_rule
 from spokeflow.runtime.session import configured
-from spokeflow.runtime.settings import FOLD_ROWS, LISTED_KEYS, SLICE_ROWS
+from spokeflow.runtime.settings import BROADCAST_BYTES, FOLD_ROWS, LISTED_KEYS, SLICE_ROWS
 from tests.compare import assert_rows
 from tests.rows import at, table
 
@@ -21,6 +21,7 @@ PATHS = {
     "crowded keys in one piece": {FOLD_ROWS.key: 8, **SHORT_BATCHES},
     "hot keys in slices": {FOLD_ROWS.key: 8, SLICE_ROWS.key: 30, **SHORT_BATCHES},
     "too many crowded keys to list": {FOLD_ROWS.key: 1, LISTED_KEYS.key: 3, SLICE_ROWS.key: 100},
+    "too many to broadcast": {FOLD_ROWS.key: 4, LISTED_KEYS.key: 3, BROADCAST_BYTES.key: 0},
 }
 
 
