@@ -29,6 +29,11 @@ class Files:
         system, path = self._open(location)
         return system.makeQualified(path).toUri().getPath()
 
+    def uri(self, location: str) -> str:
+        """The location with its scheme and host, escaped, so that any process can resolve it."""
+        system, path = self._open(location)
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def make_folder(self, location: str) -> None:
         system, path = self._open(location)
         system.mkdirs(path)

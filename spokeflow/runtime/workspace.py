@@ -12,6 +12,8 @@ from spokeflow.runtime.session import configured, is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
+
 # Computes rows into the shared folder and returns them as read from there.
 Keeper = Callable[[DataFrame], DataFrame]
 
@@ -50,6 +52,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like :func:`materialize`, for wide or large rows: a new Parquet table in the shared folder.
+
+    Readers can prune its columns. The shuffle files that led to it are released once it is written.
+    """
+    spark = rows.sparkSession
+    location = f"{folder or shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    with configured(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(location, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(location)
+
+
 def measure(
     rows: DataFrame, *aggregates: Column, keep: Keeper = materialize
 ) -> tuple[DataFrame, list]:
@@ -69,13 +83,7 @@ def step_tables(spark: SparkSession) -> Iterator[Keeper]:
     double with every step until planning stalls. A written table starts again from its real size.
     """
     with scratch_folder(spark) as folder:
-
-        def keep(rows: DataFrame) -> DataFrame:
-            location = f"{folder}/{uuid.uuid4().hex}"
-            rows.write.parquet(location)
-            return spark.read.schema(rows.schema).parquet(location)
-
-        yield keep
+        yield lambda rows: stored(rows, folder)
 
 
 @contextmanager
