@@ -1,11 +1,13 @@
 """What the models have in common: the split in time, and how a trip is described to them."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.param.shared import HasMaxIter
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ from spokeflow.functions.times import instant_literal, rhythm_cell
 from spokeflow.operators.joins import lookup_join
 from spokeflow.runtime.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 # Unless told otherwise, models learn from the trips started before this and score the later ones.
 DEFAULT_CUTOFF = datetime(2025, 6, 9, tzinfo=UTC)
 
@@ -28,6 +32,12 @@ MAX_PLAUSIBLE_M = 50_000
 WEIGHT_DECIMALS = 5
 
 
+def warn_if_unsettled(model: HasMaxIter, iterations: int) -> None:
+    """Say so if a fit ended at its limit of iterations instead of converging."""
+    if iterations >= model.getMaxIter():
+        logger.warning("%s had not converged after %d steps", type(model).__name__, iterations)
+
+
 def starts_before(cutoff: datetime) -> Column:
     """Whether a trip began before the cutoff."""
     return F.col("started_at") < instant_literal(cutoff)

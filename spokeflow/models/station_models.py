@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokeflow.core.events import delay, read_events, timed_events
+from spokeflow.core.events import delay, read_events, with_instant
 from spokeflow.core.trips import read_trips
 from spokeflow.functions.numbers import or_zero
 from spokeflow.functions.times import (
@@ -19,7 +19,7 @@ from spokeflow.functions.times import (
     shifted,
     time_bucket,
 )
-from spokeflow.models.features import DEFAULT_CUTOFF, RHYTHM_CELLS, starts_before
+from spokeflow.models.features import DEFAULT_CUTOFF, RHYTHM_CELLS, starts_before, warn_if_unsettled
 from spokeflow.operators.joins import lookup_join
 from spokeflow.runtime.settings import shuffle_partitions
 from spokeflow.runtime.workspace import materialize, measure
@@ -114,7 +114,9 @@ def cluster_stations(trips: DataFrame, kinds: int = STATION_KINDS) -> DataFrame:
         points = stations.withColumn("features", array_to_vector("profile"))
         kmeans = KMeans(k=kinds, tol=1e-12, maxIter=1000, initSteps=3, predictionCol="cluster_id")
         models = (kmeans.setSeed(seed).fit(points) for seed in range(CLUSTERING_STARTS))
-        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
+        tightest = min(models, key=lambda model: model.summary.trainingCost)
+        warn_if_unsettled(tightest, tightest.summary.numIter)
+        assigned = tightest.transform(points)
     centers = assigned.groupBy("cluster_id").agg(_per_cell(F.avg, "profile").alias("center"))
     squares = F.zip_with("profile", "center", lambda own, mean: (own - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
@@ -124,38 +126,74 @@ def cluster_stations(trips: DataFrame, kinds: int = STATION_KINDS) -> DataFrame:
 
 
 def hourly_counts(events: DataFrame) -> DataFrame:
-    """The ``count`` of events per station and ``hour``, leaving out those from broken clocks."""
-    credible = timed_events(events).where(delay().between(-HOUR, MAX_CREDIBLE_DELAY))
-    return credible.groupBy("station_id", time_bucket("event_instant", HOUR).alias("hour")).count()
+    """The ``count`` of events per station and ``hour``.
+
+    An event from a broken clock counts in the hour of its arrival, or in the nearest one within
+    the span of the others.
+    """
+    is_credible = delay().between(-HOUR, MAX_CREDIBLE_DELAY).eqNullSafe(True)
+    instant = F.when(is_credible, F.col("event_instant")).otherwise(F.col("arrived_at"))
+    keys = ["station_id", time_bucket(instant, HOUR).alias("hour"), is_credible.alias("credible")]
+    credible_hour = F.when(F.col("credible"), F.col("hour"))
+    counts, (first, last) = measure(
+        with_instant(events).groupBy(*keys).count(), F.min(credible_hour), F.max(credible_hour)
+    )
+    hour = F.least(F.greatest("hour", F.lit(first)), F.lit(last)).alias("hour")
+    return counts.groupBy("station_id", hour).agg(F.sum("count").alias("count"))
+
+
+def _calendar(counts: DataFrame) -> DataFrame:
+    """The log's hours as numbered slots, with the ``network``'s events and its ``usual`` number.
+
+    A silence of the whole network is folded into one week of slots, each with its ``repeats``, so a
+    gap of years costs no more than that.
+    """
+    # One row per hour, so these windows are bounded by the calendar.
+    by_hour, cell = Window.orderBy("hour"), rhythm_cell(F.timestamp_micros(F.col("hour") * HOUR))
+    network = counts.groupBy("hour").agg(F.sum("count").alias("network"))
+    return (
+        network.withColumn("gap", or_zero(F.lead("hour").over(by_hour) - F.col("hour") - 1))
+        .withColumn("lag", F.explode(F.sequence(F.lit(0), F.least("gap", F.lit(HOURS_PER_WEEK)))))
+        .selectExpr(
+            "hour + lag AS hour",
+            "if(lag = 0, network, 0) AS network",
+            f"if(lag = 0, 1, (gap - lag) div {HOURS_PER_WEEK} + 1) AS repeats",
+        )
+        .withColumns({"slot": F.row_number().over(by_hour), "cell": cell})
+        .withColumn("usual", F.avg("network").over(Window.partitionBy("cell")))
+    )
 
 
 def expected_activity(counts: DataFrame) -> DataFrame:
-    """Observed and expected ``events`` per station and ``hour``, from its first hour to its last.
+    """Observed and expected ``events`` per station and ``hour``, from its first to the log's last.
 
     A station is expected to have its usual share, for that rhythm cell, of what all other stations
     do in the same hour. So weather and holidays, which move the whole network, raise no alarm.
+    Where the whole network is silent, it is the share of what the network usually does.
     """
-    network = counts.groupBy("hour").agg(F.sum("count").alias("network"))
-    # Each count also stands for the empty hours up to the station's next one. A station has one row
-    # per hour, so these windows are bounded by the calendar.
-    station = Window.partitionBy("station_id")
-    until = F.coalesce(F.lead("hour").over(station.orderBy("hour")) - 1, "hour")
-    hours = (
-        counts.repartition(shuffle_partitions(counts.sparkSession), "station_id")
+    calendar, (last_slot,) = measure(_calendar(counts), F.count("*"))
+    # Each count also stands for the empty slots up to the station's next one.
+    station, cell = Window.partitionBy("station_id"), Window.partitionBy("station_id", "cell")
+    until = F.coalesce(F.lead("slot").over(station.orderBy("slot")) - 1, F.lit(last_slot))
+    slots = (
+        lookup_join(counts, calendar.select("hour", "slot"), ["hour"])
+        .repartition(shuffle_partitions(counts.sparkSession), "station_id")
         .withColumn("until", until)
-        .selectExpr("station_id", "count", "posexplode(sequence(hour, until)) AS (lag, hour)")
-        .selectExpr("station_id", "hour", "if(lag = 0, count, 0) AS events")
+        .selectExpr("station_id", "count", "posexplode(sequence(slot, until)) AS (lag, slot)")
+        .selectExpr("station_id", "slot", "if(lag = 0, count, 0) AS events")
     )
     events, others = F.col("events"), F.col("network") - F.col("events")
-    cell = Window.partitionBy("station_id", rhythm_cell(F.timestamp_micros(F.col("hour") * HOUR)))
 
     def in_other_hours(value: Column, window) -> Column:
         return F.sum(value).over(window) - value
 
     overall = (in_other_hours(events, station) + 1) / (in_other_hours(others, station) + 1)
     ratio = (in_other_hours(events, cell) + 1) / (in_other_hours(others, cell) + 1 / overall)
-    return lookup_join(hours, network, ["hour"], "inner").select(
-        "station_id", "hour", "events", (ratio * (others + 1)).alias("expected_events")
+    in_silence = F.col("repeats") * F.col("usual") * ratio / (1 + ratio)
+    expected = F.when(F.col("network") > 0, ratio * (others + 1)).otherwise(in_silence)
+    last_hour = (F.col("hour") + HOURS_PER_WEEK * (F.col("repeats") - 1)).alias("last_hour")
+    return lookup_join(slots, calendar, ["slot"]).select(
+        "station_id", "hour", last_hour, events, expected.alias("expected_events")
     )
 
 
@@ -187,7 +225,7 @@ def find_anomalies(events: DataFrame) -> DataFrame:
         .groupBy("station_id", "spell", "kind")
         .agg(
             F.timestamp_micros(F.min("hour") * HOUR).alias("started_at"),
-            F.timestamp_micros((F.max("hour") + 1) * HOUR).alias("ended_at"),
+            F.timestamp_micros((F.max("last_hour") + 1) * HOUR).alias("ended_at"),
             F.sum(events_seen).alias("events"),
             F.sum(expected).alias("expected_events"),
         )

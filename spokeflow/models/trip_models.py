@@ -16,6 +16,7 @@ from spokeflow.models.features import (
     flag,
     is_round_trip,
     starts_before,
+    warn_if_unsettled,
     with_distance,
 )
 from spokeflow.operators.joins import lookup_join
@@ -118,6 +119,7 @@ def predict_rider_types(trips: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) ->
         trips = lookup_join(trips, stations, ["start_station_id"])
         training = trips.where(label.isNotNull()).withColumn("features", features.vector())
         model = LogisticRegression(regParam=1e-4, maxIter=50, tol=1e-5).fit(training)
+        warn_if_unsettled(model, model.summary.totalIterations)
         scored, probability = trips.where(label.isNull()), 1 / (1 + F.exp(-features.score(model)))
     return scored.select("row_id", "is_casual", probability.alias("casual_probability"))
 

@@ -195,3 +195,20 @@ def test_a_surge_and_an_outage_are_found_but_a_rainy_day_is_not(spark):
             ("failing", "outage", at(60 * 200), at(60 * 212), 0),
         ],
     )
+
+
+def test_a_station_that_never_returns_and_a_silent_network_are_outages(spark):
+    rows = [
+        event("ride", START, station, 60 * hour + minute)
+        for hour in (*range(48), *range(72, 12 * 24))
+        for station in ["dying"] * (hour < 7 * 24) + list("abcde")
+        for minute in range(4)
+    ]
+    rows.append(event("far ahead", START, "a", 0, arrived_at=at(10**7)))
+    events = frame(spark, "ride_events", rows)
+    assert station_models.hourly_counts(events).agg(F.sum("count")).first()[0] == len(rows)
+    expected = [(station, "outage", at(60 * 48), at(60 * 72)) for station in ["dying", *"abcde"]]
+    assert_rows(
+        station_models.find_anomalies(events)["station_id", "kind", "started_at", "ended_at"],
+        [*expected, ("dying", "outage", at(60 * 7 * 24), at(60 * 12 * 24))],
+    )
