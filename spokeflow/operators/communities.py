@@ -1,5 +1,7 @@
 """Communities of high modularity, by a parallel form of the Louvain method."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +13,8 @@ from spokeflow.runtime.workspace import Keeper, materialize, measure, step_table
 # A gain in modularity below this does not count as progress.
 MIN_GAIN = 1e-3
 
-# Later sweeps gain little for a pass over all edges, so the graph is made smaller first.
-SWEEPS_PER_LEVEL = 4
+# A sweep allows only about half of the moves, so a level ends after this many without progress.
+IDLE_SWEEPS = 2
 
 
 def find_communities(edges: DataFrame) -> DataFrame:
@@ -57,18 +59,20 @@ def _relabelled(level: Edges, rows: DataFrame, labels: DataFrame, *columns: str)
 def _move_nodes(
     edges: Edges, labels: DataFrame, total_weight: float, keep: Keeper
 ) -> tuple[DataFrame, float]:
-    """The best labels (node, label) that a few sweeps find, and the modularity that they gain."""
+    """The best labels (node, label) found until sweeps stop gaining, and the gain."""
     progress = [or_zero(F.sum("score")), F.count_if(F.col("wish") != F.col("label"))]
     attempts = []
-    for sweep in range(SWEEPS_PER_LEVEL):
+    for sweep in count():
         wishes = _wishes(edges, labels, total_weight)
         wishes, (modularity, restless) = measure(wishes, *progress, keep=keep)
         attempts.append((modularity, wishes))
-        if not restless:
+        scores = [score for score, _ in attempts]
+        if not restless or max(scores) < max(scores[:-IDLE_SWEEPS], default=-1) + MIN_GAIN:
             break
-        # Moves go down in one sweep and up in the next, so that no two nodes swap places.
-        move = F.greatest if sweep % 2 else F.least
-        labels = wishes.select("node", move("label", "wish").alias("label"), "degree")
+        # Each sweep ranks the labels anew and moves go down, so that no two nodes swap places.
+        label, wish = (F.xxhash64(name, F.lit(sweep)) for name in ("label", "wish"))
+        moved = F.when(wish < label, F.col("wish")).otherwise(F.col("label"))
+        labels = wishes.select("node", moved.alias("label"), "degree")
     modularity, best = max(attempts, key=lambda attempt: attempt[0])
     return best.select("node", "label"), modularity - attempts[0][0]
 

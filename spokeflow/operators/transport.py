@@ -3,7 +3,8 @@
 A first plan pairs surplus with deficit along a space-filling curve. Its moves are then dealt into
 tiles of bounded size, and each tile is solved exactly, in parallel, for the same amounts. That
 keeps the plan feasible and can only shorten it. Tiles alternate between thin samples of a wide
-area, which mend long-range detours, and whole neighborhoods.
+area, which mend long-range detours, and whole neighborhoods. That goes on until a lower bound
+proves the plan short enough, or a whole pass saves nothing.
 """
 
 import math
@@ -26,8 +27,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A tile's distances are held in memory, up to this many squared.
 MOVES_PER_TILE = 400
 
-# Tiles are dealt again while a pass over all their widths saves this share of the distance.
-MIN_SAVING = 0.02
+# A plan is good enough once it is proven to be within this factor of the shortest.
+MAX_DETOUR = 1.5
+
+# The lower bound takes its prices from a plan between this many districts.
+PRICED_DISTRICTS = 1000
 
 
 def plan_transport(sites: DataFrame, moves_per_tile: int = MOVES_PER_TILE) -> DataFrame:
@@ -39,14 +43,14 @@ def plan_transport(sites: DataFrame, moves_per_tile: int = MOVES_PER_TILE) -> Da
     totals = F.count("*"), or_zero(F.sum(F.col("amount") * _distance()))
     with step_tables(sites.sparkSession) as keep:
         moves, (count, length) = measure(_first_plan(sites), *totals, keep=keep)
-        deal = 0
+        deal, least = 0, least_length(sites) if count > moves_per_tile else 0
         while count:
             tiles, length_before = math.ceil(count / moves_per_tile), length
             for spread in _spreads(tiles):
                 deal += 1
                 shorter = _solve_tiles(_dealt(moves, moves_per_tile, spread, deal), tiles)
                 moves, (count, length) = measure(shorter, *totals, keep=keep)
-            if tiles == 1 or length >= length_before * (1 - MIN_SAVING):
+            if tiles == 1 or length <= MAX_DETOUR * least or math.isclose(length, length_before):
                 break
         plan = moves.select(
             F.col("giver.site_id").alias("from_id"),
@@ -57,6 +61,41 @@ def plan_transport(sites: DataFrame, moves_per_tile: int = MOVES_PER_TILE) -> Da
         return materialize(plan.dropna(subset=["from_id", "to_id"]))
 
 
+def least_length(sites: DataFrame, districts: int = PRICED_DISTRICTS) -> float:
+    """A total length that no plan for these sites can beat.
+
+    If prices differ between any two places by at most their distance, each unit travels at least as
+    far as its price rises. The prices here are spread out from those of a coarse, exact plan.
+    """
+    placed, position = sites.withColumn("curve", _curve(F.col("position"), 0)), F.col("position")
+    shares = [number / districts for number in range(1, districts + 1)]
+    cuts = placed.agg(F.percentile_approx("curve", shares, 10 * districts)).scalar()
+    district = F.size(F.filter("cuts", lambda cut: cut < F.col("curve")))
+    center = F.struct(*(F.avg(position[name]) for name in ("latitude", "longitude")))
+    by_district = placed.withColumn("cuts", cuts).groupBy(district)
+    coarse = by_district.agg(center, F.sum("balance")).toArrow()
+
+    # Seen from the side with more to move, a taker that is nowhere and costs nothing has the rest.
+    sign = 1 if coarse[2].to_numpy().sum() >= 0 else -1
+    balances = sign * coarse[2].to_numpy()
+    balances = np.append(balances, -balances.sum())
+    centers = np.vstack([_unit_vectors(coarse[1].combine_chunks()), np.full(3, np.nan)])
+    gives, takes = balances > 0, balances < 0
+    if not gives.any():
+        return 0.0
+    takers = centers[takes]
+    tree = _cheapest_tree(_costs(centers[gives], takers), balances[gives], -balances[takes])
+    prices = tree.prices[gives.sum() :]
+
+    @F.arrow_udf("double")
+    def price_at(positions: pa.Array) -> pa.Array:
+        places = _unit_vectors(positions)
+        return pa.array([np.max(prices - _costs(place[None], takers)) for place in places])
+
+    (given,) = sites.agg(F.sum(price_at(position) * F.col("balance"))).first()
+    return -sign * given - prices[-1] * balances[-1]
+
+
 def _distance() -> Column:
     return distance_m(F.col("giver.position"), F.col("taker.position"))
 
@@ -143,20 +182,25 @@ def _tile_sites(tile: pa.Table, role: str) -> tuple[pa.Array, np.ndarray, np.nda
     distinct = sites.take(np.unique(codes, return_index=True)[1])
     amounts = np.zeros(len(distinct), np.int64)
     np.add.at(amounts, codes, tile["amount"].to_numpy())
-    north, east = (
-        np.radians(degrees.to_numpy(zero_copy_only=False))
-        for degrees in distinct.field("position").flatten()
-    )
+    return distinct, amounts, _unit_vectors(distinct.field("position"))
+
+
+def _unit_vectors(positions: pa.StructArray) -> np.ndarray:
+    north, east = (np.radians(part.to_numpy(zero_copy_only=False)) for part in positions.flatten())
     vectors = [np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)]
-    return distinct, amounts, np.column_stack(vectors)
+    return np.column_stack(vectors)
+
+
+def _costs(givers: np.ndarray, takers: np.ndarray) -> np.ndarray:
+    """Metres between unit vectors, and 0 for a site without a position."""
+    chords = np.linalg.norm(givers[:, None] - takers[None], axis=2)
+    return np.nan_to_num(2 * EARTH_RADIUS_M * np.arcsin(np.minimum(chords / 2, 1)))
 
 
 def _solve_tile(tile: pa.Table) -> pa.Table:
     givers, supply, giver_vectors = _tile_sites(tile, "giver")
     takers, demand, taker_vectors = _tile_sites(tile, "taker")
-    chords = np.linalg.norm(giver_vectors[:, None] - taker_vectors[None], axis=2)
-    cost = np.nan_to_num(2 * EARTH_RADIUS_M * np.arcsin(np.minimum(chords / 2, 1)))
-    flow = cheapest_flow(cost, supply, demand)
+    flow = cheapest_flow(_costs(giver_vectors, taker_vectors), supply, demand)
     giving, taking = np.nonzero(flow)
     return pa.table(
         {"giver": givers.take(giving), "taker": takers.take(taking), "amount": flow[giving, taking]}
@@ -165,6 +209,15 @@ def _solve_tile(tile: pa.Table) -> pa.Table:
 
 def cheapest_flow(cost: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> np.ndarray:
     """The least costly way to meet ``demand`` from an equal ``supply``, by the network simplex."""
+    tree, givers = _cheapest_tree(cost, supply, demand), len(supply)
+    flow = np.zeros(cost.shape, np.int64)
+    for node, parent in tree.parents.items():
+        amount = (tree.flows[node] + givers) // (2 * givers + 1)
+        flow[min(node, parent), max(node, parent) - givers] = amount
+    return flow
+
+
+def _cheapest_tree(cost: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> "_FlowTree":
     givers = len(supply)
     # Scaled and nudged like this, no amounts ever tie, so every exchange is a real saving.
     scale = 2 * givers + 1
@@ -178,17 +231,12 @@ def cheapest_flow(cost: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> n
         savings = prices[givers:] - prices[:givers, None] - cost
         hopeful = np.flatnonzero(savings.max(axis=1) > PRECISION_M)
         if not len(hopeful):
-            break
+            return tree
         for giver, taker in zip(hopeful.tolist(), savings[hopeful].argmax(axis=1).tolist()):
             saving = prices[givers + taker] - prices[giver] - cost[giver, taker]
             if saving > PRECISION_M:
                 tree.exchange(giver, givers + taker, saving)
 
-    flow = np.zeros(cost.shape, np.int64)
-    for node, parent in tree.parents.items():
-        flow[min(node, parent), max(node, parent) - givers] = (tree.flows[node] + givers) // scale
-    return flow
-
 
 class _FlowTree:
     """Flows on a spanning tree of givers, numbered first, and takers. Node 0 is the root.

@@ -1,7 +1,8 @@
 """Graph and map operators against brute force."""
 
 import heapq
-from collections import defaultdict
+import math
+from collections import Counter, defaultdict
 from itertools import combinations, permutations
 from random import Random
 
@@ -12,7 +13,7 @@ from spokeflow.functions.geo import EARTH_RADIUS_M
 from spokeflow.operators.communities import find_communities
 from spokeflow.operators.graph import connected_components, page_rank, shortest_paths
 from spokeflow.operators.nearest import nearest_sites
-from spokeflow.operators.transport import cheapest_flow, plan_transport
+from spokeflow.operators.transport import cheapest_flow, least_length, plan_transport
 from spokeflow.plans import network
 from tests.compare import assert_rows, rows_of, sql_rows
 from tests.rows import table
@@ -109,6 +110,20 @@ def test_planted_communities_are_found(spark, tiny_limits):
     assert sorted(found.values(), key=min) == [*groups, {"alone"}]
 
 
+def test_a_grid_is_divided_almost_as_well_as_into_square_blocks(spark):
+    cells = {f"{x}-{y}": (x, y) for x in range(12) for y in range(12)}
+    edges = [(a, b, 1) for a, b in combinations(cells, 2) if math.dist(cells[a], cells[b]) == 1]
+
+    def modularity(labels: dict) -> float:
+        volumes = Counter(labels[node] for edge in edges for node in edge[:2])
+        inside = sum(labels[src] == labels[dst] for src, dst, _ in edges) / len(edges)
+        return inside - sum((volume / volumes.total()) ** 2 for volume in volumes.values())
+
+    found = dict(rows_of(find_communities(table(spark, EDGES, edges))))
+    blocks = {name: (x // 4, y // 4) for name, (x, y) in cells.items()}
+    assert modularity(found) > 0.96 * modularity(blocks)
+
+
 def test_districts_keep_far_more_trips_inside_than_chance(spark, sample_dir):
     stations = network.station_communities(spark, sample_dir).toPandas()
     routes = sql_rows(sample_dir, ROUTE_COUNTS)
@@ -188,7 +203,11 @@ def test_a_plan_over_several_tiles_is_nearly_the_shortest(spark):
     ]
     sites.append(("hub", (40.05, 0.05), 200))
     rows = table(spark, f"site_id string, {POSITION}, balance bigint", sites)
-    assert detour_of(rows_of(plan_transport(rows, moves_per_tile=60)), sites) < 1.2
+    moves = rows_of(plan_transport(rows, moves_per_tile=60))
+    assert detour_of(moves, sites) < 1.2
+    shortest = sum(amount * distance for *_, amount, distance in moves) / detour_of(moves, sites)
+    assert least_length(rows.withColumn("balance", -rows.balance)) == pytest.approx(shortest)
+    assert 0.6 * shortest < least_length(rows, districts=40) < shortest
 
 
 def test_rebalancing_moves(spark, sample_dir):
