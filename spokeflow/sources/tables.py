@@ -30,6 +30,11 @@ SCHEMAS = {
         station_id string, last_timestamp string, last_event_type string, balance bigint,
         event_count bigint, depart_sum bigint, depart_count bigint, arrive_sum bigint,
         arrive_count bigint""",
+    # A copy of the view store that has read event_log up to its greatest reached_seq.
+    "view_snapshot": """
+        station_id string, reached_seq bigint, last_timestamp string, last_event_type string,
+        balance bigint, event_count bigint, depart_sum bigint, depart_count bigint,
+        arrive_sum bigint, arrive_count bigint""",
     # Read requests to the station service.
     "station_requests": """
         request_id bigint, requested_at timestamp, endpoint string, station_id string""",

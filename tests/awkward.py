@@ -93,6 +93,7 @@ def _damaged(random: Random, payload: str) -> str | None:
     others = [payload[:-5], payload * 2, f"{payload} x", f"{payload}]", f"{payload},1"]
     others += [payload.replace('"', "'"), payload.replace(f'"{field}"', '"other"'), f"[{payload}]"]
     others += [payload.replace("ride_id", "ride\\u005fid"), f"\n {payload}\t"]
+    others += [payload.replace("station_id", "stationId"), f'{payload[:-1]}, "timestamp": 1001}}']
     others += ["5", "null", '"text"', "{}", *VACANT]
     return random.choice([repeated, random.choice(others)])
 
@@ -224,4 +225,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "view_updates": _updates(random, 300),
         "saved_views": [{"station_id": name, **_view_fields(random)} for name in saved],
         "station_requests": _requests(random, events, 300),
+        "view_snapshot": [
+            {"station_id": name, "reached_seq": random.randrange(400), **_view_fields(random)}
+            for name in saved
+        ],
     }
