@@ -5,22 +5,33 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.catalog import all_queries
 from spokeflow.core.trip_records import accepted_records, check_lines
-from spokeflow.jobs import backfill, clean_trips, decode_log, publish, summaries, view_store
+from spokeflow.jobs import (
+    backfill,
+    clean_trips,
+    decode_log,
+    exports,
+    publish,
+    redrive,
+    send,
+    summaries,
+    view_store,
+)
 from spokeflow.jobs.progress import Progress
-from spokeflow.plans import lookups
+from spokeflow.plans import lookups, view_health
 from spokeflow.runtime.session import build_session
 from spokeflow.sources import kafka
 from spokeflow.sources.logs import read_log, stream_log
 from spokeflow.sources.store import MissingTable, Store
 from spokeflow.sources.trip_files import read_lines, watch_lines
 from spokeflow.streaming import alerts, intake, rides, views, windows
-from spokeflow.streaming.runner import StreamOptions
+from spokeflow.streaming.runner import StreamOptions, await_stop
 
 # Each job with the kind of table that it reads.
 BATCH_JOBS = {
@@ -73,20 +84,32 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
 
 def _land_topic(spark: SparkSession, args: Namespace) -> None:
     """Copy a Kafka topic into the event log."""
-    messages = kafka.stream_topic(spark, args.brokers, args.topic)
+    source = (args.brokers, args.topic, args.group, args.batch_messages, dict(args.option))
+    messages = kafka.stream_topic(spark, kafka.source_options(*source))
     intake.start_topic_intake(messages, args.log, _stream_options(args)).awaitTermination()
 
 
 def _send_topic(spark: SparkSession, args: Namespace) -> None:
-    """Send the event log to a Kafka topic, keyed by station."""
-    kafka.send_to_topic(read_log(spark, args.log), args.brokers, args.topic)
+    """Send the events that were not yet sent to a topic, keyed by station."""
+    if args.brokers:
+        write = kafka.topic_writer(args.brokers, args.topic, dict(args.option))
+    else:
+        write = kafka.folder_writer(args.topic)
+    send.send_unsent(read_log(spark, args.log), write, args.progress)
+
+
+def _redrive(spark: SparkSession, args: Namespace) -> None:
+    """Repair events that were dropped for their format, and append them to a second log."""
+    renames = dict(args.rename) or redrive.KNOWN_RENAMES
+    redrive.redrive(read_log(spark, args.log), args.recovered, renames)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a stream job from its checkpoint. 'views' is the main one."""
     start, table = STREAM_JOBS[args.job]
     source = stream_log(spark, args.source, table)
-    start(source, args.output, _stream_options(args)).awaitTermination()
+    options = replace(_stream_options(args), stop_before=args.stop_before)
+    await_stop(start(source, args.output, options))
 
 
 def _batch(spark: SparkSession, args: Namespace) -> None:
@@ -113,18 +136,38 @@ def _lookup(spark: SparkSession, args: Namespace) -> None:
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
-    """Write the views as entries for a key-value store, replacing an earlier export."""
-    view_store.export_views(Store(spark, args.views).read(view_store.VIEWS), args.export)
+    """Write the views as entries for a key-value store, and print the folder to load."""
+    export = exports.export_changes if args.changed else exports.export_views
+    print(export(Store(spark, args.views).read(view_store.VIEWS), args.export))
+
+
+def _publish_responses(spark: SparkSession, args: Namespace) -> None:
+    """Write every answer as a JSON document under its path, replacing an earlier publication."""
+    exports.publish_responses(Store(spark, args.views).read(view_store.VIEWS), args.output)
 
 
 def _audit(spark: SparkSession, args: Namespace) -> None:
     """Check that the stored views equal a replay of the log, and list where they do not."""
-    differences = view_store.audit_views(read_log(spark, args.log), args.views)
+    head, log = Store(spark, args.views).head(), read_log(spark, args.log)
+    stored, position = head.read(view_store.VIEWS), Progress.of(head).last_seq
+    differences = view_health.view_differences(stored, log, position)
     if not differences.isEmpty():
         _deliver(differences, args)
         raise CommandFailed("the views differ from the log")
 
 
+def _lag(spark: SparkSession, args: Namespace) -> None:
+    """Show how far the views are behind each partition of the log."""
+    position = Progress.of(Store(spark, args.views).head()).last_seq
+    _deliver(view_health.view_lag(read_log(spark, args.log), position), args)
+
+
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that a store no longer reads, for a retention policy to expire."""
+    for folder in Store(spark, args.store).superseded_folders():
+        print(folder)
+
+
 def _status(spark: SparkSession, args: Namespace) -> None:
     """Show a store's tables, how far it has read and what it has left out, as JSON."""
     head = Store(spark, args.store).head()
@@ -158,9 +201,15 @@ def _stream_options(args: Namespace) -> StreamOptions:
     return StreamOptions(args.checkpoint, interval, timedelta(seconds=args.clock_slack))
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def build_parser() -> ArgumentParser:
     """The commands, each described by the docstring of its function."""
-    streams, publishes, delivers = (ArgumentParser(add_help=False) for _ in range(3))
+    streams, publishes, delivers, connects = (ArgumentParser(add_help=False) for _ in range(4))
+    settings = {"type": _setting, "action": "append", "default": []}
     streams.add_argument("--checkpoint", required=True, help="where the stream keeps its position")
     streams.add_argument("--interval", default=StreamOptions.interval, help="time between commits")
     streams.add_argument("--once", action="store_true", help="take in what is there, then stop")
@@ -174,6 +223,7 @@ def build_parser() -> ArgumentParser:
         "--partitions", type=int, default=publish.DEFAULT_LOG_PARTITIONS, help="of the event log"
     )
     delivers.add_argument("--save", metavar="FOLDER", help="write all rows instead of a preview")
+    connects.add_argument("--option", metavar="NAME=VALUE", help="for the connector", **settings)
 
     parser = ArgumentParser(prog="spokeflow", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -192,15 +242,31 @@ def build_parser() -> ArgumentParser:
         "--dry-run", metavar="FOLDER", help="write the JSON lines there and publish nothing"
     )
     add(_watch, "folder log", streams, publishes)
-    add(_land_topic, "brokers topic log", streams)
-    add(_send_topic, "log brokers topic")
-    add(_stream, "job source output", streams, job=STREAM_JOBS)
+    land = add(_land_topic, "brokers topic log", streams, connects)
+    land.add_argument("--group", help="the consumer group")
+    land.add_argument(
+        "--batch-messages", type=int, default=kafka.MESSAGES_PER_BATCH, help="the most per commit"
+    )
+    add(_send_topic, "log topic progress", connects).add_argument(
+        "--brokers", help="without them, TOPIC is a folder that stands in for a topic"
+    )
+    add(_redrive, "log recovered").add_argument(
+        "--rename", metavar="FIELD=SENT_AS", help="another name of a declared field", **settings
+    )
+    add(_stream, "job source output", streams, job=STREAM_JOBS).add_argument(
+        "--stop-before", type=int, metavar="SEQ", help="halt there; not for windows or the archive"
+    )
     add(_batch, "job source output", job=BATCH_JOBS)
     add(_backfill, "rows log views", publishes, delivers)
     add(_lookup, "views endpoint", endpoint=lookups.ENDPOINTS).add_argument("station", nargs="?")
-    add(_export, "views export")
+    add(_export, "views export").add_argument(
+        "--changed", action="store_true", help="only what differs from the last export"
+    )
+    add(_publish_responses, "views output")
     add(_audit, "log views", delivers)
+    add(_lag, "log views", delivers)
     add(_status, "store")
+    add(_superseded, "store")
     add(_read, "store table", delivers)
     add(_query, "name data", delivers, name=all_queries())
     return parser

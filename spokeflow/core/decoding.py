@@ -7,6 +7,7 @@ from spokeflow.core.events import EVENT_FIELDS, REQUIRED_FIELDS, is_half, is_val
 from spokeflow.functions.json_text import is_object_of_strings, is_vacant, string_or_null
 from spokeflow.functions.text import non_empty
 from spokeflow.operators.columns import built_once, computed_once
+from spokeflow.runtime.session import require_settings
 
 QUARANTINE_COLUMNS = ("seq", "reason", "field_name", "payload")
 
@@ -20,10 +21,10 @@ def parse_payloads(log: DataFrame, where: Column | bool = True) -> DataFrame:
 
     Spark's parser ignores whatever follows the first value. So the payload is parsed inside an
     array, followed by its own hash, which comes out as the second element only if the payload was
-    one whole value. The session is set to let the last of repeated names win. Rows for which
-    ``where`` is false are not parsed.
+    one whole value. The last of repeated names wins, which is a requirement on the session. Rows
+    for which ``where`` is false are not parsed.
     """
-    log.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    require_settings(log.sparkSession)
     seal = F.xxhash64("payload").cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(","), seal, F.lit("]")))
     is_whole = F.try_variant_get("sealed", "$[1]", "string") == seal

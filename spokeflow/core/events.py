@@ -98,8 +98,3 @@ def timed_events(events: DataFrame) -> DataFrame:
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid events of a data folder."""
     return valid_events(read_table(spark, data_dir, "ride_events"))
-
-
-def read_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order, arrival time and required columns of all events of a data folder, valid or not."""
-    return read_table(spark, data_dir, "ride_events").select("seq", "arrived_at", *REQUIRED_COLUMNS)

@@ -76,9 +76,9 @@ def waiting_halves(steps: DataFrame) -> DataFrame:
     return waiting.select("ride_id", "half.*")
 
 
-def decisive_steps(steps: DataFrame) -> DataFrame:
-    """The steps that :func:`completed_trips` and :func:`waiting_halves` read: about half."""
-    return steps.where((F.col("outcome") == COMPLETES) | F.col("is_last"))
+def is_decisive() -> Column:
+    """Whether :func:`completed_trips` or :func:`waiting_halves` reads a step. About half are."""
+    return (F.col("outcome") == COMPLETES) | F.col("is_last")
 
 
 def first_halves(halves: DataFrame) -> DataFrame:

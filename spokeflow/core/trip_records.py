@@ -76,13 +76,3 @@ def file_accounts(checked: DataFrame) -> DataFrame:
         F.min(F.when(accepted, F.least("started_at", "ended_at"))).alias("first_event"),
         F.max(F.when(accepted, F.greatest("started_at", "ended_at"))).alias("last_event"),
     )
-
-
-def merged_accounts(accounts: DataFrame) -> DataFrame:
-    """One account per file_name, for exports that come as several parts with a header each."""
-    return accounts.groupBy("file_name").agg(
-        F.bool_and("header_ok").alias("header_ok"),
-        *(F.sum(name).alias(name) for name in ("records", "rejected", "published_events")),
-        F.min("first_event").alias("first_event"),
-        F.max("last_event").alias("last_event"),
-    )

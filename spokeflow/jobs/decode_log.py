@@ -23,7 +23,7 @@ def add_events(commit: Commit, log: DataFrame) -> None:
     decoded = decode_log(spread(log, "seq")).observe(seen, F.count("reason").alias(DROPPED))
     instant = readable_instant().alias("event_instant")
     events = valid_events(decoded).select("seq", "arrived_at", *EVENT_FIELDS.values(), instant)
-    commit.append(RIDE_EVENTS, events)
+    commit.append(RIDE_EVENTS, events, watched=True)
     note_rows(commit, DROPPED, seen.get[DROPPED])
 
 

@@ -1,85 +1,83 @@
-"""How far a store has taken in a log, kept in the notes of the commit that holds the results."""
+"""What a store has taken in from a log, kept in the commit that holds the results."""
 
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.times import micros
 from spokeflow.jobs.reporting import note_rows
 from spokeflow.sources.store import Commit, Snapshot
 
-# By how much the log's clock is expected to step back at most.
-DEFAULT_CLOCK_SLACK = timedelta(minutes=5)
+TAKEN = "taken"
 
-_LONG_AGO = -(1 << 62)
+# A time in microseconds before all others.
+LONG_AGO = -(1 << 62)
 
 
 @dataclass(frozen=True)
 class Progress:
-    """The highest ``seq`` taken in, and two times in microseconds.
+    """The highest ``seq`` taken in, and three arrival times in microseconds.
 
-    ``clock`` is the greatest arrival time so far. ``horizon`` lags it by the clock slack: no later
-    record is expected to have arrived before it, so state that only such a record needs can go.
+    ``clock`` is the greatest so far. ``earliest`` is the least in the latest stretch, and ``now``
+    is that of its last record.
     """
 
     last_seq: int | None = None
-    clock: int = _LONG_AGO
-    horizon: int = _LONG_AGO
+    clock: int = LONG_AGO
+    earliest: int = LONG_AGO
+    now: int = LONG_AGO
 
     @classmethod
     def of(cls, version: Snapshot | Commit) -> "Progress":
         return cls(**version.notes.get("progress", {}))
 
     def last_arrival(self) -> datetime | None:
-        """The clock as a time, which shows how far a job is behind; None if it has seen none."""
-        if self.clock == _LONG_AGO:
+        """When the last record arrived, which shows how far a job is behind; None without one."""
+        if self.now == LONG_AGO:
             return None
-        return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=self.clock)
+        return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=self.now)
 
     def unseen(self, log: DataFrame) -> DataFrame:
         """The records after the last one taken in."""
         return log if self.last_seq is None else log.where(F.col("seq") > self.last_seq)
 
-    def age(self, instant: Column | str) -> Column:
-        """Microseconds from an instant to the horizon."""
-        return self.horizon - F.unix_micros(instant)
 
-
-def advance(
-    commit: Commit, stretch: DataFrame, clock_slack: timedelta = DEFAULT_CLOCK_SLACK
-) -> Progress:
+def advance(commit: Commit, stretch: DataFrame) -> None:
     """Note in the commit that it takes in these records, valid or not.
 
-    Records that break the log's order, or whose clock steps back by more than the slack, are taken
-    in too. They may miss state that is already released, so they are counted and warned of.
+    Records that break the log's order are taken in too, and are counted and warned of.
     """
     before = Progress.of(commit)
     arrival = F.unix_micros("arrived_at") if "arrived_at" in stretch.columns else F.lit(None)
-    last_seq, clock, out_of_order, behind = stretch.agg(
+    out_of_order, *position = stretch.agg(
+        F.count_if(F.col("seq") <= before.last_seq),
         F.greatest(F.max("seq"), F.lit(before.last_seq)),
         F.greatest(F.max(arrival), F.lit(before.clock)),
-        F.count_if(F.col("seq") <= before.last_seq),
-        F.count_if(arrival < before.horizon),
+        F.coalesce(F.min(arrival), F.lit(before.now)),
+        F.coalesce(F.max_by(arrival, "seq"), F.lit(before.now)),
     ).first()
     note_rows(commit, "out_of_order", out_of_order)
-    note_rows(commit, "behind_the_clock", behind)
-    progress = Progress(last_seq, clock, max(before.horizon, clock - micros(clock_slack)))
-    commit.notes["progress"] = asdict(progress)
-    return progress
+    commit.notes["progress"] = asdict(Progress(*position))
 
 
 def read_recent(commit: Commit, name: str, like: DataFrame, span: int) -> DataFrame:
-    """The rows of an appended table that arrived at most ``span`` before the horizon.
+    """The stored rows that arrived at most ``span`` before the earliest record of this commit.
 
-    Older commits are not even listed, so the cost does not grow with the table's history.
+    Older rows are released: their folders are not even opened. But each stretch decides that by its
+    own records alone, so no stray clock can make a later stretch miss a row that it needs.
     """
-    base, note = commit.base, f"{name}_recent_since"
-    oldest = Progress.of(base).horizon - span
-    since = base.notes.get(note, 1)
-    while since < base.number and Progress.of(base.store.snapshot(since)).clock < oldest:
-        since += 1
-    commit.notes[note] = since
-    rows = base.read_or_empty(name, like, since=since)
-    return rows.where(F.col("arrived_at") >= F.timestamp_micros(F.lit(oldest)))
+    return commit.base.read_or_empty(name, like, arrived_from=Progress.of(commit).earliest - span)
+
+
+def not_taken(version: Snapshot, log: DataFrame) -> DataFrame:
+    """The records that were never passed to :func:`note_taken`, in whatever order loads come."""
+    if TAKEN not in version.tables:
+        return log
+    low, high = log.agg(F.min("seq"), F.max("seq")).first()
+    return log.join(version.read(TAKEN).where(F.col("seq").between(low, high)), "seq", "left_anti")
+
+
+def note_taken(commit: Commit, records: DataFrame) -> None:
+    """Remember these records by their ``seq``."""
+    commit.revise(TAKEN, records.select("seq"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.core.decoding import decode_log
@@ -18,7 +18,7 @@ from spokeflow.jobs.reporting import append_counted, keep_left_out
 from spokeflow.operators.joins import lookup_join
 from spokeflow.operators.ordered import in_order, running_count
 from spokeflow.operators.spread import spread
-from spokeflow.runtime.workspace import cached, materialize, new_location
+from spokeflow.runtime.workspace import cached, new_location, stored
 from spokeflow.sources.logs import EVENT_LOG
 from spokeflow.sources.store import Commit, Store, save_table
 from spokeflow.sources.tables import read_table
@@ -39,6 +39,11 @@ def log_order(origin: Sequence[str]) -> list[str]:
     return ["event_instant", *origin, "is_end"]
 
 
+def log_partition_of(key: Column | str, log_partitions: int) -> Column:
+    """The ``log_partition`` that holds all records of a key."""
+    return F.pmod(F.hash(key), F.lit(log_partitions)).alias("log_partition")
+
+
 def append_events(
     commit: Commit, trips: DataFrame, origin: Sequence[str], log_partitions: int
 ) -> None:
@@ -52,12 +57,12 @@ def append_events(
     numbered = in_order(events, [], log_order(origin), number=running_count())
     records = numbered.select(
         (F.col("number") + length).alias("seq"),
-        F.pmod(F.hash("station_id"), F.lit(log_partitions)).alias("log_partition"),
+        log_partition_of("station_id", log_partitions),
         F.current_timestamp().alias("arrived_at"),
         F.col("station_id").alias("record_key"),
         event_payload().alias("payload"),
     )
-    commit.notes[LOG_LENGTH] = length + append_counted(commit, EVENT_LOG, records)
+    commit.notes[LOG_LENGTH] = length + append_counted(commit, EVENT_LOG, records, watched=True)
 
 
 def add_files(
@@ -90,7 +95,7 @@ def dry_run(trips: DataFrame, origin: Sequence[str], text_location: str) -> Data
     Nothing is published. Returns the ``origin`` columns, ``event_type`` and ``json_line``.
     """
     order, line = log_order(origin), event_payload().alias("json_line")
-    lines = materialize(trip_events(trips).select(*order, "event_type", line))
+    lines = stored(trip_events(trips).select(*order, "event_type", line))
     lines.orderBy(*order).select("json_line").write.text(text_location)
     return lines.select(*origin, "event_type", "json_line")
 

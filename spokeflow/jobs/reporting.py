@@ -17,10 +17,10 @@ def note_rows(commit: Commit, name: str, count: int) -> None:
         logger.warning("%s: %d rows %s", commit.base.store.root, count, name.replace("_", " "))
 
 
-def append_counted(commit: Commit, name: str, rows: DataFrame) -> int:
+def append_counted(commit: Commit, name: str, rows: DataFrame, watched: bool = False) -> int:
     """Append the rows to a table, and count them in the same pass."""
     seen = Observation()
-    commit.append(name, rows.observe(seen, F.count("*").alias("rows")))
+    commit.append(name, rows.observe(seen, F.count("*").alias("rows")), watched)
     return seen.get["rows"]
 
 

@@ -1,11 +1,14 @@
-"""Summary tables that grow load by load and never read an earlier load's events again."""
+"""Summary tables that grow load by load and never count an event twice.
+
+Each store remembers the records that it has taken in, so loads may overlap and come in any order.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokeflow.core.events import flow_counts, is_half, timed_events, valid_events
 from spokeflow.functions.times import utc_date, week_start
-from spokeflow.jobs.progress import Progress, advance
+from spokeflow.jobs.progress import not_taken, note_taken
 from spokeflow.runtime.workspace import cached, new_location
 from spokeflow.sources.logs import stretches
 from spokeflow.sources.store import Store
@@ -50,10 +53,10 @@ def load_daily_flows(rows: DataFrame, location: str) -> Store:
     """Add the unseen rows of an event log to ``daily_flows``, which is divided by event date."""
     store = Store(rows.sparkSession, location)
     with store.commit() as commit:
-        stretch = Progress.of(commit).unseen(rows)
-        advance(commit, stretch)
+        load = not_taken(commit.base, rows)
+        note_taken(commit, load)
         counts = (
-            timed_events(valid_events(stretch))
+            timed_events(valid_events(load))
             .groupBy("station_id", utc_date("event_instant").alias("event_date"))
             .agg(*flow_counts(), F.count_if(~is_half()).alias("other_events"))
         )
@@ -69,10 +72,10 @@ def load_ride_sketches(rows: DataFrame, location: str) -> Store:
     """Append a count and a sketch of ride ids per station and week of arrival, for unseen rows."""
     store = Store(rows.sparkSession, location)
     with store.commit() as commit:
-        stretch = Progress.of(commit).unseen(rows)
-        advance(commit, stretch)
+        load = not_taken(commit.base, rows)
+        note_taken(commit, load)
         sketches = (
-            valid_events(stretch)
+            valid_events(load)
             .groupBy("station_id", week_start("arrived_at").alias("week_start"))
             .agg(
                 F.count("*").alias("event_count"),
@@ -96,7 +99,7 @@ def distinct_rides(sketches: DataFrame) -> DataFrame:
 def station_daily_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures, arrivals and closing balance per station and day, loaded stretch by stretch."""
     location = new_location(spark, "daily-flows")
-    for stretch in stretches(read_table(spark, data_dir, "ride_events")):
+    for stretch, _ in stretches(read_table(spark, data_dir, "ride_events"), at_least=2):
         load_daily_flows(stretch, location)
     return Store(spark, location).read(DAILY_FLOWS)
 

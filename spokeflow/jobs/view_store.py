@@ -1,4 +1,4 @@
-"""Keeping the stored station views: adding a stretch of the log, rebuilding and exporting them.
+"""Keeping the stored station views: adding a stretch of the log or of updates, and rebuilding.
 
 The stream job, the batch merge and the rebuild all call :func:`add_stretch`, so they agree, and any
 of them can carry on from a store that another one wrote.
@@ -6,9 +6,8 @@ of them can carry on from a store that another one wrote.
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.core import views
@@ -17,41 +16,56 @@ from spokeflow.core.events import REQUIRED_COLUMNS, valid_events
 from spokeflow.core.pairing import (
     MAX_WAIT,
     completed_trips,
-    decisive_steps,
-    paired_trips,
+    is_decisive,
     pairing_steps,
     ride_halves,
     waiting_halves,
 )
-from spokeflow.functions.numbers import or_zero
 from spokeflow.jobs.decode_log import QUARANTINED
-from spokeflow.jobs.progress import DEFAULT_CLOCK_SLACK, Progress, advance
+from spokeflow.jobs.progress import Progress, advance, read_recent
 from spokeflow.jobs.reporting import keep_left_out
 from spokeflow.operators.columns import named
+from spokeflow.operators.joins import narrow_to
 from spokeflow.operators.spread import spread
-from spokeflow.runtime.workspace import cached, materialize, new_location
-from spokeflow.sources.store import Commit, Store, save_table
+from spokeflow.runtime.workspace import cached, new_location
+from spokeflow.sources.store import Commit, Store
 from spokeflow.sources.tables import read_table
 
 VIEWS = "views"
+SKIPPED = "skipped"
+
+# A half has a row with ``change`` 1 once it waits beyond its commit, and -1 when that wait ends.
 WAITING = "waiting"
-ENTRIES = "entries"
 
-# The key of the ranking in a key-value export.
-RANKING_KEY = "stations:activity"
+
+def _net_changes(changes: DataFrame) -> DataFrame:
+    half = changes.drop("change", "commit").columns
+    return changes.groupBy(*half).agg(F.sum("change").alias("change")).where("change != 0")
+
+
+def still_waiting(store: Store) -> DataFrame:
+    """The halves that had waited less than a day when the store's last record arrived."""
+    head = store.head()
+    changes = head.read(WAITING, arrived_from=Progress.of(head).now - MAX_WAIT + 1)
+    return _net_changes(changes).drop("change")
 
 
 @contextmanager
 def continued_pairing(commit: Commit, events: DataFrame) -> Iterator[DataFrame]:
     """The trips that these events complete, among themselves or with the stored waiting halves.
 
-    The halves that wait afterwards are stored in turn, unless they have waited a day.
+    Only the rides that the events name are paired, and only their changes are written.
     """
-    halves = ride_halves(events)
-    earlier = commit.base.read_or_empty(WAITING, halves)
-    with cached(decisive_steps(pairing_steps(halves.unionByName(earlier)))) as steps:
-        can_still_pair = Progress.of(commit).age("arrived_at") < MAX_WAIT
-        commit.replace(WAITING, waiting_halves(steps).where(can_still_pair))
+    halves = ride_halves(events).withColumn("was_waiting", F.lit(False))
+    if WAITING in commit.base.tables:
+        stored = narrow_to(read_recent(commit, WAITING, halves, MAX_WAIT), events, ["ride_id"])
+        earlier = _net_changes(stored).drop("change").withColumn("was_waiting", F.lit(True))
+        halves = halves.unionByName(earlier)
+    with cached(pairing_steps(halves).where(is_decisive() | F.col("own.was_waiting"))) as steps:
+        before = steps.where("own.was_waiting").selectExpr("ride_id", "own.*", "-1 AS change")
+        after = waiting_halves(steps).withColumn("change", F.lit(1))
+        changes = before.unionByName(after).drop("was_waiting")
+        commit.revise(WAITING, _net_changes(changes), settle=_net_changes)
         yield completed_trips(steps)
 
 
@@ -74,6 +88,15 @@ def add_records(commit: Commit, log: DataFrame) -> None:
         add_stretch(commit, records)
 
 
+def apply_updates(commit: Commit, updates: DataFrame) -> None:
+    """Overwrite views with absolute values, and keep the updates that write nothing as skipped."""
+    faulty = updates.withColumn("reason", views.update_fault()).dropna(subset="reason")
+    keep_left_out(commit, SKIPPED, faulty)
+    with cached(views.latest_updates(updates)) as latest:
+        stored = commit.base.read_or_empty(VIEWS, latest, needed_by=latest)
+        commit.upsert(VIEWS, views.overwrite_views(stored, latest), ["station_id"])
+
+
 def seed_views(saved: DataFrame, location: str) -> Store:
     """Start a store as a copy of saved views. A store that already has views is left alone."""
     store = Store(saved.sparkSession, location)
@@ -83,75 +106,30 @@ def seed_views(saved: DataFrame, location: str) -> Store:
     return store
 
 
-def merge_events(
-    rows: DataFrame, location: str, clock_slack: timedelta = DEFAULT_CLOCK_SLACK
-) -> Store:
+def merge_events(rows: DataFrame, location: str) -> Store:
     """Add those rows of an event log that come after the last one that the store has taken in."""
     store = Store(rows.sparkSession, location)
     with store.commit() as commit:
         stretch = Progress.of(commit).unseen(rows)
-        advance(commit, stretch, clock_slack)
+        advance(commit, stretch)
         add_stretch(commit, stretch)
     return store
 
 
-def rebuild_views(
-    log: DataFrame, location: str, clock_slack: timedelta = DEFAULT_CLOCK_SLACK
-) -> Store:
+def rebuild_views(log: DataFrame, location: str) -> Store:
     """Replace everything in the store by what the whole raw log gives."""
     store = Store(log.sparkSession, location)
     with store.commit(afresh=True) as commit:
-        advance(commit, log, clock_slack)
+        advance(commit, log)
         add_records(commit, log)
     return store
 
 
-def audit_views(log: DataFrame, location: str) -> DataFrame:
-    """The stations whose ``stored`` view is not the one ``replayed`` from the raw log.
-
-    The log counts only as far as the store has taken it in, so the job need not be stopped.
-    """
-    head = Store(log.sparkSession, location).head()
-    stored = head.read(VIEWS)
-    taken_in = decode_log(log.where(F.col("seq") <= Progress.of(head).last_seq))
-    events = materialize(valid_events(taken_in).select("seq", "arrived_at", *REQUIRED_COLUMNS))
-    replayed = views.station_views(events, paired_trips(events))
-    fields = F.struct(*views.VIEW_FIELDS)
-    return materialize(
-        stored.select("station_id", fields.alias("stored"))
-        .join(replayed.select("station_id", fields.alias("replayed")), "station_id", "full")
-        .where(~F.col("stored").eqNullSafe(F.col("replayed")))
-    )
-
-
 def served_answers(stored: DataFrame) -> DataFrame:
     """Each station's state, with numbers and mean durations of trips in place of the totals."""
     return stored.select("station_id", *views.STATE_FIELDS, *named(views.trip_stats()))
 
 
-def key_value_entries(stored: DataFrame) -> DataFrame:
-    """The views as text entries (store_key, field_name, field_value). No value is null."""
-
-    def entry(key: Column, field: Column, value: Column) -> Column:
-        text = value.cast("string").alias("field_value")
-        return F.struct(key.alias("store_key"), field.alias("field_name"), text)
-
-    state_key = F.concat(F.lit("station:"), "station_id", F.lit(":state"))
-    trips_key = F.concat(F.lit("station:"), "station_id", F.lit(":trip_stats"))
-    entries = [entry(state_key, F.lit(name), F.col(name)) for name in views.STATE_FIELDS]
-    entries += [
-        entry(trips_key, F.lit(name), F.when(views.has_trip_totals(), or_zero(name)))
-        for name in views.TRIP_TOTALS
-    ]
-    entries.append(entry(F.lit(RANKING_KEY), F.col("station_id"), F.col(views.SCORE)))
-    return stored.select(F.inline(F.array(*entries))).dropna(subset="field_value")
-
-
-def export_views(stored: DataFrame, location: str) -> DataFrame:
-    """Write the views as key-value ``entries``, in place of any earlier export there."""
-    return save_table(key_value_entries(stored), location, ENTRIES)
-
-
 def rebuild_station_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the views from the whole raw log, and give the answers that they serve."""
     store = rebuild_views(read_table(spark, data_dir, "event_log"), new_location(spark, "views"))
@@ -163,9 +141,3 @@ def merge_events_into_views(spark: SparkSession, data_dir: str) -> DataFrame:
     store = seed_views(read_table(spark, data_dir, "saved_views"), new_location(spark, "views"))
     merge_events(read_table(spark, data_dir, "ride_events"), store.root)
     return views.with_zero_totals(store.read(VIEWS))
-
-
-def station_views_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved views as entries for bulk-loading a key-value store."""
-    stored = views.with_score(read_table(spark, data_dir, "saved_views"))
-    return export_views(stored, new_location(spark, "view-export"))

@@ -47,11 +47,17 @@ ENDPOINTS = {
 }
 
 
-def look_up(stored: DataFrame, endpoint: str, station_id: str | None = None) -> DataFrame:
-    """The answer to one request: one row, or none if the views know nothing of the station."""
+def responses(stored: DataFrame, endpoint: str) -> DataFrame:
+    """All answers of one endpoint, under the field names that the read service uses."""
     if endpoint not in ENDPOINTS:
         raise ValueError(f"unknown endpoint {endpoint!r}; choose from {', '.join(ENDPOINTS)}")
-    answers = ENDPOINTS[endpoint](stored)
+    names = {"last_timestamp": "timestamp", "last_event_type": "event_type"}
+    return ENDPOINTS[endpoint](stored).withColumnsRenamed(names)
+
+
+def look_up(stored: DataFrame, endpoint: str, station_id: str | None = None) -> DataFrame:
+    """The answer to one request: one row, or none if the views know nothing of the station."""
+    answers = responses(stored, endpoint)
     return answers if endpoint == BUSIEST else answers.where(F.col("station_id") == station_id)
 
 

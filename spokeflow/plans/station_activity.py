@@ -10,7 +10,7 @@ from spokeflow.core.events import balance_change, read_events
 from spokeflow.core.pairing import paired_trips
 from spokeflow.operators.columns import named
 from spokeflow.operators.ordered import in_order, key_total, running_count, running_sum
-from spokeflow.runtime.workspace import materialize
+from spokeflow.runtime.workspace import materialize, stored
 
 
 def event_counts(events: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def view_changes(events: DataFrame) -> DataFrame:
         F.col("event_count").alias(views.SCORE),
     )
     order = ["event_seq", "kind", "arrives"]
-    numbered = in_order(materialize(updates), [], order, seq=running_count())
+    numbered = in_order(stored(updates), [], order, seq=running_count())
     return numbered.select("seq", "kind", "station_id", "view_fields", views.SCORE)
 
 

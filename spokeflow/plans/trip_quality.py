@@ -11,7 +11,7 @@ from spokeflow.functions.text import trimmed
 from spokeflow.functions.times import DAY, SECOND
 from spokeflow.operators.joins import lookup_join
 from spokeflow.operators.quantiles import exact_percentiles
-from spokeflow.runtime.workspace import materialize
+from spokeflow.runtime.workspace import stored
 from spokeflow.sources.tables import read_table
 
 # A route needs this many trips for its median to mean something; a slow trip is this many times it.
@@ -50,7 +50,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 def odd_durations(trips: DataFrame) -> DataFrame:
     """Trips that are 'not_positive', 'over_a_day' or 'slow_for_route', whichever applies first."""
-    trips = materialize(trips.select("row_id", "ride_id", *ROUTE, "duration_seconds"))
+    trips = stored(trips.select("row_id", "ride_id", *ROUTE, "duration_seconds"))
     medians = exact_percentiles(trips, ROUTE, "duration_seconds", {"route_median_seconds": 50})
     duration, median = F.col("duration_seconds"), F.col("route_median_seconds")
     reason = (

@@ -12,7 +12,7 @@ from spokeflow.operators.frequent import frequent_keys
 from spokeflow.operators.joins import lookup_join
 from spokeflow.operators.ordered import in_order, running_count, running_sum
 from spokeflow.operators.quantiles import exact_percentiles
-from spokeflow.runtime.workspace import materialize
+from spokeflow.runtime.workspace import materialize, stored
 
 DURATION_PERCENTILES = {"p50_seconds": 50, "p90_seconds": 90, "p99_seconds": 99}
 
@@ -27,7 +27,7 @@ POPULAR_ROUTE_ERROR = 0.0001
 def chronological_events(trips: DataFrame) -> DataFrame:
     """The events of all trips, numbered from 1 by time, then row, then start before end."""
     names = ["start_station_name", "end_station_name"]
-    trips = materialize(trips.select("row_id", "ride_id", *ROUTE, *names, "started_at", "ended_at"))
+    trips = stored(trips.select("row_id", "ride_id", *ROUTE, *names, "started_at", "ended_at"))
     order = ["event_instant", "row_id", "is_end"]
     numbered = in_order(trip_events(trips), [], order, event_position=running_count())
     details = ["ride_id", "event_type", "station_id", "station_name", "event_time"]

@@ -55,34 +55,30 @@ class Files:
         finally:
             stream.close()
 
-    def publish_folder(self, source: str, target: str) -> None:
-        """Rename a finished folder to a name that must still be free."""
+    def names_in(self, folder: str) -> list[str]:
+        """The names of what lies directly in a folder; none if there is no such folder."""
+        system, path = self._open(folder)
+        entries = system.listStatus(path) if system.exists(path) else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def rename(self, source: str, target: str) -> None:
+        """Give a finished file or folder a name that must still be free."""
         system, source_path = self._open(source)
         target_path = self._path_type(target)
-        # Hadoop moves a folder inside the target if another writer has just taken the name.
-        nested = self._path_type(target_path, source_path.getName())
-        if (
-            system.exists(target_path)
-            or not system.rename(source_path, target_path)
-            or system.exists(nested)
-        ):
+        if system.exists(target_path) or not system.rename(source_path, target_path):
             raise FileExistsError(f"could not publish {target}: is another job writing there?")
 
 
 class OwnFolder:
-    """A folder that this run makes under a fresh name. Nothing else is ever removed."""
+    """A folder that this run makes under a name that was free. Nothing else is ever removed."""
 
-    def __init__(self, files: Files, parent: str):
+    def __init__(self, files: Files, parent: str, name: str | None = None):
         self._files = files
-        self.location = f"{parent}/{uuid.uuid4().hex}"
+        self.location = f"{parent}/{name or uuid.uuid4().hex}"
+        if files.exists(self.location):
+            raise FileExistsError(f"{self.location} already exists")
         files.make_folder(self.location)
 
-    def publish_as(self, target: str) -> None:
-        """Give the finished folder its final name, which must still be free."""
-        self._files.publish_folder(self.location, target)
-        self.location = target
-
-    def remove(self, part: str = "") -> None:
-        """Remove the folder, or one folder in it."""
-        system, path = self._files._open(f"{self.location}/{part}")
+    def remove(self) -> None:
+        system, path = self._files._open(self.location)
         system.delete(path, True)

@@ -5,7 +5,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# What results depend on. Spark reads these when a plan runs, so they have to stay set.
+REQUIRED_SETTINGS = {
+    # Lets the last of repeated names in a JSON object win.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
 SESSION_DEFAULTS = {
+    **REQUIRED_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -20,11 +27,19 @@ SESSION_DEFAULTS = {
 
 
 def build_session(name: str = "spokeflow", conf: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with settings that suit these jobs. No result depends on any of them."""
+    """A session with the required settings, and with others that suit these jobs."""
     settings = {**SESSION_DEFAULTS, **(conf or {})}
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
 
 
+def require_settings(spark: SparkSession) -> None:
+    """Add the required settings that a session lacks. One that it sets otherwise is an error."""
+    for key, value in REQUIRED_SETTINGS.items():
+        if spark.conf.get(key, value).lower() != value:
+            raise ValueError(f"decoding the log needs a session with {key}={value}")
+        spark.conf.set(key, value)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in this machine's one JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"

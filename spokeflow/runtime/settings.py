@@ -28,11 +28,11 @@ LISTED_KEYS = Limit("spark.spokeflow.listedKeys", 200)
 # The largest measured size of a table that may be broadcast.
 BROADCAST_BYTES = Limit("spark.spokeflow.broadcastBytes", 64 << 20)
 
-# Rows per core in one micro-batch when a stored log is replayed as a stream.
-REPLAY_ROWS_PER_CORE = Limit("spark.spokeflow.replay.rowsPerCore", 2_000_000)
+# Rows per core in one commit, when a job has a backlog of the log to take in.
+STRETCH_ROWS_PER_CORE = Limit("spark.spokeflow.stretch.rowsPerCore", 2_000_000)
 
-# The fewest micro-batches that a replay is cut into.
-REPLAY_MIN_STRETCHES = Limit("spark.spokeflow.replay.minStretches", 2)
+# The fewest commits that a backlog is cut into.
+MIN_STRETCHES = Limit("spark.spokeflow.stretch.minCount", 1)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

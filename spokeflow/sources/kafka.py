@@ -1,23 +1,49 @@
-"""Kafka topics as a source and a sink of the raw event log. Needs Spark's Kafka connector."""
+"""Topics as a source and a sink of the raw event log. A broker needs Spark's Kafka connector."""
+
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.operators.ordered import in_order, running_count, running_max
+from spokeflow.runtime.settings import shuffle_partitions
 from spokeflow.runtime.workspace import materialize
 
+MESSAGE_SCHEMA = "partition int, offset bigint, timestamp timestamp, key binary, value binary"
+
+# Bounds a micro-batch, so that a cold start takes a topic's history in several commits.
+MESSAGES_PER_BATCH = 20_000_000
+
+FOLDER_PARTITIONS = 3
+
+# Writes messages (key, value, headers) in the order in which each task holds them.
+TopicWriter = Callable[[DataFrame], None]
+
 
-def _source_options(brokers: str, topic: str) -> dict[str, str]:
-    return {"kafka.bootstrap.servers": brokers, "subscribe": topic, "startingOffsets": "earliest"}
+def source_options(
+    brokers: str,
+    topic: str,
+    group: str | None = None,
+    messages_per_batch: int = MESSAGES_PER_BATCH,
+    more: Mapping[str, str] | None = None,
+) -> dict[str, str]:
+    """The connector's options for reading from the earliest offsets. Those in ``more`` win."""
+    options = {
+        "kafka.bootstrap.servers": brokers,
+        "subscribe": topic,
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": str(messages_per_batch),
+    }
+    return options | ({"kafka.group.id": group} if group else {}) | dict(more or {})
 
 
-def stream_topic(spark: SparkSession, brokers: str, topic: str) -> DataFrame:
-    """A topic's messages as a stream, from the earliest on a first start."""
-    return spark.readStream.format("kafka").options(**_source_options(brokers, topic)).load()
+def stream_topic(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
+    """A topic's messages as a stream, given its :func:`source_options`."""
+    return spark.readStream.format("kafka").options(**options).load()
 
 
 def messages_as_log(messages: DataFrame, after_seq: int = 0) -> DataFrame:
-    """Raw log records from Kafka messages, numbered in one order over all partitions.
+    """Raw log records, with their ``message_offset``, numbered in one order over all partitions.
 
     Partitions are interleaved by message time, and each keeps the order of its offsets even where
     its times go backwards.
@@ -30,22 +56,43 @@ def messages_as_log(messages: DataFrame, after_seq: int = 0) -> DataFrame:
         F.col("timestamp").alias("arrived_at"),
         F.col("key").cast("string").alias("record_key"),
         F.col("value").cast("string").alias("payload"),
+        F.col("offset").alias("message_offset"),
     )
 
 
-def log_as_messages(log: DataFrame) -> DataFrame:
-    """Kafka messages from raw log records.
+def events_as_messages(events: DataFrame, send_no: int) -> DataFrame:
+    """Messages for rows (seq, station_id, payload), keyed by station, with seq and send as headers.
 
-    Kafka keeps order only within one producer, so each log partition is sent by one task.
+    A topic keeps order only within one producer, so each station is sent by one task.
     """
+    numbers = {"seq": F.col("seq"), "send_no": F.lit(send_no)}
+    headers = [
+        F.struct(F.lit(name).alias("key"), number.cast("string").cast("binary").alias("value"))
+        for name, number in numbers.items()
+    ]
     return (
-        log.repartition("log_partition")
+        events.repartition(shuffle_partitions(events.sparkSession), "station_id")
         .sortWithinPartitions("seq")
-        .selectExpr("record_key AS key", "payload AS value", "log_partition AS partition")
+        .select(
+            F.col("station_id").cast("binary").alias("key"),
+            F.col("payload").cast("binary").alias("value"),
+            F.array(*headers).alias("headers"),
+        )
     )
 
 
-def send_to_topic(log: DataFrame, brokers: str, topic: str) -> None:
-    """Send log records at least once, to a topic with at least as many partitions as the log."""
+def topic_writer(brokers: str, topic: str, more: Mapping[str, str] | None = None) -> TopicWriter:
+    """Writes to a topic, whose producer puts all messages of a key in one partition."""
     options = {"kafka.bootstrap.servers": brokers, "topic": topic, "kafka.acks": "all"}
-    log_as_messages(log).write.format("kafka").options(**options).save()
+    options |= {"kafka.enable.idempotence": "true", **(more or {})}
+    return lambda messages: messages.write.format("kafka").options(**options).save()
+
+
+def folder_writer(folder: str, partitions: int = FOLDER_PARTITIONS) -> TopicWriter:
+    """Writes Parquet files that stand in for a topic, choosing a ``partition`` by the key."""
+
+    def write(messages: DataFrame) -> None:
+        placed = messages.withColumn("partition", F.pmod(F.hash("key"), F.lit(partitions)))
+        placed.write.mode("append").parquet(folder)
+
+    return write

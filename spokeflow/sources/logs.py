@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.runtime.files import Files
-from spokeflow.runtime.settings import REPLAY_MIN_STRETCHES, REPLAY_ROWS_PER_CORE
+from spokeflow.runtime.settings import MIN_STRETCHES, STRETCH_ROWS_PER_CORE
 from spokeflow.sources.store import Store
 from spokeflow.sources.tables import SCHEMAS
 
@@ -20,7 +20,7 @@ WATCH_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 def read_log(spark: SparkSession, location: str, table: str = EVENT_LOG) -> DataFrame:
     """The named input table, from a store that a job wrote it to or from plain Parquet files."""
     store = Store(spark, location)
-    if store.has_commit(1):
+    if store.exists():
         return store.read(table)
     return spark.read.schema(SCHEMAS[table]).parquet(location, recursiveFileLookup=True)
 
@@ -32,36 +32,34 @@ def stream_log(spark: SparkSession, location: str, table: str = EVENT_LOG) -> Da
     that are added later must hold higher ``seq`` values than those before them.
     """
     reader = spark.readStream.schema(SCHEMAS[table]).options(**WATCH_OPTIONS)
-    store = Store(spark, location)
-    if store.has_commit(1):
-        commit = F.regexp_extract("_metadata.file_path", r"/commit=(\d+)/table=", 1).cast("long")
-        rows = reader.parquet(store.table_folder("*", table))
-        return rows.where(commit >= store.head().first_commit(table))
+    store, path = Store(spark, location), F.col("_metadata.file_path")
+    commit = F.regexp_extract(path, rf"/{table}/commit_date=[^/]+/commit=(\d+)/", 1)
+    if stored := store.head().tables.get(table):
+        return reader.parquet(f"{store.root}/{table}").where(commit.cast("long") >= stored["first"])
     if Files(spark).is_file(location):
         # A stream accepts a folder or a pattern, but not the name of one file.
         folder, slash, name = location.rpartition("/")
-        location = f"{folder}{slash}{{{name}}}"
+        return reader.parquet(f"{folder}{slash}{{{name}}}")
     # An empty folder may yet become a store, whose other tables must not be taken for this one.
-    is_other_table = F.col("_metadata.file_path").rlike(rf"/commit=\d+/table=(?!{table}/)")
-    return reader.parquet(location).where(~is_other_table)
-
+    return reader.parquet(location).where((commit != "") | ~path.rlike(r"/commit=\d+/"))
 
-def stretch_cuts(log: DataFrame, row_count: int, given: Sequence[int] = ()) -> list[int]:
-    """The given ``seq`` values, and those that cut a log into stretches sized for the cores."""
-    spark = log.sparkSession
-    stretch_rows = REPLAY_ROWS_PER_CORE.of(spark) * spark.sparkContext.defaultParallelism
-    count = max(REPLAY_MIN_STRETCHES.of(spark) - len(given), math.ceil(row_count / stretch_rows))
-    cuts = set(given)
-    if count > 1 and row_count:
-        shares = [number / count for number in range(1, count)]
-        cuts.update(log.agg(F.percentile_approx("seq", shares, max(1000, 20 * count))).first()[0])
-    return sorted(cuts)
 
+def stretches(
+    log: DataFrame, rows: int = 0, at_least: int = 1, cuts: Sequence[int] = ()
+) -> Iterator[tuple[DataFrame, int | None]]:
+    """The whole log in consecutive ranges of ``seq``, each with where the next begins, if any does.
 
-def stretches(log: DataFrame) -> Iterator[DataFrame]:
-    """The whole log as consecutive stretches, in order of arrival."""
+    A stretch has about this many ``rows``, by default a number that suits the cores.
+    """
+    spark, row_count = log.sparkSession, log.count()
+    rows = rows or STRETCH_ROWS_PER_CORE.of(spark) * spark.sparkContext.defaultParallelism
+    count = min(row_count, max(at_least, MIN_STRETCHES.of(spark), math.ceil(row_count / rows)))
+    if count > 1:
+        shares = [(number * row_count // count + 0.5) / row_count for number in range(1, count)]
+        accuracy = max(1000, 20 * count)
+        cuts = [*cuts, *log.agg(F.percentile_approx("seq", shares, accuracy)).first()[0]]
     rest = log
-    for cut in stretch_cuts(log, log.count()):
-        yield rest.where(F.col("seq") < cut)
+    for cut in sorted(set(cuts)):
+        yield rest.where(F.col("seq") < cut), cut
         rest = log.where(F.col("seq") >= cut)
-    yield rest
+    yield rest, None

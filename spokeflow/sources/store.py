@@ -1,32 +1,33 @@
 """Parquet tables that change together.
 
 A job's output, its state and its position in the input must change as one, or a crash between two
-writes loses rows or counts them twice. So a job writes all of them into a staging folder and
-renames that to the next commit number::
+writes loses rows or counts them twice. So a job writes its tables in place, under the number of its
+commit, and then one small marker. Rows under a number without a marker are never read::
 
-    <root>/commit=7/table=views/part-*.parquet
-    <root>/commit=7/table=waiting/part-*.parquet
-    <root>/commit=7/_commit.json
+    <root>/trips/commit_date=2025-06-02/commit=7/part-*.parquet    finished rows
+    <root>/versions/views/commit=7/part-*.parquet                  rows that may still change
+    <root>/_commits/7.json                                         the marker
 
-Like Spark's streaming checkpoints, this needs a file system that renames atomically, and one
-writer at a time. Readers are never blocked and never see half a commit.
+A store takes one writer at a time. Readers are never blocked and never see half a commit.
 """
 
 import json
-from collections import defaultdict, deque
-from collections.abc import Iterator, Sequence
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokeflow.operators.joins import narrow_to
 from spokeflow.runtime.files import Files, OwnFolder
 
-# An upserted table is rewritten as a whole once its rows are spread over this many commits.
-MAX_LAYERS = 16
+# This many folders of changes with equally many commits each are merged into one. So a table has
+# few folders, and a row is rewritten a few times, however many commits there are.
+MERGED_FOLDERS = 8
 
 # A writer keeps this many of its latest commits readable, for readers that are still running.
 KEPT_COMMITS = 120
@@ -36,117 +37,161 @@ class MissingTable(LookupError):
     """A store has no table of the name asked for."""
 
 
+def _latest_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = F.struct(*rows.drop(*keys).columns)
+    return rows.groupBy(*keys).agg(F.max_by(values, "commit").alias("row")).select(*keys, "row.*")
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """The tables and notes of a store as one commit left them. Number 0 is the empty store."""
 
     store: "Store"
     number: int
-    tables: dict[str, dict]
-    notes: dict
+    tables: dict[str, dict] = field(default_factory=dict)
+    notes: dict = field(default_factory=dict)
+    abandoned: list[int] = field(default_factory=list)
 
-    def first_commit(self, name: str) -> int:
-        """The commit that last wrote the table as a whole."""
-        if name not in self.tables:
-            raise MissingTable(f"{self.store.root} holds no table {name!r}")
-        return self.tables[name]["first"]
+    def folders(self, name: str) -> list[str]:
+        """Where a table's rows lie. A table that was written as a whole has one folder."""
+        return [f"{self.store.root}/{part['folder']}" for part in self._table(name)["parts"]]
 
-    def read(self, name: str, *, since: int = 1, needed_by: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, name: str, *, arrived_from: int | None = None, needed_by: DataFrame | None = None
+    ) -> DataFrame:
         """The current rows of a table.
 
-        ``since`` skips the rows of earlier commits. ``needed_by`` allows an upserted table to leave
-        out the keys that do not occur there, before it shuffles anything.
+        ``arrived_from``, in microseconds, skips rows with an earlier ``arrived_at``, and does not
+        open folders that hold no others. ``needed_by`` allows a table with keys to leave out those
+        that do not occur there, before it shuffles anything.
         """
-        commits = range(max(self.first_commit(name), since), self.number + 1)
-        schema, keys = StructType.fromJson(self.tables[name]["schema"]), self.tables[name]["keys"]
-        reader = self.store.spark.read.schema(schema).option("basePath", self.store.root)
-        rows = reader.parquet(*(self.store.table_folder(number, name) for number in commits))
+        parts, keys = self._table(name)["parts"], self._table(name)["keys"]
+        if arrived_from is None:
+            rows = self._scan(name, parts)
+        else:
+            recent = [part for part in parts if part.get("latest", arrived_from) >= arrived_from]
+            is_recent = F.col("arrived_at") >= F.timestamp_micros(F.lit(arrived_from))
+            rows = self._scan(name, recent or parts[-1:]).where(is_recent)
+        columns = rows.drop("commit").columns
         if needed_by is not None:
             rows = narrow_to(rows, needed_by, [key for key in keys if key in needed_by.columns])
-        if keys and len(commits) > 1 and "commit" in rows.columns:
-            values = F.struct(*(column for column in schema.names if column not in keys))
-            rows = rows.groupBy(*keys).agg(F.max_by(values, "commit").alias("latest"))
-            rows = rows.select(*keys, "latest.*")
-        return rows.select(*schema.names)
+        return (_latest_rows(rows, keys) if keys and len(parts) > 1 else rows).select(*columns)
 
     def read_or_empty(self, name: str, like: DataFrame, **options) -> DataFrame:
         """As :meth:`read`, but a table never written has no rows and the columns of ``like``."""
         return self.read(name, **options) if name in self.tables else like.limit(0)
 
+    def _table(self, name: str) -> dict:
+        if name not in self.tables:
+            raise MissingTable(f"{self.store.root} holds no table {name!r}")
+        return self.tables[name]
+
+    def _scan(self, name: str, parts: list[dict]) -> DataFrame:
+        table, root, commit = self.tables[name], self.store.root, F.col("commit")
+        schema = StructType.fromJson(table["schema"]).add("commit", "long")
+        reader = self.store.spark.read.schema(schema).option("basePath", root)
+        rows = reader.parquet(*(f"{root}/{part['folder']}" for part in parts))
+        is_marked = commit.between(table["first"], self.number) & ~commit.isin(self.abandoned)
+        return rows.where(is_marked).select(*schema.names)
+
 
 class Commit:
-    """The changes of one commit on top of ``base``. Unchanged ``notes`` carry over."""
+    """The changes of one commit on top of ``base``. Unchanged tables and ``notes`` carry over."""
 
-    def __init__(self, base: Snapshot, folder: str):
-        self.base = base
-        self.number = base.number + 1
-        self.notes = dict(base.notes)
-        self.tables = dict(base.tables)
-        self._folder = folder
+    def __init__(self, base: Snapshot, number: int):
+        self.base, self.number = base, number
+        self.notes, self.tables = dict(base.notes), dict(base.tables)
+        self.written: dict[str, OwnFolder] = {}
+        self.hidden: dict[str, str] = {}
 
-    def replace(
-        self, name: str, rows: DataFrame, keys: Sequence[str] = (), partition_by: Sequence[str] = ()
-    ) -> None:
-        """Make these rows the whole table."""
-        self._write(name, rows, self.number, keys, partition_by)
+    def append(self, name: str, rows: DataFrame, watched: bool = False) -> None:
+        """Add finished rows, which are never written again.
 
-    def append(
-        self, name: str, rows: DataFrame, keys: Sequence[str] = (), partition_by: Sequence[str] = ()
-    ) -> None:
-        """Add rows. With ``keys``, readers see only the latest row of each key."""
-        self._write(name, rows, self._first_commit(name), keys, partition_by)
+        A stream takes files as soon as it sees them. So the rows of a table that is ``watched`` are
+        written under a hidden name, and get their real one when the commit can no longer fail.
+        """
+        day = f"{name}/commit_date={datetime.now(UTC).date()}"
+        folder = shown = f"{day}/commit={self.number}"
+        if watched:
+            folder = f"{day}/_{self.number}"
+            self.hidden[folder] = shown
+        self._write(folder, rows)
+        self._describe(name, rows, [{"folder": name}])
+
+    def replace(self, name: str, rows: DataFrame, keys: Sequence[str] = ()) -> None:
+        """Make these rows the whole table."""
+        self.tables.pop(name, None)
+        self.upsert(name, rows, keys)
 
     def upsert(
         self, name: str, rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ()
     ) -> None:
-        """Insert or overwrite one row per key, and compact the table when that is due."""
-        if self.number - self._first_commit(name) < MAX_LAYERS:
-            self.append(name, rows, keys, partition_by)
+        """Insert or overwrite one row per key."""
+        self.revise(name, rows, lambda merged: _latest_rows(merged, keys), partition_by)
+        self.tables[name]["keys"] = list(keys)
+
+    def revise(
+        self,
+        name: str,
+        changes: DataFrame,
+        settle: Callable[[DataFrame], DataFrame] = lambda merged: merged,
+        partition_by: Sequence[str] = (),
+    ) -> None:
+        """Add rows to a job's state. When folders are merged, ``settle`` may reduce their rows."""
+        parts = self.tables[name]["parts"] if name in self.tables else []
+        kept, commits, others = len(parts), 1, MERGED_FOLDERS - 1
+        while kept >= others and parts[kept - others]["commits"] == commits:
+            kept, commits = kept - others, commits * MERGED_FOLDERS
+        if kept < len(parts):
+            merged = changes.withColumn("commit", F.lit(self.number))
+            merged = merged.unionByName(self.base._scan(name, parts[kept:]))
+            changes = settle(merged).select(*changes.columns)
+
+        part = {"folder": f"versions/{name}/commit={self.number}", "commits": commits}
+        if "arrived_at" in changes.columns:
+            seen, latest = Observation(), F.max(F.unix_micros("arrived_at")).alias("latest")
+            self._write(part["folder"], changes.observe(seen, latest), partition_by)
+            part["latest"] = seen.get["latest"] or 0
         else:
-            untouched = self.base.read(name).join(rows, list(keys), "left_anti")
-            self.replace(name, rows.unionByName(untouched), keys, partition_by)
+            self._write(part["folder"], changes, partition_by)
+        self._describe(name, changes, [*parts[:kept], part])
 
-    def _first_commit(self, name: str) -> int:
-        return self.tables[name]["first"] if name in self.tables else self.number
+    def _write(self, folder: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        store = self.base.store
+        own = self.written[folder] = OwnFolder(Files(store.spark), store.root, folder)
+        rows.write.mode("append").partitionBy(*partition_by).parquet(own.location)
 
-    def _write(self, name, rows, first, keys, partition_by) -> None:
-        rows.write.partitionBy(*partition_by).parquet(f"{self._folder}/table={name}")
-        self.tables[name] = {"first": first, "keys": list(keys), "schema": rows.schema.jsonValue()}
+    def _describe(self, name: str, rows: DataFrame, parts: list[dict]) -> None:
+        first = self.tables[name]["first"] if name in self.tables else self.number
+        schema = rows.schema.jsonValue()
+        self.tables[name] = {"first": first, "parts": parts, "keys": [], "schema": schema}
 
 
 class Store:
-    """A folder of commits, numbered from 1 without gaps."""
+    """A folder of tables and the markers of their commits. A failed commit uses up its number."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = Files(spark)
-        self._own_commits: deque[Commit] = deque(maxlen=KEPT_COMMITS)
-        self._own_folders: dict[str, deque[tuple[int, OwnFolder]]] = defaultdict(deque)
-
-    def table_folder(self, commit: int | str, name: str) -> str:
-        """Where a commit keeps its rows of a table. Commit ``*`` gives a pattern for all."""
-        return f"{self.root}/commit={commit}/table={name}"
+        self._own_versions: dict[str, OwnFolder] = {}
+        self._superseded: deque[list[OwnFolder]] = deque()
 
-    def has_commit(self, number: int) -> bool:
-        return self._files.exists(f"{self.root}/commit={number}")
+    def exists(self) -> bool:
+        """Whether any commit was ever begun here."""
+        return self._files.exists(f"{self.root}/_commits")
 
     def snapshot(self, number: int) -> Snapshot:
         """The store as it stood after a commit."""
-        if number == 0:
-            return Snapshot(self, 0, {}, {})
-        record = json.loads(self._files.read_text(f"{self.root}/commit={number}/_commit.json"))
-        return Snapshot(self, number, record["tables"], record["notes"])
+        record = json.loads(self._files.read_text(self._marker(number))) if number else {}
+        record.pop("hidden", None)
+        return Snapshot(self, number, **record)
 
     def head(self) -> Snapshot:
-        """The store as it stands now, found by bisection instead of listing every commit."""
-        step = 1
-        while self.has_commit(step):
-            step *= 2
-        number = 0
-        while step := step // 2:
-            if self.has_commit(number + step):
-                number += step
+        """The store as it stands now."""
+        number = self._last_begun()
+        while number and not self._files.exists(self._marker(number)):
+            number -= 1
         return self.snapshot(number)
 
     def read(self, name: str) -> DataFrame:
@@ -159,30 +204,71 @@ class Store:
 
         A commit made ``afresh`` takes over no tables and no notes from those before it.
         """
-        head, folder = self.head(), OwnFolder(self._files, f"{self.root}/_staging")
-        commit = Commit(Snapshot(self, head.number, {}, {}) if afresh else head, folder.location)
+        number = self._last_begun() + 1
+        if self._files.exists(self._marker(number - 1, "decided")):
+            self._finish(number - 1)
+        self._files.write_text(self._marker(number, "begun"), "")
+        head = self.head()
+        commit = Commit(Snapshot(self, head.number) if afresh else head, number)
         try:
             yield commit
+            if self._last_begun() != number:
+                raise FileExistsError(f"another job has begun to write to {self.root}")
         except Exception:
-            folder.remove()
+            for folder in commit.written.values():
+                folder.remove()
             raise
-        for name in commit.tables:
-            self._files.make_folder(f"{folder.location}/table={name}")
-        record = json.dumps({"tables": commit.tables, "notes": commit.notes})
-        self._files.write_text(f"{folder.location}/_commit.json", record)
-        folder.publish_as(f"{self.root}/commit={commit.number}")
-        self._retire_own_folders(commit, folder)
-
-    def _retire_own_folders(self, latest: Commit, folder: OwnFolder) -> None:
-        """Remove table folders that this object wrote and that no kept commit reads any more."""
-        self._own_commits.append(latest)
-        for name in latest.tables:
-            self._own_folders[name].append((latest.number, folder))
-        for name, table in self._own_commits[0].tables.items():
-            written = self._own_folders[name]
-            while written[0][0] < table["first"]:
-                _, superseded = written.popleft()
-                superseded.remove(f"table={name}")
+        record = {"tables": commit.tables, "notes": commit.notes, "hidden": commit.hidden}
+        record["abandoned"] = [*commit.base.abandoned, *range(head.number + 1, number)]
+        self._files.write_text(self._marker(number, "draft"), json.dumps(record))
+        self._files.rename(self._marker(number, "draft"), self._marker(number, "decided"))
+        self._finish(number)
+        self._retire_own_versions(commit)
+
+    def superseded_folders(self) -> list[str]:
+        """Earlier versions that the latest commit no longer reads, for a retention policy.
+
+        A writer removes those that it wrote itself, but never those of an earlier run.
+        """
+        head = self.head()
+        current = {part["folder"] for table in head.tables.values() for part in table["parts"]}
+        folders = (
+            f"versions/{table}/{version}"
+            for table in self._files.names_in(f"{self.root}/versions")
+            for version in self._files.names_in(f"{self.root}/versions/{table}")
+            if int(version.removeprefix("commit=")) < head.number
+        )
+        return [f"{self.root}/{folder}" for folder in folders if folder not in current]
+
+    def _marker(self, number: int, stage: str = "json") -> str:
+        return f"{self.root}/_commits/{number}.{stage}"
+
+    def _last_begun(self) -> int:
+        """Found by bisection, instead of listing every commit."""
+        number, step = 0, 1
+        while self._files.exists(self._marker(step, "begun")):
+            step *= 2
+        while step := step // 2:
+            if self._files.exists(self._marker(number + step, "begun")):
+                number += step
+        return number
+
+    def _finish(self, number: int) -> None:
+        """Complete a decided commit. If that is interrupted, the next writer does it again."""
+        decided = self._marker(number, "decided")
+        for hidden, shown in json.loads(self._files.read_text(decided))["hidden"].items():
+            if self._files.exists(f"{self.root}/{hidden}"):
+                self._files.rename(f"{self.root}/{hidden}", f"{self.root}/{shown}")
+        self._files.rename(decided, self._marker(number))
+
+    def _retire_own_versions(self, commit: Commit) -> None:
+        current = {part["folder"] for table in commit.tables.values() for part in table["parts"]}
+        own = self._own_versions
+        self._superseded.append([own.pop(folder) for folder in own.keys() - current])
+        own |= {name: folder for name, folder in commit.written.items() if name in current}
+        if len(self._superseded) >= KEPT_COMMITS:
+            for folder in self._superseded.popleft():
+                folder.remove()
 
 
 def save_table(rows: DataFrame, location: str, name: str) -> DataFrame:

@@ -1,25 +1,34 @@
-"""Stream jobs that raise alerts: stations that drain, fill or fall silent, and missing bikes."""
+"""Stream jobs that raise alerts: stations that drain, fill or fall silent, and missing bikes.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+An alert that waits for a deadline cannot be taken back, so it comes only when the *horizon* has
+passed the deadline. The reports that read a store are exact even where that trust was misplaced.
+"""
+
+from datetime import timedelta
+from functools import partial
+from statistics import median_low
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spokeflow.core.events import (
-    TRIP_END,
-    TRIP_START,
-    balance_change,
-    is_half,
-    read_arrivals,
-    valid_events,
-)
+from spokeflow.core.events import TRIP_END, TRIP_START, balance_change, is_half, valid_events
 from spokeflow.functions.numbers import or_zero
-from spokeflow.functions.times import HOUR, micros_between, seconds_between, shifted, time_bucket
-from spokeflow.jobs.progress import Progress, read_recent
+from spokeflow.functions.times import (
+    HOUR,
+    micros,
+    micros_between,
+    seconds_between,
+    shifted,
+    time_bucket,
+)
+from spokeflow.jobs.progress import LONG_AGO, Progress, read_recent
+from spokeflow.jobs.reporting import note_rows
 from spokeflow.operators.joins import narrow_to
 from spokeflow.operators.ordered import in_order, previous, running_max, running_sum
 from spokeflow.runtime.workspace import cached
 from spokeflow.sources.store import Commit, Store
-from spokeflow.streaming.replay import replay
+from spokeflow.streaming.replay import replay, stream_arrivals
 from spokeflow.streaming.runner import StreamOptions, start_log_job
 
 ALERTS = "alerts"
@@ -28,6 +37,7 @@ OPEN_RIDES = "open_rides"
 RETURNS = "returns"
 SILENCES = "silences"
 SPELLS = "spells"
+BEHIND = "behind_the_clock"
 
 # Bikes that a station may gain or lose before the next alert.
 ALERT_STEP = 10
@@ -36,6 +46,9 @@ ALERT_STEP = 10
 RETURN_LIMIT = 2 * HOUR
 SILENCE_LIMIT = 12 * HOUR
 
+# The horizon follows the median arrival of this many last records, which a stray one cannot move.
+CLOCK_WITNESSES = 5
+
 
 def add_balance_alerts(commit: Commit, rows: DataFrame) -> None:
     """Append the alerts of the next rows, and store the balances and marks that they leave.
@@ -102,76 +115,128 @@ def _without_return(starts: DataFrame, ends: DataFrame) -> DataFrame:
     return timeline.where(F.col("is_start") & ~is_cleared).select(*starts.columns)
 
 
-def add_overdue_rides(commit: Commit, rows: DataFrame) -> None:
+def _advance_horizon(commit: Commit, rows: DataFrame, clock_slack: timedelta) -> tuple[int, int]:
+    """The horizon before and after these rows. Those that it had already passed are counted."""
+    unset = {"witnesses": [], "current": LONG_AGO, "furthest": LONG_AGO}
+    before = commit.notes.get("horizon", unset)
+    arrival = F.unix_micros("arrived_at")
+    is_any_behind = Progress.of(commit).earliest < before["furthest"]
+    behind = rows.where(arrival < before["furthest"]).count() if is_any_behind else 0
+    note_rows(commit, BEHIND, behind)
+
+    last = rows.orderBy(F.desc("seq")).select(arrival).take(CLOCK_WITNESSES)
+    witnesses = [*(time for (time,) in last), *before["witnesses"]][:CLOCK_WITNESSES]
+    current = median_low(witnesses) - micros(clock_slack) if witnesses else LONG_AGO
+    furthest = max(current, before["furthest"])
+    commit.notes["horizon"] = {"witnesses": witnesses, "current": current, "furthest": furthest}
+    return before["current"], current
+
+
+def _age(instant: str, now: int) -> Column:
+    return now - F.unix_micros(instant)
+
+
+def _as_alerts(starts: DataFrame) -> DataFrame:
+    due_at = shifted("arrived_at", RETURN_LIMIT).alias("due_at")
+    return starts.select("seq", "ride_id", "station_id", due_at)
+
+
+def add_overdue_rides(commit: Commit, rows: DataFrame, clock_slack: timedelta) -> None:
     """Append the starts that fall due without an end, and store those that still have time."""
+    _, horizon = _advance_horizon(commit, rows, clock_slack)
     events, columns = valid_events(rows), ["seq", "ride_id", "arrived_at"]
     starts = events.where(F.col("event_type") == TRIP_START).select(*columns, "station_id")
     ends = events.where(F.col("event_type") == TRIP_END).select(*columns)
     recent_ends = narrow_to(read_recent(commit, RETURNS, ends, RETURN_LIMIT), rows, ["ride_id"])
     all_starts = starts.unionByName(commit.base.read_or_empty(OPEN_RIDES, starts))
-    commit.append(RETURNS, ends)
+    commit.revise(RETURNS, ends)
     with cached(_without_return(all_starts, ends.unionByName(recent_ends))) as still_out:
-        is_due = Progress.of(commit).age("arrived_at") > RETURN_LIMIT
-        due_at = shifted("arrived_at", RETURN_LIMIT).alias("due_at")
-        overdue = still_out.where(is_due).select("seq", "ride_id", "station_id", due_at)
-        commit.append(ALERTS, overdue)
+        is_due = _age("arrived_at", horizon) > RETURN_LIMIT
+        commit.append(ALERTS, _as_alerts(still_out.where(is_due)))
         commit.replace(OPEN_RIDES, still_out.where(~is_due))
 
 
 def start_overdue_rides(events: DataFrame, output: str, options: StreamOptions) -> StreamingQuery:
     """Append to ``alerts`` each start whose ride reports no end within two hours of it."""
-    return start_log_job(events, output, options, add_overdue_rides)
+    step = partial(add_overdue_rides, clock_slack=options.clock_slack)
+    return start_log_job(events, output, options, step)
 
 
-def add_silences(commit: Commit, rows: DataFrame) -> None:
-    """Report the silences that have become certain or have ended, and store the open spells.
+def close_overdue_rides(store: Store) -> None:
+    """At the end of a log, append the alerts that are due by its greatest arrival time."""
+    with store.commit() as commit:
+        still_out = commit.base.read(OPEN_RIDES)
+        is_due = _age("arrived_at", Progress.of(commit).clock) > RETURN_LIMIT
+        commit.append(ALERTS, _as_alerts(still_out.where(is_due)))
+        commit.replace(OPEN_RIDES, still_out.where(~is_due))
+
+
+def read_overdue_rides(store: Store) -> DataFrame:
+    """The stored alerts, without any that an end from behind the horizon has since proved false."""
+    head = store.head()
+    if not head.notes[BEHIND]:
+        return head.read(ALERTS)
+    starts = head.read(ALERTS).withColumn("arrived_at", shifted("due_at", -RETURN_LIMIT))
+    return _as_alerts(_without_return(starts, narrow_to(head.read(RETURNS), starts, ["ride_id"])))
+
+
+def _merged_spells(spells: DataFrame) -> DataFrame:
+    """One spell, from ``first`` to ``arrived_at``, per station and period as long as the limit.
 
-    No silence fits inside a period as long as the limit, so a station's events in such a period are
-    reduced to one spell, from its first to its last arrival, before anything is shuffled.
+    No silence fits inside such a period, so this loses none.
     """
-    before, now = Progress.of(commit.base), Progress.of(commit)
-    heard = valid_events(rows).selectExpr("station_id", "arrived_at AS first", "arrived_at AS last")
-    spells = (
-        heard.unionByName(commit.base.read_or_empty(SPELLS, heard))
-        .groupBy("station_id", time_bucket("first", SILENCE_LIMIT))
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-        .withColumn("next", F.lead("first").over(Window.partitionBy("station_id").orderBy("first")))
+    periods = spells.groupBy("station_id", time_bucket("first", SILENCE_LIMIT).alias("period"))
+    merged = periods.agg(F.min("first").alias("first"), F.max("arrived_at").alias("arrived_at"))
+    return merged.drop("period")
+
+
+def _silences(spells: DataFrame, now: int) -> DataFrame:
+    """The silences that were long enough by ``now``. A station has two spells a day at most."""
+    following = F.lead("first").over(Window.partitionBy("station_id").orderBy("first"))
+    gaps = _merged_spells(spells).select(
+        "station_id", F.col("arrived_at").alias("silent_since"), following.alias("resumed_at")
     )
-    has_ended = micros_between("last", "next") >= SILENCE_LIMIT
-    has_begun = F.col("next").isNull() & (before.age("last") < SILENCE_LIMIT)
-    with cached(spells):
-        silences = spells.where((now.age("last") >= SILENCE_LIMIT) & (has_ended | has_begun))
-        commit.append(
-            SILENCES,
-            silences.selectExpr("station_id", "last AS silent_since", "next AS resumed_at"),
-            keys=["station_id", "silent_since"],
-        )
-        is_open = F.col("next").isNull() | (now.age("next") < 0)
-        commit.replace(SPELLS, spells.where(is_open).select(*heard.columns))
+    length = F.least(micros_between("silent_since", "resumed_at"), _age("silent_since", now))
+    return gaps.where(length >= SILENCE_LIMIT)
+
+
+def add_silences(commit: Commit, rows: DataFrame, clock_slack: timedelta) -> None:
+    """Store when stations were heard, and append the silences that the horizon now confirms."""
+    before, now = _advance_horizon(commit, rows, clock_slack)
+    heard = valid_events(rows).selectExpr("station_id", "arrived_at AS first", "arrived_at")
+    with cached(_merged_spells(heard)) as spells:
+        commit.revise(SPELLS, spells, settle=_merged_spells)
+        recent = commit.base.read_or_empty(SPELLS, spells, arrived_from=before - SILENCE_LIMIT)
+        silences = _silences(spells.unionByName(recent), now)
+        commit.append(SILENCES, silences.where(_age("silent_since", before) < SILENCE_LIMIT))
 
 
 def start_silent_stations(events: DataFrame, output: str, options: StreamOptions) -> StreamingQuery:
-    """Write to ``silences`` once a station has been quiet for twelve hours, and when it resumes."""
-    return start_log_job(events, output, options, add_silences)
+    """Append to ``silences`` once a station has been quiet for twelve hours."""
+    step = partial(add_silences, clock_slack=options.clock_slack)
+    return start_log_job(events, output, options, step)
 
 
 def read_silences(store: Store) -> DataFrame:
-    """The stored silences with their length, which for open ones runs up to the log's clock."""
+    """All silences with their length, which for open ones runs to the greatest arrival time."""
     head = store.head()
-    until = F.coalesce("resumed_at", F.timestamp_micros(F.lit(Progress.of(head).clock)))
-    return head.read(SILENCES).withColumn("silent_seconds", seconds_between("silent_since", until))
+    clock = Progress.of(head).clock
+    length = seconds_between("silent_since", F.nvl("resumed_at", F.timestamp_micros(F.lit(clock))))
+    return _silences(head.read(SPELLS), clock).withColumn("silent_seconds", length)
 
 
 def balance_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every moment at which a station had drained or filled by ten more bikes."""
-    return replay(read_arrivals(spark, data_dir), start_balance_alerts).read(ALERTS)
+    return replay(stream_arrivals(spark, data_dir), start_balance_alerts).read(ALERTS)
 
 
 def overdue_rides_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bikes that were taken and not reported back within two hours."""
-    return replay(read_arrivals(spark, data_dir), start_overdue_rides).read(ALERTS)
+    store = replay(stream_arrivals(spark, data_dir), start_overdue_rides)
+    close_overdue_rides(store)
+    return read_overdue_rides(store)
 
 
 def silent_stations_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spell of twelve hours or more in which a station sent nothing."""
-    return read_silences(replay(read_arrivals(spark, data_dir), start_silent_stations))
+    return read_silences(replay(stream_arrivals(spark, data_dir), start_silent_stations))

@@ -15,9 +15,9 @@ from spokeflow.runtime.workspace import cached, new_location
 from spokeflow.sources.kafka import messages_as_log
 from spokeflow.sources.logs import EVENT_LOG
 from spokeflow.sources.store import Commit
-from spokeflow.sources.tables import SCHEMAS, read_table
+from spokeflow.sources.tables import SCHEMAS
 from spokeflow.sources.trip_files import number_lines
-from spokeflow.streaming.replay import replay
+from spokeflow.streaming.replay import replay, stream_table
 from spokeflow.streaming.runner import (
     StreamOptions,
     start_idempotent_job,
@@ -50,7 +50,7 @@ def add_messages(commit: Commit, messages: DataFrame) -> None:
     length = commit.notes.get(LOG_LENGTH, 0)
     with cached(messages):
         records = messages_as_log(messages, after_seq=length)
-        commit.notes[LOG_LENGTH] = length + append_counted(commit, EVENT_LOG, records)
+        commit.notes[LOG_LENGTH] = length + append_counted(commit, EVENT_LOG, records, watched=True)
 
 
 def start_topic_intake(messages: DataFrame, output: str, options: StreamOptions) -> StreamingQuery:
@@ -89,5 +89,5 @@ def archive_contents(archive: DataFrame) -> DataFrame:
 def archive_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the raw log, and list what the archive then holds."""
     location = new_location(spark, "archive")
-    replay(read_table(spark, data_dir, EVENT_LOG), start_archive, location)
+    replay(stream_table(spark, data_dir, EVENT_LOG), start_archive, location)
     return archive_contents(read_archive(spark, location))

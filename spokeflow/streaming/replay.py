@@ -1,83 +1,38 @@
-"""Running a stream job over a stored log, to catch up on history with the code that runs live."""
+"""Running a stream job over a table of a data folder, in place and with its live settings."""
 
-from collections.abc import Callable, Iterator, Sequence
-from datetime import timedelta
-from itertools import accumulate
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from spokeflow.runtime.files import Files
-from spokeflow.runtime.workspace import new_location, scratch_folder
-from spokeflow.sources.logs import stretch_cuts
+from spokeflow.core.events import REQUIRED_COLUMNS
+from spokeflow.runtime.workspace import new_location
+from spokeflow.sources.logs import stream_log
 from spokeflow.sources.store import Store
 from spokeflow.streaming.runner import StreamOptions
 
 # Starts a job on a stream, writing to a location.
 StreamJob = Callable[[DataFrame, str, StreamOptions], StreamingQuery]
 
-# A stretch is delivered as one file per core, unless the files would be smaller than this.
-MIN_FILE_ROWS = 10_000
 
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table of a data folder, as a stream."""
+    return stream_log(spark, f"{data_dir}/{name}.parquet", name)
 
-def checkpoint_of(output: str) -> str:
-    """Where a replay keeps the checkpoint of the job that writes to ``output``."""
-    return f"{output.rstrip('/')}-checkpoint"
-
-
-def replay_stretches(
-    log: DataFrame, job: StreamJob, output: str, stop_before: Sequence[int] = ()
-) -> Iterator[int | None]:
-    """Deliver the log in stretches by ``seq``, restarting the job from its checkpoint for each.
 
-    While the job stands still in between, this yields the ``seq`` that it stopped before, and None
-    at the end of the log. ``stop_before`` names further places to stop at.
-    """
-    spark = log.sparkSession
-    files, row_count = Files(spark), log.count()
-    cuts = stretch_cuts(log, row_count, stop_before)
-    rows_per_task = row_count // ((len(cuts) + 1) * spark.sparkContext.defaultParallelism) + 1
-    passed = F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut <= F.col("seq"))
-    numbered = log.withColumn("stretch", F.size(passed))
-    slacks = _clock_slacks(numbered, len(cuts) + 1)
+def stream_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order, arrival time and required columns of all events of a data folder, valid or not."""
+    events = stream_table(spark, data_dir, "ride_events")
+    return events.select("seq", "arrived_at", *REQUIRED_COLUMNS)
 
-    with scratch_folder(spark) as folder:
-        writer = numbered.write.option("maxRecordsPerFile", max(MIN_FILE_ROWS, rows_per_task))
-        writer.partitionBy("stretch").parquet(f"{folder}/queue")
-        files.make_folder(f"{folder}/inbox")
-        reader = spark.readStream.schema(log.schema).option("recursiveFileLookup", True)
-        stream = reader.parquet(f"{folder}/inbox")
-        for number, (cut, slack) in enumerate(zip([*cuts, None], slacks)):
-            queued = f"{folder}/queue/stretch={number}"
-            if not files.exists(queued):
-                log.limit(0).write.parquet(queued)
-            files.publish_folder(queued, f"{folder}/inbox/{number}")
-            options = StreamOptions(checkpoint_of(output), interval=None, clock_slack=slack)
-            job(stream, output, options).awaitTermination()
-            yield cut
-
-
-def replay(log: DataFrame, job: StreamJob, output: str | None = None) -> Store:
-    """Run the job over the whole log. Its output goes to a new location unless one is given."""
-    output = output or new_location(log.sparkSession, "replay")
-    for _ in replay_stretches(log, job, output):
-        pass
-    return Store(log.sparkSession, output)
 
+def checkpoint_of(output: str) -> str:
+    """Where a replay keeps the checkpoint of the job that writes to ``output``."""
+    return f"{output.rstrip('/')}-checkpoint"
 
-def _clock_slacks(numbered: DataFrame, count: int) -> list[timedelta]:
-    """After each stretch, how far a later arrival time lies behind the clock.
 
-    A live job has to assume a slack. Here it is measured, so no state is released too early.
-    """
-    if "arrived_at" not in numbered.columns:
-        return [timedelta()] * count
-    time, never = F.unix_micros("arrived_at"), float("inf")
-    earliest, latest = [never] * (count + 1), [-never] * count
-    for number, low, high in numbered.groupBy("stretch").agg(F.min(time), F.max(time)).collect():
-        earliest[number], latest[number] = low, high
-    return [
-        timedelta(microseconds=max(0, clock - min(earliest[number + 1 :])))
-        for number, clock in enumerate(accumulate(latest, max))
-    ]
+def replay(stream: DataFrame, job: StreamJob, output: str | None = None) -> Store:
+    """Run the job until it has caught up. Its output goes to a new location unless one is given."""
+    output = output or new_location(stream.sparkSession, "replay")
+    job(stream, output, StreamOptions(checkpoint_of(output), interval=None)).awaitTermination()
+    return Store(stream.sparkSession, output)

@@ -1,5 +1,7 @@
 """Stream jobs that follow single rides: pairing their halves and dropping repeated events."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,28 +10,21 @@ from spokeflow.core.events import (
     ALLOWED_DELAY,
     REQUIRED_COLUMNS,
     is_punctual,
-    read_arrivals,
+    readable_instant,
     valid_events,
 )
 from spokeflow.core.pairing import PAIR_COLUMNS, ride_halves
-from spokeflow.functions.times import (
-    DAY,
-    MINUTE,
-    micros_between,
-    seconds_between,
-    shifted,
-    time_bucket,
-)
+from spokeflow.functions.numbers import or_zero
+from spokeflow.functions.times import DAY, MINUTE, micros_between, seconds_between, time_bucket
 from spokeflow.jobs.progress import read_recent
 from spokeflow.jobs.reporting import keep_left_out
 from spokeflow.jobs.view_store import continued_pairing
-from spokeflow.operators.hot_keys import find_hot_keys
-from spokeflow.operators.joins import narrow_to
+from spokeflow.operators.joins import lookup_join, narrow_to
 from spokeflow.operators.waiting import IGNORED, apply_waiting_rule
-from spokeflow.runtime.settings import FOLD_ROWS
-from spokeflow.runtime.workspace import cached
+from spokeflow.runtime.settings import LISTED_KEYS, SLICE_ROWS, shuffle_partitions
+from spokeflow.runtime.workspace import cached, measure
 from spokeflow.sources.store import Commit
-from spokeflow.streaming.replay import replay
+from spokeflow.streaming.replay import replay, stream_arrivals
 from spokeflow.streaming.runner import StreamOptions, start_log_job
 
 TRIPS = "trips"
@@ -37,6 +32,7 @@ PAIRS = "pairs"
 HALVES = "halves"
 SET_ASIDE = "set_aside"
 RIDE_EVENTS = "ride_events"
+SEEN = "seen"
 
 # By event time, an end belongs to the starts of its ride up to this long before it.
 MAX_RIDE = DAY
@@ -44,8 +40,8 @@ MAX_RIDE = DAY
 # How long, by the log's clock, an event is remembered so that its copies can be dropped.
 COPY_MEMORY = DAY
 
-# A ride with very many halves is joined in periods of this length, which spread over tasks.
-CROWDED_JOIN_PERIOD = 10 * MINUTE
+# Copies share their event time, so remembered events are filed, and looked for, by its period.
+COPY_PERIOD = 10 * MINUTE
 
 
 def add_trips(commit: Commit, rows: DataFrame) -> None:
@@ -59,17 +55,41 @@ def start_ride_pairs(events: DataFrame, output: str, options: StreamOptions) ->
     return start_log_job(events, output, options, add_trips)
 
 
-def _interval_pairs(starts: DataFrame, ends: DataFrame, period: Column) -> DataFrame:
-    latest_end = shifted("event_instant", MAX_RIDE)
-    periods = F.sequence(time_bucket("event_instant", period), time_bucket(latest_end, period))
-    half = F.struct("seq", "station_id", "event_instant")
-    starts = starts.select("ride_id", F.explode(periods).alias("period"), half.alias("start"))
-    ends = ends.select(
-        "ride_id", time_bucket("event_instant", period).alias("period"), half.alias("end")
+def interval_pairs(starts: DataFrame, ends: DataFrame) -> DataFrame:
+    """Every start with every end of its ride in the day after it, unless neither ``is_new``.
+
+    A ride's day is judged by its starts times its ends. If that is too much for a task, both are
+    dealt into lanes, and each lane of starts meets each lane of ends under a join key of its own.
+    """
+    spark, keys = starts.sparkSession, ["ride_id", "day", "has_new_end"]
+    day, half = time_bucket("event_instant", DAY), F.struct("seq", "station_id", "event_instant")
+    wanted_ends = F.when(F.col("is_new"), F.lit([True, False])).otherwise(F.lit([True]))
+    starts = starts.withColumn("has_new_end", F.explode(wanted_ends))
+    starts = starts.withColumn("day", F.explode(F.array(day, day + 1))).withColumn("start", half)
+    ends = ends.withColumns({"has_new_end": F.col("is_new"), "day": day, "end": half})
+    starts, ends = starts.select(*keys, "start"), ends.select(*keys, "end")
+
+    most_pairs = SLICE_ROWS.of(spark)
+    lanes = [
+        F.ceil(F.count(side) / math.isqrt(most_pairs)).alias(f"{side}_lanes")
+        for side in ("start", "end")
+    ]
+    sizes = (
+        starts.unionByName(ends, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg((F.count("start") * F.count("end").cast("double")).alias("pairs"), *lanes)
     )
+    crowded, (crowds,) = measure(sizes.where(F.col("pairs") > most_pairs), F.count("*"))
+    if crowds:
+        starts, ends = (lookup_join(side, crowded, keys) for side in (starts, ends))
+        keys, tasks = [*keys, "start_lane", "end_lane"], shuffle_partitions(spark)
+        # Few rows make many pairs here, so Spark must not merge the partitions.
+        starts = _in_lanes(starts, "start", "end").repartition(tasks, *keys)
+        ends = _in_lanes(ends, "end", "start").repartition(tasks, *keys)
+
     instants = ("start.event_instant", "end.event_instant")
     return (
-        starts.join(ends, ["ride_id", "period"])
+        starts.join(ends, keys)
         .where(micros_between(*instants).between(0, MAX_RIDE))
         .select(
             F.col("start.seq").alias("start_seq"),
@@ -82,6 +102,13 @@ def _interval_pairs(starts: DataFrame, ends: DataFrame, period: Column) -> DataF
     )
 
 
+def _in_lanes(halves: DataFrame, own: str, other: str) -> DataFrame:
+    """Each half in one of its own side's lanes, once for every lane of the other side."""
+    own_lanes, other_lanes = (F.coalesce(f"{side}_lanes", F.lit(1)) for side in (own, other))
+    placed = halves.withColumn(f"{own}_lane", F.pmod(F.xxhash64(f"{own}.seq"), own_lanes))
+    return placed.withColumn(f"{other}_lane", F.explode(F.sequence(F.lit(0), other_lanes - 1)))
+
+
 def add_interval_pairs(commit: Commit, rows: DataFrame) -> None:
     """Append the pairs, by event time, in which at least one half is new."""
     halves = ride_halves(valid_events(rows))
@@ -99,13 +126,8 @@ def add_interval_pairs(commit: Commit, rows: DataFrame) -> None:
         .agg(*(F.min(name).alias(name) for name in ("seq", "arrived_at", "is_new")))
     )
     with cached(distinct):
-        commit.append(HALVES, distinct.where("is_new").drop("is_new"))
-        is_hot = find_hot_keys(distinct, ["ride_id"], FOLD_ROWS.of(rows.sparkSession))
-        period = DAY if is_hot is None else F.when(is_hot, CROWDED_JOIN_PERIOD).otherwise(DAY)
-        starts, ends = distinct.where("NOT is_end"), distinct.where("is_end")
-        new_starts = _interval_pairs(starts.where("is_new"), ends, period)
-        new_ends = _interval_pairs(starts.where("NOT is_new"), ends.where("is_new"), period)
-        commit.append(PAIRS, new_starts.union(new_ends))
+        commit.revise(HALVES, distinct.where("is_new").drop("is_new"))
+        commit.append(PAIRS, interval_pairs(distinct.where("NOT is_end"), distinct.where("is_end")))
 
 
 def start_interval_pairs(events: DataFrame, output: str, options: StreamOptions) -> StreamingQuery:
@@ -117,19 +139,32 @@ def start_interval_pairs(events: DataFrame, output: str, options: StreamOptions)
     return start_log_job(events, output, options, add_interval_pairs)
 
 
+def _in_periods_of(events: DataFrame) -> Column:
+    """A filter that Parquet can skip by, for at least the periods in which these events lie."""
+    most = LISTED_KEYS.of(events.sparkSession)
+    periods = [period for (period,) in events.select("period").distinct().take(most + 1)]
+    return F.col("period").isin(periods) if len(periods) <= most else F.lit(True)
+
+
+def _by_period(events: DataFrame) -> DataFrame:
+    return events.sortWithinPartitions("period")
+
+
 def add_first_copies(commit: Commit, rows: DataFrame) -> None:
     """Append the valid events that do not repeat one kept less than a day earlier."""
-    arriving = valid_events(rows)
-    remembered = read_recent(commit, RIDE_EVENTS, arriving, COPY_MEMORY)
-    events = (
-        narrow_to(remembered, rows, REQUIRED_COLUMNS)
-        .withColumn("is_new", F.lit(False))
-        .unionByName(arriving.withColumn("is_new", F.lit(True)))
-    )
+    period = or_zero(time_bucket(readable_instant(), COPY_PERIOD))
+    events = valid_events(rows).withColumns({"period": period, "is_new": F.lit(True)})
+    if SEEN in commit.base.tables:
+        seen = read_recent(commit, SEEN, events, COPY_MEMORY).where(_in_periods_of(events))
+        seen = narrow_to(seen, rows, REQUIRED_COLUMNS).withColumn("is_new", F.lit(False))
+        events = events.unionByName(seen, allowMissingColumns=True)
     # With all copies on one side, the kept one holds the place and the rest are ignored.
     steps = apply_waiting_rule(events, REQUIRED_COLUMNS, F.lit(False), COPY_MEMORY)
-    kept = steps.where((F.col("outcome") != IGNORED) & F.col("own.is_new"))
-    commit.append(RIDE_EVENTS, kept.select(*REQUIRED_COLUMNS, "own.*").select(*rows.columns))
+    is_kept = (F.col("outcome") != IGNORED) & F.col("own.is_new")
+    with cached(steps.where(is_kept).select(*REQUIRED_COLUMNS, "own.*")) as kept:
+        commit.append(RIDE_EVENTS, kept.select(*rows.columns), watched=True)
+        remembered = kept.select("period", "seq", "arrived_at", *REQUIRED_COLUMNS)
+        commit.revise(SEEN, _by_period(remembered), settle=_by_period)
 
 
 def start_dedupe(events: DataFrame, output: str, options: StreamOptions) -> StreamingQuery:
@@ -139,14 +174,14 @@ def start_dedupe(events: DataFrame, output: str, options: StreamOptions) -> Stre
 
 def ride_pairs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips as the pairing stream emits them, with when and by which half they completed."""
-    return replay(read_arrivals(spark, data_dir), start_ride_pairs).read(TRIPS)
+    return replay(stream_arrivals(spark, data_dir), start_ride_pairs).read(TRIPS)
 
 
 def ride_pairs_interval_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Starts paired with ends by event time instead of by arrival."""
-    return replay(read_arrivals(spark, data_dir), start_interval_pairs).read(PAIRS)
+    return replay(stream_arrivals(spark, data_dir), start_interval_pairs).read(PAIRS)
 
 
 def event_dedupe_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid events without the copies that arrive within a day."""
-    return replay(read_arrivals(spark, data_dir), start_dedupe).read(RIDE_EVENTS)
+    return replay(stream_arrivals(spark, data_dir), start_dedupe).read(RIDE_EVENTS)

@@ -6,16 +6,19 @@ station or ride over many tasks and stay in the JVM. State, output and batch num
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import timedelta
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from spokeflow.jobs.progress import DEFAULT_CLOCK_SLACK, Progress, advance
+from spokeflow.jobs.progress import Progress, advance
 from spokeflow.runtime.session import configured, is_local
 from spokeflow.runtime.settings import shuffle_partitions
+from spokeflow.sources.logs import stretches
 from spokeflow.sources.store import Commit, Store
 
 logger = logging.getLogger(__name__)
@@ -23,6 +26,9 @@ logger = logging.getLogger(__name__)
 # What a job does with one micro-batch.
 Step = Callable[[Commit, DataFrame], None]
 
+# Cuts a micro-batch into parts for one commit each, with the seq where the next begins, if any.
+Cutter = Callable[[DataFrame], Iterable[tuple[DataFrame, int | None]]]
+
 # Used for a stream's own state unless the session says otherwise.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -39,13 +45,28 @@ class StreamOptions:
     """How a stream job runs.
 
     It takes in new records and checkpoints once per ``interval``; with None it takes in what is
-    there and stops. ``clock_slack`` is how far the log's arrival times may step back. State is kept
-    that much longer, and alerts that wait for a deadline come that much later.
+    there and stops. Windows close, and alerts that wait for a deadline come, ``clock_slack`` later,
+    in case the log's arrival times step back. With ``stop_before``, a job on a log halts before
+    that ``seq``, even in the middle of a backlog, and its next start carries on from there.
     """
 
     checkpoint: str
     interval: str | None = "30 seconds"
-    clock_slack: timedelta = DEFAULT_CLOCK_SLACK
+    clock_slack: timedelta = timedelta(minutes=5)
+    stop_before: int | None = None
+
+
+class StopReached(Exception):
+    """Ends a job at ``stop_before``. Spark then delivers the unfinished micro-batch again."""
+
+
+def await_stop(query: StreamingQuery) -> None:
+    """Wait until a job has caught up, or has reached the place where it was asked to stop."""
+    try:
+        query.awaitTermination()
+    except StreamingQueryException as ending:
+        if StopReached.__name__ not in str(ending):
+            raise
 
 
 def start_query(
@@ -69,38 +90,48 @@ def start_query(
         return writer.option("checkpointLocation", options.checkpoint).start()
 
 
-def commit_batch(store: Store, step: Step, batch: DataFrame, stream_id: str, batch_id: int) -> None:
-    """Apply one micro-batch to the store, unless the store already has it."""
+def commit_batch(
+    store: Store, step: Step, cut: Cutter, batch: DataFrame, stream_id: str, batch_id: int
+) -> None:
+    """Apply one micro-batch to the store, except for the parts that the store already has."""
     applied = store.head().notes.get("stream", {})
     if applied.get("id") == stream_id and applied["batch"] >= batch_id:
         logger.info("%s: batch %d was delivered again", store.root, batch_id)
-        # Spark saves the state of the operators upstream only when their output is read.
-        batch.write.format("noop").mode("append").save()
-        return
-    with store.commit() as commit:
-        commit.notes["stream"] = {"id": stream_id, "batch": batch_id, "commit": commit.number}
-        step(commit, batch)
+        if applied["batch"] > batch_id or applied["rest_from"] is None:
+            # Spark saves the state of the operators upstream only when their output is read.
+            batch.write.format("noop").mode("append").save()
+            return
+        batch = batch.where(F.col("seq") >= applied["rest_from"])
+    for part, rest_from in cut(batch):
+        with store.commit() as commit:
+            place = {"batch": batch_id, "rest_from": rest_from, "commit": commit.number}
+            commit.notes["stream"] = {"id": stream_id, **place}
+            step(commit, part)
+
+
+def _uncut(batch: DataFrame) -> Iterable[tuple[DataFrame, None]]:
+    return [(batch, None)]
 
 
 def _follows_on(commit: Commit) -> bool:
-    """Whether the store's last commit is the micro-batch just before this one."""
-    stream = commit.notes["stream"]
-    expected = {"id": stream["id"], "batch": stream["batch"] - 1, "commit": commit.base.number}
-    return commit.base.notes.get("stream") == expected
+    """Whether the store's last commit holds what the same stream delivered just before this."""
+    stream, last = commit.notes["stream"], commit.base.notes.get("stream", {})
+    if (last.get("id"), last.get("commit")) != (stream["id"], commit.base.number):
+        return False
+    return stream["batch"] == last["batch"] + (last["rest_from"] is None)
 
 
 def _start(
-    stream: DataFrame, output: str, options: StreamOptions, step: Step, output_mode: str
+    stream: DataFrame, output: str, options: StreamOptions, step: Step, cut: Cutter, mode: str
 ) -> StreamingQuery:
     spark = stream.sparkSession
     store = Store(spark, output)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        commit_batch(store, step, batch, stream_id, batch_id)
+        commit_batch(store, step, cut, batch, stream_id, batch_id)
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
-    return start_query(spark, writer, options)
+    return start_query(spark, stream.writeStream.outputMode(mode).foreachBatch(on_batch), options)
 
 
 def _mismatch(commit: Commit, options: StreamOptions) -> RuntimeError:
@@ -120,11 +151,11 @@ def start_job(
             raise _mismatch(commit, options)
         step(commit, batch)
 
-    return _start(stream, output, options, checked_step, output_mode)
+    return _start(stream, output, options, checked_step, _uncut, output_mode)
 
 
 def start_idempotent_job(
-    stream: DataFrame, output: str, options: StreamOptions, step: Step
+    stream: DataFrame, output: str, options: StreamOptions, step: Step, cut: Cutter = _uncut
 ) -> StreamingQuery:
     """Run a step that itself skips what the store already has, so the store may be ahead."""
 
@@ -133,7 +164,7 @@ def start_idempotent_job(
             raise _mismatch(commit, options)
         step(commit, batch)
 
-    return _start(stream, output, options, checked_step, "append")
+    return _start(stream, output, options, checked_step, cut, "append")
 
 
 def start_log_job(
@@ -141,16 +172,25 @@ def start_log_job(
 ) -> StreamingQuery:
     """Run ``step`` on each new stretch of a log that arrives in ``seq`` order.
 
-    The step finds the log's clock in :class:`Progress`. If the store is ahead of the checkpoint, as
-    after a rebuild or when the checkpoint was lost, the records that it already has are skipped.
-    A stretch is not cached: scanning a few of its Parquet columns again costs less.
+    A backlog is taken in stretches of bounded size, each committed by itself. The step finds the
+    log's clock in :class:`Progress`. If the store is ahead of the checkpoint, as after a rebuild or
+    when the checkpoint was lost, the records that it already has are skipped. A stretch is not
+    cached: scanning a few of its Parquet columns again costs less.
     """
+    stops = [] if options.stop_before is None else [options.stop_before]
+
+    def cut(batch: DataFrame) -> Iterable[tuple[DataFrame, int | None]]:
+        reached = [stop for stop in stops if not batch.where(F.col("seq") >= stop).isEmpty()]
+        for stretch, rest_from in stretches(batch, cuts=reached):
+            yield stretch, rest_from
+            if rest_from in reached:
+                raise StopReached(f"stopped before seq {rest_from}, as asked")
 
-    def log_step(commit: Commit, batch: DataFrame) -> None:
+    def log_step(commit: Commit, rows: DataFrame) -> None:
         if not _follows_on(commit):
             commit.notes["resumed_after"] = Progress.of(commit).last_seq
-        stretch = Progress(commit.notes["resumed_after"]).unseen(batch)
-        advance(commit, stretch, options.clock_slack)
+        stretch = Progress(commit.notes["resumed_after"]).unseen(rows)
+        advance(commit, stretch)
         step(commit, stretch)
 
-    return start_idempotent_job(log, output, options, log_step)
+    return start_idempotent_job(log, output, options, log_step, cut)

@@ -7,17 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokeflow.core import views
-from spokeflow.core.events import read_arrivals
 from spokeflow.functions.times import instant_literal
-from spokeflow.jobs.reporting import keep_left_out
-from spokeflow.jobs.view_store import VIEWS, add_records, add_stretch, seed_views
-from spokeflow.runtime.workspace import cached, new_location
-from spokeflow.sources.store import Commit, Store
+from spokeflow.jobs.view_store import VIEWS, add_records, add_stretch, apply_updates, seed_views
+from spokeflow.runtime.workspace import new_location
+from spokeflow.sources.logs import read_log, stream_log
+from spokeflow.sources.store import Store
 from spokeflow.sources.tables import read_table
-from spokeflow.streaming.replay import replay, replay_stretches
-from spokeflow.streaming.runner import StreamOptions, start_log_job
-
-SKIPPED = "skipped"
+from spokeflow.streaming.replay import checkpoint_of, replay, stream_table
+from spokeflow.streaming.runner import StreamOptions, await_stop, start_log_job
 
 # A Monday morning rush, when many rides are under way.
 DRILL_STOP = datetime(2025, 6, 2, 8, tzinfo=UTC)
@@ -33,33 +30,22 @@ def start_event_views(events: DataFrame, output: str, options: StreamOptions) ->
     return start_log_job(events, output, options, add_stretch)
 
 
-def apply_updates(commit: Commit, updates: DataFrame) -> None:
-    """Overwrite views with absolute values, and keep the updates that write nothing as skipped."""
-    faulty = updates.withColumn("reason", views.update_fault()).dropna(subset="reason")
-    keep_left_out(commit, SKIPPED, faulty)
-    with cached(views.latest_updates(updates)) as latest:
-        stored = commit.base.read_or_empty(VIEWS, latest, needed_by=latest)
-        commit.upsert(VIEWS, views.overwrite_views(stored, latest), ["station_id"])
-
-
 def start_view_writer(updates: DataFrame, output: str, options: StreamOptions) -> StreamingQuery:
     """Keep the views current from a feed of absolute updates that another job computes."""
     return start_log_job(updates, output, options, apply_updates)
 
 
-def restart_drill(log: DataFrame, stop_at: datetime, output: str) -> DataFrame:
+def restart_drill(spark: SparkSession, source: str, stop_at: datetime, output: str) -> DataFrame:
     """Stop the view job before the first arrival from ``stop_at`` on, then restart and finish it.
 
     Returns the stored counters of the phases 'stopped' and 'resumed'.
     """
+    log, phases = read_log(spark, source, "ride_events"), {}
     after_stop = log.where(F.col("arrived_at") >= instant_literal(stop_at))
-    stop_seq = after_stop.agg(F.min("seq")).first()[0]
-    store, phases = Store(log.sparkSession, output), {}
-    stops = [] if stop_seq is None else [stop_seq]
-    for stopped_before in replay_stretches(log, start_event_views, output, stops):
-        if stopped_before == stop_seq:
-            phases["stopped"] = store.read(VIEWS)
-    phases["resumed"] = store.read(VIEWS)
+    for phase, stop in (("stopped", after_stop.agg(F.min("seq")).first()[0]), ("resumed", None)):
+        options = StreamOptions(checkpoint_of(output), interval=None, stop_before=stop)
+        await_stop(start_event_views(stream_log(spark, source, "ride_events"), output, options))
+        phases[phase] = Store(spark, output).read(VIEWS)
 
     counters = ["station_id", "event_count", "balance", "depart_count", "arrive_count"]
     stopped, resumed = (
@@ -71,17 +57,18 @@ def restart_drill(log: DataFrame, stop_at: datetime, output: str) -> DataFrame:
 
 def aggregate_ride_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The views as the main stream job leaves them after the whole raw log."""
-    log = read_table(spark, data_dir, "event_log").select("seq", "arrived_at", "payload")
+    log = stream_table(spark, data_dir, "event_log").select("seq", "arrived_at", "payload")
     return views.with_zero_totals(replay(log, start_log_views).read(VIEWS))
 
 
 def resume_views_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The views at a stop in the morning rush, and after the job has resumed and finished."""
-    return restart_drill(read_arrivals(spark, data_dir), DRILL_STOP, new_location(spark, "views"))
+    source = f"{data_dir}/ride_events.parquet"
+    return restart_drill(spark, source, DRILL_STOP, new_location(spark, "views"))
 
 
 def upsert_view_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved views after the whole feed of updates. A value that was never set stays null."""
     store = seed_views(read_table(spark, data_dir, "saved_views"), new_location(spark, "views"))
-    replay(read_table(spark, data_dir, "view_updates"), start_view_writer, store.root)
+    replay(stream_table(spark, data_dir, "view_updates"), start_view_writer, store.root)
     return store.read(VIEWS)

@@ -6,7 +6,7 @@ lags far enough to admit all of those, so it only frees state and never decides
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,17 +15,16 @@ from spokeflow.core.events import (
     balance_change,
     flow_counts,
     is_punctual,
-    read_arrivals,
     timed_events,
     valid_events,
 )
 from spokeflow.core.views import busiest_first
-from spokeflow.functions.times import MINUTE, SECOND, micros, shifted
+from spokeflow.functions.times import DAY, MINUTE, SECOND, micros, shifted
 from spokeflow.jobs.reporting import keep_left_out
 from spokeflow.operators.ordered import top_per_key
 from spokeflow.runtime.workspace import cached
 from spokeflow.sources.store import Commit, Store
-from spokeflow.streaming.replay import checkpoint_of, replay
+from spokeflow.streaming.replay import checkpoint_of, replay, stream_arrivals
 from spokeflow.streaming.runner import StreamOptions, start_job
 
 WINDOWS = "windows"
@@ -42,50 +41,49 @@ SESSION_GAP = 30 * MINUTE
 
 _STATION_WINDOW = ["station_id", "window_start"]
 
+# Spark's watermark starts in 1970 and drops what lies before. So windows are formed this much
+# later, which is after 1970 for every readable time, and are moved back when they are written.
+_LIFT = 720_000 * DAY
 
-def _watermarked(events: DataFrame, time: str, options: StreamOptions) -> DataFrame:
+
+def _punctual_events(events: DataFrame, options: StreamOptions) -> DataFrame:
+    """The events that count, with the watermarked time ``lifted``."""
+    punctual = timed_events(valid_events(events)).where(is_punctual())
     # One event may run ahead of the log's clock by the allowed delay, and another may trail it.
     lag = math.ceil((2 * ALLOWED_DELAY + micros(options.clock_slack)) / SECOND) + 1
-    return events.withWatermark(time, f"{lag} seconds")
+    lifted = punctual.withColumn("lifted", shifted("event_instant", _LIFT))
+    return lifted.withWatermark("lifted", f"{lag} seconds")
 
 
-def _punctual_events(events: DataFrame, options: StreamOptions) -> DataFrame:
-    punctual = timed_events(valid_events(events)).where(is_punctual())
-    return _watermarked(punctual, "event_instant", options)
+def _lowered(instant: str) -> Column:
+    return shifted(instant, -_LIFT)
 
 
 def _store_windows(commit: Commit, changed: DataFrame) -> None:
     with cached(changed):
         keep_left_out(commit, SET_ASIDE, changed.dropna(subset="stray").select("stray.*"))
-        windows = changed.where(F.col("stray").isNull()).selectExpr(
-            "station_id",
-            "window.start AS window_start",
-            "event_count",
-            "departures",
-            "arrivals",
-            "arrivals - departures AS net_change",
-        )
-        commit.append(WINDOWS, windows, keys=_STATION_WINDOW)
+        windows = changed.where(F.col("stray").isNull()).drop("stray")
+        net_change = F.col("arrivals") - F.col("departures")
+        commit.upsert(WINDOWS, windows.withColumn("net_change", net_change), _STATION_WINDOW)
 
 
 def start_flow_windows(events: DataFrame, output: str, options: StreamOptions) -> StreamingQuery:
     """Keep each station's counts per quarter hour in ``windows``, and the rest in ``set_aside``.
 
-    An event that is set aside passes through the aggregate as a group of its own, so that both
-    tables come from one read of the log and change in one commit.
+    Events that are set aside bypass the aggregate, so a broken clock cannot move the watermark.
+    They travel in the same micro-batch, so both tables change in one commit.
     """
-    marked = timed_events(valid_events(events)).withColumns(
-        {
-            "stray": F.when(~is_punctual(), F.struct(*events.columns)),
-            "at": F.when(is_punctual(), F.col("event_instant")).otherwise(F.col("arrived_at")),
-        }
-    )
     counts = (
-        _watermarked(marked, "at", options)
-        .groupBy("station_id", F.window("at", FLOW_WINDOW), "stray")
+        _punctual_events(events, options)
+        .groupBy("station_id", F.window("lifted", FLOW_WINDOW))
         .agg(F.count("*").alias("event_count"), *flow_counts())
+        .withColumn("window", _lowered("window.start"))
+        .withColumnRenamed("window", "window_start")
     )
-    return start_job(counts, output, options, _store_windows, "update")
+    strays = timed_events(valid_events(events)).where(~is_punctual())
+    strays = strays.select(F.struct(*events.columns).alias("stray"))
+    both = counts.unionByName(strays, allowMissingColumns=True)
+    return start_job(both, output, options, _store_windows, "update")
 
 
 def leaderboard(counts: DataFrame) -> DataFrame:
@@ -96,27 +94,27 @@ def leaderboard(counts: DataFrame) -> DataFrame:
 
 def _store_contenders(commit: Commit, changed: DataFrame) -> None:
     # Counts only grow, so a final leader also leads the micro-batch in which it last changes.
-    commit.append(CONTENDERS, leaderboard(changed).drop("busiest_rank"), keys=_STATION_WINDOW)
+    commit.upsert(CONTENDERS, leaderboard(changed).drop("busiest_rank"), _STATION_WINDOW)
 
 
 def start_leaderboard(events: DataFrame, output: str, options: StreamOptions) -> StreamingQuery:
     """Keep the ``contenders`` of every sliding hour, from which :func:`leaderboard` reads."""
     counts = (
         _punctual_events(events, options)
-        .groupBy("station_id", F.window("event_instant", LEADERBOARD_WINDOW, FLOW_WINDOW))
-        .count()
-        .selectExpr("station_id", "window.start AS window_start", "count AS event_count")
+        .groupBy("station_id", F.window("lifted", LEADERBOARD_WINDOW, FLOW_WINDOW))
+        .agg(F.count("*").alias("event_count"))
+        .select("station_id", _lowered("window.start").alias("window_start"), "event_count")
     )
     return start_job(counts, output, options, _store_contenders, "update")
 
 
 def _as_sessions(totals: DataFrame) -> DataFrame:
-    return totals.select(
+    return totals.toDF("station_id", "session", "event_count", "net_change").select(
         "station_id",
-        F.col("session_window.start").alias("session_start"),
-        shifted("session_window.end", -SESSION_GAP).alias("session_end"),
-        F.col("count").alias("event_count"),
-        F.col("sum").alias("net_change"),
+        _lowered("session.start").alias("session_start"),
+        shifted(_lowered("session.end"), -SESSION_GAP).alias("session_end"),
+        "event_count",
+        "net_change",
     )
 
 
@@ -128,8 +126,8 @@ def start_sessions(events: DataFrame, output: str, options: StreamOptions) -> St
     """Append each spell of activity to ``sessions`` once no late event can extend it any more."""
     totals = (
         _punctual_events(events, options)
-        .groupBy("station_id", F.session_window("event_instant", f"{SESSION_GAP} microseconds"))
-        .agg(F.count("*").alias("count"), F.sum(balance_change()).alias("sum"))
+        .groupBy("station_id", F.session_window("lifted", f"{SESSION_GAP} microseconds"))
+        .agg(F.count("*"), F.sum(balance_change()))
     )
     return start_job(totals, output, options, _store_sessions)
 
@@ -138,20 +136,22 @@ def read_sessions(store: Store, checkpoint: str) -> DataFrame:
     """The closed sessions, and from the job's checkpoint those that were open at that commit."""
     head = store.head()
     reader = store.spark.read.format("statestore").option("batchId", head.notes["stream"]["batch"])
-    return head.read(SESSIONS).union(_as_sessions(reader.load(checkpoint).select("value.*")))
+    state = reader.load(checkpoint).select("value.*")
+    keys = ["station_id", "session_window"]
+    return head.read(SESSIONS).union(_as_sessions(state.select(*keys, *state.drop(*keys).columns)))
 
 
 def station_flow_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures and arrivals per station and quarter hour."""
-    return replay(read_arrivals(spark, data_dir), start_flow_windows).read(WINDOWS)
+    return replay(stream_arrivals(spark, data_dir), start_flow_windows).read(WINDOWS)
 
 
 def busiest_last_hour_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three busiest stations of every hour that begins on a quarter hour."""
-    return leaderboard(replay(read_arrivals(spark, data_dir), start_leaderboard).read(CONTENDERS))
+    return leaderboard(replay(stream_arrivals(spark, data_dir), start_leaderboard).read(CONTENDERS))
 
 
 def station_activity_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's spells of continuous activity, and the bikes it gained or lost in them."""
-    store = replay(read_arrivals(spark, data_dir), start_sessions)
+    store = replay(stream_arrivals(spark, data_dir), start_sessions)
     return read_sessions(store, checkpoint_of(store.root))

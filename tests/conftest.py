@@ -19,7 +19,7 @@ TINY_LIMITS = {
     settings.SLICE_ROWS.key: 8,
     settings.FOLD_ROWS.key: 2,
     settings.BROADCAST_BYTES.key: 0,
-    settings.REPLAY_MIN_STRETCHES.key: 3,
+    settings.MIN_STRETCHES.key: 3,
 }
 
 

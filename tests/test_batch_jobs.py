@@ -1,10 +1,14 @@
 """Batch jobs can be run again, in pieces and in any order."""
 
 import json
+from datetime import date
 
+import pytest
+
+from spokeflow.functions.times import utc_date
 from spokeflow.jobs import clean_trips, decode_log, publish, summaries, view_store
 from spokeflow.jobs.progress import Progress
-from spokeflow.jobs.view_store import VIEWS, WAITING
+from spokeflow.jobs.view_store import VIEWS, still_waiting
 from spokeflow.sources.logs import EVENT_LOG, read_log
 from tests.compare import assert_rows, rows_of
 from tests.rows import END, HEADER, START, at, csv_line, event, frame, iso, record, trip
@@ -15,7 +19,7 @@ def test_merging_keeps_waiting_halves_and_adds_nothing_twice(spark, folder):
     log = frame(spark, "ride_events", [event("r", START, "A", 0), event("r", END, "B", 12)])
     store = view_store.seed_views(saved, folder)
     view_store.merge_events(log.where("seq = 1"), folder)
-    assert_rows(store.read(WAITING).select("ride_id"), [("r",)])
+    assert_rows(still_waiting(store).select("ride_id"), [("r",)])
 
     view_store.merge_events(log, folder)
     view_store.merge_events(log, folder)
@@ -24,7 +28,7 @@ def test_merging_keeps_waiting_halves_and_adds_nothing_twice(spark, folder):
         store.read(VIEWS),
         [("A", iso(0), START, 4, 8, 720, 1, 0, 0, 8), ("B", iso(12), END, 1, 1, 0, 0, 720, 1, 1)],
     )
-    assert store.read(WAITING).isEmpty() and Progress.of(store.head()).last_seq == 2
+    assert still_waiting(store).isEmpty() and Progress.of(store.head()).last_seq == 2
 
 
 def test_a_rebuild_replaces_whatever_was_stored(spark, folder):
@@ -71,7 +75,20 @@ def test_a_late_event_revises_its_date_and_later_closing_balances_only(spark, fo
     closing = ["event_date", "closing_balance"]
     expected = [(at(1440 * day).date(), balance) for day, balance in enumerate([1, 1, 2])]
     assert_rows(store.read(summaries.DAILY_FLOWS).select(*closing), expected)
-    assert_rows(store.head().read(summaries.DAILY_FLOWS, since=2).select(*closing), expected[1:])
+    revised = spark.read.parquet(store.head().folders(summaries.DAILY_FLOWS)[-1])
+    assert_rows(revised.select(*closing), expected[1:])
+
+
+@pytest.mark.parametrize("days", [(2, 3), (3, 2, 3, 2)])
+def test_summaries_take_loads_by_arrival_date_in_any_order_and_repeated(spark, folder, days):
+    rows = [event(f"r{n}", END, "A", 0, arrived_at=at(time)) for n, time in enumerate([0, 1440, 1])]
+    log, flows, sketches = frame(spark, "ride_events", rows), f"{folder}/flows", f"{folder}/rides"
+    for day in days:
+        load = log.where(utc_date("arrived_at") == date(2025, 6, day))
+        daily = summaries.load_daily_flows(load, flows).read(summaries.DAILY_FLOWS)
+        weekly = summaries.load_ride_sketches(load, sketches).read(summaries.RIDE_SKETCHES)
+    assert_rows(daily, [("A", date(2025, 6, 2), 0, 3, 0, 3, 3)])
+    assert_rows(summaries.distinct_rides(weekly)["event_count", "distinct_rides"], [(3, 3)] * 4)
 
 
 def test_the_log_is_chronological_and_keeps_a_station_in_one_partition(spark, folder, tiny_limits):

@@ -67,9 +67,18 @@ def test_a_backfill_can_be_exported_and_differs_from_other_views(spark, tmp_path
     write_tables(tmp_path, {"trip_history": [trip("A", "A")], "saved_views": saved})
     run("backfill @trip_history.parquet @log @views")
     for _ in range(2):
-        run("export @views @export")
-    entries = Store(spark, f"{tmp_path}/export").read("entries")
+        entries = spark.read.parquet(run("export @views @export").strip())
     assert_rows(entries.where("store_key = 'stations:activity'"), [("stations:activity", "A", "2")])
+    assert spark.read.parquet(run("export @views @export --changed").strip()).isEmpty()
+    assert f"{tmp_path}/export/versions/entries/commit=1" in run("superseded @export").split()
+    run("publish-responses @views @responses")
+    assert Store(spark, f"{tmp_path}/responses").read("responses").count() == 4
+    for _ in range(2):
+        run("send-topic @log @topic @sent")
+    assert spark.read.parquet(f"{tmp_path}/topic").count() == 2
+    assert "pending_records" in run("lag @log @views")
+    run("redrive @log @recovered --rename station_id=dock")
+    assert json.loads(run("status @recovered"))["unusable"] == 0
 
     run("batch seed-views @saved_views.parquet @other")
     assert "replayed" in run("audit @log @other", exit_code=1)

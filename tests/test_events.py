@@ -5,9 +5,9 @@ import json
 from spokeflow.core.decoding import check_records, decode_log
 from spokeflow.core.events import EVENT_FIELDS
 from spokeflow.jobs.publish import trip_events_json_lines
-from spokeflow.sources.kafka import log_as_messages, messages_as_log
+from spokeflow.sources.kafka import messages_as_log
 from tests.compare import assert_rows, sql_rows
-from tests.rows import START, at, event, frame, record, table
+from tests.rows import START, at, event, record, table
 
 GOOD = record(event("R1", START, "S1", 0))["payload"]
 
@@ -73,15 +73,9 @@ def test_topic_partitions_are_interleaved_by_time_but_keep_their_own_order(spark
     assert_rows(
         messages_as_log(messages, after_seq=100),
         [
-            (101, 1, at(2), None, "fïrst"),
-            (102, 0, at(5), "S1", "second"),
-            (103, 0, at(1), "S1", "third"),
-            (104, 1, at(6), "S2", None),
+            (101, 1, at(2), None, "fïrst", 3),
+            (102, 0, at(5), "S1", "second", 10),
+            (103, 0, at(1), "S1", "third", 11),
+            (104, 1, at(6), "S2", None, 4),
         ],
     )
-
-
-def test_messages_are_keyed_by_station_and_sent_in_log_order(spark):
-    records = [record(event(f"R{seq}", START, "S1", 0, seq=seq)) for seq in (1, 2, 3)]
-    messages = log_as_messages(frame(spark, "event_log", records[::-1])).collect()
-    assert [tuple(message) for message in messages] == [("S1", r["payload"], 0) for r in records]

@@ -1,5 +1,6 @@
 """Commits are all or nothing, and jobs only remove what they wrote themselves."""
 
+from contextlib import suppress
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -28,7 +29,7 @@ def test_a_failed_commit_changes_neither_tables_nor_notes(spark, folder):
         raise ZeroDivisionError
     assert_rows(store.read("log"), [("a", 1)])
     assert store.head().notes == {"position": 1}
-    assert not any(Path(folder, "_staging").iterdir())
+    assert [path.name for path in Path(folder).glob("log/*/*")] == ["commit=1"]
     with pytest.raises(MissingTable):
         store.read("other")
 
@@ -41,19 +42,49 @@ def test_the_slower_of_two_writers_fails(spark, folder):
     assert Store(spark, folder).head().notes == {"writer": "quick"}
 
 
-def test_upserts_are_compacted_and_only_own_layers_are_removed(spark, folder, monkeypatch):
-    monkeypatch.setattr(stores, "MAX_LAYERS", 2)
-    monkeypatch.setattr(stores, "KEPT_COMMITS", 2)
+def test_rows_without_a_marker_are_never_read(spark, folder):
+    for name in ("kept", "lost", "later"):
+        with suppress(SystemExit), Store(spark, folder).commit() as commit:
+            commit.append("log", counts(spark, **{name: 1}))
+            commit.upsert("totals", counts(spark, **{name: 1}), ["name"])
+            if name == "lost":
+                raise SystemExit("crash made up for the test")
+        expected = [("kept", 1), ("later", 1)] if name == "later" else [("kept", 1)]
+        for stored in ("log", "totals"):
+            assert_rows(Store(spark, folder).read(stored), expected)
+    assert any(Path(folder).glob("log/*/commit=2/*.parquet"))
+
+
+def test_streams_see_watched_rows_only_once_their_commit_is_decided(spark, folder, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(Store, "_finish", lambda store, number: None)
+        with Store(spark, folder).commit() as commit:
+            commit.append("log", counts(spark, a=1), watched=True)
+    assert not any(Path(folder).glob("log/*/commit=*")) and Store(spark, folder).head().number == 0
     with Store(spark, folder).commit() as commit:
-        commit.upsert("totals", counts(spark, a=0, b=0), ["name"])
+        commit.append("log", counts(spark, b=2), watched=True)
+    assert_rows(spark.read.parquet(f"{folder}/log")["name", "commit"], [("a", 1), ("b", 2)])
+    assert_rows(Store(spark, folder).read("log"), [("a", 1), ("b", 2)])
+
+
+def test_many_commits_leave_few_folders_and_only_own_ones_are_removed(spark, folder, monkeypatch):
+    monkeypatch.setattr(stores, "MERGED_FOLDERS", 3)
+    monkeypatch.setattr(stores, "KEPT_COMMITS", 2)
     store = Store(spark, folder)
-    for value in range(1, 6):
+    for number in range(1, 20):
+        store = Store(spark, folder) if number in (2, 5) else store
         with store.commit() as commit:
-            commit.upsert("totals", counts(spark, a=value), ["name"])
-    assert_rows(store.read("totals"), [("a", 5), ("b", 0)])
-    assert_rows(store.snapshot(5).read("totals"), [("a", 4), ("b", 0)])
-    kept = [number for number in range(1, 7) if Path(store.table_folder(number, "totals")).exists()]
-    assert kept == [1, 5, 6]
+            commit.upsert("totals", counts(spark, a=number, **{f"only {number}": 0}), ["name"])
+            commit.append("log", counts(spark, a=number))
+        assert len(store.head().folders("totals")) <= 5 and len(store.head().folders("log")) == 1
+    assert store.read("totals").count() == 20 and store.read("log").count() == 19
+    for number in (18, 19):
+        assert_rows(store.snapshot(number).read("totals").where("count > 0"), [("a", number)])
+    left_by_earlier_runs, still_readable = [1, 3, 4], [9, 18, 19]
+    versions = [f"{folder}/versions/totals/commit={number}" for number in left_by_earlier_runs]
+    assert store.superseded_folders() == versions
+    kept = {int(path.name[7:]) for path in Path(folder, "versions", "totals").iterdir()}
+    assert kept == {*left_by_earlier_runs, *still_readable}
 
 
 def test_tables_that_a_commit_leaves_alone_stay_readable(spark, folder):

@@ -1,19 +1,23 @@
 """Stream jobs as they run live: on a growing folder, through restarts and crashes."""
 
-from datetime import timedelta
+from dataclasses import replace
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from spokeflow.jobs.view_store import VIEWS, WAITING, merge_events
+from spokeflow.core.pairing import ride_halves
+from spokeflow.jobs.view_store import SKIPPED, VIEWS, WAITING, merge_events, still_waiting
 from spokeflow.runtime.session import configured
+from spokeflow.runtime.settings import STRETCH_ROWS_PER_CORE
 from spokeflow.sources.logs import stream_log
 from spokeflow.sources.store import Store
 from spokeflow.sources.trip_files import read_lines, watch_lines
 from spokeflow.streaming import alerts, intake, rides, runner, views, windows
-from spokeflow.streaming.runner import StreamOptions
+from spokeflow.streaming.runner import StreamOptions, await_stop
 from tests.compare import assert_rows
 from tests.rows import (
     END,
@@ -31,6 +35,9 @@ from tests.rows import (
 
 DAY = 24 * 60
 
+# A record whose clock is three days ahead of its neighbors'.
+STRAY = event("other", "maintenance", "Z", 3 * DAY)
+
 
 class LiveJob:
     """A job on a log folder. Every delivery is a new run from the checkpoint."""
@@ -121,21 +128,138 @@ def test_a_checkpoint_whose_output_is_gone_is_refused(spark, folder):
 
 
 def test_records_that_break_the_order_or_the_clock_are_counted(spark, folder):
-    job = LiveJob(spark, folder, intake.start_decoding, "event_log")
+    job = LiveJob(spark, folder, alerts.start_overdue_rides)
     job.length = 10
-    job.deliver(record(event("r", START, "A", 60)))
+    job.deliver(event("r", END, "A", 60))
     job.length = 0
-    job.deliver(record(event("r", END, "A", 59)), record(event("r", END, "A", 60)))
+    job.deliver(event("r", END, "A", 59), event("r", END, "A", 60))
     notes = job.store.head().notes
     assert (notes["out_of_order"], notes["behind_the_clock"]) == (2, 1)
-    job.assert_table("ride_events", "seq", [(1,), (2,), (11,)])
+    job.assert_table(alerts.RETURNS, "seq", [(1,), (2,), (11,)])
+
+
+@pytest.mark.parametrize("sizes", [(3,), (2, 1), (1, 2), (1, 1, 1)])
+def test_a_stray_clock_costs_no_trip_however_the_log_is_batched(spark, folder, sizes):
+    job = LiveJob(spark, folder, rides.start_ride_pairs)
+    rows = iter([STRAY, event("r", START, "A", 10), event("r", END, "B", 22)])
+    for size in sizes:
+        job.deliver(*(next(rows) for _ in range(size)))
+    job.assert_table(rides.TRIPS, "ride_id duration_seconds", [("r", 720)])
+
+
+def test_a_batch_writes_only_the_halves_that_it_changes(spark, folder):
+    job = LiveJob(spark, folder, rides.start_ride_pairs)
+    job.deliver(*(event(f"r{n}", START, "A", n) for n in range(20)))
+    job.deliver(event("r3", END, "B", 30), event("r4", START, "A", 30))
+    written = spark.read.parquet(job.store.head().folders(WAITING)[-1])
+    assert_rows(written.select("ride_id", "change"), [("r3", -1)])
+    job.deliver(event("r3", END, "B", 31), event("r4", END, "B", 31))
+    job.assert_table(rides.TRIPS, "start_seq end_seq", [(4, 21), (5, 24)])
+
+
+def test_a_backlog_is_committed_in_stretches_and_resumed_in_between(spark, folder):
+    job = LiveJob(spark, folder, views.start_event_views)
+    cores = spark.sparkContext.defaultParallelism
+    rows = [event(f"r{n // 2}", (START, END)[n % 2], "A", n) for n in range(4 * cores)]
+    pq.write_table(arrow_table("ride_events", rows), job.log / "backlog.parquet")
+    with configured(spark, {STRETCH_ROWS_PER_CORE.key: 2}):
+        for stop, counts in ((4, (3, 1)), (None, (4 * cores, 2 * cores))):
+            stream = stream_log(spark, str(job.log), "ride_events")
+            await_stop(job.start(stream, job.store.root, replace(job.options, stop_before=stop)))
+            job.assert_table(VIEWS, "event_count depart_count", [counts])
+    assert job.store.head().number >= 2 + (cores > 1)
+
+
+def test_copies_are_dropped_despite_a_stray_clock_and_a_crash(spark, folder, deliver_and_crash):
+    job, first = LiveJob(spark, folder, rides.start_dedupe), event("r", START, "A", 0)
+    deliver_and_crash(job, first, STRAY)
+    job.deliver(first | {"arrived_at": at(DAY - 1)})
+    job.deliver(first | {"arrived_at": at(DAY)})
+    job.assert_table(rides.RIDE_EVENTS, "seq", [(1,), (2,), (4,)])
+
+
+def test_interval_pairs_survive_a_stray_clock_and_a_crash(spark, folder, deliver_and_crash):
+    job = LiveJob(spark, folder, rides.start_interval_pairs)
+    deliver_and_crash(job, event("r", START, "A", 10), event("r", END, "B", 20), STRAY)
+    job.deliver(*(event("r", END, "B", minute) for minute in (20, DAY + 10, DAY + 11)))
+    job.assert_table(rides.PAIRS, "start_seq end_seq", [(1, 2), (1, 5)])
+
+
+def test_the_pairs_of_one_ride_are_spread_over_tasks(spark, tiny_limits):
+    rows = [event("r", kind, "A", 0) for kind in (START, END) for _ in range(40)]
+    halves = ride_halves(frame(spark, "ride_events", rows)).withColumn("is_new", F.lit(True))
+    pairs = rides.interval_pairs(halves.where("NOT is_end"), halves.where("is_end"))
+    shares = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 1600 and max(shares) < 400
+
+
+def test_a_stray_clock_raises_no_overdue_alert(spark, folder):
+    job = LiveJob(spark, folder, alerts.start_overdue_rides)
+    job.deliver(event("r", START, "A", 10), STRAY)
+    job.deliver(event("r", END, "B", 22))
+    job.assert_table(alerts.ALERTS, "ride_id", [])
+
+
+def test_an_alert_that_a_rewound_clock_proves_false_is_left_out_of_the_report(spark, folder):
+    job = LiveJob(spark, folder, alerts.start_overdue_rides)
+    job.deliver(event("r", START, "A", 10), event("out", START, "A", 10), STRAY, STRAY, STRAY)
+    job.deliver(event("r", END, "B", 22))
+    job.assert_table(alerts.ALERTS, "ride_id", [("r",), ("out",)])
+    assert_rows(alerts.read_overdue_rides(job.store).select("ride_id"), [("out",)])
+
+
+def test_a_stray_clock_raises_no_silence_but_a_steady_one_does_once(spark, folder):
+    job = LiveJob(spark, folder, alerts.start_silent_stations)
+    job.deliver(event("r", START, "A", 10), STRAY)
+    job.assert_table(alerts.SILENCES, "station_id", [])
+    for _ in range(2):
+        job.deliver(*(event("r", END, "B", 730) for _ in range(3)))
+        job.assert_table(alerts.SILENCES, "station_id silent_since", [("A", at(10))])
+
+
+def test_balances_and_marks_outlive_a_crash(spark, folder, deliver_and_crash):
+    job = LiveJob(spark, folder, alerts.start_balance_alerts)
+    deliver_and_crash(job, *[event("r", START, "A", 0)] * 12)
+    job.deliver(*[event("r", END, "A", 1)] * 13)
+    expected = [(10, "draining", -10), (24, "filling", 0)]
+    job.assert_table(alerts.ALERTS, "seq alert balance", expected)
+
+
+def test_the_view_writer_reports_unknown_kinds_once(spark, folder, deliver_and_crash, caplog):
+    job = LiveJob(spark, folder, views.start_view_writer, "view_updates")
+    update = {"kind": "station_state", "station_id": "A", "view_fields": {"balance": 5}}
+    deliver_and_crash(job, update | {"activity_score": 9}, update | {"kind": "weather"})
+    job.deliver(update | {"view_fields": {"balance": 3}})
+    job.assert_table(VIEWS, "station_id balance activity_score", [("A", 3, 9)])
+    job.assert_table(SKIPPED, "seq kind reason", [(2, "weather", "unknown_kind")])
+    assert job.store.head().notes[SKIPPED] == 1 == caplog.text.count("1 rows skipped")
+
+
+def test_a_station_overtakes_the_leaders_after_a_crash(spark, folder, deliver_and_crash):
+    job = LiveJob(spark, folder, windows.start_leaderboard)
+    deliver_and_crash(job, *(event("r", END, station, 0) for station in "ABCD"))
+    job.deliver(event("r", END, "A", 1))
+    leaders = windows.leaderboard(job.store.read(windows.CONTENDERS))
+    ranking = [(1, "A", 2), (2, "D", 1), (3, "C", 1)]
+    assert_rows(leaders, [(at(-15 * n), *leader) for n in range(4) for leader in ranking])
+
+
+def test_windows_count_an_event_from_before_1970(spark, tmp_path):
+    minute = (datetime(1969, 12, 31, 12) - at(0)) / timedelta(minutes=1)
+    data_dir = write_tables(tmp_path, {"ride_events": [event("r", END, "A", minute)]})
+    flows = windows.station_flow_windows_stream(spark, data_dir)
+    assert_rows(flows, [("A", at(minute), 1, 0, 1, 1)])
+    leaders = [(at(minute - 15 * n), 1, "A", 1) for n in range(4)]
+    assert_rows(windows.busiest_last_hour_stream(spark, data_dir), leaders)
+    sessions = windows.station_activity_sessions_stream(spark, data_dir)
+    assert_rows(sessions, [("A", at(minute), at(minute), 1, 1)])
 
 
 def test_halves_are_released_after_a_day(spark, folder):
     job = LiveJob(spark, folder, rides.start_ride_pairs)
     job.deliver(event("old", START, "A", 0), event("new", START, "A", 1), event("r", END, "A", 2))
     job.deliver(event("r", START, "B", 0, arrived_at=at(DAY)))
-    job.assert_table(WAITING, "ride_id", [("new",)])
+    assert_rows(still_waiting(job.store).select("ride_id"), [("new",)])
     job.assert_table(rides.TRIPS, "ride_id completed_at end_first", [("r", at(DAY), True)])
 
 
