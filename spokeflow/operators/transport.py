@@ -67,7 +67,8 @@ def least_length(sites: DataFrame, districts: int = PRICED_DISTRICTS) -> float:
     If prices differ between any two places by at most their distance, each unit travels at least as
     far as its price rises. The prices here are spread out from those of a coarse, exact plan.
     """
-    placed, position = sites.withColumn("curve", _curve(F.col("position"), 0)), F.col("position")
+    position = F.col("position")
+    placed = sites.withColumn("curve", _curve(position, 0).cast("double"))
     shares = [number / districts for number in range(1, districts + 1)]
     cuts = placed.agg(F.percentile_approx("curve", shares, 10 * districts)).scalar()
     district = F.size(F.filter("cuts", lambda cut: cut < F.col("curve")))

@@ -31,6 +31,7 @@ from tests.rows import (
     record,
     table,
     trip,
+    write_tables,
 )
 
 DAY = 24 * 60
