@@ -1,7 +1,11 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
-last return the columns of ``documents``.
+last return the columns of ``documents``, and any further ones unchanged, whatever their names.
+
+In every stage a null id or source is a value like any other, a null text counts as empty, a very
+long text is processed in full, and an empty table gives no rows. Repeated rows are separate
+documents with the same text, and ties are settled as the stage's operator describes.
 """
 
 from pyspark.sql import DataFrame, SparkSession

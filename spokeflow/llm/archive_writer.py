@@ -52,9 +52,9 @@ def write_archives(
 
     Of equal payloads with at least ``min_revisit_bytes``, the one with the largest id is a response
     and the others are revisits of it. Rows that share that largest id are all responses, and a null
-    id counts as the smallest. Null html is an empty payload. A null URL is written as
-    ``about:blank``, and spaces and control characters in a URL are percent-encoded. An empty table
-    gives no packages. Other columns are ignored.
+    id counts as the smallest. Null html is an empty payload, and very long html is one record. A
+    null URL is written as ``about:blank``, and spaces and control characters in a URL are
+    percent-encoded. An empty table gives no packages. Other columns are ignored.
     """
     spark, moment = pages.sparkSession, (captured_at or datetime.now(UTC)).astimezone(UTC)
     payload = whole_text("html").cast("binary")

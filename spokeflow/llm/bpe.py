@@ -48,8 +48,9 @@ def encode(
     token in a text becomes that token. ``chunk_bytes``, the usual length of a chunk, never changes
     them. With ``round_trip``, the same pass also decodes the ids into a column ``decoded``.
 
-    A null or empty text has no ids. Every row is returned, also if it is repeated or its id is
-    null. An empty table gives no rows. Other columns are ignored.
+    A null or empty text has no ids, and a very long one is never truncated. Every row is returned,
+    also if it is repeated or its id is null. An empty table gives no rows. Other columns are
+    ignored.
     """
     shared = share_tokenizer(documents.sparkSession, tokenizer)
     # Documents look chunks up by digest, so two that happen to share a key lose nothing.

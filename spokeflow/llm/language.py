@@ -41,7 +41,8 @@ _COUNTS = "lang string, level int, feature string, count long"
 def fit_language_model(documents: DataFrame) -> DataFrame:
     """A model (lang, level, feature, share), counted over all ``text`` that has a ``lang``.
 
-    Repeated rows count each time. Other columns are ignored.
+    Null and empty texts add nothing, very long ones count in full, and repeated rows count each
+    time. An empty table gives an empty model. Other columns are ignored.
     """
     labelled = documents.where("lang IS NOT NULL").select("lang", whole_text().alias("text"))
 
@@ -87,7 +88,8 @@ def language_of(text: Column | str, model: DataFrame, max_features: int = MAX_FE
 def in_known_languages(documents: DataFrame, model: DataFrame, min_score: float) -> DataFrame:
     """The documents whose language scores at least ``min_score``, with ``lang`` set to it.
 
-    Those that are ``und`` always go. All other columns are kept as they are.
+    Those that are ``und`` always go. Every row is judged alone, also if it is repeated or its id is
+    null. An empty table gives no rows. All other columns are kept, whatever their names.
     """
     judged = documents.select(F.struct("*").alias("row"), language_of("text", model).alias("found"))
     lang, score = F.col("found.lang"), F.col("found.score")

@@ -154,8 +154,9 @@ def find_personal_data(
     recognizers are listed. Those of one kind never overlap, those of different kinds may. A match
     that fails its validator is dropped, and no shorter one is tried in its place.
 
-    A null or empty text has no spans. Every row is judged alone, also if it is repeated or its id
-    is null. An empty table gives no rows. Other columns are ignored.
+    A null or empty text has no spans, and a very long one is searched in full. Every row is judged
+    alone, also if it is repeated or its id is null. An empty table gives no rows. Other columns are
+    ignored.
     """
     spans = _bound(whole_text(), lambda text: _spans(text, recognizers, min_score))
     fields = ("kind", "start", "end", "score")

@@ -44,9 +44,9 @@ def cut_repeats(
     A byte goes if it lies in ``length`` bytes of UTF-8 that also start anywhere else, in the same
     document or another. All occurrences go. Spans (start, end) are maximal and in order.
 
-    A null text is empty, and a text shorter than ``length`` stays whole. Every row is a document
-    of its own, whatever its id, so a repeated row repeats its text. An empty table gives no rows.
-    Other columns are ignored.
+    A null text is empty, a text shorter than ``length`` stays whole, and a very long one is
+    searched in full. Every row is a document of its own, whatever its id, so a repeated row repeats
+    its text. An empty table gives no rows. Other columns are ignored.
     """
     cut = _cut(documents.select("doc_id", "text"), length, block_pieces, whole_characters=False)
     n_bytes = F.octet_length(whole_text("row.text")).cast("long")

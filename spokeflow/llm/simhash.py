@@ -46,9 +46,10 @@ def near_duplicate_groups(
     """Per row: ``doc_id``, its 64-bit ``fingerprint``, and as ``component_id`` the smallest id that
     can be reached in steps of at most ``max_distance`` differing bits.
 
-    A text with fewer words than a shingle is one shingle. A null or blank text has fingerprint 0,
-    and a tied bit is 0. Repeated rows are each returned. A row with a null id links like any other
-    but names no group. An empty table gives no rows. Other columns are ignored.
+    A text with fewer words than a shingle is one shingle, and a very long one counts in full. A
+    null or blank text has fingerprint 0, and a tied bit is 0. Repeated rows are each returned. A
+    row with a null id links like any other but names no group. An empty table gives no rows. Other
+    columns are ignored.
     """
     groups = _groups(documents, shingle_words, max_distance)
     return groups.select("key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))

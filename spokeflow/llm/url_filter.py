@@ -85,8 +85,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], min_probability: float =
     one verdict, or none, there is nothing to compare and the probability is one half. A URL exactly
     at ``min_probability`` is allowed.
 
-    A null URL is scored as an empty one. Every row is returned and counted, also if it is repeated
-    or its id is null. An empty table gives no rows. Other columns are ignored.
+    A null URL is scored as an empty one, and a very long one in full. Every row is returned and
+    counted, also if it is repeated or its id is null. An empty table gives no rows. Other columns
+    are ignored.
     """
     ruled = apply_rules(pages, rules)
     model = fit_url_model(ruled.select("url", (F.col("verdict") == ALLOW).alias("accepted")))
