@@ -21,6 +21,7 @@ from spokeflow.core.pairing import (
     ride_halves,
     waiting_halves,
 )
+from spokeflow.functions.times import micros_between
 from spokeflow.jobs.decode_log import QUARANTINED
 from spokeflow.jobs.progress import Progress, advance, read_recent
 from spokeflow.jobs.reporting import keep_left_out
@@ -37,6 +38,9 @@ SKIPPED = "skipped"
 # A half has a row with ``change`` 1 once it waits beyond its commit, and -1 when that wait ends.
 WAITING = "waiting"
 
+# The rides of each commit. They are read only when the log's clock steps back.
+RIDES_MET = "rides_met"
+
 
 def _net_changes(changes: DataFrame) -> DataFrame:
     half = changes.drop("change", "commit").columns
@@ -50,6 +54,22 @@ def still_waiting(store: Store) -> DataFrame:
     return _net_changes(changes).drop("change")
 
 
+def _stored_halves(commit: Commit, halves: DataFrame) -> DataFrame:
+    """The halves from earlier commits that wait for the rides of these."""
+    changes = narrow_to(read_recent(commit, WAITING, halves, MAX_WAIT), halves, ["ride_id"])
+    waiting = _net_changes(changes).drop("change")
+    firsts = [F.min(name).alias(name) for name in ("seq", "arrived_at")]
+    met = halves.groupBy("ride_id").agg(*firsts)
+    commit.revise(RIDES_MET, met)
+    if Progress.of(commit).earliest >= Progress.of(commit.base).clock:
+        return waiting
+    # Released halves come into view again, but not those whose place was taken in the meantime.
+    later = read_recent(commit, RIDES_MET, met, 0).toDF("later_ride", "later_seq", "later_at")
+    is_later = (F.col("later_ride") == F.col("ride_id")) & (F.col("later_seq") > F.col("seq"))
+    has_expired = micros_between("arrived_at", "later_at") >= MAX_WAIT
+    return waiting.join(later, is_later & has_expired, "left_anti")
+
+
 @contextmanager
 def continued_pairing(commit: Commit, events: DataFrame) -> Iterator[DataFrame]:
     """The trips that these events complete, among themselves or with the stored waiting halves.
@@ -58,8 +78,7 @@ def continued_pairing(commit: Commit, events: DataFrame) -> Iterator[DataFrame]:
     """
     halves = ride_halves(events).withColumn("was_waiting", F.lit(False))
     if WAITING in commit.base.tables:
-        stored = narrow_to(read_recent(commit, WAITING, halves, MAX_WAIT), events, ["ride_id"])
-        earlier = _net_changes(stored).drop("change").withColumn("was_waiting", F.lit(True))
+        earlier = _stored_halves(commit, halves).withColumn("was_waiting", F.lit(True))
         halves = halves.unionByName(earlier)
     with cached(pairing_steps(halves).where(is_decisive() | F.col("own.was_waiting"))) as steps:
         before = steps.where("own.was_waiting").selectExpr("ride_id", "own.*", "-1 AS change")

@@ -35,7 +35,8 @@ def stream_log(spark: SparkSession, location: str, table: str = EVENT_LOG) -> Da
     store, path = Store(spark, location), F.col("_metadata.file_path")
     commit = F.regexp_extract(path, rf"/{table}/commit_date=[^/]+/commit=(\d+)/", 1)
     if stored := store.head().tables.get(table):
-        return reader.parquet(f"{store.root}/{table}").where(commit.cast("long") >= stored["first"])
+        is_current = commit.try_cast("long") >= stored["first"]
+        return reader.parquet(f"{store.root}/{table}").where(is_current)
     if Files(spark).is_file(location):
         # A stream accepts a folder or a pattern, but not the name of one file.
         folder, slash, name = location.rpartition("/")

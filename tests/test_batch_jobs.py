@@ -31,6 +31,18 @@ def test_merging_keeps_waiting_halves_and_adds_nothing_twice(spark, folder):
     assert still_waiting(store).isEmpty() and Progress.of(store.head()).last_seq == 2
 
 
+def test_a_clock_that_steps_back_finds_released_halves_unless_they_were_replaced(spark, folder):
+    rows = [
+        *(event(ride, START, ride, 0) for ride in ("released", "replaced")),
+        *(event("replaced", kind, "later", 2000) for kind in (START, END)),
+        *(event(ride, END, ride, 10) for ride in ("released", "replaced")),
+    ]
+    for count in (2, 4, 6):
+        store = view_store.merge_events(frame(spark, "ride_events", rows[:count]), folder)
+    trips = store.read(VIEWS).select("station_id", "depart_count")
+    assert_rows(trips, [("released", 1), ("replaced", None), ("later", 1)])
+
+
 def test_a_rebuild_replaces_whatever_was_stored(spark, folder):
     view_store.seed_views(frame(spark, "saved_views", [{"station_id": "stale"}]), folder)
     records = [record(event("r", START, "A", 0)), record(event("", END, "B", 1))]
