@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spokeflow.functions.text import non_empty
 from spokeflow.functions.times import HOUR, event_instant, micros_between
 from spokeflow.operators.columns import built_once, computed_once
+from spokeflow.sources.logs import stream_table
 from spokeflow.sources.tables import read_table
 
 TRIP_START = "trip_start"
@@ -98,3 +99,9 @@ def timed_events(events: DataFrame) -> DataFrame:
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid events of a data folder."""
     return valid_events(read_table(spark, data_dir, "ride_events"))
+
+
+def stream_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order, arrival time and required columns of all events of a data folder, valid or not."""
+    events = stream_table(spark, data_dir, "ride_events")
+    return events.select("seq", "arrived_at", *REQUIRED_COLUMNS)

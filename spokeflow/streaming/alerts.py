@@ -12,7 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spokeflow.core.events import TRIP_END, TRIP_START, balance_change, is_half, valid_events
+from spokeflow.core.events import (
+    TRIP_END,
+    TRIP_START,
+    balance_change,
+    is_half,
+    stream_arrivals,
+    valid_events,
+)
 from spokeflow.functions.numbers import or_zero
 from spokeflow.functions.times import (
     HOUR,
@@ -28,7 +35,7 @@ from spokeflow.operators.joins import narrow_to
 from spokeflow.operators.ordered import in_order, previous, running_max, running_sum
 from spokeflow.runtime.workspace import cached
 from spokeflow.sources.store import Commit, Store
-from spokeflow.streaming.replay import replay, stream_arrivals
+from spokeflow.streaming.replay import replay
 from spokeflow.streaming.runner import StreamOptions, start_log_job
 
 ALERTS = "alerts"

@@ -13,11 +13,11 @@ from spokeflow.jobs.publish import DEFAULT_LOG_PARTITIONS, LOG_LENGTH, add_files
 from spokeflow.jobs.reporting import append_counted
 from spokeflow.runtime.workspace import cached, new_location
 from spokeflow.sources.kafka import messages_as_log
-from spokeflow.sources.logs import EVENT_LOG
+from spokeflow.sources.logs import EVENT_LOG, stream_table
 from spokeflow.sources.store import Commit
 from spokeflow.sources.tables import SCHEMAS
 from spokeflow.sources.trip_files import number_lines
-from spokeflow.streaming.replay import replay, stream_table
+from spokeflow.streaming.replay import replay
 from spokeflow.streaming.runner import (
     StreamOptions,
     start_idempotent_job,

@@ -1,13 +1,11 @@
-"""Running a stream job over a table of a data folder, in place and with its live settings."""
+"""Running a stream job over a stored log, in place and with its live settings."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from spokeflow.core.events import REQUIRED_COLUMNS
 from spokeflow.runtime.workspace import new_location
-from spokeflow.sources.logs import stream_log
 from spokeflow.sources.store import Store
 from spokeflow.streaming.runner import StreamOptions
 
@@ -15,17 +13,6 @@ from spokeflow.streaming.runner import StreamOptions
 StreamJob = Callable[[DataFrame, str, StreamOptions], StreamingQuery]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder, as a stream."""
-    return stream_log(spark, f"{data_dir}/{name}.parquet", name)
-
-
-def stream_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order, arrival time and required columns of all events of a data folder, valid or not."""
-    events = stream_table(spark, data_dir, "ride_events")
-    return events.select("seq", "arrived_at", *REQUIRED_COLUMNS)
-
-
 def checkpoint_of(output: str) -> str:
     """Where a replay keeps the checkpoint of the job that writes to ``output``."""
     return f"{output.rstrip('/')}-checkpoint"

@@ -11,6 +11,7 @@ from spokeflow.core.events import (
     REQUIRED_COLUMNS,
     is_punctual,
     readable_instant,
+    stream_arrivals,
     valid_events,
 )
 from spokeflow.core.pairing import PAIR_COLUMNS, ride_halves
@@ -24,7 +25,7 @@ from spokeflow.operators.waiting import IGNORED, apply_waiting_rule
 from spokeflow.runtime.settings import LISTED_KEYS, SLICE_ROWS, shuffle_partitions
 from spokeflow.runtime.workspace import cached, measure
 from spokeflow.sources.store import Commit
-from spokeflow.streaming.replay import replay, stream_arrivals
+from spokeflow.streaming.replay import replay
 from spokeflow.streaming.runner import StreamOptions, start_log_job
 
 TRIPS = "trips"

@@ -10,10 +10,10 @@ from spokeflow.core import views
 from spokeflow.functions.times import instant_literal
 from spokeflow.jobs.view_store import VIEWS, add_records, add_stretch, apply_updates, seed_views
 from spokeflow.runtime.workspace import new_location
-from spokeflow.sources.logs import read_log, stream_log
+from spokeflow.sources.logs import read_log, stream_log, stream_table
 from spokeflow.sources.store import Store
 from spokeflow.sources.tables import read_table
-from spokeflow.streaming.replay import checkpoint_of, replay, stream_table
+from spokeflow.streaming.replay import checkpoint_of, replay
 from spokeflow.streaming.runner import StreamOptions, await_stop, start_log_job
 
 # A Monday morning rush, when many rides are under way.

@@ -15,6 +15,7 @@ from spokeflow.core.events import (
     balance_change,
     flow_counts,
     is_punctual,
+    stream_arrivals,
     timed_events,
     valid_events,
 )
@@ -24,7 +25,7 @@ from spokeflow.jobs.reporting import keep_left_out
 from spokeflow.operators.ordered import top_per_key
 from spokeflow.runtime.workspace import cached
 from spokeflow.sources.store import Commit, Store
-from spokeflow.streaming.replay import checkpoint_of, replay, stream_arrivals
+from spokeflow.streaming.replay import checkpoint_of, replay
 from spokeflow.streaming.runner import StreamOptions, start_job
 
 WINDOWS = "windows"
