@@ -17,12 +17,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeflow.functions.numbers import unit_hash
+from spokeflow.functions.numbers import or_zero, unit_hash
 from spokeflow.functions.times import micros_between
 from spokeflow.operators.hot_keys import has_key_hash, key_hash
 from spokeflow.operators.joins import lookup_join
 from spokeflow.operators.waiting_slices import meet_in_slices
 from spokeflow.runtime.settings import FOLD_ROWS, LISTED_KEYS
+from spokeflow.runtime.workspace import measure
 
 WAITS = "waits"
 REPLACES = "replaces"
@@ -89,11 +90,11 @@ def _split_by_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Dat
     rows = rows.withColumn("hash", key_hash(keys))
     probes = rows.where(unit_hash("seq") < probe_limit / row_limit)
     crowded = probes.groupBy("hash").count().where(F.col("count") > probe_limit)
-    listed = crowded.take(most_keys + 1)
-    if len(listed) > most_keys:
+    crowded, (count, cost) = measure(crowded, F.count("*"), or_zero(F.sum(F.pow("count", 2))))
+    if count > most_keys:
         rows, is_crowded = lookup_join(rows, crowded, ["hash"]), F.isnotnull("count")
-    elif sum(count**2 for _, count in listed) > (TOLERATED_EXCESS * probe_limit) ** 2:
-        is_crowded = has_key_hash(keys, (hashed for hashed, _ in listed))
+    elif cost > (TOLERATED_EXCESS * probe_limit) ** 2:
+        is_crowded = has_key_hash(keys, (hashed for hashed, _ in crowded.collect()))
     else:
         return rows, None
     return rows.where(~is_crowded), rows.where(is_crowded)
