@@ -63,7 +63,7 @@ def nearest_neighbors(
         )
 
     def brute_force(queries: DataFrame) -> DataFrame:
-        one_bucket = {"cell": F.lit(0), "buckets": F.array(F.lit(0))}
+        one_bucket = {"buckets": F.array(F.lit(0))}
         return search(queries.withColumns(one_bucket), rows.withColumns(one_bucket))
 
     sample = stored(_sample(queries, sample_size))

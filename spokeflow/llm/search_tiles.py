@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from spokeflow.llm.arrays import flattened, run_starts
@@ -32,25 +32,23 @@ def search_in_tiles(
 ) -> DataFrame:
     """Each query's ``k`` best hits (query_id, rank, vec_id, score) among the rows of its cells.
 
-    Both sides have a ``vec_id`` and a ``cell``. Each side of a cell is dealt into lanes of about
-    ``tile_rows``, and a tile is one lane of queries with one lane of rows, so a hot cell is spread
-    over many tasks. A tile passes on one row per query. A query never finds its own id, an id
-    counts once with its best score, and ties go to the smaller id.
+    Both sides have a ``vec_id``, and a ``cell`` unless every query is to meet every row. Each side
+    of a cell is dealt into lanes of about ``tile_rows``, and a tile is one lane of queries with one
+    lane of rows, so a hot cell is spread over many tasks. A tile passes on one row per query. A
+    query never finds its own id, an id counts once with its best score, and ties go to the smaller.
     """
-    sides = rows.selectExpr("cell", "true AS is_row").union(queries.selectExpr("cell", "false"))
-    lanes = sides.groupBy("cell").agg(
-        F.ceil(F.count_if("is_row") / tile_rows).alias("row_lanes"),
-        F.ceil(F.count_if(~F.col("is_row")) / tile_rows).alias("query_lanes"),
-    )
-    lanes = materialize(lanes.where("row_lanes > 0 AND query_lanes > 0"))
+    cell = [name for name in rows.columns if name == "cell"]
+    with_lanes = _lane_counter(queries, rows, cell, tile_rows)
 
-    def tiles(side: DataFrame, own: str, other: str):
+    def tiles(side: DataFrame, own: str, other: str) -> GroupedData:
         return (
-            lookup_join(side, lanes, ["cell"], "inner")
+            with_lanes(side)
             .withColumn(own, F.pmod(F.xxhash64("vec_id"), f"{own}s"))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-            .select(*(F.col(name).alias(name) for name in (*side.columns, own, other)))
-            .groupBy("cell", "query_lane", "row_lane")
+            .select(*side.columns, F.col(own).cast("int"), F.col(other).cast("int"))
+            # Fresh columns keep the two sides apart where they come from the same table.
+            .toDF(*side.columns, own, other)
+            .groupBy(*cell, "query_lane", "row_lane")
         )
 
     def search_tile(queries: pa.Table, rows: pa.Table) -> pa.Table:
@@ -79,6 +77,22 @@ def search_in_tiles(
     )
 
 
+def _lane_counter(
+    queries: DataFrame, rows: DataFrame, cell: list[str], tile_rows: int
+) -> Callable[[DataFrame], DataFrame]:
+    """A step that gives either side its cell's numbers of ``row_lanes`` and ``query_lanes``."""
+    sides = rows.selectExpr(*cell, "true AS is_row").union(queries.selectExpr(*cell, "false"))
+    lanes = sides.groupBy(*cell).agg(
+        F.ceil(F.count_if("is_row") / tile_rows).alias("row_lanes"),
+        F.ceil(F.count_if(~F.col("is_row")) / tile_rows).alias("query_lanes"),
+    )
+    if not cell:
+        counts = {name: F.lit(max(1, count)) for name, count in lanes.first().asDict().items()}
+        return lambda side: side.withColumns(counts)
+    lanes = materialize(lanes.where("row_lanes > 0 AND query_lanes > 0"))
+    return lambda side: lookup_join(side, lanes, cell, "inner")
+
+
 def _ranks(query_ids: np.ndarray) -> np.ndarray:
     places = np.arange(len(query_ids), dtype=np.int32)
     return 1 + places - np.maximum.accumulate(places * run_starts(query_ids))

@@ -56,9 +56,7 @@ def top_scores(
     limit. Rows with a null in these columns take no part, and an empty side gives no rows.
     """
     columns = [F.col("vec_id").cast("long"), "terms", F.col("weights").cast("array<long>")]
-    queries, rows = (
-        side.select(*columns).dropna().withColumn("cell", F.lit(0)) for side in (queries, rows)
-    )
+    queries, rows = (side.select(*columns).dropna() for side in (queries, rows))
     return search_in_tiles(queries, rows, _search_tile, k, tile_rows, "long")
 
 
