@@ -31,6 +31,7 @@ from spokeflow.llm.arrays import (
 )
 from spokeflow.llm.corpus import whole_text
 from spokeflow.llm.word_encoder import ID_TYPE, encoder_of, share_tokenizer
+from spokeflow.operators.joins import lookup_join
 from spokeflow.runtime.workspace import step_tables, stored
 
 CHUNK_BYTES = 512
@@ -124,7 +125,8 @@ def _shared_chunks(texts: DataFrame, shared: Broadcast, chunk_bytes: int) -> Dat
         )
         owners = _compressed(texts).join(wanted.hint("merge"), "key")
         encoded = stored(owners.mapInArrow(encode_chunks, "digest binary, ids binary"))
-        users = stored(uses.join(sources, "digest", "left_semi").select("key", "digest").distinct())
+        users = lookup_join(uses, sources.select("digest"), ["digest"], "left_semi")
+        users = stored(users.select("key", "digest").distinct())
     chunks = F.collect_list(F.struct("digest", "ids")).alias("chunks")
     return users.join(encoded, "digest").groupBy("key").agg(chunks)
 
