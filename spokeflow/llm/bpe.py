@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokeflow.llm.arrays import (
-    SLICE_BYTES,
     binaries,
     byte_view,
     excerpts,
@@ -39,6 +38,9 @@ CHUNK_BYTES = 512
 # How many bytes decide whether a cut is made before them.
 HASHED_BYTES = 32
 
+# About how much text is encoded at once. Its tokens and their places take many times as much room.
+ENCODED_BYTES = 1 << 20
+
 
 def encode(
     documents: DataFrame, tokenizer: str, chunk_bytes: int = CHUNK_BYTES, round_trip: bool = False
@@ -148,7 +150,7 @@ def _expanded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, "text"):
         frames = batch["text"].to_pylist()
         starts = offsets_of(np.array([zstandard.frame_content_size(frame) for frame in frames]))
-        firsts = np.flatnonzero(run_starts(starts[:-1] // SLICE_BYTES)).tolist()
+        firsts = np.flatnonzero(run_starts(starts[:-1] // ENCODED_BYTES)).tolist()
         for first, end in pairwise([*firsts, len(batch)]):
             texts = list(map(decompressor.decompress, frames[first:end]))
             yield _with_texts(batch.slice(first, end - first), texts)
