@@ -33,8 +33,11 @@ UNSEEN_SHARE = 1e-7
 MAX_FEATURES = 2_000_000
 MAX_WORD_CHARACTERS = 40
 
+# About how much text is split into words at once.
+_SPLIT_BYTES = 2 << 20
+
 # A counting task passes its counts on once they have this many rows.
-_HELD_COUNTS = 500_000
+_HELD_COUNTS = 250_000
 _COUNTS = "lang string, level int, feature string, count long"
 
 
@@ -78,7 +81,8 @@ def language_of(text: Column | str, model: DataFrame, max_features: int = MAX_FE
     @F.arrow_udf("struct<lang: string, score: double>")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = _Scorer(shared.value)
-        for batch in sliced((pa.record_batch({"text": texts}) for texts in batches), "text"):
+        batches = (pa.record_batch({"text": texts}) for texts in batches)
+        for batch in sliced(batches, "text", _SPLIT_BYTES):
             yield scorer.identify(batch["text"])
 
     # Keeps a filter on the result from being pushed down as a second call.
@@ -134,12 +138,11 @@ def _count_table(langs: pa.Array, level: int, features: pa.Array, counts: np.nda
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    for batch in batches:
+    for batch in sliced(batches, "text", _SPLIT_BYTES):
         for lang in batch["lang"].unique():
-            for part in sliced([batch.filter(pc.equal(batch["lang"], lang))], "text"):
-                found = _Words(part["text"])
-                counts = np.bincount(found.token_of_use)[found.token_of_word]
-                yield _count_table(pa.repeat(lang, len(counts)), 0, found.words, counts)
+            found = _Words(batch["text"].filter(pc.equal(batch["lang"], lang)))
+            counts = np.bincount(found.token_of_use)[found.token_of_word]
+            yield _count_table(pa.repeat(lang, len(counts)), 0, found.words, counts)
 
 
 def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
