@@ -254,7 +254,7 @@ def build_parser() -> ArgumentParser:
         "--rename", metavar="FIELD=SENT_AS", help="another name of a declared field", **settings
     )
     add(_stream, "job source output", streams, job=STREAM_JOBS).add_argument(
-        "--stop-before", type=int, metavar="SEQ", help="halt there; not for windows or the archive"
+        "--stop-before", type=int, metavar="SEQ", help="halt there; not for the archive"
     )
     add(_batch, "job source output", job=BATCH_JOBS)
     add(_backfill, "rows log views", publishes, delivers)

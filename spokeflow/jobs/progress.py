@@ -61,13 +61,16 @@ def advance(commit: Commit, stretch: DataFrame) -> None:
     commit.notes["progress"] = asdict(Progress(*position))
 
 
-def read_recent(commit: Commit, name: str, like: DataFrame, span: int) -> DataFrame:
+def read_recent(
+    commit: Commit, name: str, like: DataFrame, span: int, needed_by: DataFrame | None = None
+) -> DataFrame:
     """The stored rows that arrived at most ``span`` before the earliest record of this commit.
 
     Older rows are released: their folders are not even opened. But each stretch decides that by its
     own records alone, so no stray clock can make a later stretch miss a row that it needs.
     """
-    return commit.base.read_or_empty(name, like, arrived_from=Progress.of(commit).earliest - span)
+    earliest = Progress.of(commit).earliest - span
+    return commit.base.read_or_empty(name, like, arrived_from=earliest, needed_by=needed_by)
 
 
 def not_taken(version: Snapshot, log: DataFrame) -> DataFrame:

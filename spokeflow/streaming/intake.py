@@ -67,7 +67,7 @@ def start_archive(log: DataFrame, output: str, options: StreamOptions) -> Stream
     """Copy every raw record, unchanged and exactly once, to folders by date of arrival."""
     dated = log.withColumn("arrival_date", utc_date("arrived_at"))
     writer = dated.writeStream.format("parquet").partitionBy("arrival_date").option("path", output)
-    return start_query(log.sparkSession, writer, options)
+    return start_query(writer, options)
 
 
 def read_archive(spark: SparkSession, location: str) -> DataFrame:

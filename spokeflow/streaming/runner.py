@@ -11,13 +11,11 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spokeflow.jobs.progress import Progress, advance
-from spokeflow.runtime.session import configured, is_local
-from spokeflow.runtime.settings import shuffle_partitions
 from spokeflow.sources.logs import stretches
 from spokeflow.sources.store import Commit, Store
 
@@ -29,25 +27,15 @@ Step = Callable[[Commit, DataFrame], None]
 # Cuts a micro-batch into parts for one commit each, with the seq where the next begins, if any.
 Cutter = Callable[[DataFrame], Iterable[tuple[DataFrame, int | None]]]
 
-# Used for a stream's own state unless the session says otherwise.
-STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-
 
 @dataclass(frozen=True)
 class StreamOptions:
     """How a stream job runs.
 
     It takes in new records and checkpoints once per ``interval``; with None it takes in what is
-    there and stops. Windows close, and alerts that wait for a deadline come, ``clock_slack`` later,
-    in case the log's arrival times step back. With ``stop_before``, a job on a log halts before
-    that ``seq``, even in the middle of a backlog, and its next start carries on from there.
+    there and stops. Alerts that wait for a deadline come ``clock_slack`` later, in case the log's
+    arrival times step back. With ``stop_before``, a job on a log halts before that ``seq``, even in
+    the middle of a backlog, and its next start carries on from there.
     """
 
     checkpoint: str
@@ -69,25 +57,13 @@ def await_stop(query: StreamingQuery) -> None:
             raise
 
 
-def start_query(
-    spark: SparkSession, writer: DataStreamWriter, options: StreamOptions
-) -> StreamingQuery:
+def start_query(writer: DataStreamWriter, options: StreamOptions) -> StreamingQuery:
     """Start a stream from its checkpoint, or from the earliest record if it has none."""
     if options.interval is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=options.interval)
-    # A checkpoint fixes the number of state partitions for good, and a cluster may still grow.
-    cores = spark.sparkContext.defaultParallelism
-    partitions = cores if is_local(spark) else max(cores, shuffle_partitions(spark))
-    defaults = STATE_DEFAULTS | {
-        "spark.sql.shuffle.partitions": partitions,
-        # A run that is about to stop leaves it to the next one to clear out closed windows.
-        "spark.sql.streaming.noDataMicroBatches.enabled": options.interval is not None,
-    }
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    with configured(spark, unset):
-        return writer.option("checkpointLocation", options.checkpoint).start()
+    return writer.option("checkpointLocation", options.checkpoint).start()
 
 
 def commit_batch(
@@ -98,7 +74,7 @@ def commit_batch(
     if applied.get("id") == stream_id and applied["batch"] >= batch_id:
         logger.info("%s: batch %d was delivered again", store.root, batch_id)
         if applied["batch"] > batch_id or applied["rest_from"] is None:
-            # Spark saves the state of the operators upstream only when their output is read.
+            # A caller's stream may have state, which Spark saves only when its output is read.
             batch.write.format("noop").mode("append").save()
             return
         batch = batch.where(F.col("seq") >= applied["rest_from"])
@@ -122,7 +98,7 @@ def _follows_on(commit: Commit) -> bool:
 
 
 def _start(
-    stream: DataFrame, output: str, options: StreamOptions, step: Step, cut: Cutter, mode: str
+    stream: DataFrame, output: str, options: StreamOptions, step: Step, cut: Cutter
 ) -> StreamingQuery:
     spark = stream.sparkSession
     store = Store(spark, output)
@@ -131,7 +107,7 @@ def _start(
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         commit_batch(store, step, cut, batch, stream_id, batch_id)
 
-    return start_query(spark, stream.writeStream.outputMode(mode).foreachBatch(on_batch), options)
+    return start_query(stream.writeStream.foreachBatch(on_batch), options)
 
 
 def _mismatch(commit: Commit, options: StreamOptions) -> RuntimeError:
@@ -140,9 +116,7 @@ def _mismatch(commit: Commit, options: StreamOptions) -> RuntimeError:
     )
 
 
-def start_job(
-    stream: DataFrame, output: str, options: StreamOptions, step: Step, output_mode: str = "append"
-) -> StreamingQuery:
+def start_job(stream: DataFrame, output: str, options: StreamOptions, step: Step) -> StreamingQuery:
     """Run ``step`` once per micro-batch. The output must belong to this checkpoint alone."""
 
     def checked_step(commit: Commit, batch: DataFrame) -> None:
@@ -151,7 +125,7 @@ def start_job(
             raise _mismatch(commit, options)
         step(commit, batch)
 
-    return _start(stream, output, options, checked_step, _uncut, output_mode)
+    return _start(stream, output, options, checked_step, _uncut)
 
 
 def start_idempotent_job(
@@ -164,7 +138,7 @@ def start_idempotent_job(
             raise _mismatch(commit, options)
         step(commit, batch)
 
-    return _start(stream, output, options, checked_step, cut, "append")
+    return _start(stream, output, options, checked_step, cut)
 
 
 def start_log_job(

@@ -1,12 +1,12 @@
-"""Stream jobs over windows of event time, on Spark's own streaming aggregates.
+"""Stream jobs over windows of event time.
 
-Only events that arrive within two hours of their own time, either way, are counted. The watermark
-lags far enough to admit all of those, so it only frees state and never decides a result.
+Only events that arrive within two hours of their own time, either way, are counted. So the stored
+rows that a micro-batch can change have all had an arrival in the few hours before its own, and only
+those are read again. A watermark would free state just as well, but one record dated far ahead
+would move it for good, and Spark would drop the events that follow.
 """
 
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,71 +20,87 @@ from spokeflow.core.events import (
     valid_events,
 )
 from spokeflow.core.views import busiest_first
-from spokeflow.functions.times import DAY, MINUTE, SECOND, micros, shifted
+from spokeflow.functions.times import HOUR, MINUTE, micros_between, time_bucket
+from spokeflow.jobs.progress import Progress, read_recent
 from spokeflow.jobs.reporting import keep_left_out
 from spokeflow.operators.ordered import top_per_key
 from spokeflow.runtime.workspace import cached
 from spokeflow.sources.store import Commit, Store
-from spokeflow.streaming.replay import checkpoint_of, replay
-from spokeflow.streaming.runner import StreamOptions, start_job
+from spokeflow.streaming.replay import replay
+from spokeflow.streaming.runner import StreamOptions, start_log_job
 
 WINDOWS = "windows"
 SET_ASIDE = "set_aside"
+HOURS = "hours"
 CONTENDERS = "contenders"
 SESSIONS = "sessions"
 
-FLOW_WINDOW = "15 minutes"
-LEADERBOARD_WINDOW = "1 hour"
+FLOW_WINDOW = 15 * MINUTE
+LEADERBOARD_WINDOW = HOUR
 LEADERS = 3
 
 # Events at most this far apart belong to one session.
 SESSION_GAP = 30 * MINUTE
 
+# Two events of one instant arrive at most this far apart, if one is early and the other late.
+_ARRIVAL_SPREAD = 2 * ALLOWED_DELAY
+
 _STATION_WINDOW = ["station_id", "window_start"]
+_STATION_SESSION = ["station_id", "session_start"]
+
+
+def _punctual_events(rows: DataFrame) -> DataFrame:
+    return timed_events(valid_events(rows)).where(is_punctual())
+
 
-# Spark's watermark starts in 1970 and drops what lies before. So windows are formed this much
-# later, which is after 1970 for every readable time, and are moved back when they are written.
-_LIFT = 720_000 * DAY
+def _last_arrival() -> Column:
+    return F.max("arrived_at").alias("arrived_at")
 
 
-def _punctual_events(events: DataFrame, options: StreamOptions) -> DataFrame:
-    """The events that count, with the watermarked time ``lifted``."""
-    punctual = timed_events(valid_events(events)).where(is_punctual())
-    # One event may run ahead of the log's clock by the allowed delay, and another may trail it.
-    lag = math.ceil((2 * ALLOWED_DELAY + micros(options.clock_slack)) / SECOND) + 1
-    lifted = punctual.withColumn("lifted", shifted("event_instant", _LIFT))
-    return lifted.withWatermark("lifted", f"{lag} seconds")
+def _window_counts(rows: DataFrame, width: int, *counts: Column) -> DataFrame:
+    """The ``event_count`` and other counts per station, in windows that begin on quarter hours."""
+    window = F.window("event_instant", f"{width} microseconds", f"{FLOW_WINDOW} microseconds")
+    placed = _punctual_events(rows).withColumn("window_start", window["start"])
+    return placed.groupBy(*_STATION_WINDOW).agg(
+        F.count("*").alias("event_count"), *counts, _last_arrival()
+    )
+
 
+def _with_stored(commit: Commit, name: str, new: DataFrame, key: list[str], span: int) -> DataFrame:
+    """The rows, marked ``is_new``, and at least the stored ones with an event within ``span``."""
+    stored = read_recent(commit, name, new, span + _ARRIVAL_SPREAD, needed_by=new.select(*key))
+    new, stored = new.withColumn("is_new", F.lit(True)), stored.withColumn("is_new", F.lit(False))
+    return new.unionByName(stored)
 
-def _lowered(instant: str) -> Column:
-    return shifted(instant, -_LIFT)
 
+def _carried_on(commit: Commit, name: str, counts: DataFrame, width: int) -> DataFrame:
+    """The same windows, with their stored counts added."""
+    names = counts.drop(*_STATION_WINDOW, "arrived_at").columns
+    sums = [F.sum(count).alias(count) for count in names]
+    return (
+        _with_stored(commit, name, counts, _STATION_WINDOW, width)
+        .groupBy(*_STATION_WINDOW)
+        .agg(*sums, _last_arrival(), F.bool_or("is_new").alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
 
-def _store_windows(commit: Commit, changed: DataFrame) -> None:
-    with cached(changed):
-        keep_left_out(commit, SET_ASIDE, changed.dropna(subset="stray").select("stray.*"))
-        windows = changed.where(F.col("stray").isNull()).drop("stray")
-        net_change = F.col("arrivals") - F.col("departures")
-        commit.upsert(WINDOWS, windows.withColumn("net_change", net_change), _STATION_WINDOW)
+
+def add_flow_windows(commit: Commit, rows: DataFrame) -> None:
+    """Update the quarter hours that the next rows of the log fall into."""
+    strays = timed_events(valid_events(rows)).where(~is_punctual())
+    keep_left_out(commit, SET_ASIDE, strays.select(*rows.columns))
+    net_change = F.sum(balance_change()).alias("net_change")
+    counts = _window_counts(rows, FLOW_WINDOW, *flow_counts(), net_change)
+    commit.upsert(WINDOWS, _carried_on(commit, WINDOWS, counts, FLOW_WINDOW), _STATION_WINDOW)
 
 
 def start_flow_windows(events: DataFrame, output: str, options: StreamOptions) -> StreamingQuery:
     """Keep each station's counts per quarter hour in ``windows``, and the rest in ``set_aside``.
 
-    Events that are set aside bypass the aggregate, so a broken clock cannot move the watermark.
-    They travel in the same micro-batch, so both tables change in one commit.
+    A window's ``arrived_at`` is the latest of its events'.
     """
-    counts = (
-        _punctual_events(events, options)
-        .groupBy("station_id", F.window("lifted", FLOW_WINDOW))
-        .agg(F.count("*").alias("event_count"), *flow_counts())
-        .withColumn("window", _lowered("window.start"))
-        .withColumnRenamed("window", "window_start")
-    )
-    strays = timed_events(valid_events(events)).where(~is_punctual())
-    strays = strays.select(F.struct(*events.columns).alias("stray"))
-    both = counts.unionByName(strays, allowMissingColumns=True)
-    return start_job(both, output, options, _store_windows, "update")
+    return start_log_job(events, output, options, add_flow_windows)
 
 
 def leaderboard(counts: DataFrame) -> DataFrame:
@@ -93,58 +109,90 @@ def leaderboard(counts: DataFrame) -> DataFrame:
     return leaders.select("window_start", "busiest_rank", "station_id", "event_count")
 
 
-def _store_contenders(commit: Commit, changed: DataFrame) -> None:
-    # Counts only grow, so a final leader also leads the micro-batch in which it last changes.
-    commit.upsert(CONTENDERS, leaderboard(changed).drop("busiest_rank"), _STATION_WINDOW)
+def add_contenders(commit: Commit, rows: DataFrame) -> None:
+    """Update the sliding hours that the next rows of the log fall into, and their leaders."""
+    counts = _window_counts(rows, LEADERBOARD_WINDOW)
+    with cached(_carried_on(commit, HOURS, counts, LEADERBOARD_WINDOW)) as changed:
+        commit.upsert(HOURS, changed, _STATION_WINDOW)
+        # Counts only grow, so a final leader also leads the micro-batch in which it last changes.
+        commit.upsert(CONTENDERS, leaderboard(changed).drop("busiest_rank"), _STATION_WINDOW)
 
 
 def start_leaderboard(events: DataFrame, output: str, options: StreamOptions) -> StreamingQuery:
     """Keep the ``contenders`` of every sliding hour, from which :func:`leaderboard` reads."""
-    counts = (
-        _punctual_events(events, options)
-        .groupBy("station_id", F.window("lifted", LEADERBOARD_WINDOW, FLOW_WINDOW))
-        .agg(F.count("*").alias("event_count"))
-        .select("station_id", _lowered("window.start").alias("window_start"), "event_count")
-    )
-    return start_job(counts, output, options, _store_contenders, "update")
+    return start_log_job(events, output, options, add_contenders)
+
+
+def _session_totals() -> list[Column]:
+    sums = [F.sum(name).alias(name) for name in ("event_count", "net_change")]
+    return [F.max("session_end").alias("session_end"), *sums, _last_arrival()]
 
 
-def _as_sessions(totals: DataFrame) -> DataFrame:
-    return totals.toDF("station_id", "session", "event_count", "net_change").select(
-        "station_id",
-        _lowered("session.start").alias("session_start"),
-        shifted(_lowered("session.end"), -SESSION_GAP).alias("session_end"),
-        "event_count",
-        "net_change",
+def _session_parts(rows: DataFrame) -> DataFrame:
+    """One row per station and half hour, whose events cannot but share a session.
+
+    A hot station thus has no more rows than any other that is in use all day.
+    """
+    instant = F.col("event_instant")
+    alone = {"session_end": instant, "event_count": F.lit(1), "net_change": balance_change()}
+    return (
+        _punctual_events(rows)
+        .withColumns(alone)
+        .groupBy("station_id", time_bucket(instant, SESSION_GAP).alias("period"))
+        .agg(F.min(instant).alias("session_start"), *_session_totals())
+        .drop("period")
     )
 
 
-def _store_sessions(commit: Commit, closed: DataFrame) -> None:
-    commit.append(SESSIONS, _as_sessions(closed))
+def _with_joined_start(parts: DataFrame) -> DataFrame:
+    """Add ``joined_start``, where the session that holds each part begins."""
+    order = Window.partitionBy("station_id").orderBy("session_start", "is_new")
+    reached = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.col("gap")
+    opening = F.when(gap.isNull() | (gap > SESSION_GAP), F.col("session_start"))
+    parts = parts.withColumn("gap", micros_between(reached, "session_start"))
+    return parts.withColumn("joined_start", F.max(opening).over(order)).drop("gap")
+
+
+def add_sessions(commit: Commit, rows: DataFrame) -> None:
+    """Update the sessions that the next rows of the log begin, extend or join."""
+    parts = _with_stored(commit, SESSIONS, _session_parts(rows), ["station_id"], SESSION_GAP)
+    parts = _with_joined_start(parts.where("event_count > 0"))
+    changed = (
+        parts.groupBy("station_id", F.col("joined_start").alias("session_start"))
+        .agg(*_session_totals(), F.bool_or("is_new").alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+    if SESSIONS in commit.base.tables:
+        absorbed = parts.where("NOT is_new AND joined_start < session_start")
+        emptied = absorbed.withColumns({"event_count": F.lit(0), "net_change": F.lit(0)})
+        changed = changed.union(emptied.select(*changed.columns))
+    commit.upsert(SESSIONS, changed, _STATION_SESSION)
 
 
 def start_sessions(events: DataFrame, output: str, options: StreamOptions) -> StreamingQuery:
-    """Append each spell of activity to ``sessions`` once no late event can extend it any more."""
-    totals = (
-        _punctual_events(events, options)
-        .groupBy("station_id", F.session_window("lifted", f"{SESSION_GAP} microseconds"))
-        .agg(F.count("*"), F.sum(balance_change()))
-    )
-    return start_job(totals, output, options, _store_sessions)
+    """Keep each station's spells of activity in ``sessions``, for :func:`read_sessions`.
+
+    A session that a late event makes part of an earlier one is left there with no events.
+    """
+    return start_log_job(events, output, options, add_sessions)
 
 
-def read_sessions(store: Store, checkpoint: str) -> DataFrame:
-    """The closed sessions, and from the job's checkpoint those that were open at that commit."""
+def read_sessions(store: Store, closed_only: bool = False) -> DataFrame:
+    """All sessions, or those that nothing arriving later than the last record can extend."""
     head = store.head()
-    reader = store.spark.read.format("statestore").option("batchId", head.notes["stream"]["batch"])
-    state = reader.load(checkpoint).select("value.*")
-    keys = ["station_id", "session_window"]
-    return head.read(SESSIONS).union(_as_sessions(state.select(*keys, *state.drop(*keys).columns)))
+    sessions = head.read(SESSIONS).where("event_count > 0").drop("arrived_at")
+    if not closed_only:
+        return sessions
+    out_of_reach = Progress.of(head).now - ALLOWED_DELAY - SESSION_GAP
+    return sessions.where(F.unix_micros("session_end") < out_of_reach)
 
 
 def station_flow_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures and arrivals per station and quarter hour."""
-    return replay(stream_arrivals(spark, data_dir), start_flow_windows).read(WINDOWS)
+    store = replay(stream_arrivals(spark, data_dir), start_flow_windows)
+    return store.read(WINDOWS).drop("arrived_at")
 
 
 def busiest_last_hour_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,5 +202,4 @@ def busiest_last_hour_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_activity_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's spells of continuous activity, and the bikes it gained or lost in them."""
-    store = replay(stream_arrivals(spark, data_dir), start_sessions)
-    return read_sessions(store, checkpoint_of(store.root))
+    return read_sessions(replay(stream_arrivals(spark, data_dir), start_sessions))

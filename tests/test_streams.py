@@ -1,7 +1,10 @@
 """Stream jobs as they run live: on a growing folder, through restarts and crashes."""
 
+import random
+from collections import Counter, defaultdict
 from dataclasses import replace
 from datetime import datetime, timedelta
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -283,8 +286,60 @@ def test_a_late_event_joins_two_sessions_before_they_close(spark, folder):
     job.deliver(event("r", END, "A", 30, arrived_at=at(90)), event("r", START, "B", DAY))
     job.deliver(event("r", START, "B", DAY + 1))
     closed, still_open = ("A", at(0), at(60), 3, 3), ("B", at(DAY), at(DAY + 1), 2, -2)
-    assert_rows(job.store.read(windows.SESSIONS), [closed])
-    assert_rows(windows.read_sessions(job.store, job.options.checkpoint), [closed, still_open])
+    assert_rows(windows.read_sessions(job.store, closed_only=True), [closed])
+    assert_rows(windows.read_sessions(job.store), [closed, still_open])
+
+
+def deliver_with_jumping_clocks(job: LiveJob) -> list[tuple[str, int]]:
+    """Deliver ends as early and as late as allowed, around strays. Returns (station, minute)."""
+    draw, ends = random.Random(5), []
+    for day, delay in ((0, -120), (2, 0), (0, 120), (2, 120), (0, 0)):
+        batch = [(draw.choice("ABCD"), day * DAY + 10 * draw.randrange(24)) for _ in range(14)]
+        rows = [event("r", END, *end, arrived_at=at(end[1] + delay)) for end in batch]
+        job.deliver(*rows, STRAY | {"event_type": END})
+        ends += [*batch, ("Z", 3 * DAY)]
+    return ends
+
+
+def test_sessions_equal_a_plain_loop_however_the_clock_jumps(spark, folder):
+    job, sessions = LiveJob(spark, folder, windows.start_sessions), []
+    job.options = replace(job.options, checkpoint=f"{folder}/a checkpoint")
+    for station, minute in sorted(deliver_with_jumping_clocks(job)):
+        if not sessions or sessions[-1][0] != station or minute - sessions[-1][1][-1] > 30:
+            sessions.append((station, []))
+        sessions[-1][1].append(minute)
+    expected = [(name, at(ends[0]), at(ends[-1]), len(ends), len(ends)) for name, ends in sessions]
+    assert_rows(windows.read_sessions(job.store), expected)
+
+
+def test_leaders_equal_a_plain_loop_however_the_clock_jumps(spark, folder):
+    job, hours = LiveJob(spark, folder, windows.start_leaderboard), defaultdict(Counter)
+    for station, minute in deliver_with_jumping_clocks(job):
+        for quarters in range(4):
+            hours[(minute // 15 - quarters) * 15][station] += 1
+    expected = [
+        (at(start), rank, *leader)
+        for start, counts in hours.items()
+        for rank, leader in zip((1, 2, 3), sorted(counts.items(), key=itemgetter(1, 0))[::-1])
+    ]
+    assert_rows(windows.leaderboard(job.store.read(windows.CONTENDERS)), expected)
+
+
+def test_the_earliest_and_the_latest_arrival_still_share_a_session(spark, folder):
+    job = LiveJob(spark, folder, windows.start_sessions)
+    job.deliver(event("r", END, "A", 0, arrived_at=at(-120)))
+    job.options = replace(job.options, checkpoint=f"{folder}/new-checkpoint")
+    job.deliver(event("r", START, "A", 30, arrived_at=at(150)))
+    assert_rows(windows.read_sessions(job.store), [("A", at(0), at(30), 2, 0)])
+
+
+def test_a_stray_clock_costs_no_window_its_events(spark, folder):
+    job = LiveJob(spark, folder, windows.start_flow_windows)
+    job.deliver(event("r", START, "A", 0), STRAY)
+    for minute in (1, 2):
+        job.deliver(event("r", END, "A", minute))
+    expected = [("A", at(0), 3, 1), ("Z", at(3 * DAY), 1, 0)]
+    job.assert_table(windows.WINDOWS, "station_id window_start event_count net_change", expected)
 
 
 def test_a_silence_is_reported_before_the_station_resumes(spark, folder):
