@@ -15,6 +15,11 @@ def whole_text(text: Column | str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def digest_of(text: Column | str) -> Column:
+    """Sixteen bytes that stand in for a text of any length as a join key. Null counts as empty."""
+    return F.unhex(F.substring(F.sha2(whole_text(text), 256), 1, 32))
+
+
 def document_key() -> Column:
     """A join key for a document that stays right where ids are null or used for several texts."""
     return F.struct(F.col("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))

@@ -3,11 +3,14 @@
 One variable-order Markov model is counted over the accepted URLs and one over the rejected, each
 with Witten-Bell smoothing. A URL's score is the difference of their log-likelihoods per character.
 Platt scaling on held-out URLs turns that into the probability that the URL is acceptable.
+
+The models grow with the examples. Small ones are sent to the executors and large ones are joined
+with the URLs' grams, which gives the same scores.
 """
 
 import string
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,18 +19,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeflow.llm.arrays import HASH_BASE, offsets_of, ranges, sliced
-from spokeflow.llm.corpus import whole_text
+from spokeflow.llm.corpus import digest_of, whole_text
+from spokeflow.operators.joins import lookup_join
+from spokeflow.runtime.workspace import Keeper, measure, step_tables, stored
 
 ALLOW, BLOCK = "allow", "block"
 
 # The longest context, in characters.
 MAX_ORDER = 5
 
-# The models keep the most frequent grams, which is what makes their order vary. The probability of
-# the others passes to shorter contexts.
-MAX_GRAMS = 1_000_000
+# The models keep the grams that recur, which is what makes their order vary. The probability of the
+# others passes to shorter contexts.
 MIN_GRAM_COUNT = 2
 
+# The most grams that are sent to the executors.
+BROADCAST_GRAMS = 1_000_000
+
 # One in this many distinct URLs is held out for the calibration.
 CALIBRATION_FOLDS = 5
 
@@ -54,23 +61,25 @@ class Rule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The two character models, and the line that turns their ratio into log-odds."""
+    """The two character models, and the line that turns their ratio into log-odds.
+
+    ``grams`` has rows (accepted, context, gram, share). ``tables`` holds the same if they are few.
+    """
 
-    tables: Broadcast
+    grams: DataFrame
+    tables: Broadcast | None
     slope: float = 0.0
     intercept: float = 0.0
 
-    def log_ratio(self, url: Column | str) -> Column:
-        """How much likelier the whole URL is among the accepted, per character."""
-        tables = self.tables
-
-        @F.arrow_udf("double")
-        def ratios(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            batches = (pa.record_batch({"url": urls}) for urls in batches)
-            for batch in sliced(batches, "url", _SLICE_BYTES):
-                yield pa.array(_log_ratios(batch["url"], tables.value))
-
-        return ratios(whole_text(url))
+    def with_ratios(self, rows: DataFrame) -> DataFrame:
+        """Add ``log_ratio``: how much likelier the ``url`` is among the accepted, per character."""
+        if self.tables is not None:
+            return rows.withColumn("log_ratio", _looked_up_ratio("url", self.tables))
+        keyed = rows.select(digest_of("url").alias("key"), F.struct("*").alias("row"))
+        urls = keyed.select("key", whole_text("row.url").alias("url"))
+        rated = lookup_join(keyed, _joined_ratios(urls, self.grams), ["key"])
+        row = F.col("row").withField("log_ratio", F.col("log_ratio"))
+        return rated.select(row.alias("row")).select("row.*")
 
     def probability(self, log_ratio: Column) -> Column:
         """The calibrated probability that a URL with this ratio is acceptable."""
@@ -93,7 +102,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], min_probability: float =
     model = fit_url_model(ruled.select("url", (F.col("verdict") == ALLOW).alias("accepted")))
     guess = F.when(F.col("probability") >= min_probability, ALLOW).otherwise(BLOCK)
     return (
-        ruled.withColumn("log_ratio", model.log_ratio("url"))
+        model.with_ratios(ruled)
         .withColumn("probability", model.probability(F.col("log_ratio")))
         .withColumn("verdict", F.coalesce("verdict", guess))
         .drop("url")
@@ -121,7 +130,7 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return parts.withColumn("fit", fit).select(*parts.columns, "fit.*")
 
 
-def fit_url_model(examples: DataFrame, max_grams: int = MAX_GRAMS) -> UrlModel:
+def fit_url_model(examples: DataFrame, broadcast_grams: int = BROADCAST_GRAMS) -> UrlModel:
     """Count and calibrate a model on all rows (url, accepted) where ``accepted`` is not null."""
     examples = examples.select("accepted", whole_text("url").alias("url")).dropna()
     is_held_out = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_FOLDS)) == 0
@@ -134,19 +143,66 @@ def fit_url_model(examples: DataFrame, max_grams: int = MAX_GRAMS) -> UrlModel:
         .agg(F.sum("count").alias("count"))
         .withColumn("share", F.col("count") / F.sum(F.col("count") + 1).over(context))
         .where(F.col("count") >= MIN_GRAM_COUNT)
-        .orderBy(F.desc("count"), "accepted", "gram")
-        .limit(max_grams)
-        .toArrow()
+        .drop("count")
     )
-    is_accepted = grams["accepted"].to_numpy()
-    tables = [_lookup_tables(grams.filter(rows)) for rows in (is_accepted, ~is_accepted)]
-    model = UrlModel(examples.sparkSession.sparkContext.broadcast(tables))
-    if is_accepted.all() or not is_accepted.any():
+    grams, (count, accepted) = measure(grams, F.count("*"), F.count_if("accepted"), keep=stored)
+    model = UrlModel(grams, _shared_tables(grams) if count <= broadcast_grams else None)
+    if not 0 < accepted < count:
         return model
     # Smoothing keeps a ratio within a few hundred of zero, which bounds the number of bins.
-    ratio = F.round(model.log_ratio("url"), 2).alias("ratio")
-    bins = examples.where(is_held_out).groupBy(ratio, "accepted").count().toArrow()
-    return UrlModel(model.tables, *_platt_line(*(column.to_numpy() for column in bins.columns)))
+    rated = model.with_ratios(examples.where(is_held_out))
+    bins = rated.groupBy(F.round("log_ratio", 2), "accepted").count().toArrow()
+    slope, intercept = _platt_line(*(column.to_numpy() for column in bins.columns))
+    return replace(model, slope=slope, intercept=intercept)
+
+
+def _shared_tables(grams: DataFrame) -> Broadcast:
+    rows = grams.toArrow().sort_by("gram")
+    is_accepted = rows["accepted"].to_numpy()
+    tables = [_lookup_tables(rows.filter(side)) for side in (is_accepted, ~is_accepted)]
+    return grams.sparkSession.sparkContext.broadcast(tables)
+
+
+def _looked_up_ratio(url: str, tables: Broadcast) -> Column:
+    @F.arrow_udf("double")
+    def ratios(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        batches = (pa.record_batch({"url": urls}) for urls in batches)
+        for batch in sliced(batches, "url", _SLICE_BYTES):
+            yield pa.array(_log_ratios(batch["url"], tables.value))
+
+    return ratios(whole_text(url))
+
+
+def _joined_ratios(urls: DataFrame, grams: DataFrame) -> DataFrame:
+    """The ``log_ratio`` for each distinct (key, url).
+
+    A symbol's probability depends only on its *window*, the symbol with its longest context. So
+    each distinct window is scored once, however many URLs share it.
+    """
+    with step_tables(urls.sparkSession) as keep:
+        urls = keep(urls.distinct())
+        steps = urls.mapInArrow(_window_steps, "window long, order int, context long, gram long")
+        uses = keep(urls.mapInArrow(_window_uses, "key binary, window long"))
+        rated = lookup_join(uses, _window_ratios(keep(steps.distinct()), grams, keep), ["window"])
+        return stored(rated.groupBy("key").agg(F.avg("log_ratio").alias("log_ratio")))
+
+
+def _window_ratios(steps: DataFrame, grams: DataFrame, keep: Keeper) -> DataFrame:
+    shares = [F.sum(F.when(F.col("accepted") == side, F.col("share"))) for side in (True, False)]
+    for name in ("context", "gram"):
+        known = grams.groupBy(name).agg(F.array(*shares).alias(f"{name}_shares"))
+        steps = keep(lookup_join(steps, known, [name]).drop(name))
+
+    def log_probability(side: int) -> Column:
+        def refined(shorter: Column, step: Column) -> Column:
+            kept, own = (F.zeroifnull(step[f"{name}_shares"][side]) for name in ("context", "gram"))
+            return shorter * (1 - kept) + own
+
+        return F.log(F.aggregate("steps", F.lit(_BASE_PROBABILITY), refined))
+
+    by_order = F.sort_array(F.collect_list(F.struct("order", "context_shares", "gram_shares")))
+    windows = steps.groupBy("window").agg(by_order.alias("steps"))
+    return windows.select("window", (log_probability(0) - log_probability(1)).alias("log_ratio"))
 
 
 def _grams(urls: pa.Array) -> tuple[np.ndarray, Iterator[tuple[np.ndarray, np.ndarray]]]:
@@ -184,6 +240,23 @@ def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch(columns, ["accepted", "context", "gram", "count"])
 
 
+def _window_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in sliced(batches, "url", _SLICE_BYTES):
+        orders = list(_grams(batch["url"])[1])
+        windows, firsts = np.unique(orders[-1][1], return_index=True)
+        for order, (contexts, grams) in enumerate(orders):
+            step = [np.full(len(windows), order, np.int32), contexts[firsts], grams[firsts]]
+            yield pa.record_batch([windows, *step], ["window", "order", "context", "gram"])
+
+
+def _window_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in sliced(batches, "url", _SLICE_BYTES):
+        counts, orders = _grams(batch["url"])
+        *_, (_, windows) = orders
+        keys = batch["key"].take(np.repeat(np.arange(len(batch)), counts))
+        yield pa.record_batch({"key": keys, "window": windows})
+
+
 def _lookup_tables(grams: pa.Table) -> tuple[tuple[np.ndarray, np.ndarray], ...]:
     """Sorted hashes with their shares: of each gram, and of all the kept grams of each context."""
     tables = []

@@ -60,15 +60,21 @@ def test_the_longest_fitting_rule_decides_and_odd_rows_are_kept(spark):
         assert row.verdict == verdicts.get(row.rule, ALLOW if row.probability >= 0.5 else BLOCK)
 
 
-def test_ratios_equal_those_of_a_plain_model(spark):
+@pytest.mark.parametrize("broadcast_grams", [url_filter.BROADCAST_GRAMS, 10])
+def test_ratios_equal_those_of_a_plain_model(spark, broadcast_grams, tiny_limits):
     rows = [(url_on("a.org", n, "abcé" if n % 2 else "cdxy"), n % 2 == 1) for n in range(60)]
     examples = spark.createDataFrame(rows, "url string, accepted boolean").checkpoint()
     counted = examples.where(F.pmod(F.xxhash64("url"), F.lit(url_filter.CALIBRATION_FOLDS)) != 0)
     sides = [[url for url, label in counted.collect() if label == side] for side in (True, False)]
-    model = url_filter.fit_url_model(examples)
-    urls = table(spark, list(enumerate([rows[0][0], url_on("b.net", 99, "abxz🚲"), ""])), SCHEMA)
-    for url, ratio in urls.select("url", model.log_ratio("url")).collect():
-        accepted, rejected = (plain_log_likelihood(side, url) for side in sides)
+    model = url_filter.fit_url_model(examples, broadcast_grams)
+    assert (model.tables is None) == (broadcast_grams == 10) and model.slope > 0
+    cases = [rows[0][0], rows[0][0], url_on("b.net", 99, "abxz🚲"), "", None, "ab" * 20_000]
+    urls = table(spark, list(enumerate(cases)), SCHEMA)
+    rated = model.with_ratios(urls)
+    found = rated.select("url", "log_ratio").collect()
+    assert rated.columns == [*urls.columns, "log_ratio"] and len(found) == len(cases)
+    for url, ratio in found:
+        accepted, rejected = (plain_log_likelihood(side, url or "") for side in sides)
         assert ratio == pytest.approx(accepted - rejected)
 
 
