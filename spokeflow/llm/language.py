@@ -3,6 +3,9 @@
 After Jauhiainen et al., "HeLI, a word-based backoff method for language identification" (2016). A
 word that some language knows scores its log frequency in each language. Any other word scores the
 mean over its longest n-grams that some language knows. A text scores the mean over its words.
+
+A small model is sent to the executors, and texts are not shuffled. A large one is joined with the
+texts' words, which gives the same scores.
 """
 
 from collections.abc import Iterator
@@ -14,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.llm.arrays import binaries, byte_view, excerpts, offsets_of, ranges, sliced
-from spokeflow.llm.corpus import whole_text
+from spokeflow.llm.corpus import digest_of, whole_text
 from spokeflow.operators.joins import lookup_join
-from spokeflow.runtime.workspace import step_tables, stored
+from spokeflow.runtime.workspace import Keeper, step_tables, stored
 
 UNDETERMINED = "und"
 
@@ -29,10 +32,12 @@ MIN_SHARE = 1e-6
 # The share assumed for a feature that only other languages know.
 UNSEEN_SHARE = 1e-7
 
-# These two bound a model's size. Longer and rarer words are scored by their n-grams.
-MAX_FEATURES = 2_000_000
+# Longer words are scored by their n-grams.
 MAX_WORD_CHARACTERS = 40
 
+# The most rows of a model that is sent to the executors.
+BROADCAST_FEATURES = 2_000_000
+
 # About how much text is split into words at once.
 _SPLIT_BYTES = 2 << 20
 
@@ -65,18 +70,41 @@ def fit_language_model(documents: DataFrame) -> DataFrame:
         return stored(shares.where(is_known))
 
 
-def language_of(text: Column | str, model: DataFrame, max_features: int = MAX_FEATURES) -> Column:
-    """A struct of the whole text's ``lang`` and a ``score`` from 0 to 1.
+def identify_languages(
+    documents: DataFrame, model: DataFrame, broadcast_features: int = BROADCAST_FEATURES
+) -> DataFrame:
+    """Per document: all its columns as ``row``, its whole text's ``lang``, and a ``score`` to 1.
 
     The score is the language's probability for an average word, times the share of words about
     which the model knows anything. So a text in an unknown script gets a learned language with
     score 0. Ties go to the first language in byte order. A text that is null or has no letter is
     ``und`` with score 0, as is any text under an empty model.
 
-    The ``max_features`` features with the greatest shares are sent to the executors.
+    Every row is judged alone, also if it is repeated or its id is null. An empty table gives no
+    rows. The names of other columns do not matter.
     """
-    bounded = model.orderBy(F.desc("share"), "level", "lang", "feature").limit(max_features)
-    shared = model.sparkSession.sparkContext.broadcast(bounded.toArrow().combine_chunks())
+    rows = documents.select(F.struct("*").alias("row"), "text")
+    if model.count() <= broadcast_features:
+        return rows.withColumn("found", _looked_up("text", model)).select("row", "found.*")
+    rows = rows.withColumn("key", digest_of("text"))
+    found = _joined(rows.select("key", whole_text().alias("text")), model)
+    judged = lookup_join(rows, found, ["key"]).select("row", "lang", "score")
+    return judged.fillna({"lang": UNDETERMINED, "score": 0.0})
+
+
+def in_known_languages(documents: DataFrame, model: DataFrame, min_score: float) -> DataFrame:
+    """The documents whose language scores at least ``min_score``, with ``lang`` set to it.
+
+    Those that are ``und`` always go. Every row is judged alone, also if it is repeated or its id is
+    null. An empty table gives no rows. All other columns are kept, whatever their names.
+    """
+    lang, score = F.col("lang"), F.col("score")
+    kept = identify_languages(documents, model).where((lang != UNDETERMINED) & (score >= min_score))
+    return kept.select(F.col("row").withField("lang", lang).alias("row")).select("row.*")
+
+
+def _looked_up(text: str, model: DataFrame) -> Column:
+    shared = model.sparkSession.sparkContext.broadcast(model.toArrow().combine_chunks())
 
     @F.arrow_udf("struct<lang: string, score: double>")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -89,16 +117,65 @@ def language_of(text: Column | str, model: DataFrame, max_features: int = MAX_FE
     return identify.asNondeterministic()(whole_text(text))
 
 
-def in_known_languages(documents: DataFrame, model: DataFrame, min_score: float) -> DataFrame:
-    """The documents whose language scores at least ``min_score``, with ``lang`` set to it.
+def _joined(texts: DataFrame, model: DataFrame) -> DataFrame:
+    """The ``lang`` and ``score`` for each distinct (key, text) that has a word.
 
-    Those that are ``und`` always go. Every row is judged alone, also if it is repeated or its id is
-    null. An empty table gives no rows. All other columns are kept, whatever their names.
+    Copies of a text add to its words and its gains alike, so they leave its means as they are.
     """
-    judged = documents.select(F.struct("*").alias("row"), language_of("text", model).alias("found"))
-    lang, score = F.col("found.lang"), F.col("found.score")
-    kept = judged.where((lang != UNDETERMINED) & (score >= min_score))
-    return kept.select(F.col("row").withField("lang", lang).alias("row")).select("row.*")
+    with step_tables(texts.sparkSession) as keep:
+        uses = texts.mapInArrow(_word_uses, "key binary, word string")
+        uses = keep(uses.groupBy("key", "word").count()).withColumn("digest", digest_of("word"))
+        gains = _joined_gains(uses.select("digest", "word").distinct(), model, keep)
+        uses = lookup_join(uses.drop("word"), gains, ["digest"])
+        means = stored(_mean_gains(uses, "key"))
+
+    languages, first_language = model.agg(F.count_distinct("lang"), F.min("lang")).first()
+    gains = F.col("gains.gain")
+    best = F.array_max(gains)
+    leaders = F.filter("gains", lambda entry: entry["gain"] == best)
+    without_gain = (languages - F.size(gains)) * F.exp(-best)
+    odds = F.aggregate(gains, without_gain, lambda total, gain: total + F.exp(gain - best))
+    return means.select(
+        "key",
+        F.coalesce(F.array_min(leaders["lang"]), F.lit(first_language)).alias("lang"),
+        F.zeroifnull(F.col("known") / odds).alias("score"),
+    )
+
+
+def _joined_gains(words: DataFrame, model: DataFrame, keep: Keeper) -> DataFrame:
+    """The ``gains`` of each (digest, word), from the first level that knows anything about it."""
+    entry = F.struct("lang", F.log(F.col("share") / UNSEEN_SHARE).alias("gain"))
+    known = model.groupBy("level", "feature").agg(F.collect_list(entry).alias("gains"))
+    features = keep(words.mapInArrow(_word_features, "digest binary, level int, feature string"))
+    hits = lookup_join(features, known, ["level", "feature"], "inner").withColumn("count", F.lit(1))
+    preference = F.struct(F.col("level") == 0, "level")
+    by_level = _mean_gains(hits, "digest", "level")
+    return by_level.groupBy("digest").agg(F.max_by("gains", preference).alias("gains"))
+
+
+def _mean_gains(rows: DataFrame, *keys: str) -> DataFrame:
+    """Per key, the mean of lists of ``gains`` (lang, gain) that each occur ``count`` times.
+
+    A missing list or language gains nothing. ``known`` is the share of the lists that are there.
+    """
+    count, place = F.col("count"), F.col("pos")
+    # A list's own count travels with its first entry.
+    by_language = (
+        rows.select(*keys, "count", F.posexplode_outer("gains"))
+        .groupBy(*keys, "col.lang")
+        .agg(
+            F.sum(count * F.col("col.gain")).alias("gain"),
+            F.sum(F.when(place == 0, count)).alias("known"),
+            F.sum(F.when(F.zeroifnull(place) == 0, count)).alias("count"),
+        )
+    )
+    entry = F.when(F.isnotnull("lang"), F.struct("lang", "gain"))
+    sums = by_language.groupBy(*keys).agg(
+        F.collect_list(entry).alias("gains"),
+        *(F.sum(name).alias(name) for name in ("known", "count")),
+    )
+    means = F.transform("gains", lambda entry: entry.withField("gain", entry["gain"] / count))
+    return sums.select(*keys, means.alias("gains"), (F.col("known") / count).alias("known"))
 
 
 class _Words:
@@ -157,6 +234,25 @@ def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
                 yield _count_table(langs, size, grams.dictionary, counts.astype(np.int64))
 
 
+def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in sliced(batches, "text", _SPLIT_BYTES):
+        found = _Words(batch["text"])
+        offsets = offsets_of(np.bincount(found.token_of_word, minlength=found.token_count))
+        firsts, ends = offsets[found.token_of_use], offsets[found.token_of_use + 1]
+        words = found.words.take(np.argsort(found.token_of_word)[ranges(firsts, ends)])
+        keys = batch["key"].take(np.repeat(found.text_of_use, ends - firsts))
+        yield pa.record_batch({"key": keys, "word": words})
+
+
+def _word_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in sliced(batches, "word", 1 << 20):
+        words = batch["word"]
+        for level in range(LONGEST_GRAM + 1):
+            features, owners = _grams(words, level) if level else (words, np.arange(len(words)))
+            digests, levels = batch["digest"].take(owners), np.full(len(owners), level, np.int32)
+            yield pa.record_batch({"digest": digests, "level": levels, "feature": features})
+
+
 def _summed(tables: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
     """Add up counts in bounded memory, so that fewer rows leave the task."""
 

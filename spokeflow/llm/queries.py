@@ -62,12 +62,17 @@ def approximate_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, from a model that never saw the held-out fifth."""
+
+    def is_held_out(doc_id: str) -> Column:
+        return F.crc32(F.col(doc_id).cast("string").cast("binary")) % LANGUAGE_FOLDS == 0
+
     documents = read_corpus_table(spark, data_dir, "documents")
-    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % LANGUAGE_FOLDS
-    model = language.fit_language_model(documents.where(fold != 0))
-    found = language.language_of("text", model).alias("found")
-    return documents.select("doc_id", (fold == 0).alias("held_out"), found).select(
-        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
+    model = language.fit_language_model(documents.where(~is_held_out("doc_id")))
+    return language.identify_languages(documents.select("doc_id", "text"), model).select(
+        "row.doc_id",
+        is_held_out("row.doc_id").alias("held_out"),
+        F.col("lang").alias("lang_pred"),
+        "score",
     )
 
 

@@ -64,10 +64,12 @@ def model(spark):
     return language.fit_language_model(table(spark, TRAINING, SCHEMA))
 
 
-def test_known_words_backoff_and_odd_rows(spark, model):
+@pytest.mark.parametrize("broadcast_features", [language.BROADCAST_FEATURES, 10])
+def test_known_words_backoff_and_odd_rows(spark, model, broadcast_features):
     texts = ["SHARED", "abcabcabcabc", "ГД-ВБ", "12 ?!", "\u0301", "xyz", "漢字", "a" * 100_000]
     docs = documents(spark, [*enumerate(texts), *odd_rows()])
-    found = docs.select("text", language.language_of("text", model)).collect()
+    judged = language.identify_languages(docs, model, broadcast_features)
+    found = judged.selectExpr("row.text", "struct(lang, score)").collect()
     identify = plain_scorer(TRAINING)
     assert len(found) == docs.count()
     for text, (lang, score) in found:
@@ -86,9 +88,14 @@ def test_rejected_documents_go_and_the_others_get_their_language(spark, model):
 
 
 def test_an_empty_table_gives_a_model_that_knows_nothing(spark):
-    found = language.language_of("text", language.fit_language_model(table(spark, [], SCHEMA)))
-    assert documents(spark, [(1, "words")]).select(found).first()[0] == ("und", 0.0)
-    assert documents(spark, []).select(found).collect() == []
+    model = language.fit_language_model(table(spark, [], SCHEMA))
+    found = language.identify_languages(documents(spark, [(1, "words")]), model)
+    assert found.select("lang", "score").collect() == [("und", 0.0)]
+    assert language.identify_languages(documents(spark, []), model).collect() == []
+
+
+def test_a_joined_model_takes_an_empty_table(spark, model):
+    assert language.identify_languages(documents(spark, []), model, 10).collect() == []
 
 
 def test_held_out_documents_are_identified(spark, sample_dir):
