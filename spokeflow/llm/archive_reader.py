@@ -17,7 +17,7 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -25,6 +25,7 @@ from spokeflow.llm import zip_directory
 from spokeflow.llm.zip_directory import BrokenArchive, open_archive
 from spokeflow.operators.joins import lookup_join
 from spokeflow.runtime.files import Files
+from spokeflow.runtime.settings import shuffle_partitions
 
 # The table that lists the finished packages of a folder written by this library.
 MANIFEST = "manifest"
@@ -90,9 +91,7 @@ def read_index(archives: DataFrame) -> DataFrame:
         while rows := list(islice(entries, _BATCH_ROWS)):
             yield pa.RecordBatch.from_pylist(rows, _INDEX)
 
-    # These rows are small but stand for much work, so Spark must not merge their partitions.
-    tasks = archives.sparkSession.sparkContext.defaultParallelism
-    uris = archives.select("archive").dropna().repartition(tasks, "archive").distinct()
+    uris = _dealt(archives.select("archive").dropna(), "archive").distinct()
     return uris.mapInArrow(index_rows, from_arrow_schema(_INDEX))
 
 
@@ -116,10 +115,9 @@ def read_records(index: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
                     rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
-    spark, split = index.sparkSession, F.floor(F.col("offset") / split_bytes)
+    split = F.floor(F.col("offset") / split_bytes)
     return (
-        index.select("archive", "offset", "length")
-        .repartition(2 * spark.sparkContext.defaultParallelism, "archive", split)
+        _dealt(index.select("archive", "offset", "length"), "archive", split)
         .sortWithinPartitions("archive", "offset")
         .mapInArrow(records, from_arrow_schema(_RECORDS))
     )
@@ -133,6 +131,16 @@ def with_full_payloads(records: DataFrame) -> DataFrame:
     return whole.unionByName(lookup_join(revisits.drop("payload"), originals, ["payload_digest"]))
 
 
+def _dealt(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Spread small rows that stand for much work, so that Spark does not merge their partitions.
+
+    The cores alone are too few tasks for a large input, or for a cluster that is still growing.
+    """
+    spark = rows.sparkSession
+    tasks = max(2 * spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return rows.repartition(tasks, *keys)
+
+
 def _lines(parts: Iterable[bytes]) -> Iterator[bytes]:
     rest = b""
     for part in parts:
