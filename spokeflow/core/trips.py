@@ -53,10 +53,14 @@ def check_trips(rows: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason)
 
 
+def with_duration(trips: DataFrame) -> DataFrame:
+    """Add the signed ``duration_seconds``."""
+    return trips.withColumn("duration_seconds", seconds_between("started_at", "ended_at"))
+
+
 def accepted_trips(checked: DataFrame) -> DataFrame:
     """The checked rows that are trips, with their signed ``duration_seconds``."""
-    trips = checked.where(F.col("reason").isNull()).drop("reason")
-    return trips.withColumn("duration_seconds", seconds_between("started_at", "ended_at"))
+    return with_duration(checked.where(F.col("reason").isNull()).drop("reason"))
 
 
 def valid_trips(rows: DataFrame) -> DataFrame:

@@ -1,20 +1,23 @@
 """Raw trip rows into a clean table, and into a table with one row per ride."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from spokeflow.core.trips import ROUTE, accepted_trips, check_trips, valid_trips
-from spokeflow.jobs.reporting import keep_left_out
+from spokeflow.core.trips import ROUTE, check_trips, valid_trips, with_duration
+from spokeflow.jobs.reporting import note_rows
 from spokeflow.operators.joins import lookup_join
 from spokeflow.runtime.workspace import cached, new_location
 from spokeflow.sources.store import Store
 from spokeflow.sources.tables import read_table
 
-TRIPS = "trips"
+CHECKED_ROWS = "checked_rows"
 REJECTED = "rejected"
 RIDES = "rides"
 LOADED_FILES = "loaded_files"
 
+# The outcome of a row that is a trip. That of any other is its reason.
+CLEAN = "clean"
+
 _CLEAN_COLUMNS = (
     "row_id",
     "ride_id",
@@ -39,14 +42,26 @@ def rejected_rows(checked: DataFrame) -> DataFrame:
 
 
 def write_clean_trips(rows: DataFrame, location: str) -> Store:
-    """Replace the store's ``trips`` by the valid rows, and its ``rejected`` by the others."""
-    store, checked = Store(rows.sparkSession, location), check_trips(rows)
+    """Replace the store's ``checked_rows``, and count in its notes those that are ``rejected``.
+
+    Each ``outcome`` has a Parquet folder of its own, so one pass writes the clean trips and the
+    rows left out.
+    """
+    store, seen = Store(rows.sparkSession, location), Observation()
+    outcome = F.coalesce("reason", F.lit(CLEAN)).alias("outcome")
+    checked = with_duration(check_trips(rows)).observe(seen, F.count("reason").alias(REJECTED))
     with store.commit(afresh=True) as commit:
-        commit.replace(TRIPS, accepted_trips(checked).select(*_CLEAN_COLUMNS))
-        keep_left_out(commit, REJECTED, rejected_rows(checked))
+        divided = checked.select(*_CLEAN_COLUMNS, "source_file", outcome)
+        commit.upsert(CHECKED_ROWS, divided, keys=(), partition_by=["outcome"])
+        note_rows(commit, REJECTED, seen.get[REJECTED])
     return store
 
 
+def read_clean_trips(store: Store) -> DataFrame:
+    """The trips that :func:`write_clean_trips` wrote. The other folders are not opened."""
+    return store.read(CHECKED_ROWS).where(F.col("outcome") == CLEAN).select(*_CLEAN_COLUMNS)
+
+
 def _one_per_ride(versions: DataFrame) -> DataFrame:
     """Merge rows of the ride table. A single trip is such a row too, so order cannot matter."""
     facts = F.struct(*_RIDE_FACTS)
@@ -79,7 +94,7 @@ def load_rides(rows: DataFrame, location: str) -> Store:
 def trip_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid trips, trimmed and typed, as read back from the clean table."""
     rows = read_table(spark, data_dir, "trip_history")
-    return write_clean_trips(rows, new_location(spark, "clean-trips")).read(TRIPS)
+    return read_clean_trips(write_clean_trips(rows, new_location(spark, "clean-trips")))
 
 
 def trip_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,8 +64,10 @@ def test_decoding_again_leaves_each_event_once_and_counts_the_dropped(spark, fol
 def test_cleaning_counts_the_rows_left_out(spark, folder):
     rows = [trip("A", "B"), trip("A", " "), trip("A", "B", ended_at="")]
     store = clean_trips.write_clean_trips(frame(spark, "trip_history", rows), folder)
-    reasons = store.read(clean_trips.REJECTED).select("row_id", "reason")
-    assert_rows(reasons, [(2, "missing_id"), (3, "bad_time")])
+    outcomes = store.read(clean_trips.CHECKED_ROWS).select("row_id", "outcome")
+    assert_rows(outcomes, [(1, "clean"), (2, "missing_id"), (3, "bad_time")])
+    (written,) = store.head().folders(clean_trips.CHECKED_ROWS)
+    assert_rows(spark.read.parquet(f"{written}/outcome=clean").select("row_id"), [(1,)])
     assert store.head().notes[clean_trips.REJECTED] == 2
 
 
