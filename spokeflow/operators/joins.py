@@ -47,14 +47,10 @@ def lookup_join(
 def narrow_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least those stored rows whose keys occur in the batch, without shuffling them.
 
-    A small batch thus touches only its part of a large state. Each of its keys sets one bit in a
-    bitmap whose length is fixed by the broadcast limit, so a larger batch only lets more rows pass.
+    A small batch thus touches only its part of a large state. Keys are hashed to no more buckets
+    than fit in a broadcast, so a larger batch only lets more rows pass.
     """
-    word_bytes = BYTES_PER_ROW + 2 * BYTES_PER_COLUMN
-    words = max(1, BROADCAST_BYTES.of(batch.sparkSession) // word_bytes)
-    hashed = key_hash(keys)
-    word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(words)), hashed.bitwiseAND(63).cast("int")
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-    bitmap = batch.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.bit_get("_bits", bit) == 1)
-    return stored.join(F.broadcast(bitmap), is_set, "left_semi")
+    buckets = BROADCAST_BYTES.of(batch.sparkSession) // (BYTES_PER_ROW + BYTES_PER_COLUMN)
+    bucket = F.pmod(key_hash(keys), F.lit(max(1, buckets)))
+    touched = batch.select(bucket.alias("_bucket")).distinct()
+    return stored.join(F.broadcast(touched), bucket == F.col("_bucket"), "left_semi")
