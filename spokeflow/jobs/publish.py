@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeflow.core.decoding import decode_log
 from spokeflow.core.events import EVENT_FIELDS
 from spokeflow.core.trip_records import (
     accepted_records,
@@ -101,9 +100,11 @@ def dry_run(trips: DataFrame, origin: Sequence[str], text_location: str) -> Data
 
 
 def events_by_key(log: DataFrame) -> DataFrame:
-    """A log's events, with each one's position among the records of its key."""
+    """The events of a log published here, with each one's position among those of its key."""
     numbered = in_order(log, ["record_key"], ["seq"], key_position=running_count())
-    return decode_log(numbered).select("record_key", "key_position", *EVENT_FIELDS.values())
+    event = F.from_json("payload", ", ".join(f"`{field}` string" for field in EVENT_FIELDS))
+    columns = [F.col("event")[field].alias(column) for field, column in EVENT_FIELDS.items()]
+    return numbered.withColumn("event", event).select("record_key", "key_position", *columns)
 
 
 def publish_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
