@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.geo import EARTH_RADIUS_M, PRECISION_M, distance_m
 from spokeflow.functions.numbers import or_zero, truncating_div
-from spokeflow.operators.ordered import in_order, running_count, running_max, running_sum
+from spokeflow.operators.ordered import in_order, running_max, running_sum
 from spokeflow.runtime.workspace import materialize, measure, step_tables
 
 # Lets executors run the functions below without having this package installed.
@@ -155,21 +155,25 @@ def _first_plan(sites: DataFrame) -> DataFrame:
 
 
 def _dealt(moves: DataFrame, moves_per_tile: int, spread: int, deal: int) -> DataFrame:
-    """Give each move a ``tile``, going along the curve and dealing to ``spread`` tiles in turn."""
+    """Give each move a ``tile``, going along the curve and dealing to ``spread`` tiles in turn.
+
+    Each task deals its own range of the curve, so its first and last tiles may be smaller.
+    """
     ends = ["giver.position", "taker.position"]
     anchor = F.coalesce(*(ends if deal % 2 else reversed(ends)))
     located = moves.withColumn("curve", _curve(anchor, deal))
-    numbered = in_order(located, [], ["curve", "giver", "taker"], number=running_count())
-    index = F.col("number") - 1
+    ordered, index = located.orderBy("curve", "giver", "taker"), F.col("index")
+    numbered = ordered.withColumn("index", F.monotonically_increasing_id())
     tile = truncating_div(index, moves_per_tile * spread) * spread + index % spread
-    return numbered.select(*moves.columns, tile.cast("int").alias("tile"))
+    return numbered.select(*moves.columns, tile.alias("tile"))
 
 
 def _solve_tiles(dealt: DataFrame, tasks: int) -> DataFrame:
     # Tiles are few rows but much work, so Spark must not merge them into few tasks.
     return (
-        dealt.repartitionById(tasks, "tile")
-        .groupBy("tile")
+        dealt.withColumn("task", (F.col("tile") % tasks).cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "tile")
         .applyInArrow(_solve_tile, dealt.drop("tile").schema)
         .groupBy("giver", "taker")
         .agg(F.sum("amount").alias("amount"))
