@@ -107,7 +107,7 @@ def _redrive(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a stream job from its checkpoint. 'views' is the main one."""
     start, table = STREAM_JOBS[args.job]
-    source = stream_log(spark, args.source, table)
+    source = stream_log(spark, args.source, table, ordered=args.job != "archive")
     options = replace(_stream_options(args), stop_before=args.stop_before)
     await_stop(start(source, args.output, options))
 

@@ -12,7 +12,12 @@ from spokeflow.jobs.reporting import keep_left_out
 from spokeflow.operators.ordered import in_order, running_count
 from spokeflow.operators.spread import spread
 from spokeflow.runtime.workspace import cached, new_location, step_tables
-from spokeflow.sources.kafka import TopicWriter, events_as_messages, folder_writer
+from spokeflow.sources.kafka import (
+    MESSAGES_PER_BATCH,
+    TopicWriter,
+    events_as_messages,
+    folder_writer,
+)
 from spokeflow.sources.logs import stretches
 from spokeflow.sources.store import Store
 from spokeflow.sources.tables import read_table
@@ -23,11 +28,15 @@ SENDS = "sends"
 SECOND_LOAD_FROM = datetime(2025, 6, 2, tzinfo=UTC)
 
 
-def send_unsent(log: DataFrame, write: TopicWriter, location: str) -> Store:
+def send_unsent(
+    log: DataFrame, write: TopicWriter, location: str, most_rows: int = MESSAGES_PER_BATCH
+) -> Store:
     """Send the valid events that the store at ``location`` has no note of, whatever their seq.
 
-    They go in stretches of bounded size, so even the busiest station's task stays bounded. A
-    stretch is noted once it is written. A crash in between sends that one stretch again, and a
+    One task sends a station's messages, so they go in stretches of up to ``most_rows``, however
+    large the cluster. That bounds the task of even the busiest station.
+
+    A stretch is noted once it is written. A crash in between sends that one stretch again, and a
     consumer can tell such repeats by the seq header. Faulty records are kept in ``not_sent``.
     """
     store = Store(log.sparkSession, location)
@@ -35,7 +44,7 @@ def send_unsent(log: DataFrame, write: TopicWriter, location: str) -> Store:
     send_no = head.notes.get(SENDS, 0) + 1
     with step_tables(log.sparkSession) as keep:
         unsent = not_taken(head, log.select("seq", "payload"))
-        for stretch, _ in stretches(keep(unsent) if head.number else unsent):
+        for stretch, _ in stretches(keep(unsent) if head.number else unsent, most_rows):
             records = decode_log(spread(stretch, "seq")).select(*QUARANTINE_COLUMNS, "station_id")
             with cached(records), store.commit() as commit:
                 keep_left_out(commit, NOT_SENT, faulty_records(records))

@@ -31,6 +31,9 @@ BROADCAST_BYTES = Limit("spark.spokeflow.broadcastBytes", 64 << 20)
 # Rows per core in one commit, when a job has a backlog of the log to take in.
 STRETCH_ROWS_PER_CORE = Limit("spark.spokeflow.stretch.rowsPerCore", 2_000_000)
 
+# The same in bytes of input files, for a job to which the log's order does not matter.
+STRETCH_BYTES_PER_CORE = Limit("spark.spokeflow.stretch.bytesPerCore", 256 << 20)
+
 # The fewest commits that a backlog is cut into.
 MIN_STRETCHES = Limit("spark.spokeflow.stretch.minCount", 1)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.runtime.files import Files
-from spokeflow.runtime.settings import MIN_STRETCHES, STRETCH_ROWS_PER_CORE
+from spokeflow.runtime.settings import MIN_STRETCHES, STRETCH_BYTES_PER_CORE, STRETCH_ROWS_PER_CORE
 from spokeflow.sources.store import Store
 from spokeflow.sources.tables import SCHEMAS
 
@@ -25,13 +25,19 @@ def read_log(spark: SparkSession, location: str, table: str = EVENT_LOG) -> Data
     return spark.read.schema(SCHEMAS[table]).parquet(location, recursiveFileLookup=True)
 
 
-def stream_log(spark: SparkSession, location: str, table: str = EVENT_LOG) -> DataFrame:
+def stream_log(
+    spark: SparkSession, location: str, table: str = EVENT_LOG, ordered: bool = True
+) -> DataFrame:
     """The same rows as a stream, from the earliest on.
 
     Each micro-batch takes all new files, so that it never sees only a part of one commit. Files
-    that are added later must hold higher ``seq`` values than those before them.
+    that are added later must hold higher ``seq`` values than those before them. A stream that need
+    not be ``ordered`` takes a backlog in micro-batches of bounded size instead.
     """
     reader = spark.readStream.schema(SCHEMAS[table]).options(**WATCH_OPTIONS)
+    if not ordered:
+        batch_bytes = STRETCH_BYTES_PER_CORE.of(spark) * spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     store, path = Store(spark, location), F.col("_metadata.file_path")
     commit = F.regexp_extract(path, rf"/{table}/commit_date=[^/]+/commit=(\d+)/", 1)
     if stored := store.head().tables.get(table):
@@ -45,20 +51,20 @@ def stream_log(spark: SparkSession, location: str, table: str = EVENT_LOG) -> Da
     return reader.parquet(location).where((commit != "") | ~path.rlike(r"/commit=\d+/"))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, ordered: bool = True) -> DataFrame:
     """One table of a data folder, as a stream."""
-    return stream_log(spark, f"{data_dir}/{name}.parquet", name)
+    return stream_log(spark, f"{data_dir}/{name}.parquet", name, ordered)
 
 
 def stretches(
-    log: DataFrame, rows: int = 0, at_least: int = 1, cuts: Sequence[int] = ()
+    log: DataFrame, most_rows: float = math.inf, at_least: int = 1, cuts: Sequence[int] = ()
 ) -> Iterator[tuple[DataFrame, int | None]]:
     """The whole log in consecutive ranges of ``seq``, each with where the next begins, if any does.
 
-    A stretch has about this many ``rows``, by default a number that suits the cores.
+    A stretch has about as many rows as suit the cores, up to ``most_rows``.
     """
     spark, row_count = log.sparkSession, log.count()
-    rows = rows or STRETCH_ROWS_PER_CORE.of(spark) * spark.sparkContext.defaultParallelism
+    rows = min(most_rows, STRETCH_ROWS_PER_CORE.of(spark) * spark.sparkContext.defaultParallelism)
     count = min(row_count, max(at_least, MIN_STRETCHES.of(spark), math.ceil(row_count / rows)))
     if count > 1:
         shares = [(number * row_count // count + 0.5) / row_count for number in range(1, count)]

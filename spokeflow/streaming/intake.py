@@ -89,5 +89,5 @@ def archive_contents(archive: DataFrame) -> DataFrame:
 def archive_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the raw log, and list what the archive then holds."""
     location = new_location(spark, "archive")
-    replay(stream_table(spark, data_dir, EVENT_LOG), start_archive, location)
+    replay(stream_table(spark, data_dir, EVENT_LOG, ordered=False), start_archive, location)
     return archive_contents(read_archive(spark, location))

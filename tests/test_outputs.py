@@ -57,6 +57,17 @@ def test_each_record_is_sent_once_and_only_counts_as_sent_when_written(spark, fo
     assert_rows(store.read(send.NOT_SENT).select("seq", "reason"), [(3, "missing_field")])
 
 
+def test_a_busy_station_is_sent_in_bounded_stretches_and_in_order(spark, folder):
+    log = frame(spark, "event_log", [record(event(f"r{n}", START, "A", n)) for n in range(6)])
+    stretches = []
+
+    def write(messages):
+        stretches.append([json.loads(row.value)["ride_id"] for row in messages.collect()])
+
+    send.send_unsent(log, write, folder, most_rows=2)
+    assert stretches == [["r0", "r1"], ["r2", "r3"], ["r4", "r5"]]
+
+
 def test_a_plain_read_of_an_export_gives_nothing_of_the_one_before(spark, folder):
     for view in ({"station_id": "A", "balance": 1}, {"station_id": "B", "balance": -2}):
         entries = exports.export_views(views_of(spark, view), folder)

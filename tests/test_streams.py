@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spokeflow.core.pairing import ride_halves
 from spokeflow.jobs.view_store import SKIPPED, VIEWS, WAITING, merge_events, still_waiting
 from spokeflow.runtime.session import configured
-from spokeflow.runtime.settings import STRETCH_ROWS_PER_CORE
+from spokeflow.runtime.settings import STRETCH_BYTES_PER_CORE, STRETCH_ROWS_PER_CORE
 from spokeflow.sources.logs import stream_log
 from spokeflow.sources.store import Store
 from spokeflow.sources.trip_files import read_lines, watch_lines
@@ -371,6 +371,20 @@ def test_the_archive_keeps_every_record_in_dated_folders(spark, folder):
     )
 
 
+def test_the_archive_takes_a_backlog_in_bounded_batches(spark, tmp_path):
+    log, archive, checkpoint = (tmp_path / name for name in ("log", "archive", "checkpoint"))
+    log.mkdir()
+    for seq in (1, 2, 3):
+        rows = [{"seq": seq, "log_partition": 0, "arrived_at": at(seq)}]
+        pq.write_table(arrow_table("event_log", rows), log / f"{seq}.parquet")
+    with configured(spark, {STRETCH_BYTES_PER_CORE.key: 1}):
+        stream = stream_log(spark, str(log), ordered=False)
+    options = StreamOptions(str(checkpoint), interval=None)
+    assert intake.start_archive(stream, str(archive), options).awaitTermination(300)
+    assert len(list(checkpoint.glob("commits/[0-9]"))) == 3
+    assert_rows(intake.read_archive(spark, str(archive)).select("seq"), [(1,), (2,), (3,)])
+
+
 def test_topic_messages_are_numbered_on_across_batches(spark, folder):
     schema = "partition int, offset bigint, timestamp timestamp, key binary, value binary"
     options = StreamOptions(f"{folder}/checkpoint", interval=None)
