@@ -2,9 +2,11 @@
 
 The hashes are the p-stable ones of Datar et al. (2004), and the probing is that of Lv et al.,
 "Multi-probe LSH" (2007). Inner products become distances by one more coordinate that gives all rows
-the same length (Bachrach et al., 2014).
+the same length (Bachrach et al., 2014). The hashes' shifts are either random or fitted to a sample
+of the rows, whichever reaches the recall with less work.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -74,6 +76,14 @@ class HashTables:
             probes=tables * len(perturbations),
         )
 
+    def centered(self, rows: np.ndarray) -> "HashTables":
+        """The same hashes, shifted so that each has a slot's edge at the mean of these rows.
+
+        Where neighbors are far apart, slots are wide, and a random shift leaves most rows in one.
+        """
+        middles = (rows.mean(axis=0) @ self.directions).reshape(self.shifts.shape)
+        return replace(self, shifts=-middles % 1)
+
     def _placed(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each point's bucket in each table, and how far into its slot it lies for each hash."""
         places = (points @ self.directions).reshape(len(points), *self.shifts.shape) + self.shifts
@@ -112,20 +122,28 @@ def tuned_tables(
     """
     distances = np.concatenate([np.linalg.norm(x - q, axis=1) for q, x in zip(queries, neighbors)])
     width = SLOT_WIDTH * max(np.quantile(distances, 0.9), 1e-6)
-    best, least_cost = HashTables.drawn(queries.shape[1], 1, 0, width), np.inf
-    for hashes in range(2, MAX_HASHES + 1, 2):
-        trial = HashTables.drawn(queries.shape[1], tables, hashes, width)
-        probed, row_buckets = trial.probed_buckets(queries), np.sort(trial.buckets(rows), axis=None)
-        needs = [_probes_needed(own, trial.buckets(near)) for own, near in zip(probed, neighbors)]
-        probes = max(tables, np.quantile(np.concatenate(needs), recall, method="higher"))
-        if probes > trial.probes:
-            break
-        visited = np.sort(probed[:, :probes], axis=None)
-        met = np.searchsorted(visited, row_buckets, "right") - np.searchsorted(visited, row_buckets)
-        cost = PROBE_COST * probes + met.sum() / len(queries) * row_count / len(rows)
-        if cost < least_cost:
-            best, least_cost = replace(trial, probes=int(probes)), cost
-    return best
+
+    def trials(is_centered: bool) -> Iterator[tuple[float, HashTables]]:
+        """Ever finer tables with their cost per query, for as long as they reach the recall."""
+        for hashes in range(2, MAX_HASHES + 1, 2):
+            trial = HashTables.drawn(queries.shape[1], tables, hashes, width)
+            trial = trial.centered(rows) if is_centered else trial
+            probed = trial.probed_buckets(queries)
+            needs = [_probes_needed(own, trial.buckets(x)) for own, x in zip(probed, neighbors)]
+            probes = max(tables, int(np.quantile(np.concatenate(needs), recall, method="higher")))
+            if probes > trial.probes:
+                return
+            met = _meetings(probed[:, :probes], trial.buckets(rows)) / len(queries) / len(rows)
+            yield PROBE_COST * probes + met * row_count, replace(trial, probes=probes)
+
+    one_bucket = np.inf, HashTables.drawn(queries.shape[1], 1, 0, width)
+    return min([*trials(False), *trials(True), one_bucket], key=lambda trial: trial[0])[1]
+
+
+def _meetings(probed: np.ndarray, buckets: np.ndarray) -> int:
+    """How often a probe meets a point, over all tables."""
+    probed, buckets = np.sort(probed, axis=None), np.sort(buckets, axis=None)
+    return (np.searchsorted(probed, buckets, "right") - np.searchsorted(probed, buckets)).sum()
 
 
 def _probes_needed(probed: np.ndarray, buckets: np.ndarray) -> np.ndarray:

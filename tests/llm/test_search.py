@@ -8,7 +8,7 @@ import pytest
 
 from spokeflow.llm import queries, term_search
 from spokeflow.llm.neighbors import nearest_neighbors
-from spokeflow.llm.stable_hashing import HashTables
+from spokeflow.llm.stable_hashing import HashTables, lifted_queries, tuned_tables
 from tests.llm.corpus import same_rows, sample_rows, table
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -80,6 +80,27 @@ def test_probes_start_at_home_and_then_cross_the_nearest_edge():
     assert tables.probed_buckets(point)[0].tolist() == expected
 
 
+def test_fitted_shifts_save_candidates_and_keep_the_recall_on_other_queries(monkeypatch):
+    points = lifted_queries(np.random.default_rng(2).normal(size=(30_000, 48)))
+    askers, rows = points[:140], points[140:]
+    nearest = np.argpartition(-askers @ rows.T, 10)[:, :10]
+
+    def candidates() -> np.ndarray:
+        tables = tuned_tables(askers[:100], rows[nearest[:100]], rows[:256], len(rows), 8, 0.95)
+        buckets, probed = tables.buckets(rows), tables.probed_buckets(askers[100:])
+        return np.array([np.isin(buckets, own).any(axis=1) for own in probed])
+
+    fitted = candidates()
+    assert np.take_along_axis(fitted, nearest[100:], axis=1).mean() >= 0.9
+    monkeypatch.setattr(HashTables, "centered", lambda tables, rows: tables)
+    assert fitted.sum() < 0.8 * candidates().sum()
+
+
+def test_approximate_search_among_copies_of_one_vector(spark):
+    rows = [(vec_id, [0.3, -0.7, 0.1]) for vec_id in range(300)]
+    assert recall_of(approximate_search(spark, rows, 5), rows, 5) == 1
+
+
 def test_approximate_search_with_a_hot_bucket_and_odd_rows(spark):
     rows = vector_rows(800, 12)
     found = approximate_search(spark, [*rows, *UNUSABLE, (880, [0.0])], 10, tile_components=2000)
