@@ -5,10 +5,12 @@ word that some language knows scores its log frequency in each language. Any oth
 mean over its longest n-grams that some language knows. A text scores the mean over its words.
 
 A small model is sent to the executors, and texts are not shuffled. A large one is joined with the
-texts' words, which gives the same scores.
+distinct words of each block of texts, which gives the same scores.
 """
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +40,20 @@ MAX_WORD_CHARACTERS = 40
 # The most rows of a model that is sent to the executors.
 BROADCAST_FEATURES = 2_000_000
 
+# The levels in the order in which a word tries them.
+_BACKOFF = (0, *range(LONGEST_GRAM, 0, -1))
+
 # About how much text is split into words at once.
-_SPLIT_BYTES = 2 << 20
+_SPLIT_BYTES = 256 << 10
+
+# About how much text shares one list of distinct words, and the most of it times the languages.
+_BLOCK_BYTES = 12 << 20
+_SCORED_BYTES = 64 << 20
 
-# A counting task passes its counts on once they have this many rows.
+# Lower-cases the ASCII letters and turns the rest of ASCII, which is in no word, into spaces.
+_ASCII_FOLDING = bytes(b if b > 127 or chr(b).isalpha() else ord(" ") for b in range(256)).lower()
+
+# A counting task passes its counts on once their sums have this many rows.
 _HELD_COUNTS = 250_000
 _COUNTS = "lang string, level int, feature string, count long"
 
@@ -110,7 +122,7 @@ def _looked_up(text: str, model: DataFrame) -> Column:
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = _Scorer(shared.value)
         batches = (pa.record_batch({"text": texts}) for texts in batches)
-        for batch in sliced(batches, "text", _SPLIT_BYTES):
+        for batch in _scored_blocks(batches, scorer.languages):
             yield scorer.identify(batch["text"])
 
     # Keeps a filter on the result from being pushed down as a second call.
@@ -118,77 +130,110 @@ def _looked_up(text: str, model: DataFrame) -> Column:
 
 
 def _joined(texts: DataFrame, model: DataFrame) -> DataFrame:
-    """The ``lang`` and ``score`` for each distinct (key, text) that has a word.
+    """The ``lang`` and ``score`` for each distinct (key, text).
 
-    Copies of a text add to its words and its gains alike, so they leave its means as they are.
+    A text travels as one row, with the places of its words among those of its block. So a word is
+    joined once for a block, however many of its texts use it.
     """
+    languages = _languages(model.select("lang").distinct().toArrow())
+
+    def identify(block: pa.Table, words: pa.Table) -> pa.Table:
+        lists = words["gains"].combine_chunks()
+        langs, values = lists.flatten().flatten()
+        places = words["place"].to_numpy()[lists.value_parent_indices().to_numpy()]
+        data, offsets = byte_view(block["uses"])
+        uses = data.view(np.int32)
+        gains = np.zeros((len(languages), uses.max(initial=0) + 1))
+        gains[pc.index_in(langs, languages).to_numpy(), places] = values.to_numpy()
+        found = _verdicts(_word_values(gains), uses, offsets // uses.itemsize, languages)
+        return pa.table([block["key"], *found.flatten()], ["key", "lang", "score"])
+
     with step_tables(texts.sparkSession) as keep:
-        uses = texts.mapInArrow(_word_uses, "key binary, word string")
-        uses = keep(uses.groupBy("key", "word").count()).withColumn("digest", digest_of("word"))
-        gains = _joined_gains(uses.select("digest", "word").distinct(), model, keep)
-        uses = lookup_join(uses.drop("word"), gains, ["digest"])
-        means = stored(_mean_gains(uses, "key"))
-
-    languages, first_language = model.agg(F.count_distinct("lang"), F.min("lang")).first()
-    gains = F.col("gains.gain")
-    best = F.array_max(gains)
-    leaders = F.filter("gains", lambda entry: entry["gain"] == best)
-    without_gain = (languages - F.size(gains)) * F.exp(-best)
-    odds = F.aggregate(gains, without_gain, lambda total, gain: total + F.exp(gain - best))
-    return means.select(
-        "key",
-        F.coalesce(F.array_min(leaders["lang"]), F.lit(first_language)).alias("lang"),
-        F.zeroifnull(F.col("known") / odds).alias("score"),
-    )
+        numbered = texts.mapInArrow(
+            lambda batches: map(_numbered_words, _scored_blocks(batches, languages)),
+            "block binary, key binary, uses binary, first int, words array<string>",
+        )
+        numbered = keep(numbered)
+        words = numbered.select("block", "first", F.posexplode("words").alias("place", "word"))
+        words = words.withColumn("digest", digest_of("word"))
+        gains = _joined_gains(words.select("digest", "word").distinct(), model, keep)
+        gains = words.join(gains.hint("merge"), "digest").selectExpr(
+            "block AS wanted_by", "first + place AS place", "gains"
+        )
+        blocks = numbered.select("block", "key", "uses").groupBy("block")
+        found = blocks.cogroup(gains.groupBy("wanted_by")).applyInArrow(
+            identify, "key binary, lang string, score double"
+        )
+        return stored(found.dropDuplicates(["key"]))
 
 
 def _joined_gains(words: DataFrame, model: DataFrame, keep: Keeper) -> DataFrame:
     """The ``gains`` of each (digest, word), from the first level that knows anything about it."""
     entry = F.struct("lang", F.log(F.col("share") / UNSEEN_SHARE).alias("gain"))
-    known = model.groupBy("level", "feature").agg(F.collect_list(entry).alias("gains"))
-    features = keep(words.mapInArrow(_word_features, "digest binary, level int, feature string"))
-    hits = lookup_join(features, known, ["level", "feature"], "inner").withColumn("count", F.lit(1))
-    preference = F.struct(F.col("level") == 0, "level")
-    by_level = _mean_gains(hits, "digest", "level")
-    return by_level.groupBy("digest").agg(F.max_by("gains", preference).alias("gains"))
-
-
-def _mean_gains(rows: DataFrame, *keys: str) -> DataFrame:
-    """Per key, the mean of lists of ``gains`` (lang, gain) that each occur ``count`` times.
-
-    A missing list or language gains nothing. ``known`` is the share of the lists that are there.
-    """
-    count, place = F.col("count"), F.col("pos")
-    # A list's own count travels with its first entry.
+    pending, found = keep(words), []
+    for level in _BACKOFF:
+        known = model.where(F.col("level") == level).groupBy("feature")
+        known = known.agg(F.collect_list(entry).alias("gains"))
+        features = pending.mapInArrow(partial(_features, level), "digest binary, feature string")
+        found.append(keep(_mean_gains(lookup_join(features, known, ["feature"], "inner"))))
+        pending = keep(pending.join(found[-1].hint("merge"), "digest", "left_anti"))
+        if pending.isEmpty():
+            break
+    return reduce(DataFrame.union, found)
+
+
+def _mean_gains(hits: DataFrame) -> DataFrame:
+    """Per digest, the mean of its lists of ``gains`` (lang, gain). A missing language gains 0."""
+    # A list is counted with its first entry.
     by_language = (
-        rows.select(*keys, "count", F.posexplode_outer("gains"))
-        .groupBy(*keys, "col.lang")
-        .agg(
-            F.sum(count * F.col("col.gain")).alias("gain"),
-            F.sum(F.when(place == 0, count)).alias("known"),
-            F.sum(F.when(F.zeroifnull(place) == 0, count)).alias("count"),
-        )
+        hits.select("digest", F.posexplode("gains"))
+        .groupBy("digest", "col.lang")
+        .agg(F.sum("col.gain").alias("gain"), F.count_if(F.col("pos") == 0).alias("count"))
     )
-    entry = F.when(F.isnotnull("lang"), F.struct("lang", "gain"))
-    sums = by_language.groupBy(*keys).agg(
-        F.collect_list(entry).alias("gains"),
-        *(F.sum(name).alias(name) for name in ("known", "count")),
+    sums = by_language.groupBy("digest").agg(
+        F.collect_list(F.struct("lang", "gain")).alias("gains"), F.sum("count").alias("count")
     )
+    count = F.col("count")
     means = F.transform("gains", lambda entry: entry.withField("gain", entry["gain"] / count))
-    return sums.select(*keys, means.alias("gains"), (F.col("known") / count).alias("known"))
+    return sums.select("digest", means.alias("gains"))
+
+
+def _languages(model: pa.Table) -> pa.Array:
+    return model["lang"].unique().sort().cast(pa.string())
+
+
+def _scored_blocks(
+    batches: Iterable[pa.RecordBatch], languages: pa.Array
+) -> Iterator[pa.RecordBatch]:
+    """Blocks of texts, the smaller the more languages each of their words has a gain for."""
+    return sliced(batches, "text", min(_BLOCK_BYTES, _SCORED_BYTES // max(1, len(languages))))
+
+
+def _parts(texts: pa.Array, part_bytes: int) -> Iterator[pa.Array]:
+    return (part[0] for part in sliced([pa.record_batch({"text": texts})], "text", part_bytes))
+
+
+def _tokens(texts: pa.Array) -> pa.ListArray:
+    """What lies between the ASCII characters that are no letters, with A to Z lower-cased."""
+    data, offsets = byte_view(texts)
+    folded = np.frombuffer(data.tobytes().translate(_ASCII_FOLDING), np.uint8)
+    return pc.ascii_split_whitespace(binaries(folded, offsets).view(pa.string()))
 
 
 class _Words:
-    """The lower-cased words of texts. Each distinct token between spaces is split only once."""
+    """The lower-cased words of texts. Each distinct token is split only once.
+
+    ``offsets`` says where each text's uses of tokens start. Even an empty text has one token.
+    """
 
     def __init__(self, texts: pa.Array):
-        tokens = pc.ascii_split_whitespace(texts)
-        encoded = tokens.flatten().dictionary_encode()
-        self.text_of_use = tokens.value_parent_indices().to_numpy()
-        self.token_of_use = encoded.indices.to_numpy().astype(np.int64)
-        self.token_count = len(encoded.dictionary)
+        tokens = pa.chunked_array(map(_tokens, _parts(texts, _SPLIT_BYTES)))
+        encoded = pc.list_flatten(tokens).dictionary_encode().chunks
+        self.offsets = offsets_of(pc.list_value_length(tokens).to_numpy())
+        self.token_of_use = np.concatenate([part.indices for part in encoded], dtype=np.int64)
+        self.token_count = len(encoded[-1].dictionary)
 
-        lowered = pc.utf8_lower(encoded.dictionary)
+        lowered = pc.utf8_lower(encoded[-1].dictionary)
         is_word = pc.utf8_is_alpha(lowered).to_numpy(zero_copy_only=False)
         parts = pc.split_pattern_regex(lowered.filter(~is_word), r"[^\p{L}\p{M}]+")
         has_letter = pc.match_substring_regex(parts.flatten(), r"\p{L}")
@@ -200,13 +245,17 @@ class _Words:
 def _grams(words: pa.Array, size: int) -> tuple[pa.Array, np.ndarray]:
     """All n-grams of one size, and the number of each one's word. A lone space is no n-gram."""
     edge = " " if size > 1 else ""
-    data, offsets = byte_view(pc.binary_join_element_wise(edge, words.cast(pa.string()), edge, ""))
-    characters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
-    bounds = np.searchsorted(characters, offsets)
-    counts = np.maximum(np.diff(bounds) - size + 1, 0)
-    firsts = ranges(bounds[:-1], bounds[:-1] + counts)
-    grams = binaries(*excerpts(data, characters[firsts], characters[firsts + size]))
-    return grams.view(pa.string()), np.repeat(np.arange(len(words)), counts)
+    padded = pc.binary_join_element_wise(edge, words.cast(pa.string()), edge, "")
+    grams, counts = [], []
+    for part in _parts(padded, _SPLIT_BYTES // (2 * size)):
+        data, offsets = byte_view(part)
+        characters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+        bounds = np.searchsorted(characters, offsets)
+        counts.append(np.maximum(np.diff(bounds) - size + 1, 0))
+        firsts = ranges(bounds[:-1], bounds[:-1] + counts[-1])
+        grams.append(binaries(*excerpts(data, characters[firsts], characters[firsts + size])))
+    owners = np.repeat(np.arange(len(words)), np.concatenate(counts))
+    return pa.concat_arrays(grams).view(pa.string()), owners
 
 
 def _count_table(langs: pa.Array, level: int, features: pa.Array, counts: np.ndarray) -> pa.Table:
@@ -215,11 +264,13 @@ def _count_table(langs: pa.Array, level: int, features: pa.Array, counts: np.nda
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    for batch in sliced(batches, "text", _SPLIT_BYTES):
+    for batch in batches:
         for lang in batch["lang"].unique():
-            found = _Words(batch["text"].filter(pc.equal(batch["lang"], lang)))
-            counts = np.bincount(found.token_of_use)[found.token_of_word]
-            yield _count_table(pa.repeat(lang, len(counts)), 0, found.words, counts)
+            own = batch.filter(pc.equal(batch["lang"], lang))
+            for texts in _parts(own["text"], _BLOCK_BYTES):
+                found = _Words(texts)
+                counts = np.bincount(found.token_of_use)[found.token_of_word]
+                yield _count_table(pa.repeat(lang, len(counts)), 0, found.words, counts)
 
 
 def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -234,89 +285,101 @@ def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
                 yield _count_table(langs, size, grams.dictionary, counts.astype(np.int64))
 
 
-def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches, "text", _SPLIT_BYTES):
-        found = _Words(batch["text"])
-        offsets = offsets_of(np.bincount(found.token_of_word, minlength=found.token_count))
-        firsts, ends = offsets[found.token_of_use], offsets[found.token_of_use + 1]
-        words = found.words.take(np.argsort(found.token_of_word)[ranges(firsts, ends)])
-        keys = batch["key"].take(np.repeat(found.text_of_use, ends - firsts))
-        yield pa.record_batch({"key": keys, "word": words})
-
-
-def _word_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _numbered_words(block: pa.RecordBatch) -> pa.RecordBatch:
+    """Each text's ``uses`` of the block's words, and an equal part of those, from ``first`` on."""
+    found = _Words(block["text"])
+    offsets = offsets_of(np.bincount(found.token_of_word, minlength=found.token_count))
+    firsts, ends = offsets[found.token_of_use], offsets[found.token_of_use + 1]
+    uses = np.argsort(found.token_of_word).astype(np.int32)[ranges(firsts, ends)]
+    bounds = np.linspace(0, len(found.words), len(block) + 1).astype(np.int32)
+    columns = {
+        "block": pa.repeat(uuid.uuid4().bytes, len(block)),
+        "key": block["key"],
+        "uses": binaries(uses, offsets_of(ends - firsts)[found.offsets]),
+        "first": bounds[:-1],
+        "words": pa.ListArray.from_arrays(bounds, found.words),
+    }
+    return pa.record_batch(columns)
+
+
+def _features(level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, "word", 1 << 20):
         words = batch["word"]
-        for level in range(LONGEST_GRAM + 1):
-            features, owners = _grams(words, level) if level else (words, np.arange(len(words)))
-            digests, levels = batch["digest"].take(owners), np.full(len(owners), level, np.int32)
-            yield pa.record_batch({"digest": digests, "level": levels, "feature": features})
+        features, owners = _grams(words, level) if level else (words, np.arange(len(words)))
+        yield pa.record_batch({"digest": batch["digest"].take(owners), "feature": features})
 
 
 def _summed(tables: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
     """Add up counts in bounded memory, so that fewer rows leave the task."""
 
-    def total(parts: list[pa.Table]) -> list[pa.RecordBatch]:
+    def total(parts: list[pa.Table]) -> pa.Table:
         keys = ["lang", "level", "feature"]
         groups = pa.concat_tables(parts).group_by(keys, use_threads=False)
-        sums = groups.aggregate([("count", "sum")])
-        return sums.rename_columns([*keys, "count"]).to_batches()
+        return groups.aggregate([("count", "sum")]).rename_columns([*keys, "count"])
 
     held, rows = [], 0
     for table in tables:
         held.append(table)
         rows += len(table)
-        if rows >= _HELD_COUNTS:
-            yield from total(held)
-            held, rows = [], 0
+        if rows >= 3 * _HELD_COUNTS:
+            held = [total(held)]
+            if len(held[0]) >= _HELD_COUNTS:
+                yield from held.pop().to_batches()
+            rows = sum(map(len, held))
     if held:
-        yield from total(held)
+        yield from total(held).to_batches()
+
+
+def _word_values(gains: np.ndarray) -> list[np.ndarray]:
+    """What each word adds to its text: one word, whether it is known, and each language's gain."""
+    return [np.ones(gains.shape[1]), gains.any(axis=0).astype(np.float64), *gains]
+
 
+def _verdicts(
+    values: Iterable[np.ndarray], uses: np.ndarray, offsets: np.ndarray, languages: pa.Array
+) -> pa.StructArray:
+    """Each text's (lang, score), from :func:`_word_values` and the places in them that it uses."""
+    count, filled = len(offsets) - 1, np.flatnonzero(np.diff(offsets))
+    words, known, *totals = (np.add.reduceat(row.take(uses), offsets[filled]) for row in values)
 
-def _sums(groups: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
-    """The sums of each row's values by their group."""
-    return np.array([np.bincount(groups, row, count) for row in rows], np.float64)
+    best, scores = np.full(count, len(languages)), np.zeros(count)
+    if totals:
+        judged = np.flatnonzero(words)
+        means = np.array(totals)[:, judged] / words[judged]
+        best[filled[judged]] = means.argmax(axis=0)
+        odds = np.exp(means - means.max(axis=0)).sum(axis=0)
+        scores[filled[judged]] = known[judged] / words[judged] / odds
+    names = pa.concat_arrays([languages, pa.array([UNDETERMINED])])
+    return pa.StructArray.from_arrays([names.take(best), scores], ["lang", "score"])
 
 
 class _Scorer:
     """A model laid out for lookups. A *gain* is a log share above that of an unseen feature."""
 
     def __init__(self, model: pa.Table):
-        self._languages = model["lang"].unique().sort().cast(pa.string())
+        self.languages = _languages(model)
         self._levels = []
         for level in range(LONGEST_GRAM + 1):
             rows = model.filter(pc.equal(model["level"], level))
             features = rows["feature"].combine_chunks().dictionary_encode()
             numbers = features.indices.to_numpy()
             order = np.argsort(numbers)
-            languages = pc.index_in(rows["lang"], self._languages).to_numpy()[order]
+            languages = pc.index_in(rows["lang"], self.languages).to_numpy()[order]
             gains = np.log(rows["share"].to_numpy()[order] / UNSEEN_SHARE)
             offsets = offsets_of(np.bincount(numbers))
             self._levels.append((features.dictionary, offsets, languages, gains))
 
     def identify(self, texts: pa.Array) -> pa.StructArray:
         found = _Words(texts)
-        gains = self._word_gains(found.words)
-        by_word = np.vstack([np.ones(len(found.words)), gains.any(axis=0), gains])
-        by_token = _sums(found.token_of_word, by_word, found.token_count)
-        by_use = (row[found.token_of_use] for row in by_token)
-        words, known, *totals = _sums(found.text_of_use, by_use, len(texts))
-
-        best, scores = np.full(len(texts), len(self._languages)), np.zeros(len(texts))
-        if totals:
-            judged = np.flatnonzero(words)
-            means = np.array(totals)[:, judged] / words[judged]
-            best[judged] = means.argmax(axis=0)
-            odds = np.exp(means - means.max(axis=0)).sum(axis=0)
-            scores[judged] = known[judged] / words[judged] / odds
-        names = pa.concat_arrays([self._languages, pa.array([UNDETERMINED])])
-        return pa.StructArray.from_arrays([names.take(best), scores], ["lang", "score"])
+        by_word = _word_values(self._word_gains(found.words))
+        by_token = (np.bincount(found.token_of_word, row, found.token_count) for row in by_word)
+        return _verdicts(by_token, found.token_of_use, found.offsets, self.languages)
 
     def _word_gains(self, words: pa.Array) -> np.ndarray:
         """Gains by language and word, from the first level that knows anything about the word."""
-        gains = np.zeros((len(self._languages), len(words)))
+        gains = np.zeros((len(self.languages), len(words)))
         pending = np.arange(len(words))
-        for level in (0, *range(LONGEST_GRAM, 0, -1)):
+        for level in _BACKOFF:
             if not len(pending):
                 break
             known_features, offsets, languages, known_gains = self._levels[level]

@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 import regex
 
@@ -98,6 +99,30 @@ def test_a_joined_model_takes_an_empty_table(spark, model):
     assert language.identify_languages(documents(spark, []), model, 10).collect() == []
 
 
+def test_counts_of_the_same_words_leave_a_task_once():
+    words = pa.array(map(str, range(100_000)))
+    counts = language._count_table(pa.repeat("aa", len(words)), 0, words, [1] * len(words))
+    sums = pa.Table.from_batches(language._summed([counts] * 20))
+    assert sums["feature"].sort().to_pylist() == words.sort().to_pylist()
+    assert sums["count"].unique().to_pylist() == [20]
+
+
+def test_words_end_at_every_character_that_is_no_letter():
+    texts = ["", *(f"Ab{chr(code)}Éd" for code in (*range(256), 0x301, 0x2019))]
+    batch = pa.record_batch({"lang": ["aa"] * len(texts), "text": texts})
+    sums = pa.Table.from_batches(language._summed(language._word_counts([batch]))).to_pydict()
+    assert dict(zip(sums["feature"], sums["count"])) == Counter(words_of(" ".join(texts)))
+
+
+def test_a_word_is_offered_to_the_join_once_for_a_block_of_texts():
+    texts = ["One, two. ONE", "", "12", "two three’s"] * 50
+    rows = language._numbered_words(pa.record_batch({"key": range(200), "text": texts}))
+    words = rows["words"].flatten().to_pylist()
+    assert sorted(words) == ["one", "s", "three", "two"]
+    uses = [memoryview(own).cast("i") for own in rows["uses"].to_pylist()]
+    assert [[words[place] for place in own] for own in uses] == list(map(words_of, texts))
+
+
 def test_held_out_documents_are_identified(spark, sample_dir):
     labels = dict(sample_rows(sample_dir, "documents", "doc_id", "lang"))
     found = queries.document_languages(spark, sample_dir).collect()
