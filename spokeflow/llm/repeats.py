@@ -5,7 +5,8 @@ bytes with the least hash. Anchors therefore divide all suffixes into buckets th
 apart, and a bucket with one occurrence has nothing to compare. Neighboring suffixes mostly share
 their anchor, so they travel together as one *piece* of text, and equal pieces travel once, with
 their count. Tasks build the suffix arrays of whole buckets with :mod:`suffix_sort`, where repeats
-are adjacent. A bucket too large for a task is divided again, by longer anchors.
+are adjacent, leaving out suffixes that provably have no match. A bucket too large for a task is
+divided again, by longer anchors.
 """
 
 from collections.abc import Iterator
@@ -17,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spokeflow.llm.arrays import byte_view, ranges, rolling_hashes, run_starts, sliced
+from spokeflow.llm.arrays import byte_view, excerpts, ranges, rolling_hashes, run_starts, sliced
 from spokeflow.llm.corpus import document_key, keyed, whole_text
 from spokeflow.llm.suffix_sort import SuffixSorter
+from spokeflow.operators.joins import narrow_to
 from spokeflow.runtime.workspace import Keeper, measure, step_tables, stored
 
 REPEAT_BYTES = 400
@@ -160,7 +162,8 @@ def _shared_pieces(texts: DataFrame, length: int, choices: int, keep: Keeper) ->
         .agg(F.sort_array(F.collect_set(F.struct("start", "end", "bucket"))).alias("runs"))
     )
     schema = with_key("copies long, offset int, bucket long, piece binary, text binary")
-    return long_texts.join(wanted.hint("merge"), "key").mapInArrow(_pieces, schema)
+    sources = narrow_to(long_texts, wanted, ["key"])
+    return sources.join(wanted.hint("merge"), "key").mapInArrow(_pieces, schema)
 
 
 def _anchor_runs(batch: pa.RecordBatch, length: int, choices: int) -> pa.RecordBatch:
@@ -219,6 +222,41 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns)
 
 
+def _undecided(
+    data: np.ndarray, starts: np.ndarray, is_repeat: np.ndarray, length: int
+) -> np.ndarray:
+    """The suffixes that have to be sorted, judged by a hash of their first ``length`` bytes.
+
+    One that is alone with its hash has no match, and those that share theirs only among known
+    repeats can add nothing. A collision only makes the sort longer.
+    """
+    hashes = np.concatenate([part for _, part in rolling_hashes(data, length)])[starts]
+    place_mask = np.uint64((1 << len(data).bit_length()) - 1)
+    entries = np.sort(hashes & ~place_mask | starts.astype(np.uint64))
+    places = (entries & place_mask).astype(np.int64)
+    groups = np.cumsum(run_starts(entries & ~place_mask))
+    is_open = np.zeros(groups[-1] + 1, bool)
+    is_open[groups[~is_repeat[places]]] = True
+    is_open &= np.bincount(groups) > 1
+    return np.sort(places[is_open[groups]])
+
+
+def _have_equal_neighbor(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Whether each of these ascending suffixes begins like one beside it in their suffix array."""
+    firsts = np.flatnonzero(np.append(True, np.diff(starts) > length))
+    counts = np.diff(firsts, append=len(starts))
+    covered, offsets = excerpts(data, starts[firsts], starts[firsts + counts - 1] + length)
+    starts = starts + np.repeat(offsets[:-1] - starts[firsts], counts)
+
+    sorter, suffixes = SuffixSorter(covered), np.empty(0, np.int64)
+    is_repeat = np.zeros(len(covered), bool)
+    for bucket in sorter.sorted_buckets(starts):
+        suffixes = np.concatenate([suffixes[-1:], bucket])
+        pairs = np.flatnonzero(sorter.share_prefix(suffixes[:-1], suffixes[1:], length))
+        is_repeat[suffixes[pairs]] = is_repeat[suffixes[pairs + 1]] = True
+    return is_repeat[starts]
+
+
 def _sort_blocks(pieces: DataFrame, length: int, blocks: int) -> DataFrame:
     def find_repeats(block: pa.Table) -> pa.Table:
         data, offsets = byte_view(block["text"])
@@ -227,11 +265,9 @@ def _sort_blocks(pieces: DataFrame, length: int, blocks: int) -> DataFrame:
         is_repeat = np.zeros(len(data), bool)
         is_repeat[ranges(firsts[has_copies], ends[has_copies])] = True
 
-        sorter, suffixes = SuffixSorter(data), np.empty(0, np.int64)
-        for bucket in sorter.sorted_buckets(ranges(firsts, ends)):
-            suffixes = np.concatenate([suffixes[-1:], bucket])
-            pairs = np.flatnonzero(sorter.share_prefix(suffixes[:-1], suffixes[1:], length))
-            is_repeat[suffixes[pairs]] = is_repeat[suffixes[pairs + 1]] = True
+        starts = _undecided(data, ranges(firsts, ends), is_repeat, length)
+        if len(starts):
+            is_repeat[starts] |= _have_equal_neighbor(data, starts, length)
 
         bounds = np.union1d(np.flatnonzero(run_starts(is_repeat)), offsets)
         runs = np.flatnonzero(is_repeat[bounds[:-1]])

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from spokeflow.llm import queries, suffix_sort
+from spokeflow.llm import queries, repeats, suffix_sort
 from spokeflow.llm.repeats import cut_repeats, without_repeats
 from tests.llm.corpus import documents, odd_rows, prose, same_rows, sample_rows
 
@@ -83,6 +83,36 @@ def test_crowded_buckets_are_divided_until_they_fit(spark):
     assert same_rows(cut(spark, rows, 30, 16), brute_force(rows, 30))
 
 
+def test_only_suffixes_that_may_be_new_repeats_are_sorted():
+    chance = random.Random(0)
+    line, passage = chance.randbytes(399), chance.randbytes(402)
+    text = b"a" + line + b"b" + line + b"c" + passage + b"d" + passage + b"e"
+    data, starts = np.frombuffer(text, np.uint8), np.arange(len(text) - 399)
+    is_repeat = np.zeros(len(text), bool)
+    for known in ([], [801, 802, 803]):
+        is_repeat[known] = True
+        undecided = repeats._undecided(data, starts, is_repeat, 400)
+        assert undecided.tolist() == [801, 802, 803, 1204, 1205, 1206]
+    is_repeat[1204:1206] = True
+    assert repeats._undecided(data, starts, is_repeat, 400).tolist() == [803, 1206]
+
+
+def test_suffixes_with_colliding_hashes_are_told_apart():
+    # The halves of a Thue-Morse sequence have the same polynomial hash.
+    data, starts = np.bitwise_count(np.arange(4096)) & 1, np.array([0, 2048])
+    assert repeats._undecided(data, starts, np.zeros(4096, bool), 2048).tolist() == [0, 2048]
+    assert not repeats._have_equal_neighbor(data, starts, 2048).any()
+
+
+def test_a_common_line_stays_while_a_passage_around_it_goes(spark, either_limits):
+    line = prose(1, 50)
+    rows = [(n, f"{prose(10 + n % 28, 40)}{line}") for n in range(30)]
+    rows += [(n, prose(100 + n, 100)) for n in range(30, 40)]
+    found = cut(spark, rows)
+    assert same_rows(found, brute_force(rows, 400))
+    assert sorted(doc_id for doc_id, _, spans, _ in found if spans) == [0, 1, 28, 29]
+
+
 def test_cut_texts_keep_their_columns_and_whole_characters(spark):
     passage = prose(1, 100)
     docs = documents(spark, [(1, f"a{passage}é!"), (2, f"b{passage}è?"), (3, None), (4, "short")])
