@@ -39,8 +39,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every repeated passage of 400 bytes, and drop documents left without text."""
-    return _recounted(repeats.without_repeats(docs)).where("n_chars > 0")
+    """Cut out every repeated passage of 400 bytes or 50 words, and drop documents left empty."""
+    cut = repeats.without_repeats(docs, words=repeats.REPEAT_WORDS)
+    return _recounted(cut).where("n_chars > 0")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ their anchor, so they travel together as one *piece* of text, and equal pieces t
 their count. Tasks build the suffix arrays of whole buckets with :mod:`suffix_sort`, where repeats
 are adjacent, leaving out suffixes that provably have no match. A bucket too large for a task is
 divided again, by longer anchors.
+
+The same search finds repeated runs of words, with one symbol for each word in place of each byte.
 """
 
 from collections.abc import Iterator
@@ -18,20 +20,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spokeflow.llm.arrays import byte_view, excerpts, ranges, rolling_hashes, run_starts, sliced
+from spokeflow.llm.arrays import excerpts, ranges, rolling_hashes, run_starts, sliced
 from spokeflow.llm.corpus import document_key, keyed, whole_text
 from spokeflow.llm.suffix_sort import SuffixSorter
+from spokeflow.llm.symbols import Bytes, Unit, Words
 from spokeflow.operators.joins import narrow_to
 from spokeflow.runtime.workspace import Keeper, measure, step_tables, stored
 
 REPEAT_BYTES = 400
 
+# This many ordinary words take only about 300 bytes, so a search by bytes does not find them.
+REPEAT_WORDS = 50
+
 # How many distinct pieces are sorted together, and the most that one bucket may add to them.
 BLOCK_PIECES = 4096
 
 # Periodic text keeps its anchor. It is cut into pieces of about this many suffixes.
 PIECE_SUFFIXES = 1024
 
+# Words can be of any length, so a piece counts once more towards its block for each such size.
+PIECE_BYTES = 2048
+
 # The low bits of an anchor's hash give way to its position, so that the leftmost wins a tie.
 _PLACE_MASK = np.uint64((1 << 20) - 1)
 
@@ -50,22 +59,46 @@ def cut_repeats(
     searched in full. Every row is a document of its own, whatever its id, so a repeated row repeats
     its text. An empty table gives no rows. Other columns are ignored.
     """
-    cut = _cut(documents.select("doc_id", "text"), length, block_pieces, whole_characters=False)
+    found = _with_repeats(documents.select("doc_id", "text"), length, None, block_pieces)
+    cut = _cut(found, whole_characters=False)
     n_bytes = F.octet_length(whole_text("row.text")).cast("long")
     return cut.select("row.doc_id", n_bytes.alias("n_bytes"), "spans", "kept")
 
 
-def without_repeats(documents: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
+def without_repeats(
+    documents: DataFrame, length: int = REPEAT_BYTES, words: int | None = None
+) -> DataFrame:
     """The documents, with all their columns, and with ``text`` cut as in :func:`cut_repeats`.
 
+    With ``words``, every run of that many words that also starts anywhere else goes too, however
+    few bytes it has and whatever ASCII white space parts them. Both are judged on the input.
+
     A character that loses some of its bytes goes entirely. A null text stays null.
     """
-    cut = _cut(documents, length, BLOCK_PIECES, whole_characters=True)
+    found = _with_repeats(documents, length, words, BLOCK_PIECES)
+    if words is not None:
+        found = found.withColumn("spans", F.sort_array(F.concat("spans", "passages")))
+    cut = _cut(found, whole_characters=True)
     text = F.when(F.col("row.text").isNotNull(), F.col("kept").cast("string"))
     return cut.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
-def _cut(documents: DataFrame, length: int, block_pieces: int, whole_characters: bool) -> DataFrame:
+def _with_repeats(
+    documents: DataFrame, length: int, words: int | None, block_pieces: int
+) -> DataFrame:
+    """Each document's ``row``, its ``spans`` of repeated bytes and its ``passages`` of words."""
+
+    def with_column(rows: DataFrame, name: str, unit: Unit, size: int) -> DataFrame:
+        found = _search(documents, unit, size, block_pieces).toDF("key", name)
+        rows = rows.join(found.hint("merge"), "key", "left")
+        return rows.withColumn(name, F.coalesce(name, F.array()))
+
+    rows = with_column(keyed(documents), "spans", Bytes, length)
+    return rows if words is None else with_column(rows, "passages", Words, words)
+
+
+def _search(documents: DataFrame, unit: Unit, length: int, block_pieces: int) -> DataFrame:
+    """The ``key`` of each document with repeats, and sorted byte ``spans`` that cover them."""
     if not 0 < length <= _PLACE_MASK // 2:
         raise ValueError(f"length must be from 1 to {_PLACE_MASK // 2}")
     texts = documents.select(
@@ -74,28 +107,23 @@ def _cut(documents: DataFrame, length: int, block_pieces: int, whole_characters:
         F.lit(1).cast("long").alias("copies"),
     )
     with step_tables(documents.sparkSession) as keep:
-        found = _repeated_spans(texts, length, max(1, 2 * length // 3), block_pieces, keep)
+        found = _repeated_spans(texts, unit, length, max(1, 2 * length // 3), block_pieces, keep)
         span = F.struct("start", "end")
-        found = stored(found.groupBy("key").agg(F.sort_array(F.collect_set(span)).alias("spans")))
+        return stored(found.groupBy("key").agg(F.sort_array(F.collect_set(span)).alias("spans")))
 
+
+def _cut(found: DataFrame, whole_characters: bool) -> DataFrame:
     @F.arrow_udf("struct<spans: array<struct<start: int, end: int>>, kept: binary>")
     def cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
         rows = zip(texts, spans.to_pylist())
-        results = [found and _rest(text.as_py(), found, whole_characters) for text, found in rows]
+        results = [_rest(x.as_py(), own, whole_characters) if own else None for x, own in rows]
         return pa.array(results, pa.struct({"spans": _SPANS, "kept": pa.binary()}))
 
     text = whole_text("row.text").cast("binary")
     # Keeps a filter on the result from being pushed down as a second call.
-    result = cut_out.asNondeterministic()(F.when(F.col("spans").isNotNull(), text), "spans")
-    return (
-        keyed(documents)
-        .join(found.hint("merge"), "key", "left")
-        .select("row", result.alias("result"))
-        .select(
-            "row",
-            F.coalesce("result.spans", F.array()).alias("spans"),
-            F.coalesce("result.kept", text).alias("kept"),
-        )
+    result = cut_out.asNondeterministic()(F.when(F.size("spans") > 0, text), "spans")
+    return found.withColumn("result", result).withColumns(
+        {"spans": F.coalesce("result.spans", F.array()), "kept": F.coalesce("result.kept", text)}
     )
 
 
@@ -114,27 +142,29 @@ def _rest(text: bytes, spans: list[dict], whole_characters: bool) -> dict:
 
 
 def _repeated_spans(
-    texts: DataFrame, length: int, choices: int, block_pieces: int, keep: Keeper
+    texts: DataFrame, unit: Unit, length: int, choices: int, block_pieces: int, keep: Keeper
 ) -> DataFrame:
     """Rows (key, start, end) that cover the repeats in texts (key, text, copies).
 
     Each suffix takes its anchor from ``choices`` places. The fewer they are, the longer anchors
     are, and with one choice a bucket holds only suffixes that do repeat each other.
     """
-    pieces = keep(_shared_pieces(texts, length, choices, keep))
-    sizes = pieces.groupBy("bucket").agg(F.count_distinct("piece").alias("size"))
+    pieces = keep(_shared_pieces(texts, unit, length, choices, keep))
+    weights = pieces.select("bucket", "piece", "weight").distinct()
+    sizes = weights.groupBy("bucket").agg(F.sum("weight").alias("size"))
     sizes, (total, largest) = measure(sizes, F.sum("size"), F.max("size"), keep=keep)
     distinct = pieces.groupBy(F.col("piece").alias("key"), "bucket", "text").agg(
         F.sum("copies").alias("copies")
     )
     blocks = 1 + (total or 0) // block_pieces
     if choices == 1 or (largest or 0) <= block_pieces:
-        spans = _sort_blocks(distinct, length, blocks)
+        spans = _sort_blocks(distinct, unit, length, blocks)
     else:
         crowded = sizes.where(F.col("size") > block_pieces)
         inner = keep(distinct.join(crowded, "bucket", "left_semi").drop("bucket"))
-        spans = _sort_blocks(distinct.join(crowded, "bucket", "left_anti"), length, blocks).union(
-            keep(_repeated_spans(inner, length, max(1, choices // 4), block_pieces, keep))
+        fitting = distinct.join(crowded, "bucket", "left_anti")
+        spans = _sort_blocks(fitting, unit, length, blocks).union(
+            keep(_repeated_spans(inner, unit, length, max(1, choices // 4), block_pieces, keep))
         )
     return (
         pieces.select("key", "piece", "offset")
@@ -143,14 +173,16 @@ def _repeated_spans(
     )
 
 
-def _shared_pieces(texts: DataFrame, length: int, choices: int, keep: Keeper) -> DataFrame:
+def _shared_pieces(
+    texts: DataFrame, unit: Unit, length: int, choices: int, keep: Keeper
+) -> DataFrame:
     """The pieces whose anchor occurs more than once. Only these have their bytes moved."""
 
     def with_key(columns: str) -> StructType:
         return StructType([texts.schema["key"], *StructType.fromDDL(columns)]).toNullable()
 
     def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_anchor_runs(batch, length, choices) for batch in sliced(batches, "text"))
+        return (_anchor_runs(batch, unit, length, choices) for batch in sliced(batches, "text"))
 
     long_texts = texts.where(F.octet_length("text") >= length)
     schema = with_key("start int, end int, bucket long, uses long")
@@ -161,28 +193,27 @@ def _shared_pieces(texts: DataFrame, length: int, choices: int, keep: Keeper) ->
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(F.struct("start", "end", "bucket"))).alias("runs"))
     )
-    schema = with_key("copies long, offset int, bucket long, piece binary, text binary")
+    schema = with_key("copies long, offset int, bucket long, piece binary, text binary, weight int")
     sources = narrow_to(long_texts, wanted, ["key"])
     return sources.join(wanted.hint("merge"), "key").mapInArrow(_pieces, schema)
 
 
-def _anchor_runs(batch: pa.RecordBatch, length: int, choices: int) -> pa.RecordBatch:
+def _anchor_runs(batch: pa.RecordBatch, unit: Unit, length: int, choices: int) -> pa.RecordBatch:
     """The byte range of each run of suffixes with one anchor, and how often that occurs in it."""
-    data, offsets = byte_view(batch["text"])
+    symbols = unit(batch["text"])
+    data, offsets = symbols.portable(), symbols.offsets
     changes, buckets = _anchor_changes(data, length, choices)
-    starts = np.sort(np.concatenate([changes, offsets[:-1]]))
+    starts = np.sort(np.concatenate([changes, offsets[offsets < len(data)]]))
     rows = np.searchsorted(offsets, starts, "right") - 1
     ends = np.minimum(np.append(starts[1:], len(data)), offsets[rows + 1] - length + 1)
     starts, ends, rows = (column[starts < ends] for column in (starts, ends, rows))
     buckets = buckets[np.searchsorted(changes, starts, "right") - 1]
-    starts, ends = starts - offsets[rows], ends - offsets[rows]
 
-    firsts = np.flatnonzero(run_starts(rows, buckets, starts // PIECE_SUFFIXES))
+    firsts = np.flatnonzero(run_starts(rows, buckets, (starts - offsets[rows]) // PIECE_SUFFIXES))
     anchors = np.diff(firsts, append=len(starts))
     columns = {
         "key": batch["key"].take(rows[firsts]),
-        "start": starts[firsts].astype(np.int32),
-        "end": (ends[firsts + anchors - 1] + length - 1).astype(np.int32),
+        **symbols.byte_spans(rows[firsts], starts[firsts], ends[firsts + anchors - 1] + length - 1),
         "bucket": buckets[firsts].view(np.int64),
         "uses": anchors * batch["copies"].to_numpy()[rows[firsts]],
     }
@@ -191,6 +222,8 @@ def _anchor_runs(batch: pa.RecordBatch, length: int, choices: int) -> pa.RecordB
 
 def _anchor_changes(data: np.ndarray, length: int, choices: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes whose anchor lies elsewhere than that of the one before, and its hash."""
+    if len(data) < length:
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
     parts = []
     for first, hashes in rolling_hashes(data, length - choices + 1, overlap=choices - 1):
         least, width = hashes & ~_PLACE_MASK | np.arange(len(hashes), dtype=np.uint64), 1
@@ -218,6 +251,7 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "bucket": buckets,
             "piece": pa.array([sha256(piece).digest()[:16] for piece in pieces], pa.binary()),
             "text": pa.array(pieces, pa.binary()),
+            "weight": 1 + (ends.to_numpy() - starts.to_numpy()) // PIECE_BYTES,
         }
         yield pa.record_batch(columns)
 
@@ -247,6 +281,7 @@ def _have_equal_neighbor(data: np.ndarray, starts: np.ndarray, length: int) -> n
     counts = np.diff(firsts, append=len(starts))
     covered, offsets = excerpts(data, starts[firsts], starts[firsts + counts - 1] + length)
     starts = starts + np.repeat(offsets[:-1] - starts[firsts], counts)
+    covered, starts, length = covered.view(np.uint8), starts * data.itemsize, length * data.itemsize
 
     sorter, suffixes = SuffixSorter(covered), np.empty(0, np.int64)
     is_repeat = np.zeros(len(covered), bool)
@@ -257,9 +292,10 @@ def _have_equal_neighbor(data: np.ndarray, starts: np.ndarray, length: int) -> n
     return is_repeat[starts]
 
 
-def _sort_blocks(pieces: DataFrame, length: int, blocks: int) -> DataFrame:
+def _sort_blocks(pieces: DataFrame, unit: Unit, length: int, blocks: int) -> DataFrame:
     def find_repeats(block: pa.Table) -> pa.Table:
-        data, offsets = byte_view(block["text"])
+        symbols = unit(block["text"])
+        data, offsets = symbols.data, symbols.offsets
         firsts, ends = offsets[:-1], offsets[1:] - length + 1
         has_copies = block["copies"].to_numpy() > 1
         is_repeat = np.zeros(len(data), bool)
@@ -272,12 +308,8 @@ def _sort_blocks(pieces: DataFrame, length: int, blocks: int) -> DataFrame:
         bounds = np.union1d(np.flatnonzero(run_starts(is_repeat)), offsets)
         runs = np.flatnonzero(is_repeat[bounds[:-1]])
         rows = np.searchsorted(offsets, bounds[runs], "right") - 1
-        columns = {
-            "key": block["key"].take(rows),
-            "start": (bounds[runs] - offsets[rows]).astype(np.int32),
-            "end": (bounds[runs + 1] - offsets[rows] + length - 1).astype(np.int32),
-        }
-        return pa.table(columns)
+        spans = symbols.byte_spans(rows, bounds[runs], bounds[runs + 1] + length - 1)
+        return pa.table({"key": block["key"].take(rows), **spans})
 
     placed = pieces.select(F.pmod("bucket", F.lit(blocks)).alias("block"), "key", "text", "copies")
     return placed.groupBy("block").applyInArrow(find_repeats, "key binary, start int, end int")

@@ -33,6 +33,16 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, folder):
     assert [piece.doc_id for piece in pieces if piece.start == 0] == left[-1]
 
 
+def test_a_repeated_passage_of_short_words_is_cut(spark, folder):
+    passage, line = prose(1, 51, "abcdef"), prose(2, 49, "abcdef")
+    assert len(f" {passage} ".encode()) < 400
+    texts = [f"one {passage} two", f"three\n{passage}", f"four {line} five", f"six {line}"]
+    docs = table(spark, [(n, text, "aa", None, None) for n, text in enumerate(texts)], SCHEMA)
+    found = corpus_pipeline.cut_repeated_passages(spark, docs, folder)
+    expected = [(n, text, len(text)) for n, text in enumerate(["one  two", "three\n", *texts[2:]])]
+    assert same_rows(found.select("doc_id", "text", "n_chars").collect(), expected)
+
+
 def test_an_empty_table(spark, folder):
     table(spark, [], SCHEMA).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -27,6 +28,34 @@ def brute_force(rows: list[tuple], length: int) -> list[tuple]:
     return results
 
 
+def in_repeated_words(rows: list[tuple], count: int) -> list[np.ndarray]:
+    """For each byte of each text, whether it lies in ``count`` words that occur twice."""
+    texts = [(text or "").encode() for _, text in rows]
+    words = [text.split() for text in texts]
+    windows = [[b" ".join(x[at : at + count]) for at in range(len(x) - count + 1)] for x in words]
+    counts, results = Counter(window for own in windows for window in own), []
+    for text, own in zip(texts, windows):
+        places = [word.span() for word in re.finditer(rb"\S+", text)]
+        results.append(np.zeros(len(text), bool))
+        for at, window in enumerate(own):
+            if counts[window] > 1:
+                results[-1][places[at][0] : places[at + count - 1][1]] = True
+    return results
+
+
+def worded_rows() -> list[tuple]:
+    passage, short, halved = prose(1, 50, "abcdé"), prose(2, 49, "abcde"), prose(3, 60).split()
+    wide = [word * 40 for word in prose(4, 55).split()]
+    return [
+        *((1, f"X {passage} Y"), (2, "Z\t" + passage.replace(" ", "\r\n", 9))),
+        *((3, f"U {short} V"), (4, f"W {short}"), (5, "q " * 50), (6, "r " * 51)),
+        *((7, " ".join(halved[:30])), (8, " ".join(halved[30:])), (9, " ".join(halved))),
+        *((10, f"x{passage}"), (11, " ".join(wide)), (12, "\n".join(wide)), (13, "s t " * 9000)),
+        *((14, "u" * 500 + " v"), (15, " " * 70)),
+        *odd_rows(),
+    ]
+
+
 def cut(spark, rows: list[tuple], *settings) -> list[tuple]:
     found = cut_repeats(documents(spark, rows), *settings).collect()
     return [(x.doc_id, x.n_bytes, list(map(tuple, x.spans)), bytes(x.kept)) for x in found]
@@ -122,6 +151,33 @@ def test_cut_texts_keep_their_columns_and_whole_characters(spark):
     assert same_rows(result.select("doc_id", "text").collect(), expected)
 
 
+def assert_cut_by_bytes_and_words(spark, rows: list[tuple], words: int) -> None:
+    expected = []
+    marks = zip(rows, brute_force(rows, 400), in_repeated_words(rows, words))
+    for (doc_id, text), (_, _, spans, _), is_cut in marks:
+        for start, end in spans:
+            is_cut[start:end] = True
+        kept = text and np.frombuffer(text.encode(), np.uint8)[~is_cut].tobytes().decode()
+        expected.append((doc_id, kept))
+    result = without_repeats(documents(spark, rows), words=words)
+    assert same_rows(result.select("doc_id", "text").collect(), expected)
+
+
+def test_repeated_words_go_whatever_their_bytes_and_spacing(spark):
+    assert_cut_by_bytes_and_words(spark, worded_rows(), 50)
+
+
+def test_texts_with_too_few_words_stay(spark):
+    assert_cut_by_bytes_and_words(spark, [(1, " " * 70), (2, prose(1, 30)), (3, "\n" * 70)], 50)
+
+
+def test_crowded_buckets_of_words_are_divided(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "BLOCK_PIECES", 16)
+    shared = prose(1, 9)
+    rows = [(n, f"{prose(2 + n % 70, 5)} {shared} {prose(100 + n, 9)}") for n in range(100)]
+    assert_cut_by_bytes_and_words(spark, rows, 10)
+
+
 def test_an_empty_table(spark):
     assert cut(spark, []) == []
 
