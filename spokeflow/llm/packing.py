@@ -7,7 +7,6 @@ data alone, so every run on any cluster gives the same sequences.
 """
 
 import re
-from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby, pairwise
@@ -102,24 +101,22 @@ def best_cuts(places: np.ndarray, penalties: np.ndarray, length: int) -> np.ndar
     """The cheapest cuts among ascending places, the first and the last among them.
 
     Ending a sequence at j costs ``cost[i] + length - (j - i) + penalty[j]`` from a cut i within
-    reach. So the best i is the one with the least ``cost[i] + i``, which a monotone queue holds at
-    its front. That sum is what is carried along, since j itself cancels out of it.
+    reach. So the best i is the last one with the least ``cost[i] + i``. That sum is what is carried
+    along, since j itself cancels out of it. It grows with every sequence, so the best i stays the
+    best as far as it reaches, and all the places up to there are settled at once.
     """
-    places, penalties = places.tolist(), penalties.tolist()
-    values, before, queue = [0], [0], deque([0])
-    for current in range(1, len(places)):
-        while places[queue[0]] < places[current] - length:
-            queue.popleft()
-        value = values[queue[0]] + length + penalties[current]
-        before.append(queue[0])
-        values.append(value)
-        while values[queue[-1]] >= value:
-            queue.pop()
-        queue.append(current)
+    values, before = np.zeros((2, len(places)), np.int64)
+    done = 1
+    while done < len(places):
+        first = places.searchsorted(places[done] - length)
+        best = done - 1 - values[first:done][::-1].argmin()
+        end = places.searchsorted(places[best] + length, "right")
+        values[done:end] = values[best] + length + penalties[done:end]
+        before[done:end], done = best, end
     chosen = [len(places) - 1]
     while chosen[-1]:
         chosen.append(before[chosen[-1]])
-    return np.array([places[number] for number in reversed(chosen)])
+    return places[chosen[::-1]]
 
 
 def _in_slices(texts: DataFrame, slice_bytes: int) -> DataFrame:

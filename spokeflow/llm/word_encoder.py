@@ -1,4 +1,4 @@
-"""Encoding many texts with a ``tokenizers`` file, calling the library once per distinct word.
+"""Encoding many texts with a ``tokenizers`` file, passing the library each distinct word once.
 
 Pre-tokenizers of the GPT-2 and CLIP families always break before the last space or line feed ahead
 of a visible character, and between an ASCII letter and a punctuation mark. The *words* between such
@@ -7,6 +7,8 @@ places have the same ids alone as in their text, so their ids can be remembered.
 
 import os
 from array import array
+from itertools import compress
+from operator import not_
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +77,7 @@ class WordEncoder:
         left[ord("A") : ord("Z") + 1] = left[ord("a") : ord("z") + 1] = _BREAK_BETWEEN
         right[list(b".,!?;:")] |= _BREAK_BETWEEN
         self._classes = left.tobytes(), right.tobytes()
+        self._ends_word = self._word_ends()
 
     def word_offsets(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Where the words of the texts start, followed by the end of the last."""
@@ -105,10 +108,40 @@ class WordEncoder:
             known.popitem()
         for first in range(0, len(missing), _WORDS_PER_CALL):
             places = missing[first : first + _WORDS_PER_CALL]
-            texts = [words[place].decode() for place in places]
-            encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                results[place] = array("I", encoding.ids).tobytes()
+            for place, ids in zip(places, self._new_ids([words[at].decode() for at in places])):
+                results[place] = ids
                 if len(words[place]) <= KEPT_WORD_BYTES and len(known) < KEPT_WORDS:
-                    known[words[place]] = results[place]
+                    known[words[place]] = ids
         return results
+
+    def _word_ends(self) -> np.ndarray | None:
+        """Whether each id ends a word, if the vocabulary marks that and ignores white space."""
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        if not suffix or len(set(self._ids_apart(["one", " one", "\none"]))) > 1:
+            return None
+        vocabulary = self.tokenizer.get_vocab()
+        is_end = np.zeros(max(vocabulary.values()) + 1, bool)
+        is_end[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        is_end[list(self.tokenizer.get_added_tokens_decoder())] = True
+        return is_end
+
+    def _new_ids(self, words: list[str]) -> list[bytes]:
+        """The library spends as much on a text as on a word, so words of letters share one text."""
+        if self._ends_word is None:
+            return self._ids_apart(words)
+        is_plain = [word.lstrip(" \n").lower().isalpha() for word in words]
+        plain = iter(self._ids_together(list(compress(words, is_plain))))
+        others = iter(self._ids_apart(list(compress(words, map(not_, is_plain)))))
+        return [next(plain if flag else others) for flag in is_plain]
+
+    def _ids_together(self, words: list[str]) -> list[bytes]:
+        ids = np.frombuffer(self._ids_apart([" ".join(words)])[0], ID_TYPE)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        # Every word has an end, so a surplus shows that the tokenizer has split one of them.
+        if len(ends) != len(words):
+            return self._ids_apart(words)
+        return binaries(ids, np.append(0, ends)).to_numpy(zero_copy_only=False).tolist()
+
+    def _ids_apart(self, texts: list[str]) -> list[bytes]:
+        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", encoding.ids).tobytes() for encoding in encodings]

@@ -3,13 +3,16 @@
 import random
 import zlib
 from itertools import combinations, groupby, pairwise
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from spokeflow.llm import packing, queries
-from spokeflow.llm.word_encoder import tokenizer_file
+from spokeflow.llm.arrays import binaries, byte_view
+from spokeflow.llm.word_encoder import WordEncoder, tokenizer_file
 from spokeflow.runtime.files import Files
 from tests.llm.corpus import documents, odd_rows, prose, same_rows, sample_rows
 
@@ -58,6 +61,35 @@ def test_no_choice_of_cuts_is_cheaper(seed):
     assert cost(found) == min(cost([0, *cuts, places[-1]]) for cuts in inner)
 
 
+@pytest.mark.parametrize("choices", [[0], [0, 16, 16, 16, 64], range(200)])
+def test_of_equally_good_cuts_the_later_is_taken(choices):
+    chance = random.Random(0)
+    places = np.cumsum([0, *(chance.randint(1, 12) for _ in range(2000))])
+    penalties, values, paths = chance.choices(choices, k=len(places)), [0], [[0]]
+    for at in range(1, len(places)):
+        within = np.flatnonzero(places[:at] >= places[at] - 100)
+        best = min(reversed(within), key=values.__getitem__)
+        values.append(values[best] + 100 + penalties[at])
+        paths.append([*paths[best], places[at]])
+    assert packing.best_cuts(places, np.array(penalties), 100).tolist() == paths[-1]
+
+
+def test_new_words_reach_the_library_in_few_texts(spark, location, ids_of):
+    encoder, text = WordEncoder(Files(spark).read_text(location)), prose(1, 5000)
+    encoder.tokenizer = library = Mock(wraps=encoder.tokenizer)
+    ids, _ = encoder.encode(*byte_view(pa.array([text])))
+    assert ids.tobytes() == ids_of(text)[:-4]
+    assert sum(len(call.args[0]) for call in library.encode_batch_fast.call_args_list) < 50
+
+
+def test_letters_that_the_tokenizer_splits_keep_their_ids(spark, location, ids_of):
+    # Normalization turns U+0958 into a letter and a mark, which are encoded apart.
+    texts = ["one", "a\u0958b", " İz", "\nΟΔΟΣ", "", " ", "two"]
+    encoder = WordEncoder(Files(spark).read_text(location))
+    found = binaries(*encoder.encode(*byte_view(pa.array(texts))))
+    assert found.to_pylist() == [ids_of(text)[:-4] for text in texts]
+
+
 def test_cuts_prefer_documents_then_sentences(spark, location):
     rows = [(1, "a a a a"), (2, "b . b b ."), (3, "c c c c . c c c c .")]
     pieces = packing.pack(documents(spark, rows), location, 1, packing.Layout(length=8))
