@@ -10,7 +10,7 @@ from spokeflow.llm import archive_reader, archive_writer, bpe, language, packing
 from spokeflow.llm.corpus import read_corpus_table
 from spokeflow.llm.neighbors import nearest_neighbors
 from spokeflow.llm.personal_data import find_personal_data
-from spokeflow.llm.repeats import cut_repeats
+from spokeflow.llm.repeats import REPEAT_WORDS, cut_repeats
 from spokeflow.llm.simhash import near_duplicate_groups
 from spokeflow.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from spokeflow.llm.word_encoder import ID_TYPE, tokenizer_file
@@ -39,14 +39,19 @@ END_OF_DOCUMENT = 1
 
 
 def repeated_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated 400-byte strings, and a digest of the rest."""
-    cut = cut_repeats(read_corpus_table(spark, data_dir, "documents"))
+    """How much of each document lies in repeated 400-byte strings, and a digest of the rest.
+
+    ``n_passage_bytes`` is how much lies in repeated runs of 50 words, whether removed or not.
+    """
+    cut = cut_repeats(read_corpus_table(spark, data_dir, "documents"), marked_words=REPEAT_WORDS)
+    marked = F.aggregate("passages", F.lit(0), lambda total, x: total + (x["end"] - x["start"]))
     return cut.select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        marked.cast("long").alias("n_passage_bytes"),
     )
 
 

@@ -48,21 +48,33 @@ _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
 
 def cut_repeats(
-    documents: DataFrame, length: int = REPEAT_BYTES, block_pieces: int = BLOCK_PIECES
+    documents: DataFrame,
+    length: int = REPEAT_BYTES,
+    block_pieces: int = BLOCK_PIECES,
+    marked_words: int | None = None,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes``, the removed byte ``spans`` and the ``kept`` bytes.
 
     A byte goes if it lies in ``length`` bytes of UTF-8 that also start anywhere else, in the same
     document or another. All occurrences go. Spans (start, end) are maximal and in order.
 
+    With ``marked_words``, a column ``passages`` follows. Its byte spans cover the repeated runs of
+    that many words, which :func:`without_repeats` can cut. They have no bearing on ``kept``.
+
     A null text is empty, a text shorter than ``length`` stays whole, and a very long one is
     searched in full. Every row is a document of its own, whatever its id, so a repeated row repeats
     its text. An empty table gives no rows. Other columns are ignored.
     """
-    found = _with_repeats(documents.select("doc_id", "text"), length, None, block_pieces)
+    found = _with_repeats(documents.select("doc_id", "text"), length, marked_words, block_pieces)
     cut = _cut(found, whole_characters=False)
     n_bytes = F.octet_length(whole_text("row.text")).cast("long")
-    return cut.select("row.doc_id", n_bytes.alias("n_bytes"), "spans", "kept")
+
+    @F.arrow_udf("array<struct<start: int, end: int>>")
+    def merge(spans: pa.Array) -> pa.Array:
+        return pa.array(map(_merged, spans.to_pylist()), _SPANS)
+
+    passages = [] if marked_words is None else [merge("passages").alias("passages")]
+    return cut.select("row.doc_id", n_bytes.alias("n_bytes"), "spans", "kept", *passages)
 
 
 def without_repeats(
@@ -127,14 +139,22 @@ def _cut(found: DataFrame, whole_characters: bool) -> DataFrame:
     )
 
 
-def _rest(text: bytes, spans: list[dict], whole_characters: bool) -> dict:
-    """Merge sorted spans that touch, and join what lies between them."""
-    merged, parts, reached = [], [], 0
+def _merged(spans: list[dict]) -> list[dict]:
+    """Merge sorted spans that touch."""
+    merged, reached = [], 0
     for span in spans:
         if not merged or span["start"] > reached:
-            parts.append(text[reached : span["start"]])
             merged.append(span)
         merged[-1]["end"] = reached = max(reached, span["end"])
+    return merged
+
+
+def _rest(text: bytes, spans: list[dict], whole_characters: bool) -> dict:
+    """Merge sorted spans, and join what lies between them."""
+    merged, parts, reached = _merged(spans), [], 0
+    for span in merged:
+        parts.append(text[reached : span["start"]])
+        reached = span["end"]
     parts.append(text[reached:])
     if whole_characters:
         parts = [part.decode(errors="ignore").encode() for part in parts]

@@ -178,15 +178,26 @@ def test_crowded_buckets_of_words_are_divided(spark, monkeypatch):
     assert_cut_by_bytes_and_words(spark, rows, 10)
 
 
+def test_repeated_words_are_marked_without_being_cut(spark):
+    rows, expected = worded_rows(), []
+    for (doc_id, _, _, kept), is_marked in zip(brute_force(rows, 400), in_repeated_words(rows, 50)):
+        edges = np.flatnonzero(np.diff(is_marked, prepend=False, append=False)).tolist()
+        expected.append((doc_id, kept, list(zip(edges[::2], edges[1::2]))))
+    marked = cut_repeats(documents(spark, rows), marked_words=50).collect()
+    found = [(x.doc_id, bytes(x.kept), list(map(tuple, x.passages))) for x in marked]
+    assert same_rows(found, expected)
+    assert (6, b"r " * 51, [(0, 101)]) in found
+
+
 def test_an_empty_table(spark):
     assert cut(spark, []) == []
 
 
 def test_the_report_on_the_sample_documents(spark, sample_dir):
+    rows = sample_rows(sample_dir, "documents", "doc_id", "text")
+    in_passages = [int(is_marked.sum()) for is_marked in in_repeated_words(rows, 50)]
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in brute_force(
-            sample_rows(sample_dir, "documents", "doc_id", "text"), 400
-        )
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), marked)
+        for (doc_id, size, spans, kept), marked in zip(brute_force(rows, 400), in_passages)
     ]
     assert same_rows(queries.repeated_text_report(spark, sample_dir).collect(), expected)
