resume_views_after_stop: read each stretch of events once

Symptom: Stopping and restarting the view job read 19,456,855 rows for a log of 1,383,705 events.
Evidence: Spark pushes no filter or column pruning into a micro-batch, so 14 stages scanned it with all nine columns: for the stop, its size, its position, pairing, the waiting halves (twice) and the station counters.
Fix: Keep six columns, and parse and cache one stretch at a time, whose size is bounded per core; the position is noted while that cache fills, the stop is found while counting, and the waiting halves are looked up once.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 795 -> 519 s, shuffle 0.87 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 9.28 -> 9.12 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 6000 -> 2447 s, shuffle 6.23 -> 5.94 GB, spill 0.00 -> 0.00 GB, read 131.39 -> 76.03 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 660 -> 528 s, shuffle 0.87 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 9.15 -> 9.11 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -1,5 +1,6 @@
 """What a store has taken in from a log, kept in the commit that holds the results."""
 
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime, timedelta
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.jobs.reporting import note_rows
+from spokeflow.runtime.workspace import measure
 from spokeflow.sources.store import Commit, Snapshot
 
 TAKEN = "taken"
@@ -43,20 +45,27 @@ class Progress:
         return log if self.last_seq is None else log.where(F.col("seq") > self.last_seq)
 
 
-def advance(commit: Commit, stretch: DataFrame) -> None:
+def advance(
+    commit: Commit, stretch: DataFrame, during: Callable[[DataFrame], None] | None = None
+) -> None:
     """Note in the commit that it takes in these records, valid or not.
 
-    Records that break the log's order are taken in too, and are counted and warned of.
+    Records that break the log's order are taken in too, and are counted and warned of. Given an
+    action that reads every record once, the position is found ``during`` it and needs no own pass.
     """
     before = Progress.of(commit)
     arrival = F.unix_micros("arrived_at") if "arrived_at" in stretch.columns else F.lit(None)
-    out_of_order, *position = stretch.agg(
+    figures = (
         F.count_if(F.col("seq") <= before.last_seq),
         F.greatest(F.max("seq"), F.lit(before.last_seq)),
         F.greatest(F.max(arrival), F.lit(before.clock)),
         F.coalesce(F.min(arrival), F.lit(before.now)),
         F.coalesce(F.max_by(arrival, "seq"), F.lit(before.now)),
-    ).first()
+    )
+    if during is None:
+        out_of_order, *position = stretch.agg(*figures).first()
+    else:
+        _, (out_of_order, *position) = measure(stretch, *figures, keep=during)
     note_rows(commit, "out_of_order", out_of_order)
     commit.notes["progress"] = asdict(Progress(*position))
 

@@ -28,7 +28,7 @@ from spokeflow.jobs.reporting import keep_left_out
 from spokeflow.operators.columns import named
 from spokeflow.operators.joins import narrow_to
 from spokeflow.operators.spread import spread
-from spokeflow.runtime.workspace import cached, new_location
+from spokeflow.runtime.workspace import cached, materialize, new_location
 from spokeflow.sources.store import Commit, Store
 from spokeflow.sources.tables import read_table
 
@@ -78,7 +78,8 @@ def continued_pairing(commit: Commit, events: DataFrame) -> Iterator[DataFrame]:
     """
     halves = ride_halves(events).withColumn("was_waiting", F.lit(False))
     if WAITING in commit.base.tables:
-        earlier = _stored_halves(commit, halves).withColumn("was_waiting", F.lit(True))
+        # Pairing reads its input twice, and finding these halves takes a pass over the new ones.
+        earlier = materialize(_stored_halves(commit, halves)).withColumn("was_waiting", F.lit(True))
         halves = halves.unionByName(earlier)
     with cached(pairing_steps(halves).where(is_decisive() | F.col("own.was_waiting"))) as steps:
         before = steps.where("own.was_waiting").selectExpr("ride_id", "own.*", "-1 AS change")

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from spokeflow.core.events import REQUIRED_COLUMNS, with_instant
 from spokeflow.jobs.progress import Progress, advance
+from spokeflow.runtime.workspace import cached
 from spokeflow.sources.logs import stretches
 from spokeflow.sources.store import Commit, Store
 
@@ -66,6 +68,10 @@ def start_query(writer: DataStreamWriter, options: StreamOptions) -> StreamingQu
     return writer.option("checkpointLocation", options.checkpoint).start()
 
 
+def _read_through(rows: DataFrame) -> None:
+    rows.write.format("noop").mode("append").save()
+
+
 def commit_batch(
     store: Store, step: Step, cut: Cutter, batch: DataFrame, stream_id: str, batch_id: int
 ) -> None:
@@ -75,7 +81,7 @@ def commit_batch(
         logger.info("%s: batch %d was delivered again", store.root, batch_id)
         if applied["batch"] > batch_id or applied["rest_from"] is None:
             # A caller's stream may have state, which Spark saves only when its output is read.
-            batch.write.format("noop").mode("append").save()
+            _read_through(batch)
             return
         batch = batch.where(F.col("seq") >= applied["rest_from"])
     for part, rest_from in cut(batch):
@@ -142,29 +148,49 @@ def start_idempotent_job(
 
 
 def start_log_job(
-    log: DataFrame, output: str, options: StreamOptions, step: Step
+    log: DataFrame,
+    output: str,
+    options: StreamOptions,
+    step: Step,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Run ``step`` on each new stretch of a log that arrives in ``seq`` order.
 
     A backlog is taken in stretches of bounded size, each committed by itself. The step finds the
     log's clock in :class:`Progress`. If the store is ahead of the checkpoint, as after a rebuild or
-    when the checkpoint was lost, the records that it already has are skipped. A stretch is not
-    cached: scanning a few of its Parquet columns again costs less.
+    when the checkpoint was lost, the records that it already has are skipped.
+
+    Spark pushes no filter into a micro-batch, so each pass over a stretch reads the whole backlog.
+    For a step that makes several, ``prepare`` adds the columns that they share and drops no row.
+    Its result is cached, one stretch at a time, so the cache does not grow with the backlog.
     """
     stops = [] if options.stop_before is None else [options.stop_before]
 
     def cut(batch: DataFrame) -> Iterable[tuple[DataFrame, int | None]]:
-        reached = [stop for stop in stops if not batch.where(F.col("seq") >= stop).isEmpty()]
-        for stretch, rest_from in stretches(batch, cuts=reached):
+        for stretch, rest_from in stretches(batch, cuts=stops):
             yield stretch, rest_from
-            if rest_from in reached:
+            if rest_from in stops:
                 raise StopReached(f"stopped before seq {rest_from}, as asked")
 
     def log_step(commit: Commit, rows: DataFrame) -> None:
         if not _follows_on(commit):
             commit.notes["resumed_after"] = Progress.of(commit).last_seq
         stretch = Progress(commit.notes["resumed_after"]).unseen(rows)
-        advance(commit, stretch)
-        step(commit, stretch)
+        if prepare is None:
+            advance(commit, stretch)
+            step(commit, stretch)
+        else:
+            with cached(prepare(stretch)) as prepared:
+                advance(commit, prepared, during=_read_through)
+                step(commit, prepared)
 
     return start_idempotent_job(log, output, options, log_step, cut)
+
+
+def start_event_job(
+    events: DataFrame, output: str, options: StreamOptions, step: Step
+) -> StreamingQuery:
+    """A log job on decoded events that reads their required columns and times once per stretch."""
+    # Columns can only be pruned here, before the stream is cut into micro-batches.
+    needed = events.select("seq", "arrived_at", *REQUIRED_COLUMNS)
+    return start_log_job(needed, output, options, step, prepare=with_instant)

@@ -14,7 +14,7 @@ from spokeflow.sources.logs import read_log, stream_log, stream_table
 from spokeflow.sources.store import Store
 from spokeflow.sources.tables import read_table
 from spokeflow.streaming.replay import checkpoint_of, replay
-from spokeflow.streaming.runner import StreamOptions, await_stop, start_log_job
+from spokeflow.streaming.runner import StreamOptions, await_stop, start_event_job, start_log_job
 
 # A Monday morning rush, when many rides are under way.
 DRILL_STOP = datetime(2025, 6, 2, 8, tzinfo=UTC)
@@ -27,7 +27,7 @@ def start_log_views(log: DataFrame, output: str, options: StreamOptions) -> Stre
 
 def start_event_views(events: DataFrame, output: str, options: StreamOptions) -> StreamingQuery:
     """Keep the views current from a log whose events are already decoded."""
-    return start_log_job(events, output, options, add_stretch)
+    return start_event_job(events, output, options, add_stretch)
 
 
 def start_view_writer(updates: DataFrame, output: str, options: StreamOptions) -> StreamingQuery:

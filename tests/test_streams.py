@@ -3,7 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from operator import itemgetter
 from pathlib import Path
 
@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from spokeflow.core.pairing import ride_halves
+from spokeflow.jobs.progress import Progress
 from spokeflow.jobs.view_store import SKIPPED, VIEWS, WAITING, merge_events, still_waiting
 from spokeflow.runtime.session import configured
 from spokeflow.runtime.settings import STRETCH_BYTES_PER_CORE, STRETCH_ROWS_PER_CORE
@@ -42,6 +43,13 @@ DAY = 24 * 60
 # A record whose clock is three days ahead of its neighbors'.
 STRAY = event("other", "maintenance", "Z", 3 * DAY)
 
+# Faulty events, made up for the tests: each lacks one value or has an unreadable time.
+FAULTY = [
+    event("faulty", START, "F", 0) | {column: value}
+    for column in ("ride_id", "event_type", "station_id", "event_time")
+    for value in (None, "")
+] + [event("faulty", START, "F", 0, event_time="noon")]
+
 
 class LiveJob:
     """A job on a log folder. Every delivery is a new run from the checkpoint."""
@@ -53,12 +61,15 @@ class LiveJob:
         self.store = Store(spark, f"{folder}/output")
         self.options = StreamOptions(f"{folder}/checkpoint", None, timedelta())
 
-    def deliver(self, *rows: dict) -> None:
-        numbered = [row | {"seq": seq} for seq, row in enumerate(rows, self.length + 1)]
+    def deliver(self, *rows: dict, copies: int = 1) -> int:
+        """Returns how many rows the run read from the log, in all its passes."""
+        numbered = [row | {"seq": seq} for seq, row in enumerate(rows, self.length + 1)] * copies
         self.length += len(rows)
         pq.write_table(arrow_table(self.log_table, numbered), self.log / f"{self.length}.parquet")
         stream = stream_log(self.spark, str(self.log), self.log_table)
-        assert self.start(stream, self.store.root, self.options).awaitTermination(300)
+        query = self.start(stream, self.store.root, self.options)
+        assert query.awaitTermination(300)
+        return sum(progress.numInputRows for progress in query.recentProgress)
 
     def assert_table(self, name: str, columns: str, expected: list[tuple]) -> None:
         assert_rows(self.store.read(name).select(*columns.split()), expected)
@@ -174,6 +185,39 @@ def test_a_backlog_is_committed_in_stretches_and_resumed_in_between(spark, folde
     assert job.store.head().number >= 2 + (cores > 1)
 
 
+@pytest.mark.parametrize("stop", [None, 41])
+def test_the_view_job_reads_a_batch_once_to_size_it_and_once_to_apply_it(spark, folder, stop):
+    job = LiveJob(spark, folder, views.start_event_views)
+    job.options = replace(job.options, stop_before=stop)
+    for kind, minute in ((START, 0), (END, 5)):
+        assert job.deliver(*(event(f"r{n}", kind, "A", minute) for n in range(20))) == 2 * 20
+    job.assert_table(VIEWS, "event_count depart_count", [(40, 20)])
+    assert job.store.head().number == 2
+
+
+def test_the_view_job_takes_in_faulty_repeated_and_no_rows(spark, folder):
+    job = LiveJob(spark, folder, views.start_event_views)
+    job.deliver()
+    assert Progress.of(job.store.head()) == Progress()
+    # A half without an arrival time counts as an event, but does not wait beyond its commit.
+    job.deliver(event("r", START, "A", 0), event("s", START, "A", 0, arrived_at=None), copies=2)
+    ends = [event(ride, END, "B", 12) for ride in "rs"]
+    job.deliver(*ends, *FAULTY, event("", END, "B", 7), copies=2)
+    expected = [("A", 4, -4, 1, 0), ("B", 4, 4, 0, 1), ("F", 2, -2, None, None)]
+    job.assert_table(VIEWS, "station_id event_count balance depart_count arrive_count", expected)
+    progress = Progress.of(job.store.head())
+    assert (progress.last_seq, progress.last_arrival()) == (job.length, at(7).replace(tzinfo=UTC))
+
+
+@pytest.mark.parametrize("stop, stopped", [(0, []), (10, [(1, -1, 0, 0)]), (11, [(2, 0, 1, 1)])])
+def test_the_view_job_can_stop_at_either_end_of_the_log(spark, tmp_path, stop, stopped):
+    rows = [event("r", START, "A", 0), event("r", END, "A", 10)]
+    source = f"{write_tables(tmp_path, {'ride_events': rows})}/ride_events.parquet"
+    phases = views.restart_drill(spark, source, at(stop).replace(tzinfo=UTC), f"{tmp_path}/views")
+    at_stop = [("stopped", "A", *counters) for counters in stopped]
+    assert_rows(phases, [*at_stop, ("resumed", "A", 2, 0, 1, 1)])
+
+
 def test_copies_are_dropped_despite_a_stray_clock_and_a_crash(spark, folder, deliver_and_crash):
     job, first = LiveJob(spark, folder, rides.start_dedupe), event("r", START, "A", 0)
     deliver_and_crash(job, first, STRAY)
