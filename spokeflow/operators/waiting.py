@@ -50,7 +50,7 @@ def apply_waiting_rule(
     """
     others = [name for name in rows.columns if name not in {*keys, "seq", "arrived_at"}]
     own = F.struct("seq", "arrived_at", side.alias("side"), *others)
-    ordinary, crowded = _split_by_size(rows.select(*keys, "seq", own.alias("own")), keys)
+    ordinary, crowded = split_by_size(rows.select(*keys, "seq", own.alias("own")), keys)
     steps = _meet_in_windows(ordinary, keys, patience)
     if crowded is not None:
         steps = steps.unionByName(meet_in_slices(crowded, keys, patience))
@@ -83,8 +83,8 @@ def _outcome(own: Column, holder: Column, patience: int) -> Column:
     )
 
 
-def _split_by_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the keys that are small enough to fold, and those of any others."""
+def split_by_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the keys that are small enough for quadratic work, and those of any others."""
     row_limit, most_keys = FOLD_ROWS.of(rows.sparkSession), LISTED_KEYS.of(rows.sparkSession)
     probe_limit = min(PROBES_AT_LIMIT, row_limit)
     rows = rows.withColumn("hash", key_hash(keys))

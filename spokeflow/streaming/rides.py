@@ -21,7 +21,7 @@ from spokeflow.jobs.progress import read_recent
 from spokeflow.jobs.reporting import keep_left_out
 from spokeflow.jobs.view_store import continued_pairing
 from spokeflow.operators.joins import lookup_join, narrow_to
-from spokeflow.operators.waiting import IGNORED, apply_waiting_rule
+from spokeflow.operators.waiting import IGNORED, apply_waiting_rule, split_by_size
 from spokeflow.runtime.settings import LISTED_KEYS, SLICE_ROWS, shuffle_partitions
 from spokeflow.runtime.workspace import cached, measure
 from spokeflow.sources.store import Commit
@@ -59,15 +59,51 @@ def start_ride_pairs(events: DataFrame, output: str, options: StreamOptions) ->
 def interval_pairs(starts: DataFrame, ends: DataFrame) -> DataFrame:
     """Every start with every end of its ride in the day after it, unless neither ``is_new``.
 
+    Nearly all rides have a few halves, which are shuffled once and joined by their id alone. Only
+    those of crowded rides are counted, and copied to the finer keys that spread them over tasks.
+    """
+    day, half = time_bucket("event_instant", DAY), F.struct("seq", "station_id", "event_instant")
+    starts, ends = starts.withColumn("start", half), ends.withColumn("end", half)
+    halves = starts.unionByName(ends, allowMissingColumns=True).withColumn("day", day)
+    ordinary, crowded = split_by_size(halves, ["ride_id"])
+    met = _meet_by_ride(*_starts_and_ends(ordinary))
+    if crowded is not None:
+        met = met.unionByName(_meet_by_day(*_starts_and_ends(crowded)))
+
+    instants = ("start.event_instant", "end.event_instant")
+    return met.where(micros_between(*instants).between(0, MAX_RIDE)).select(
+        F.col("start.seq").alias("start_seq"),
+        F.col("end.seq").alias("end_seq"),
+        "ride_id",
+        F.col("start.station_id").alias("start_station_id"),
+        F.col("end.station_id").alias("end_station_id"),
+        seconds_between(*instants).alias("duration_seconds"),
+    )
+
+
+def _starts_and_ends(halves: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return halves.where(F.isnotnull("start")), halves.where(F.isnotnull("end"))
+
+
+def _meet_by_ride(starts: DataFrame, ends: DataFrame) -> DataFrame:
+    """Each start with all ends of its ride, unless neither is new."""
+    starts = starts.select("ride_id", "start", F.col("is_new").alias("has_new_start"))
+    ends = ends.select("ride_id", "end", F.col("is_new").alias("has_new_end"))
+    met = starts.join(ends, "ride_id").where("has_new_start OR has_new_end")
+    return met.select("ride_id", "start", "end")
+
+
+def _meet_by_day(starts: DataFrame, ends: DataFrame) -> DataFrame:
+    """Each start with the ends of its ride on its ``day`` and the next, unless neither is new.
+
     A ride's day is judged by its starts times its ends. If that is too much for a task, both are
     dealt into lanes, and each lane of starts meets each lane of ends under a join key of its own.
     """
-    spark, keys = starts.sparkSession, ["ride_id", "day", "has_new_end"]
-    day, half = time_bucket("event_instant", DAY), F.struct("seq", "station_id", "event_instant")
+    spark, keys, day = starts.sparkSession, ["ride_id", "day", "has_new_end"], F.col("day")
     wanted_ends = F.when(F.col("is_new"), F.lit([True, False])).otherwise(F.lit([True]))
     starts = starts.withColumn("has_new_end", F.explode(wanted_ends))
-    starts = starts.withColumn("day", F.explode(F.array(day, day + 1))).withColumn("start", half)
-    ends = ends.withColumns({"has_new_end": F.col("is_new"), "day": day, "end": half})
+    starts = starts.withColumn("day", F.explode(F.array(day, day + 1)))
+    ends = ends.withColumn("has_new_end", F.col("is_new"))
     starts, ends = starts.select(*keys, "start"), ends.select(*keys, "end")
 
     most_pairs = SLICE_ROWS.of(spark)
@@ -87,20 +123,7 @@ def interval_pairs(starts: DataFrame, ends: DataFrame) -> DataFrame:
         # Few rows make many pairs here, so Spark must not merge the partitions.
         starts = _in_lanes(starts, "start", "end").repartition(tasks, *keys)
         ends = _in_lanes(ends, "end", "start").repartition(tasks, *keys)
-
-    instants = ("start.event_instant", "end.event_instant")
-    return (
-        starts.join(ends, keys)
-        .where(micros_between(*instants).between(0, MAX_RIDE))
-        .select(
-            F.col("start.seq").alias("start_seq"),
-            F.col("end.seq").alias("end_seq"),
-            "ride_id",
-            F.col("start.station_id").alias("start_station_id"),
-            F.col("end.station_id").alias("end_station_id"),
-            seconds_between(*instants).alias("duration_seconds"),
-        )
-    )
+    return starts.join(ends, keys).select("ride_id", "start", "end")
 
 
 def _in_lanes(halves: DataFrame, own: str, other: str) -> DataFrame:
