@@ -45,29 +45,60 @@ class Progress:
         return log if self.last_seq is None else log.where(F.col("seq") > self.last_seq)
 
 
-def advance(
-    commit: Commit, stretch: DataFrame, during: Callable[[DataFrame], None] | None = None
-) -> None:
+@dataclass(frozen=True)
+class Extent:
+    """The size of a part of the log, and its range of ``seq`` and of arrival times, if it has any.
+
+    Times are in microseconds, and ``now`` is that of the last record.
+    """
+
+    rows: int
+    first_seq: int | None
+    last_seq: int | None
+    earliest: int | None
+    latest: int | None
+    now: int | None
+
+    @classmethod
+    def of(cls, records: DataFrame, during: Callable[[DataFrame], None] | None = None) -> "Extent":
+        """Found in a pass of its own, or ``during`` an action that reads every record once."""
+        arrival = F.unix_micros("arrived_at") if "arrived_at" in records.columns else F.lit(None)
+        figures = [F.count("*"), F.min("seq"), F.max("seq")]
+        figures += [F.min(arrival), F.max(arrival), F.max_by(arrival, "seq")]
+        if during is None:
+            return cls(*records.agg(*figures).first())
+        _, values = measure(records, *figures, keep=during)
+        return cls(*values)
+
+    def reaches(self, seq: int) -> bool:
+        """Whether any record has this ``seq`` or a higher one."""
+        return self.last_seq is not None and self.last_seq >= seq
+
+    def comes_after(self, seq: int | None) -> bool:
+        """Whether no record has this ``seq`` or a lower one."""
+        return seq is None or self.first_seq is None or self.first_seq > seq
+
+
+def _greatest(*values: int | None) -> int | None:
+    return max((value for value in values if value is not None), default=None)
+
+
+def advance(commit: Commit, stretch: DataFrame, extent: Extent | None = None) -> None:
     """Note in the commit that it takes in these records, valid or not.
 
-    Records that break the log's order are taken in too, and are counted and warned of. Given an
-    action that reads every record once, the position is found ``during`` it and needs no own pass.
+    Records that break the log's order are taken in too, and are counted and warned of. If none
+    does, a stretch whose ``extent`` is given is not read.
     """
-    before = Progress.of(commit)
-    arrival = F.unix_micros("arrived_at") if "arrived_at" in stretch.columns else F.lit(None)
-    figures = (
-        F.count_if(F.col("seq") <= before.last_seq),
-        F.greatest(F.max("seq"), F.lit(before.last_seq)),
-        F.greatest(F.max(arrival), F.lit(before.clock)),
-        F.coalesce(F.min(arrival), F.lit(before.now)),
-        F.coalesce(F.max_by(arrival, "seq"), F.lit(before.now)),
+    before, extent = Progress.of(commit), extent or Extent.of(stretch)
+    behind = stretch.where(F.col("seq") <= before.last_seq)
+    note_rows(commit, "out_of_order", 0 if extent.comes_after(before.last_seq) else behind.count())
+    after = Progress(
+        last_seq=_greatest(extent.last_seq, before.last_seq),
+        clock=_greatest(extent.latest, before.clock),
+        earliest=before.now if extent.earliest is None else extent.earliest,
+        now=before.now if extent.now is None else extent.now,
     )
-    if during is None:
-        out_of_order, *position = stretch.agg(*figures).first()
-    else:
-        _, (out_of_order, *position) = measure(stretch, *figures, keep=during)
-    note_rows(commit, "out_of_order", out_of_order)
-    commit.notes["progress"] = asdict(Progress(*position))
+    commit.notes["progress"] = asdict(after)
 
 
 def read_recent(

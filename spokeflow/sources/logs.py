@@ -57,16 +57,18 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, ordered: bool =
 
 
 def stretches(
-    log: DataFrame, most_rows: float = math.inf, at_least: int = 1, cuts: Sequence[int] = ()
+    log: DataFrame,
+    most_rows: float = math.inf,
+    at_least: int = 1,
+    cuts: Sequence[int] = (),
+    row_count: int | None = None,
 ) -> Iterator[tuple[DataFrame, int | None]]:
     """The whole log in consecutive ranges of ``seq``, each with where the next begins, if any does.
 
-    A stretch has about as many rows as suit the cores, up to ``most_rows``. One also ends before
-    each of the ``cuts`` that the log reaches.
+    A stretch has about as many rows as suit the cores, up to ``most_rows``. The log is counted
+    first, unless its ``row_count`` is given.
     """
-    spark = log.sparkSession
-    row_count, *reached = log.agg(F.count("*"), *(F.max("seq") >= cut for cut in cuts)).first()
-    cuts = [cut for cut, is_reached in zip(cuts, reached) if is_reached]
+    spark, row_count = log.sparkSession, log.count() if row_count is None else row_count
     rows = min(most_rows, STRETCH_ROWS_PER_CORE.of(spark) * spark.sparkContext.defaultParallelism)
     count = min(row_count, max(at_least, MIN_STRETCHES.of(spark), math.ceil(row_count / rows)))
     if count > 1:

@@ -133,23 +133,28 @@ def _in_lanes(halves: DataFrame, own: str, other: str) -> DataFrame:
     return placed.withColumn(f"{other}_lane", F.explode(F.sequence(F.lit(0), other_lanes - 1)))
 
 
-def add_interval_pairs(commit: Commit, rows: DataFrame) -> None:
-    """Append the pairs, by event time, in which at least one half is new."""
-    halves = ride_halves(valid_events(rows))
-    keep_left_out(commit, SET_ASIDE, halves.where(~is_punctual()))
-
+def _distinct_halves(commit: Commit, halves: DataFrame) -> DataFrame:
+    """These halves and the stored ones of their rides, each once, and whether it ``is_new``."""
     identity = ["ride_id", "is_end", "station_id", "event_instant"]
-    arriving = halves.where(is_punctual()).select(*identity, "seq", "arrived_at")
+    arriving = halves.select(*identity, "seq", "arrived_at")
     # A start that ran ahead and an end that is late arrive this much further apart than they lie.
     remembered = read_recent(commit, HALVES, arriving, MAX_RIDE + 2 * ALLOWED_DELAY)
-    distinct = (
-        narrow_to(remembered, rows, ["ride_id"])
+    return (
+        narrow_to(remembered, arriving, ["ride_id"])
         .withColumn("is_new", F.lit(False))
         .unionByName(arriving.withColumn("is_new", F.lit(True)))
         .groupBy(*identity)
         .agg(*(F.min(name).alias(name) for name in ("seq", "arrived_at", "is_new")))
     )
-    with cached(distinct):
+
+
+def add_interval_pairs(commit: Commit, rows: DataFrame) -> None:
+    """Append the pairs, by event time, in which at least one half is new."""
+    with (
+        cached(ride_halves(valid_events(rows))) as halves,
+        cached(_distinct_halves(commit, halves.where(is_punctual()))) as distinct,
+    ):
+        keep_left_out(commit, SET_ASIDE, halves.where(~is_punctual()))
         commit.revise(HALVES, distinct.where("is_new").drop("is_new"))
         commit.append(PAIRS, interval_pairs(distinct.where("NOT is_end"), distinct.where("is_end")))
 

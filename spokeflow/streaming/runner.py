@@ -9,6 +9,7 @@ import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import lru_cache
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spokeflow.core.events import REQUIRED_COLUMNS, with_instant
-from spokeflow.jobs.progress import Progress, advance
+from spokeflow.jobs.progress import Extent, Progress, advance
 from spokeflow.runtime.workspace import cached
 from spokeflow.sources.logs import stretches
 from spokeflow.sources.store import Commit, Store
@@ -165,11 +166,15 @@ def start_log_job(
     Its result is cached, one stretch at a time, so the cache does not grow with the backlog.
     """
     stops = [] if options.stop_before is None else [options.stop_before]
+    # A micro-batch is usually its own only stretch, and is then measured once for both purposes.
+    extent_of = lru_cache(maxsize=1)(Extent.of)
 
     def cut(batch: DataFrame) -> Iterable[tuple[DataFrame, int | None]]:
-        for stretch, rest_from in stretches(batch, cuts=stops):
+        extent = extent_of(batch)
+        reached = [stop for stop in stops if extent.reaches(stop)]
+        for stretch, rest_from in stretches(batch, cuts=reached, row_count=extent.rows):
             yield stretch, rest_from
-            if rest_from in stops:
+            if rest_from in reached:
                 raise StopReached(f"stopped before seq {rest_from}, as asked")
 
     def log_step(commit: Commit, rows: DataFrame) -> None:
@@ -177,11 +182,11 @@ def start_log_job(
             commit.notes["resumed_after"] = Progress.of(commit).last_seq
         stretch = Progress(commit.notes["resumed_after"]).unseen(rows)
         if prepare is None:
-            advance(commit, stretch)
+            advance(commit, stretch, extent_of(stretch))
             step(commit, stretch)
         else:
             with cached(prepare(stretch)) as prepared:
-                advance(commit, prepared, during=_read_through)
+                advance(commit, prepared, Extent.of(prepared, during=_read_through))
                 step(commit, prepared)
 
     return start_idempotent_job(log, output, options, log_step, cut)

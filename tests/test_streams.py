@@ -233,6 +233,23 @@ def test_interval_pairs_survive_a_stray_clock_and_a_crash(spark, folder, deliver
     job.assert_table(rides.PAIRS, "start_seq end_seq", [(1, 2), (1, 5)])
 
 
+def test_interval_pairs_read_a_batch_once_to_size_it_and_once_to_pair_it(spark, folder):
+    job = LiveJob(spark, folder, rides.start_interval_pairs)
+    for kind, minute in ((START, 0), (END, 5)):
+        assert job.deliver(*(event(f"r{n}", kind, "A", minute) for n in range(20))) == 2 * 20
+    job.assert_table(rides.PAIRS, "start_seq end_seq", [(n, n + 20) for n in range(1, 21)])
+
+
+def test_interval_pairs_take_in_faulty_late_repeated_and_no_rows(spark, folder):
+    job = LiveJob(spark, folder, rides.start_interval_pairs)
+    job.deliver()
+    ends = [event("r", END, "B", 10, arrived_at=time) for time in (at(131), None, at(130), at(10))]
+    job.deliver(event("r", START, "A", 0), *ends, *FAULTY, event("faulty", END, "B", 1), copies=2)
+    job.assert_table(rides.PAIRS, "start_seq end_seq", [(1, 4)])
+    job.assert_table(rides.SET_ASIDE, "seq", [(2,), (2,)])
+    assert job.store.head().notes[rides.SET_ASIDE] == 2
+
+
 def test_the_pairs_of_one_ride_are_spread_over_tasks(spark, tiny_limits):
     rows = [event("r", kind, "A", 0) for kind in (START, END) for _ in range(40)]
     halves = ride_halves(frame(spark, "ride_events", rows)).withColumn("is_new", F.lit(True))
