@@ -23,7 +23,7 @@ from spokeflow.core.pairing import (
 )
 from spokeflow.functions.times import micros_between
 from spokeflow.jobs.decode_log import QUARANTINED
-from spokeflow.jobs.progress import Progress, advance, read_recent
+from spokeflow.jobs.progress import Extent, Progress, advance, read_recent
 from spokeflow.jobs.reporting import keep_left_out
 from spokeflow.operators.columns import named
 from spokeflow.operators.joins import narrow_to
@@ -74,7 +74,8 @@ def _stored_halves(commit: Commit, halves: DataFrame) -> DataFrame:
 def continued_pairing(commit: Commit, events: DataFrame) -> Iterator[DataFrame]:
     """The trips that these events complete, among themselves or with the stored waiting halves.
 
-    Only the rides that the events name are paired, and only their changes are written.
+    Only the rides that the events name are paired, and only their changes are written, at the end
+    of the block.
     """
     halves = ride_halves(events).withColumn("was_waiting", F.lit(False))
     if WAITING in commit.base.tables:
@@ -82,11 +83,12 @@ def continued_pairing(commit: Commit, events: DataFrame) -> Iterator[DataFrame]:
         earlier = materialize(_stored_halves(commit, halves)).withColumn("was_waiting", F.lit(True))
         halves = halves.unionByName(earlier)
     with cached(pairing_steps(halves).where(is_decisive() | F.col("own.was_waiting"))) as steps:
+        yield completed_trips(steps)
+        # The changes scan the steps twice at once, and both scans would fill a cache still empty.
         before = steps.where("own.was_waiting").selectExpr("ride_id", "own.*", "-1 AS change")
         after = waiting_halves(steps).withColumn("change", F.lit(1))
         changes = before.unionByName(after).drop("was_waiting")
         commit.revise(WAITING, _net_changes(changes), settle=_net_changes)
-        yield completed_trips(steps)
 
 
 def add_stretch(commit: Commit, rows: DataFrame) -> None:
@@ -100,11 +102,21 @@ def add_stretch(commit: Commit, rows: DataFrame) -> None:
         commit.upsert(VIEWS, views.add_views(stored, later), ["station_id"])
 
 
-def add_records(commit: Commit, log: DataFrame) -> None:
-    """Add the next records of the raw log, and quarantine the faulty ones."""
+def add_records(commit: Commit, log: DataFrame, note_progress: bool = False) -> None:
+    """Add the next records of the raw log, and quarantine the faulty ones.
+
+    The pass that decodes them can also ``note_progress``, if the caller has not done so.
+    """
+
+    def quarantine(records: DataFrame) -> None:
+        keep_left_out(commit, QUARANTINED, faulty_records(records))
+
     needed = [*QUARANTINE_COLUMNS, *REQUIRED_COLUMNS, "arrived_at", "event_instant"]
     with cached(check_records(decode_log(spread(log, "seq"))).select(*needed)) as records:
-        keep_left_out(commit, QUARANTINED, faulty_records(records))
+        if note_progress:
+            advance(commit, records, Extent.of(records, during=quarantine))
+        else:
+            quarantine(records)
         add_stretch(commit, records)
 
 
@@ -140,8 +152,7 @@ def rebuild_views(log: DataFrame, location: str) -> Store:
     """Replace everything in the store by what the whole raw log gives."""
     store = Store(log.sparkSession, location)
     with store.commit(afresh=True) as commit:
-        advance(commit, log)
-        add_records(commit, log)
+        add_records(commit, log, note_progress=True)
     return store
 
 

@@ -1,11 +1,11 @@
 """Batch jobs can be run again, in pieces and in any order."""
 
 import json
-from datetime import date
+from datetime import UTC, date
 
 import pytest
 
-from spokeflow.functions.times import utc_date
+from spokeflow.functions.times import SECOND, utc_date
 from spokeflow.jobs import clean_trips, decode_log, publish, summaries, view_store
 from spokeflow.jobs.progress import Progress
 from spokeflow.jobs.view_store import VIEWS, still_waiting
@@ -53,6 +53,38 @@ def test_a_rebuild_replaces_whatever_was_stored(spark, folder):
         assert store.head().notes[decode_log.QUARANTINED] == 1
 
 
+def test_a_rebuild_reads_each_record_once(spark, folder):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    log = frame(spark, "event_log", [record(event("r", kind, "A", 0)) for kind in (START, END)])
+    store = view_store.rebuild_views(log.rdd.map(counted).toDF(log.schema), folder)
+    assert_rows(store.read(VIEWS).select("event_count", "depart_count"), [(2, 1)])
+    assert reads.value == 2
+
+
+def test_a_rebuild_notes_the_position_of_faulty_repeated_and_no_records(spark, folder):
+    start = record(event("r", START, "A", 5, seq=1))
+    # Broken payloads, made up for the test.
+    faulty = [
+        {"arrived_at": at(9), "payload": None},
+        {"arrived_at": None, "payload": ""},
+        {"arrived_at": at(1), "payload": "{"},
+        {"arrived_at": at(3), "payload": "[]"},
+    ]
+    store = view_store.rebuild_views(frame(spark, "event_log", [start, start, *faulty]), folder)
+    times = [int(at(minute).replace(tzinfo=UTC).timestamp()) * SECOND for minute in (9, 1, 3)]
+    assert Progress.of(store.head()) == Progress(6, *times)
+    assert store.head().notes[decode_log.QUARANTINED] == 4
+    assert_rows(still_waiting(store).select("seq"), [(1,)])
+
+    store = view_store.rebuild_views(frame(spark, "event_log", []), folder)
+    assert Progress.of(store.head()) == Progress() and store.read(VIEWS).isEmpty()
+
+
 def test_decoding_again_leaves_each_event_once_and_counts_the_dropped(spark, folder):
     records = [record(event("r", START, "A", 0)), record(event("r", END, "", 1))]
     for _ in range(2):
